@@ -47,8 +47,11 @@ def publish_star_tables(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def export_star_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the star as CSV for a reporting tool, then read the files back and join them into one flat table."""
-    tables = loaded_star(spark, data_dir)
+    """Export the star as CSV for a reporting tool, then read the files back and join them into one flat table.
+
+    Empty text is exported as null, since such tools do not tell the two apart.
+    """
+    tables = {name: table.replace("", None) for name, table in loaded_star(spark, data_dir).items()}
     target = TableFolder(spark, output_folder(spark, output_dir, "star_export"), "csv")
     target.export(tables, LOADED_STAR.keys())
     flat = flatten({name: target.read(name, table.schema) for name, table in tables.items()}, LOADED_STAR)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -56,14 +57,16 @@ class TableFolder:
         run_together(self.spark, *[partial(self.write, name, df) for name, df in tables.items()])
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """Read a table back. CSV needs its ``schema``, and gives null for empty text."""
+        """Read a table back. CSV needs its ``schema``."""
         if self.file_format == "parquet":
             return self.spark.read.load(self.path(name), "parquet", schema)
         if schema is None:
             raise ValueError("A CSV table can only be read with its schema.")
         # Only text can hold line breaks; without any, large files stay splittable.
         has_text = any(isinstance(field.dataType, StringType) for field in schema)
-        return self.spark.read.load(self.path(name), "csv", schema, multiLine=has_text, **CSV_OPTIONS)
+        # With a null marker that no file holds, an empty field is null but a quoted one is empty text.
+        options = {**CSV_OPTIONS, "multiLine": has_text, "nullValue": uuid.uuid4().hex}
+        return self.spark.read.load(self.path(name), "csv", schema, **options)
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Open several Parquet tables, listing their files side by side."""

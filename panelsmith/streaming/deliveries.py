@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from panelsmith.session import run_together
 from panelsmith.sources.csv_files import read_csv_folder
 from panelsmith.sources.deliveries import Delivery, Layout
+from panelsmith.storage import scratch_scope
 from panelsmith.streaming.tables import AppendTable
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -41,9 +42,10 @@ class DeliveryWatcher:
     def process(self, arrivals: DataFrame, batch_id: int) -> None:
         """Load a batch of at most ``files_per_batch`` files. Doing this twice for a batch changes nothing."""
         names = [row.file for row in arrivals.collect()]
-        outputs = self._outputs(read_csv_folder(self.spark, self.inbox, self.layout, names).materialized())
-        run_together(self.spark, *[partial(self.tables[name].append, outputs[name], batch_id) for name in ("raw", "quarantine")])
-        self.tables["ledger"].append(outputs["ledger"], batch_id)
+        with scratch_scope(self.spark):
+            outputs = self._outputs(read_csv_folder(self.spark, self.inbox, self.layout, names).materialized())
+            run_together(self.spark, *[partial(self.tables[name].append, outputs[name], batch_id) for name in ("raw", "quarantine")])
+            self.tables["ledger"].append(outputs["ledger"], batch_id)
 
     def read(self) -> DataFrame:
         """The ledger. A file appears in it only after all its records have been written."""

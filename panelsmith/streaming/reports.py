@@ -25,6 +25,7 @@ from panelsmith.operators.quality import Expectations, scores_by
 from panelsmith.operators.relational import all_present, cells, complete_rows
 from panelsmith.operators.series import Series, forward_fill, running_maximum
 from panelsmith.session import run_together, small_frame
+from panelsmith.storage import materialize, scratch_scope
 from panelsmith.streaming.tables import AppendTable, KeyedTable
 
 
@@ -99,15 +100,14 @@ class FirstReports(FeedJob):
         return deduplicate(reports, [*feed.key, "_keyless"], feed.arrival)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            clean = self.recipe.apply(batch.where("_keyless IS NULL"), self.feed.report_id).clean()
-            self.table.upsert(clean, batch_id)
-            self.quarantine.upsert(batch.where("_keyless IS NOT NULL"), batch_id)
-            # The state is only saved once the batch has been read, even if both writes were done before.
-            batch.count()
-        finally:
-            batch.unpersist()
+        with scratch_scope(self.spark):
+            winners = materialize(batch)
+            clean = self.recipe.apply(winners.where("_keyless IS NULL"), self.feed.report_id).clean()
+            run_together(
+                self.spark,
+                lambda: self.table.upsert(clean, batch_id),
+                lambda: self.quarantine.upsert(winners.where("_keyless IS NOT NULL"), batch_id),
+            )
 
 
 class RepairedSeries(FeedJob):

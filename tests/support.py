@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -50,6 +51,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence])
     assert len(found) == len(wanted)
 
 
+def read_csv_parts(folder: Path) -> list[dict[str, str]]:
+    """The records of a written CSV table, read by Python in the order of the file names."""
+    records = []
+    for part in sorted(folder.glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
 def run_sql(name: str, folder: str) -> pa.Table:
     """The result of a job's plain SQL statement on the tables in ``folder``."""
     statement = sql.statement(name)

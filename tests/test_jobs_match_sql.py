@@ -1,0 +1,45 @@
+"""Every job that plain SQL can state gives the same rows as that statement."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pytest
+from pyspark.sql import SparkSession
+
+from panelsmith.plans import jobs, sql
+from tests.support import AS_IF_HUGE, assert_matches_sql
+
+# The fixture with each set of tables, and the settings under which the jobs read it.
+INPUTS = {"sample_tables": {}, "odd_tables": AS_IF_HUGE}
+# On small tables a job mostly waits for planning, so several run at a time.
+JOBS_AT_A_TIME = 6
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
+    """The comparisons of all selected tests, started ahead of time."""
+
+    def compare(session: SparkSession, name: str, folder: str) -> None:
+        assert_matches_sql(jobs()[name](session, folder), name, folder)
+
+    sessions = {tables: spark.newSession() for tables in INPUTS}
+    for tables, values in INPUTS.items():
+        for key, value in values.items():
+            sessions[tables].conf.set(key, value)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(JOBS_AT_A_TIME)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            compare, sessions[case["tables"]], case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", sql.names())
+@pytest.mark.parametrize("tables", INPUTS)
+def test_job_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
