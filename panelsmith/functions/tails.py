@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Beyond this the t distribution changes by less than the beta function's own rounding error.
+MAX_DOF = 50_000_000
+
 
 def chi_square_tail(statistic: Column, dof: Column) -> Column:
     """The chance that a chi-square variable with ``dof`` degrees of freedom exceeds ``statistic``."""
@@ -13,7 +16,7 @@ def chi_square_tail(statistic: Column, dof: Column) -> Column:
 
 def student_two_tails(statistic: Column, dof: Column) -> Column:
     """The chance that a Student t variable lies farther from 0 than ``statistic``."""
-    squared = statistic * statistic
+    squared, dof = statistic * statistic, F.least(dof, F.lit(MAX_DOF))
     return 1 - _special("Beta", "regularizedBeta", F.try_divide(squared, squared + dof), F.lit(0.5), dof / 2)
 
 

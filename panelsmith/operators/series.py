@@ -106,15 +106,17 @@ class Series:
 
         An aggregate over no values is null.
         """
-        folds = {name: (fold, -1) for name, fold in (earlier or {}).items()}
-        folds |= {name: (fold, Window.unboundedFollowing) for name, fold in (overall or {}).items()}
+        earlier, overall = earlier or {}, overall or {}
+        folds = {name: (fold, -1) for name, fold in earlier.items()}
+        folds |= {name: (fold, Window.unboundedFollowing) for name, fold in overall.items()}
         blocked = self.with_blocks(df)
         partition = [self.block, *self.group] if self.block in blocked.columns else self.group
         window = Window.partitionBy(*partition).orderBy(*nulls_last(self.order))
         results = {name: _over(fold.accumulate(fold.value), window, end) for name, (fold, end) in folds.items()}
         scanned = blocked.withColumns(results)
         if self.cuts:
-            merged = {name: fold.merge(F.col("_carried")[name], F.col(name)) for name, (fold, _) in folds.items()}
+            merged = {name: fold.merge(F.col("_carried")[name], F.col(name)) for name, fold in earlier.items()}
+            merged |= {name: F.coalesce(F.col("_carried")[name], F.col(name)) for name in overall}
             scanned = (
                 scanned.withColumn("_place", F.struct(self.block, *self.group))
                 .join(F.broadcast(self._carried(blocked, folds)), "_place", "left")
@@ -124,7 +126,7 @@ class Series:
         return scanned if self.block in df.columns else scanned.drop(self.block)
 
     def _carried(self, blocked: DataFrame, folds: Mapping[str, tuple[Fold, int]]) -> DataFrame:
-        """What each block of a split group takes over from the others: at most two rows per cut."""
+        """Per block of a split group, the folds over the earlier or over all blocks: at most two rows per cut."""
         key = skew.sort_key(self.order)
         summaries = (
             blocked.where(skew.in_groups(self.group, self.split))
@@ -132,13 +134,7 @@ class Series:
             .agg(*[fold.summarize(fold.value, key).alias(name) for name, (fold, _) in folds.items()])
         )
         blocks = Window.partitionBy(*self.group).orderBy(self.block)
-
-        def from_other_blocks(name: str, fold: Fold, end: int) -> Column:
-            summary = fold.accumulate(F.col(name))
-            before = _over(summary, blocks, -1)
-            return before if end == -1 else fold.merge(before, summary.over(blocks.rowsBetween(1, end)))
-
-        carried = [from_other_blocks(name, fold, end).alias(name) for name, (fold, end) in folds.items()]
+        carried = [_over(fold.accumulate(F.col(name)), blocks, end).alias(name) for name, (fold, end) in folds.items()]
         return summaries.select(F.struct(self.block, *self.group).alias("_place"), F.struct(*carried).alias("_carried"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.functions.sql import identifier, literal
 from panelsmith.operators.joins import lookup
-from panelsmith.operators.series import Series, total
+from panelsmith.operators.series import Series, largest, total
 from panelsmith.sources.deliveries import Delivery, Layout, file_names
 from panelsmith.storage import materialize
 
@@ -122,12 +122,13 @@ def _records_of_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         )
     )
     series = Series.plan(placed, ["file"], ["split", "line"])
-    marked = series.scan(series.with_blocks(placed), {"opened": total(F.col("quotes"))}).selectExpr(
-        "*", "coalesce(opened, 0) % 2 = 1 AS continues"
-    )
+    marked = series.scan(
+        series.with_blocks(placed), {"opened": total(F.col("quotes"))}, {"has_records": largest(~F.col("blank"))}
+    ).selectExpr("*", "coalesce(opened, 0) % 2 = 1 AS continues")
+    # A file of blank lines keeps its first one, to be rejected by.
     numbered = materialize(
         series.scan(marked, {"begun": total(F.expr("int(NOT continues AND NOT blank)"))})
-        .where("continues OR NOT blank")
+        .where("continues OR NOT blank OR (NOT has_records AND opened IS NULL)")
         .selectExpr(
             "file",
             "coalesce(begun, 0) - int(continues) AS record_no",
@@ -146,7 +147,7 @@ def _records_of_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         numbered.where("NOT fragment")
         .select("file", "record_no", "value")
         .unionByName(rejoined)
-        .select("file", "record_no", F.regexp_replace("value", r"\r\z", "").alias("text"))
+        .select("file", "record_no", F.nullif(F.regexp_replace("value", r"\r\z", ""), F.lit("")).alias("text"))
     )
     headers = _with_header(records.where("record_no = 0"), F.col("text"), layout).select("file", "header")
     return lookup(records, materialize(headers), ["file"])

@@ -27,6 +27,7 @@ def test_dependencies_ignore_nulls_and_do_not_depend_on_screening(shops, monkeyp
             ("shop", "town", 4, 3, 0.75),
             ("shop", "land", 4, 2, 0.5),
             ("town", "land", 3, 2, 0.6667),
+            ("town", "noise", 3, 3, 1.0),
             *[(name, "unknown", values, 0, 0.0) for name, values in (("shop", 4), ("town", 3), ("land", 2))],
         ],
     )

@@ -5,13 +5,12 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import itertools
 import math
 import re
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import example, given, strategies
-from hypothesis import settings as hypothesis_settings
 from pyspark.sql import functions as F
 
 from panelsmith.operators.star import Keys
@@ -125,12 +124,11 @@ def test_archived_names_cannot_leave_the_folder(spark, tmp_path):
         unpack_files(spark.range(1), F.lit("../escaped"), F.lit("x"), str(tmp_path))
 
 
-@hypothesis_settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(strategies.lists(strategies.tuples(strategies.none() | strategies.text('",\\\r\n \t#\0a\ufeff😀'), strategies.floats(allow_nan=False)), min_size=30))
-@example([(name, 0.1 + 0.2) for name in made_up.NAMES])
-def test_csv_round_trip_is_exact(spark, tmp_path_factory, rows):
-    table = small_frame(spark, rows, "text string, figure double")
-    assert rows_of(TableFolder(spark, str(tmp_path_factory.mktemp("csv")), "csv").store("table", table)) == rows
+def test_csv_round_trip_is_exact_for_all_short_awkward_texts(spark, tmp_path):
+    texts = ["".join(letters) for length in range(4) for letters in itertools.product('",\\\r\n \t#\0a\ufeff😀', repeat=length)]
+    rows = [(text, 0.1 * number, text) for number, text in enumerate([*texts, *made_up.NAMES])]
+    table = small_frame(spark, rows, "first string, figure double, last string")
+    assert rows_of(TableFolder(spark, str(tmp_path), "csv").store("table", table)) == rows
 
 
 def test_an_export_skips_unknown_names_and_counts_its_rows(spark, tmp_path):
