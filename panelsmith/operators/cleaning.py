@@ -1,7 +1,7 @@
 """Cleaning recipes, with an audit trail of every changed cell and removed row.
 
 A recipe turns a table into a *ledger*: the same rows, each with its cleaned values, a removal flag
-and a record of what every step did to it. The clean table, the audit log and the summaries are all
+and the list of its audit entries. The clean table, the audit log and the summaries are all
 views of that ledger, so they agree with each other and the steps run only once.
 """
 
@@ -23,7 +23,9 @@ from panelsmith.operators.relational import existing, has_prefix
 from panelsmith.storage import materialize
 
 REMOVED = "_removed"
-_RECORD = "STRUCT<before_value: DOUBLE, after_value: DOUBLE, before_text: STRING, after_text: STRING>"
+ENTRIES = "_entries"
+_ENTRY_LIST = "ARRAY<STRUCT<change INT, before_value DOUBLE, after_value DOUBLE, before_text STRING, after_text STRING>>"
+_NO_ENTRIES = f"CAST(array() AS {_ENTRY_LIST})"
 
 
 class Change(NamedTuple):
@@ -37,7 +39,7 @@ class Change(NamedTuple):
 
 @dataclass(frozen=True)
 class Ledger:
-    """The table ``source`` in the course of cleaning. Column ``_change_i`` of ``rows`` records ``changes[i]``."""
+    """The table ``source`` in the course of cleaning. The audit entries in ``rows`` point into ``changes``."""
 
     source: DataFrame
     rows: DataFrame
@@ -50,17 +52,16 @@ class Ledger:
     @classmethod
     def open(cls, df: DataFrame, row_id: str) -> Ledger:
         """Start a ledger for ``df``. ``row_id`` is a unique integer that gives the rows their order."""
-        return cls(df, df.withColumn(REMOVED, F.lit(False)), row_id, tuple(df.columns))
+        return cls(df, df.selectExpr("*", f"false AS {REMOVED}", f"{_NO_ENTRIES} AS {ENTRIES}"), row_id, tuple(df.columns))
 
     def materialized(self) -> Ledger:
         """The same ledger, computed now, for callers that want several of its views."""
-        kept = self.rows.selectExpr(*map(identifier, [*self.columns, REMOVED, *self._records]))
+        kept = self.rows.selectExpr(*map(identifier, [*self.columns, REMOVED, ENTRIES]))
         return replace(self, rows=materialize(kept), series=())
 
     def clean(self, flag: str | None = None) -> DataFrame:
         """The rows that are left, with their cleaned values. A column ``flag`` can mark those that were changed."""
-        changed = " OR ".join(["false", *[f"{record} IS NOT NULL" for record in self._records]])
-        flags = [f"{changed} AS {identifier(flag)}"] if flag else []
+        flags = [f"size({ENTRIES}) > 0 AS {identifier(flag)}"] if flag else []
         return self.rows.where(f"NOT {REMOVED}").selectExpr(*map(identifier, self.columns), *flags)
 
     def audit_log(self) -> DataFrame:
@@ -69,21 +70,21 @@ class Ledger:
         Numbers are logged in ``before_value`` and ``after_value``, other values in ``before_text``
         and ``after_text``.
         """
-        row_id, records = identifier(self.row_id), ", ".join(self._records)
-        entries = self.rows.selectExpr(row_id, f"posexplode(CAST(array({records}) AS ARRAY<{_RECORD}>))")
-        step, column_name, removed, reason = self._labels()
-        return entries.where("col IS NOT NULL").selectExpr(row_id, step, column_name, "col.*", removed, reason)
+        row_id, (step, column_name, removed, reason) = identifier(self.row_id), self._labels()
+        values = ("before_value", "after_value", "before_text", "after_text")
+        return self.rows.selectExpr(row_id, f"inline({ENTRIES})").selectExpr(row_id, step, column_name, *values, removed, reason)
 
     def audit_summary(self) -> DataFrame:
         """Per step that changed anything: its number of entries and their columns, busiest step first."""
-        counts = self.rows.selectExpr(f"CAST(array({', '.join(self._entry_counts())}) AS ARRAY<BIGINT>) AS counts")
         return (
-            counts.selectExpr("posexplode(counts)")
-            .where("col > 0")
-            .selectExpr(*self._labels(), "col")
+            self.rows.selectExpr(f"explode({ENTRIES}.change) AS change")
+            .groupBy("change")
+            .count()
+            .coalesce(1)
+            .selectExpr(*self._labels(), "count")
             .groupBy("step")
             .agg(
-                F.expr("sum(col) AS changes"),
+                F.expr("sum(count) AS changes"),
                 F.expr("array_join(array_sort(collect_set(column_name)), ', ') AS columns_changed"),
             )
             .orderBy(F.desc("changes"), "step")
@@ -95,7 +96,7 @@ class Ledger:
             "count(*) AS rows_in",
             f"count_if(NOT {REMOVED}) AS rows_out",
             f"{self.steps_run} AS steps_run",
-            f"{' + '.join(['0L', *self._entry_counts()])} AS audit_entries",
+            f"coalesce(sum(size({ENTRIES}.change)), 0) AS audit_entries",
         )
 
     def rewrite(self, step: str, reason: str, values: Mapping[str, Column], when: str | None = None) -> Ledger:
@@ -105,26 +106,24 @@ class Ledger:
         """
         proposed = self.rows.withColumns({f"_new_{column}": value for column, value in values.items()})
         schema = proposed.schema
-        records = []
+        entries = []
         for index, column in enumerate(values, len(self.changes)):
             old, new = identifier(column), identifier(f"_new_{column}")
             numeric = isinstance(schema[column].dataType, NumericType)
-            record = f"{old}, {new}, NULL, NULL" if numeric else f"NULL, NULL, {old}, {new}"
-            records.append(_record(index, (when or "NOT ({0} <=> {1})").format(old, new), record))
-        kept = [
-            f"{identifier(f'_new_{column}')} AS {identifier(column)}" if column in values else identifier(column)
-            for column in self.rows.columns
-        ]
+            fields = f"{old}, {new}, NULL, NULL" if numeric else f"NULL, NULL, {old}, {new}"
+            entries.append(_entry(index, (when or "NOT ({0} <=> {1})").format(old, new), fields))
+        updates = {column: identifier(f"_new_{column}") for column in values} | {ENTRIES: _appended(*entries)}
+        rows = proposed.selectExpr(*[f"{updates.get(name, identifier(name))} AS {identifier(name)}" for name in self.rows.columns])
         changes = tuple(Change(step, column, False, reason) for column in values)
-        return replace(self, rows=proposed.selectExpr(*kept, *records), changes=self.changes + changes)
+        return replace(self, rows=rows, changes=self.changes + changes)
 
     def remove(self, step: str, reason: str, subject: str, condition: Column) -> Ledger:
         """Remove and log the rows that meet a condition. If ``subject`` is a column, its value is logged."""
         shown = identifier(subject) if subject in self.columns else "NULL"
+        entry = _entry(len(self.changes), "_leaving", f"NULL, NULL, {shown}, NULL")
         rows = (
             self.rows.withColumn("_leaving", F.coalesce(condition, F.lit(False)))
-            .selectExpr("*", _record(len(self.changes), "_leaving", f"NULL, NULL, {shown}, NULL"))
-            .withColumn(REMOVED, F.expr(f"{REMOVED} OR _leaving"))
+            .withColumns({ENTRIES: F.expr(_appended(entry)), REMOVED: F.expr(f"{REMOVED} OR _leaving")})
             .drop("_leaving")
         )
         return replace(self, rows=rows, changes=(*self.changes, Change(step, subject, True, reason)))
@@ -138,23 +137,21 @@ class Ledger:
         series = scans.Series.plan(self.rows, group, order)
         return replace(self, rows=series.with_blocks(self.rows), series=(*self.series, series)), series
 
-    @property
-    def _records(self) -> list[str]:
-        return [f"_change_{index}" for index in range(len(self.changes))]
-
-    def _entry_counts(self) -> list[str]:
-        return [f"count({record})" for record in self._records]
-
     def _labels(self) -> list[str]:
-        """SQL for each field of the change at index ``pos``."""
+        """SQL for each field of the change that an entry points to."""
         return [
-            f"CAST(array({', '.join(literal(getattr(change, name)) for change in self.changes)})[pos] AS {kind}) AS {name}"
+            f"CAST(array({', '.join(literal(getattr(change, name)) for change in self.changes)})[change] AS {kind}) AS {name}"
             for name, kind in zip(Change._fields, ("STRING", "STRING", "BOOLEAN", "STRING"), strict=True)
         ]
 
 
-def _record(index: int, condition: str, fields: str) -> str:
-    return f"IF(NOT {REMOVED} AND ({condition}), CAST(struct({fields}) AS {_RECORD}), NULL) AS _change_{index}"
+def _entry(change: int, condition: str, fields: str) -> str:
+    """SQL for a list of one entry if the row is still there and meets the condition, else of none."""
+    return f"IF(NOT {REMOVED} AND ({condition}), CAST(array(struct({change}, {fields})) AS {_ENTRY_LIST}), {_NO_ENTRIES})"
+
+
+def _appended(*entries: str) -> str:
+    return f"concat({', '.join([ENTRIES, *entries])})"
 
 
 Step = Callable[[Ledger], Ledger]

@@ -6,6 +6,7 @@ X determines Y if, among the rows in which both are present, every X has at most
 from __future__ import annotations
 
 import itertools
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.functions.numbers import round_half_even
 from panelsmith.functions.sql import identifier, literal
+from panelsmith.operators.relational import union_all
 from panelsmith.session import small_frame
 
 # Rows searched for counterexamples first. This only saves work: what survives is checked on all rows.
@@ -20,38 +22,32 @@ SCREENING_ROWS = 2_000
 
 
 def check_pairs(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
-    """Check pairs of ``determinant`` and ``dependent`` exactly, all in one scan.
+    """Check pairs of ``determinant`` and ``dependent`` exactly.
 
     Gives ``card_x`` and ``card_y``, the columns' numbers of distinct values, and the determinant's
     ``violating_values`` with their ``violating_rows``. Every column is also paired with itself.
     """
-    dependents: dict[str, dict[str, None]] = {}
-    for determinant, dependent in pairs:
-        dependents.setdefault(determinant, {determinant: None})[dependent] = None
-        dependents.setdefault(dependent, {dependent: None})
-    columns = {column: f"c{index}" for index, column in enumerate(dependents)}
-
-    # A determinant is grouped only with its own dependents, so rows collapse before the shuffle.
-    def projection(determinant: str) -> str:
-        values = [identifier(column) if column in dependents[determinant] else "NULL" for column in columns]
-        return ", ".join([literal(determinant), *values])
-
-    stacked = f"stack({len(columns)}, {', '.join(map(projection, columns))}) AS (determinant, {', '.join(columns.values())})"
-    as_text = ", ".join(f"{literal(column)}, CAST({alias} AS STRING)" for column, alias in columns.items())
+    pairs = list(pairs)
+    listed = sorted({*pairs, *[(column, column) for pair in pairs for column in pair]})
+
+    def value_pairs(family: tuple[str, ...], members: list[tuple[str, str]]) -> DataFrame:
+        entries = [f"{literal(x)}, {literal(y)}, {identifier(x)}, {identifier(y)}" for x, y in members]
+        return (
+            df.groupBy(*family)
+            .agg(F.expr("count(*) AS _rows"))
+            .selectExpr("_rows", *[f"string({name}) AS {name}" for name in map(identifier, family)])
+            .selectExpr("_rows", f"stack({len(entries)}, {', '.join(entries)}) AS (determinant, dependent, x, y)")
+        )
+
     per_value = (
-        df.selectExpr(stacked)
-        .groupBy("determinant", *columns.values())
-        .count()
-        .selectExpr("determinant", "count", f"map({as_text}) AS texts")
-        .selectExpr("determinant", "count", "texts[determinant] AS x", "explode(texts) AS (dependent, y)")
+        union_all(itertools.starmap(value_pairs, _families(listed).items()))
         .where("x IS NOT NULL AND y IS NOT NULL")
         .groupBy("determinant", "dependent", "x")
-        .agg(F.expr("IF(min(y) = max(y), NULL, sum(count)) AS violating"))
+        .agg(F.expr("IF(min(y) = max(y), NULL, sum(_rows)) AS violating"))
     )
-    listed = [(determinant, dependent) for determinant in dependents for dependent in dependents[determinant]]
     own_values = F.max(F.expr("IF(determinant = dependent, paired_values, NULL)"))
     return (
-        per_value.unionByName(small_frame(df.sparkSession, listed, "determinant string, dependent string"), True)
+        union_all([per_value, small_frame(df.sparkSession, listed, "determinant string, dependent string")])
         .groupBy("determinant", "dependent")
         .agg(
             F.expr("count(x) AS paired_values"),
@@ -115,6 +111,22 @@ def derive_attribute_tree(
     return small_frame(df.sparkSession, nodes, "attribute string, cardinality bigint, parent string, depth int, branch string")
 
 
+def _families(pairs: Sequence[tuple[str, str]]) -> dict[tuple[str, ...], list[tuple[str, str]]]:
+    """Share out the pairs among sets of columns that each follow from one column.
+
+    Where the pairs nearly hold, such a set has few distinct rows, which tasks find before the shuffle.
+    """
+    reach = {x: {x} for x, _ in pairs}
+    for _ in reach:
+        for x, y in pairs:
+            reach[x] |= reach[y]
+    families = defaultdict(list)
+    for x, y in pairs:
+        widest = max((columns for columns in reach.values() if x in columns), key=len)
+        families[tuple(sorted(widest))].append((x, y))
+    return families
+
+
 def _holds(min_values: int) -> str:
     return f"(determinant != dependent AND violating_values = 0 AND card_x >= {min_values})"
 

@@ -20,9 +20,11 @@ from panelsmith.functions.sql import identifier, literal
 from panelsmith.operators.relational import complete_rows
 from panelsmith.storage import materialize
 
-MAX_STEPS = 80
+MAX_STEPS = 60
+# A fit to this many sampled cells is the starting point, which saves most passes over all of them.
+STARTING_SAMPLE = 5_000
 # Convergence is quadratic: after a step of this relative size the error is about its square.
-TOLERANCE = 1e-6
+TOLERANCE = 1e-5
 # Predictors count as collinear once their correlation matrix has an eigenvalue below this.
 MIN_EIGENVALUE = 1e-11
 
@@ -79,6 +81,7 @@ class Outcomes:
     """``trials`` and ``events`` per distinct combination of the predictors ``x0``, ``x1``, ..., and in total."""
 
     cells: DataFrame
+    cell_count: int
     trials: int
     events: int
     mean: np.ndarray
@@ -90,17 +93,25 @@ class Outcomes:
         names = [f"x{index}" for index in range(len(predictors))]
         values = [F.col(predictor).cast("double").alias(name) for predictor, name in zip(predictors, names, strict=True)]
         cells = materialize(complete_rows(df, predictors).groupBy(*values).agg(*_tallies(event)))
-        trials, events, mean, span = cells.selectExpr(
+        *counts, mean, span = cells.selectExpr(
+            "count(*)",
             "coalesce(sum(trials), 0)",
             "coalesce(sum(events), 0)",
             f"array({', '.join(f'sum({name} * trials) / sum(trials)' for name in names)})",
             f"array({', '.join(f'max({name}) - min({name})' for name in names)})",
         ).first()
-        return cls(cells, trials, events, np.array(mean, dtype=float), np.array(span, dtype=float))
+        return cls(cells, *counts, np.array(mean, dtype=float), np.array(span, dtype=float))
 
     def fit(self) -> Model:
         """The maximum-likelihood model with intercept."""
-        return _maximize(self._curvature, self.trials, self.events, self.mean, self.span)
+        return _maximize(self._curvature, self.trials, self.events, self.mean, self.span, self._starting_line())
+
+    def _starting_line(self) -> Line | None:
+        sample = self.cells.sample(min(1.0, STARTING_SAMPLE / max(self.cell_count, 1)), seed=0).toArrow()
+        try:
+            return _fit_in_memory(sample.to_pandas()).line if len(sample) else None
+        except FitError:
+            return None
 
     def _curvature(self, line: Line) -> Curvature:
         terms = _terms(line, self.cells.columns[:-2])
@@ -131,12 +142,10 @@ def fit_daily_trends(df: DataFrame, event: Column, day_number: str, group: str)
     """
 
     def fit(days: pd.DataFrame) -> pd.DataFrame:
-        day, trials, events = (days[name].to_numpy(float) for name in (day_number, "trials", "events"))
-        figures = [None, None, None]
-        with_event, without = day[events > 0], day[events < trials]
-        if len(with_event) and len(without) and with_event.min() < without.max() and without.min() < with_event.max():
-            mean, span = np.array([np.average(day, weights=trials)]), np.array([np.ptp(day)])
-            model = _maximize(lambda line: _daily_curvature(line, day, trials, events), trials.sum(), events.sum(), mean, span)
+        day, figures = days[day_number], [None, None, None]
+        with_event, without = day[days["events"] > 0], day[days["events"] < days["trials"]]
+        if with_event.min() < without.max() and without.min() < with_event.max():
+            model = _fit_in_memory(days.drop(columns=group))
             figures = [*model.line.around(np.zeros(1)).weights, model.pseudo_r2]
         return pd.DataFrame([[days[group].iloc[0], days["trials"].sum(), days["events"].sum(), *figures]])
 
@@ -145,26 +154,50 @@ def fit_daily_trends(df: DataFrame, event: Column, day_number: str, group: str)
     return df.groupBy(group, day_number).agg(*_tallies(event)).groupBy(group).applyInPandas(fit, schema)
 
 
-def _daily_curvature(line: Line, day: np.ndarray, trials: np.ndarray, events: np.ndarray) -> Curvature:
-    design = np.column_stack([np.ones_like(day), day - line.centre[0]])
-    odds = design @ line.weights
-    log_yes, log_no = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
-    residual = events * np.exp(log_no) - (trials - events) * np.exp(log_yes)
-    information = (design.T * (trials * np.exp(log_yes + log_no))) @ design
-    return Curvature(float(events @ log_yes + (trials - events) @ log_no), residual @ design, information)
+def _fit_in_memory(cells: pd.DataFrame) -> Model:
+    """Fit a small table of predictors followed by trials and events."""
+    table = cells.to_numpy(float)
+    points, trials, events = table[:, :-2], table[:, -2], table[:, -1]
+
+    def curvature(line: Line) -> Curvature:
+        design = np.column_stack([np.ones(len(points)), points - line.centre])
+        odds = design @ line.weights
+        log_yes, log_no = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
+        residual = events * np.exp(log_no) - (trials - events) * np.exp(log_yes)
+        information = (design.T * (trials * np.exp(log_yes + log_no))) @ design
+        return Curvature(float(events @ log_yes + (trials - events) @ log_no), residual @ design, information)
+
+    mean = np.average(points, axis=0, weights=trials)
+    return _maximize(curvature, trials.sum(), events.sum(), mean, np.ptp(points, axis=0))
 
 
-def _maximize(curvature: Callable[[Line], Curvature], trials: float, events: float, mean: np.ndarray, span: np.ndarray) -> Model:
-    """Climb from the intercept-only model until a step no longer moves the log-odds of any row."""
+def _maximize(
+    curvature: Callable[[Line], Curvature],
+    trials: float,
+    events: float,
+    mean: np.ndarray,
+    span: np.ndarray,
+    start: Line | None = None,
+) -> Model:
+    """Climb until a step no longer moves the log-odds of any row.
+
+    The climb begins at ``start``, unless the intercept-only model fits better.
+    """
     if not 0 < events < trials:
         raise FitError("The outcome is the same in every row.")
     if not (np.isfinite(mean).all() and np.isfinite(span).all() and (span > 0).all()):
         raise FitError("A predictor is constant or not finite.")
-    reach = np.concatenate([[1.0], span])
-    line = Line(mean, np.concatenate([[math.log(events / (trials - events))], np.zeros(len(mean))]))
-    here = curvature(line)
-    null_log_likelihood, damping = here.log_likelihood, 1.0
+    rate = events / trials
+    null_log_likelihood = events * math.log(rate) + (trials - events) * math.log1p(-rate)
+    line, here = start, start and curvature(start)
+    if not (here and here.log_likelihood >= null_log_likelihood):
+        line = Line(mean, np.concatenate([[math.log(rate / (1 - rate))], np.zeros(len(mean))]))
+        here = curvature(line)
+    reach, damping = np.concatenate([[1.0], span]), 1.0
     for _ in range(MAX_STEPS):
+        # So high a likelihood needs every row on its own side of the line.
+        if here.log_likelihood > math.log(0.5):
+            break
         step = _newton_step(here)
         if np.abs(step) @ reach <= TOLERANCE * (1 + np.abs(line.weights) @ reach):
             peak = here.log_likelihood + here.gradient @ step / 2

@@ -143,10 +143,11 @@ class TotalOrder(Series):
 
     @classmethod
     def plan(cls, df: DataFrame, group: Sequence[str], order: Sequence[str]) -> TotalOrder:
-        """Cut ``df`` into blocks of about equal size."""
-        sample = skew.sample_keys(df, group, order, df.count())
-        blocks = min(skew.task_count(df.sparkSession), math.ceil(len(sample) / skew.SAMPLES_PER_PIECE))
-        return cls._cut_at(group, order, [sample[len(sample) * block // blocks] for block in range(1, blocks)])
+        """Cut ``df`` into blocks of about equal size, none below a quarter of the smallest share."""
+        spark, rows = df.sparkSession, df.count()
+        blocks = min(skew.task_count(spark), math.ceil(4 * rows / skew.rows_per_task(spark, rows)))
+        sample = skew.sample_keys(df, group, order, rows) if blocks > 1 else []
+        return cls._cut_at(group, order, [sample[len(sample) * block // blocks] for block in range(1, blocks) if sample])
 
     def with_blocks(self, df: DataFrame) -> DataFrame:
         """Add the block column. Numbering and scanning a table that already has it share one shuffle."""

@@ -23,8 +23,9 @@ MIN_SHARE_SETTING = "spark.panelsmith.minRowsPerTask"
 DEFAULT_MIN_SHARE = 20_000
 MAX_TASKS = 16_384
 SAMPLES_PER_SHARE = 64
-# A hot group is cut into pieces of a quarter share, which hash partitioning then spreads evenly.
-SAMPLES_PER_PIECE = SAMPLES_PER_SHARE // 4
+# A hot group is cut into pieces well below a share, which hash partitioning then spreads evenly.
+PIECES_PER_SHARE = 16
+SAMPLES_PER_PIECE = SAMPLES_PER_SHARE // PIECES_PER_SHARE
 # Sampled keys travel as JSON, whose default formats would drop microseconds.
 JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
