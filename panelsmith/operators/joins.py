@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds much of a table.
 
-Nothing here forces a growing table to be broadcast. Spark broadcasts a side by itself while it is
-below ``spark.sql.autoBroadcastJoinThreshold``; beyond that, hot keys are found and salted.
+A table is broadcast only while its size is below ``spark.sql.autoBroadcastJoinThreshold``.
+Beyond that both sides are shuffled, and hot keys are found by sampling and salted.
 """
 
 from __future__ import annotations
@@ -13,16 +13,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.functions.sql import identifier
-from panelsmith.operators.skew import HotKeys
+from panelsmith.operators.skew import HotKeys, estimated_bytes
+from panelsmith.session import size_setting
 
 JoinKind = Literal["left", "inner", "left_semi", "left_anti"]
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinKind = "left", nulls_match: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: JoinKind = "left",
+    nulls_match: bool = False,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Attach to ``rows`` the other columns of ``table``, which holds at most one row per key."""
-    hot = HotKeys() if _fits_broadcast(table) else HotKeys.find(rows, on)
+    """Attach to ``rows`` the other columns of ``table``, which holds at most one row per key.
+
+    If ``rows`` is costly to compute, ``keys_like`` can name a cheaper table in which to look for its hot keys.
+    """
+    if _fits_broadcast(table):
+        return _join(rows, F.broadcast(table), on, how, nulls_match)
+    hot = HotKeys.find(rows if keys_like is None else keys_like, on)
     if not hot:
         return _join(rows, table, on, how, nulls_match)
     rows, table = _spread(rows, table, on, hot)
@@ -32,7 +43,7 @@ def lookup(
 def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join two tables that may both repeat keys. Null matches null, and repeats multiply."""
     if _fits_broadcast(right):
-        return _join(left, right, on, "left", nulls_match=True)
+        return _join(left, F.broadcast(right), on, "left", nulls_match=True)
     keys = list(on)
     hot_left, hot_right = HotKeys.find(left, on), HotKeys.find(right, on)
     if hot_right:
@@ -63,6 +74,4 @@ def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinKind, n
 
 
 def _fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's own size check will broadcast ``df``, which makes skew harmless."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(df) <= size_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")

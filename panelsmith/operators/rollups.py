@@ -25,7 +25,7 @@ def flatten(tables: Tables, star: Star) -> DataFrame:
     """The fact rows that match all dimensions, with the dimensions' columns."""
     flat = tables[star.fact]
     for dimension in reversed(star.dimensions):
-        flat = lookup(flat, tables[dimension.name], [dimension.surrogate_key], "inner")
+        flat = lookup(flat, tables[dimension.name], [dimension.surrogate_key], "inner", keys_like=tables[star.fact])
     return flat
 
 
@@ -34,7 +34,7 @@ def yearly_ranking(tables: Tables, star: Star, level: str, measure: str) -> Data
     years = _days(tables, star).select(star.calendar.surrogate_key, F.year(star.calendar.natural_key).alias("year"))
     dated = _joined(tables[star.fact], years, star.calendar)
     per_entity = totals_by(dated, [star.entity.surrogate_key, "year"], [measure])
-    totals = totals_by(_joined(per_entity, _entities(tables, star, level), star.entity), [level, "year"], [measure])
+    totals = totals_by(per_entity.join(_entities(tables, star, level), star.entity.surrogate_key), [level, "year"], [measure])
     return with_position(totals, "year", F.desc(measure), level)
 
 
@@ -77,7 +77,7 @@ def by_entity_and_month(tables: Tables, star: Star) -> DataFrame:
         )
     )
     entities = tables[entity.name].select(entity.surrogate_key, entity.natural_key, *star.populations)
-    return _joined(monthly, entities, entity).select(
+    return monthly.join(entities, entity.surrogate_key).select(
         entity.surrogate_key,
         "month",
         entity.natural_key,

@@ -12,7 +12,7 @@ import json
 import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from panelsmith.operators import skew
 from panelsmith.operators.relational import all_present, nulls_last
 
+# A table is numbered in fewer blocks rather than in ones below this fraction of a task's share.
+SMALLEST_BLOCK = 0.25
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -94,10 +97,7 @@ class Series:
 
     def with_blocks(self, df: DataFrame) -> DataFrame:
         """Add the block column. Scans of a table that already has it share one shuffle."""
-        if not self.cuts or self.block in df.columns:
-            return df
-        key = F.when(skew.in_groups(self.group, self.split), skew.sort_key(self.group + self.order))
-        return skew.with_interval(df, self.block, key, self.cuts)
+        return df if self.block in df.columns else skew.with_interval(df, self.block, self._sort_key(), self.cuts)
 
     def scan(
         self, df: DataFrame, earlier: Mapping[str, Fold] | None = None, overall: Mapping[str, Fold] | None = None
@@ -110,10 +110,9 @@ class Series:
         folds = {name: (fold, -1) for name, fold in earlier.items()}
         folds |= {name: (fold, Window.unboundedFollowing) for name, fold in overall.items()}
         blocked = self.with_blocks(df)
-        partition = [self.block, *self.group] if self.block in blocked.columns else self.group
-        window = Window.partitionBy(*partition).orderBy(*nulls_last(self.order))
+        window = Window.partitionBy(self.block, *self.group).orderBy(*nulls_last(self.order))
         results = {name: _over(fold.accumulate(fold.value), window, end) for name, (fold, end) in folds.items()}
-        scanned = blocked.withColumns(results)
+        scanned = self._arranged(blocked).withColumns(results)
         if self.cuts:
             merged = {name: fold.merge(F.col("_carried")[name], F.col(name)) for name, fold in earlier.items()}
             merged |= {name: F.coalesce(F.col("_carried")[name], F.col(name)) for name in overall}
@@ -125,6 +124,12 @@ class Series:
             )
         return scanned if self.block in df.columns else scanned.drop(self.block)
 
+    def _sort_key(self) -> Column:
+        return F.when(skew.in_groups(self.group, self.split), skew.sort_key(self.group + self.order))
+
+    def _arranged(self, blocked: DataFrame) -> DataFrame:
+        return blocked
+
     def _carried(self, blocked: DataFrame, folds: Mapping[str, tuple[Fold, int]]) -> DataFrame:
         """Per block of a split group, the folds over the earlier or over all blocks: at most two rows per cut."""
         key = skew.sort_key(self.order)
@@ -138,40 +143,47 @@ class Series:
         return summaries.select(F.struct(self.block, *self.group).alias("_place"), F.struct(*carried).alias("_carried"))
 
 
-class TotalOrder(Series):
-    """A plan that cuts the whole table, sorted by group and then by order, into one block per task."""
+@dataclass(frozen=True)
+class Numbering(Series):
+    """A plan for counting off all rows of a table without gaps, by group and then by order.
+
+    The whole table is cut into one block per task, and ``offsets`` says where each block's numbers
+    start, so the plan holds only for the rows that it was made for. Its scans add the numbers too,
+    as column ``name``, in the same shuffle.
+    """
+
+    name: str = "number"
+    offsets: tuple[int, ...] = (0,)
 
     @classmethod
-    def plan(cls, df: DataFrame, group: Sequence[str], order: Sequence[str]) -> TotalOrder:
-        """Cut ``df`` into blocks of about equal size, none below a quarter of the smallest share."""
+    def plan(
+        cls, df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "number", after: int = 0
+    ) -> Numbering:
+        """Plan to count from ``after + 1``. This reads the sort columns of ``df`` up to three times."""
         spark, rows = df.sparkSession, df.count()
-        blocks = min(skew.task_count(spark), math.ceil(4 * rows / skew.rows_per_task(spark, rows)))
+        blocks = min(skew.task_count(spark), math.ceil(rows / skew.rows_per_task(spark, rows) / SMALLEST_BLOCK))
         sample = skew.sample_keys(df, group, order, rows) if blocks > 1 else []
-        return cls._cut_at(group, order, [sample[len(sample) * block // blocks] for block in range(1, blocks) if sample])
+        plan = cls._cut_at(group, order, [sample[len(sample) * cut // blocks] for cut in range(1, blocks) if sample])
+        sizes = dict(plan.with_blocks(df).groupBy(plan.block).count().collect()) if plan.cuts else {}
+        offsets = itertools.accumulate((sizes.get(block, 0) for block in range(len(plan.cuts))), initial=after)
+        return replace(plan, name=name, offsets=tuple(offsets))
 
-    def with_blocks(self, df: DataFrame) -> DataFrame:
-        """Add the block column. Numbering and scanning a table that already has it share one shuffle."""
-        if self.block in df.columns:
-            return df
-        return skew.with_interval(df, self.block, skew.sort_key(self.group + self.order), self.cuts)
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Put the numbers in front. The partitions of the result, and the rows within them, follow the numbers."""
+        return self._arranged(self.with_blocks(df)).drop(self.block)
 
-    def number(self, df: DataFrame, name: str, after: int = 0) -> DataFrame:
-        """Put a column ``name`` in front that counts the rows from ``after + 1`` without gaps.
+    def _sort_key(self) -> Column:
+        return skew.sort_key(self.group + self.order)
 
-        The partitions of the result, and the rows within them, follow that count.
-        """
-        blocked = self.with_blocks(df)
-        sizes = dict(blocked.groupBy(self.block).count().collect()) if self.cuts else {}
-        offsets = list(itertools.accumulate((sizes.get(block, 0) for block in range(len(self.cuts))), initial=after))
-        offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), self.block)
+    def _arranged(self, blocked: DataFrame) -> DataFrame:
+        offset = F.get(F.from_json(F.lit(json.dumps(self.offsets)), "array<bigint>"), self.block)
         rank = F.row_number().over(Window.partitionBy(self.block).orderBy(*nulls_last(self.group + self.order)))
-        numbered = blocked.repartitionById(len(offsets), self.block).select((offset + rank).alias(name), "*")
-        return numbered if self.block in df.columns else numbered.drop(self.block)
+        return blocked.repartitionById(len(self.offsets), self.block).select((offset + rank).alias(self.name), "*")
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number all rows without gaps in ``order``. This reads ``df`` four times: materialize it if it is costly."""
-    return TotalOrder.plan(df, (), order).number(df, name, after)
+    return Numbering.plan(df, (), order, name, after).apply(df)
 
 
 def with_previous(df: DataFrame, entity: str, order: Sequence[str], names: Mapping[str, str]) -> DataFrame:

@@ -51,6 +51,11 @@ def rows_per_task(spark: SparkSession, rows: int) -> float:
     return max(rows / task_count(spark), int(spark.conf.get(MIN_SHARE_SETTING, str(DEFAULT_MIN_SHARE))))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark's planner assumes for ``df``; for a plain scan, that of its files."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def sort_key(columns: Sequence[str]) -> Column:
     """A struct that compares like the columns do in ascending order with nulls last."""
     fields = [f"{name} IS NULL AS null{i}, {name} AS value{i}" for i, name in enumerate(map(identifier, columns))]
@@ -77,6 +82,8 @@ def with_interval(df: DataFrame, name: str, key: Column, cuts: Sequence[str]) ->
 
     This is a binary search with one projection per level, so it stays inside generated code.
     """
+    if not cuts:
+        return df.withColumn(name, F.lit(0))
     located = df.withColumns({name: F.lit(0), "_sought": key})
     cut_list = ArrayType(located.schema["_sought"].dataType)
     step = F.expr(f"2 * {identifier(name)} + IF(get(_level, {identifier(name)}) <= _sought, 1, 0)")

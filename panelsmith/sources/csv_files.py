@@ -2,12 +2,12 @@
 
 Spark's CSV reader applies one header to all files, cannot number records, and cannot split a file
 that may hold quoted line breaks. So files are read as text and taken apart with built-in functions:
-small files whole and without a shuffle, large ones line by line across many tasks.
+small files whole, large ones line by line across many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from panelsmith.functions.sql import identifier, literal
 from panelsmith.operators.joins import lookup
 from panelsmith.operators.series import Series, largest, total
-from panelsmith.sources.deliveries import Delivery, Layout, file_names
+from panelsmith.operators.skew import estimated_bytes
+from panelsmith.sources.deliveries import Delivery, Layout, evenly_dealt, file_names
 from panelsmith.storage import materialize
 
 WHOLE_FILE_SETTING = "spark.panelsmith.maxWholeFileBytes"
@@ -28,8 +29,8 @@ _FIELD = rf',((?:[^",]++|{_QUOTED})*+)'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
-def read_csv_folder(spark: SparkSession, folder: str, layout: Layout, only: Sequence[str] | None = None) -> Delivery:
-    """Read the files in ``folder``, or ``only`` those named, matching columns by header name.
+def read_csv_folder(spark: SparkSession, folder: str, layout: Layout, only: Mapping[str, int] | None = None) -> Delivery:
+    """Read the files in ``folder``, or ``only`` those given by name and size, matching columns by header name.
 
     Empty lines and a leading byte-order mark are ignored, short records are padded with nulls, and
     records with too many fields have a problem.
@@ -37,10 +38,14 @@ def read_csv_folder(spark: SparkSession, folder: str, layout: Layout, only: Sequ
     limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
     chosen = "true" if only is None else f"_metadata.file_name IN ({', '.join(map(literal, ['', *only]))})"
     whole_files = spark.read.text(folder, wholetext=True)
-    records = _records_of_files(whole_files.where(f"{chosen} AND _metadata.file_size <= {limit}"), layout)
-    lines = spark.read.text(folder, lineSep="\n").where(f"{chosen} AND _metadata.file_size > {limit}")
-    if not lines.isEmpty():
-        records = records.unionByName(_records_of_lines(lines, layout))
+    names = file_names(whole_files) if only is None else tuple(only)
+    total_bytes = estimated_bytes(whole_files) if only is None else sum(only.values())
+    small = whole_files.where(f"{chosen} AND _metadata.file_size <= {limit}").selectExpr("_metadata.file_name AS file", "value")
+    records = _records_of_files(evenly_dealt(small, len(names), total_bytes), layout)
+    if total_bytes > limit:
+        lines = spark.read.text(folder, lineSep="\n").where(f"{chosen} AND _metadata.file_size > {limit}")
+        if not lines.isEmpty():
+            records = records.unionByName(_records_of_lines(lines, layout))
     texts = (
         records.where("record_no = 0 OR header.problem IS NULL")
         .withColumn("fields", split_fields(F.col("text")))
@@ -52,7 +57,7 @@ def read_csv_folder(spark: SparkSession, folder: str, layout: Layout, only: Sequ
             *[f"get(fields, header.positions[{index}]) AS {identifier(name)}" for index, name in enumerate(layout.columns)],
         )
     )
-    return Delivery(layout.typed(texts), layout, file_names(whole_files) if only is None else tuple(only))
+    return Delivery(layout.typed(texts), layout, names)
 
 
 def check_headers(files: DataFrame, content: str, layout: Layout) -> DataFrame:
@@ -103,7 +108,7 @@ def _records_of_files(files: DataFrame, layout: Layout) -> DataFrame:
     """``file``, ``record_no``, ``text`` and ``header`` from rows that each hold a whole file."""
     texts = F.regexp_extract_all(F.regexp_replace("value", _BYTE_ORDER_MARK, ""), F.lit(_RECORD), 0)
     return (
-        _with_header(files.selectExpr("_metadata.file_name AS file", "value"), _first_record("value"), layout)
+        _with_header(files, _first_record("value"), layout)
         .select("file", "header", F.posexplode_outer(texts))
         .selectExpr("file", "bigint(coalesce(pos, 0)) AS record_no", "col AS text", "header")
     )

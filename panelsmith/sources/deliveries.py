@@ -17,6 +17,9 @@ from panelsmith.storage import materialize
 
 # The texts that publishers write for a missing value.
 MISSING_TEXTS = ("", "NA", "N/A", "NaN", "null")
+# Parsing is slow work, so a task gets fewer bytes than it would of Parquet.
+BYTES_PER_TASK = 16 * 2**20
+SMALL_FILE_BYTES = 2**20
 _PARSERS = {"string": F.col, "date": parse_day, "double": parse_number}
 
 
@@ -99,3 +102,14 @@ class Delivery:
 def file_names(scan: DataFrame) -> tuple[str, ...]:
     """The names of the files that Spark has listed for a scan, spelled as in ``_metadata.file_name``."""
     return tuple(path.rpartition("/")[2] for path in scan.inputFiles())
+
+
+def evenly_dealt(files: DataFrame, count: int, total_bytes: int) -> DataFrame:
+    """Deal rows that each hold one of ``count`` files out to tasks, if the files are small.
+
+    Spark packs files as if each had at least 4 MB, largest first. With small files that makes a
+    few full tasks and a great many nearly empty ones. Larger files are left where they were read.
+    """
+    if total_bytes >= count * SMALL_FILE_BYTES:
+        return files
+    return files.repartition(max(total_bytes // BYTES_PER_TASK, files.sparkSession.sparkContext.defaultParallelism))

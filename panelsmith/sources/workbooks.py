@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from panelsmith.sources.deliveries import Delivery, Layout, file_names
+from panelsmith.operators.skew import estimated_bytes
+from panelsmith.sources.deliveries import Delivery, Layout, evenly_dealt, file_names
 
 # Day 0 of a workbook's date serials, in the usual and in the 1904 date system.
 EPOCH, EPOCH_1904 = dt.date(1899, 12, 30), dt.date(1904, 1, 1)
@@ -47,8 +48,9 @@ def read_workbook_folder(spark: SparkSession, folder: str, layout: Layout) -> De
                 yield pa.RecordBatch.from_pylist([{"file": file, **record} for record in records], schema)
 
     files = spark.read.format("binaryFile").load(folder)
-    rows = files.selectExpr("_metadata.file_name AS file", "content").mapInArrow(read, from_arrow_schema(schema))
-    return Delivery(layout.typed(rows), layout, file_names(files))
+    names = file_names(files)
+    dealt = evenly_dealt(files.selectExpr("_metadata.file_name AS file", "content"), len(names), estimated_bytes(files))
+    return Delivery(layout.typed(dealt.mapInArrow(read, from_arrow_schema(schema))), layout, names)
 
 
 def _records(content: bytes, columns: Mapping[str, str], required: Sequence[str]) -> Iterator[dict]:

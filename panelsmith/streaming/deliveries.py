@@ -32,18 +32,18 @@ class DeliveryWatcher:
     def writer(self) -> DataStreamWriter:
         """The streaming query, ready to be given a trigger and started.
 
-        The stream carries only the names of new files. The batch reader opens them, because it can
+        The stream carries only the names and sizes of new files. The batch reader opens them, because it can
         spread one large file over many tasks.
         """
         source = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFilesPerTrigger", self.files_per_batch)
-        arrivals = source.load(self.inbox).selectExpr("_metadata.file_name AS file")
+        arrivals = source.load(self.inbox).select("_metadata.file_name", "length")
         return arrivals.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/progress")
 
     def process(self, arrivals: DataFrame, batch_id: int) -> None:
         """Load a batch of at most ``files_per_batch`` files. Doing this twice for a batch changes nothing."""
-        names = [row.file for row in arrivals.collect()]
+        sizes = dict(arrivals.collect())
         with scratch_scope(self.spark):
-            outputs = self._outputs(read_csv_folder(self.spark, self.inbox, self.layout, names).materialized())
+            outputs = self._outputs(read_csv_folder(self.spark, self.inbox, self.layout, sizes).materialized())
             run_together(self.spark, *[partial(self.tables[name].append, outputs[name], batch_id) for name in ("raw", "quarantine")])
             self.tables["ledger"].append(outputs["ledger"], batch_id)
 

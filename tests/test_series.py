@@ -85,8 +85,8 @@ def test_numbers_are_gap_free_and_partitions_follow_them(spark, reports):
 
 def test_numbering_and_scanning_can_share_their_blocks(spark, reports):
     table = table_of(spark, reports)
-    plan = series.TotalOrder.plan(table, ["code"], ["day", "id"])
-    repaired = series.running_maximum(plan.number(plan.with_blocks(table), "number"), plan, {"value": "value"})
+    plan = series.Numbering.plan(table, ["code"], ["day", "id"])
+    repaired = series.running_maximum(table, plan, {"value": "value"})
     expected = [
         (number, max(present([*before, row[3]])) if row[0] and row[3] is not None else None)
         for number, (row, before, _) in enumerate(with_history(reports), 1)
