@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelsmith.functions.sql import identifier, literal
-
 # ASCII decimal text with optional sign, point and exponent, between optional spaces.
 DECIMAL_TEXT = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 # The largest double that still fits a 64-bit integer.
 LARGEST_COUNT = float(2**63 - 1024)
 
 
-def parse_number(column: str) -> Column:
-    """The finite double that a text column spells out, or null.
+def parse_numbers(texts: Column) -> Column:
+    """For an array of texts, the finite double that each spells out, or null.
 
-    A plain cast is too generous: it also takes ``NaN``, ``Infinity``, ``3d`` and hexadecimal.
+    A plain cast is too generous: it also takes ``NaN``, ``Infinity``, ``3d`` and hexadecimal. Working
+    on an array keeps the generated code small enough to be compiled, however many columns there are.
     """
-    text = identifier(column)
-    number = f"try_cast(IF({text} RLIKE {literal(DECIMAL_TEXT)}, {text}, NULL) AS DOUBLE)"
-    return F.expr(f"IF(abs({number}) < {literal(float('inf'))}, {number}, NULL)")
+    numbers = F.transform(texts, lambda text: F.when(text.rlike(DECIMAL_TEXT), text).try_cast("double"))
+    return F.transform(numbers, lambda number: F.when(F.abs(number) < math.inf, number))
 
 
 def round_half_even(value: Column, decimals: int) -> Column:

@@ -90,13 +90,13 @@ class Ledger:
             .orderBy(F.desc("changes"), "step")
         )
 
-    def summary(self) -> DataFrame:
-        """One row: ``rows_in``, ``rows_out``, ``steps_run`` and ``audit_entries``."""
-        return self.rows.selectExpr(
-            "count(*) AS rows_in",
-            f"count_if(NOT {REMOVED}) AS rows_out",
-            f"{self.steps_run} AS steps_run",
-            f"coalesce(sum(size({ENTRIES}.change)), 0) AS audit_entries",
+    def summary(self, by: Sequence[str] = ()) -> DataFrame:
+        """``rows_in``, ``rows_out``, ``steps_run`` and ``audit_entries``, in all or per ``by`` group."""
+        return self.rows.groupBy(*by).agg(
+            F.expr("count(*) AS rows_in"),
+            F.expr(f"count_if(NOT {REMOVED}) AS rows_out"),
+            F.expr(f"{self.steps_run} AS steps_run"),
+            F.expr(f"coalesce(sum(size({ENTRIES}.change)), 0) AS audit_entries"),
         )
 
     def rewrite(self, step: str, reason: str, values: Mapping[str, Column], when: str | None = None) -> Ledger:
@@ -130,13 +130,17 @@ class Ledger:
 
     def along(self, group: Sequence[str], order: Sequence[str]) -> tuple[Ledger, scans.Series]:
         """A plan for scanning the remaining rows. Steps that ask for the same one share a shuffle."""
-        group, order = (REMOVED, *group), tuple(dict.fromkeys([*order, self.row_id]))
+        group, order = self.apart_from_removed(group), tuple(dict.fromkeys([*order, self.row_id]))
         for series in self.series:
             if (series.group, series.order) == (group, order):
                 return self, series
         series = scans.Series.plan(self.rows, group, order)
         return replace(self, rows=series.with_blocks(self.rows), series=(*self.series, series)), series
 
+    def apart_from_removed(self, group: Sequence[str]) -> tuple[str, ...]:
+        """Grouping columns under which removed rows never meet those that remain."""
+        return (REMOVED, *group) if any(change.removed for change in self.changes) else tuple(group)
+
     def _labels(self) -> list[str]:
         """SQL for each field of the change that an entry points to."""
         return [
@@ -249,7 +253,7 @@ def _mark_all_but_first(ledger: Ledger, key: Sequence[str]) -> Ledger:
 
     That holds in any series sorted by key and row id, so the shuffle of an earlier fill is reused.
     """
-    sorted_by = (REMOVED, *key, ledger.row_id)
+    sorted_by = (*ledger.apart_from_removed(key), ledger.row_id)
     series = next((series for series in ledger.series if series.group + series.order == sorted_by), None)
     if series is None:
         ledger, series = ledger.along(key, [])
@@ -265,4 +269,4 @@ def _mark_all_but_last(ledger: Ledger, key: Sequence[str]) -> Ledger:
 
 
 def _mark_all_repeated(ledger: Ledger, key: Sequence[str]) -> Ledger:
-    return replace(ledger, rows=flag_duplicates(ledger.rows, [REMOVED, *key], ledger.row_id, "_surplus"))
+    return replace(ledger, rows=flag_duplicates(ledger.rows, ledger.apart_from_removed(key), ledger.row_id, "_surplus"))

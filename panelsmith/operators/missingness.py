@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelsmith.functions.dates import periods
@@ -87,3 +87,18 @@ def presence_patterns(df: DataFrame, columns: Sequence[str], entity: str, day: s
     )
     share = F.col("row_count") / df.selectExpr("count(*)").scalar()
     return patterns.select("pattern", "row_count", "entities", share.alias("share"), "first_date", "last_date")
+
+
+def silent_spells(df: DataFrame, entity: str, day: str) -> DataFrame:
+    """Each run of ``days`` between two of an entity's rows on which it has none, from ``first_day`` to ``last_day``.
+
+    The window follows a ``distinct``, so it never sees more rows than the calendar has days.
+    """
+    reported = complete_rows(df, [entity, day]).select(entity, day).distinct()
+    previous = F.lag(day).over(Window.partitionBy(entity).orderBy(day))
+    return reported.select(
+        entity,
+        F.date_add(previous, 1).alias("first_day"),
+        F.date_sub(day, 1).alias("last_day"),
+        (F.datediff(day, previous) - 1).alias("days"),
+    ).where("days > 0")

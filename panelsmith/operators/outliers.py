@@ -13,6 +13,7 @@ from panelsmith.functions.sql import identifier, literal
 from panelsmith.operators.joins import lookup
 from panelsmith.operators.quantiles import describe, frequencies
 from panelsmith.operators.relational import aggregate_columns, cells, complete_rows, union_all
+from panelsmith.operators.skew import for_sketching
 from panelsmith.session import small_frame
 
 # A z-score this close to the threshold is taken to be on it, whatever the rounding errors say.
@@ -76,7 +77,7 @@ def approximate_fences(df: DataFrame, columns: Sequence[str], fence: float, rank
     This takes two scans and no shuffle of values.
     """
     sketch = f"percentile_approx(double({{0}}), array(0.25, 0.75), {_accuracy(rank_error)})"
-    quartiles = aggregate_columns(df, columns, {"n": "count({0})", "q1": f"{sketch}[0]", "q3": f"{sketch}[1]"})
+    quartiles = aggregate_columns(for_sketching(df), columns, {"n": "count({0})", "q1": f"{sketch}[0]", "q3": f"{sketch}[1]"})
     estimated = _with_fences(quartiles, fence)
     # Sketches merge in no fixed order, so the one row per column is pinned before it is used twice.
     pinned = small_frame(df.sparkSession, estimated.collect(), estimated.schema)
@@ -90,7 +91,7 @@ def approximate_quartiles(df: DataFrame, column: str, by: Sequence[str], rank_er
     value = identifier(column)
     sketch = f"percentile_approx({value}, array(0.25, 0.5, 0.75), {_accuracy(rank_error)})"
     return (
-        complete_rows(df, [*by, column])
+        complete_rows(for_sketching(df), [*by, column])
         .groupBy(*by)
         .agg(
             F.expr("count(*) AS n"),

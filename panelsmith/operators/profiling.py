@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from panelsmith.functions.numbers import sum_or_zero
 from panelsmith.functions.sql import identifier
 from panelsmith.operators.relational import aggregate_columns, all_present, complete_rows, union_all
-from panelsmith.operators.skew import with_interval
+from panelsmith.operators.skew import for_sketching, with_interval
 from panelsmith.session import small_frame
 
 # 2^14 registers give a relative standard error below 1%.
@@ -83,18 +84,19 @@ def estimate_cardinalities(df: DataFrame, combinations: Sequence[Sequence[str]]
         "filled_count": "count({0})",
         "approx_distinct": f"hll_sketch_estimate(hll_sketch_agg({{0}}, {SKETCH_PRECISION}))",
     }
-    return aggregate_columns(df.select(*hashes).toDF(*names), names, statistics)
+    return aggregate_columns(for_sketching(df).select(*hashes).toDF(*names), names, statistics)
 
 
 def histogram(df: DataFrame, value: Column, bins: int) -> DataFrame:
-    """Counts ``n`` in equal-width bins from the smallest to the largest non-null value, empty bins included.
+    """Counts ``n`` in equal-width bins from the smallest to the largest finite value, empty bins included.
 
-    A bin includes its lower edge, and the last also its upper. A constant gets a range of width 1.
+    A bin includes its lower edge, and the last also its upper. A constant gets a range of width 1,
+    and infinite values count in the outer bins.
     """
     spark = df.sparkSession
     schema = "bin int, bin_low double, bin_high double, n bigint"
     values = df.select(value.cast("double").alias("value")).where("value IS NOT NULL")
-    low, high = values.selectExpr("min(value)", "max(value)").first()
+    low, high = values.where(F.abs("value") < math.inf).selectExpr("min(value)", "max(value)").first()
     if low is None:
         return small_frame(spark, [], schema)
     if low == high:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelsmith.functions.numbers import parse_number
+from panelsmith.functions.numbers import parse_numbers
 from panelsmith.functions.sql import identifier, literal
 
 
@@ -44,13 +44,12 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 def coerce_numbers(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Make doubles of the listed columns that exist. Text that is no number becomes null."""
     kinds = dict(df.dtypes)
-    return df.withColumns(
-        {
-            column: parse_number(column) if kinds[column] == "string" else F.col(column).cast("double")
-            for column in existing(df, columns)
-            if kinds[column] != "double"
-        }
-    )
+    untyped = [column for column in existing(df, columns) if kinds[column] != "double"]
+    if not untyped:
+        return df
+    texts = F.expr(f"array({', '.join(f'string({identifier(column)})' for column in untyped)})")
+    numbers = {column: F.expr(f"_numbers[{index}]") for index, column in enumerate(untyped)}
+    return df.withColumn("_numbers", parse_numbers(texts)).withColumns(numbers).drop("_numbers")
 
 
 def has_prefix(column: str, prefix: str) -> Column:

@@ -110,7 +110,8 @@ class Series:
         folds = {name: (fold, -1) for name, fold in earlier.items()}
         folds |= {name: (fold, Window.unboundedFollowing) for name, fold in overall.items()}
         blocked = self.with_blocks(df)
-        window = Window.partitionBy(self.block, *self.group).orderBy(*nulls_last(self.order))
+        partition = (self.block, *self.group) if self.cuts else self.group
+        window = Window.partitionBy(*partition).orderBy(*nulls_last(self.order))
         results = {name: _over(fold.accumulate(fold.value), window, end) for name, (fold, end) in folds.items()}
         scanned = self._arranged(blocked).withColumns(results)
         if self.cuts:

@@ -51,6 +51,11 @@ def rows_per_task(spark: SparkSession, rows: int) -> float:
     return max(rows / task_count(spark), int(spark.conf.get(MIN_SHARE_SETTING, str(DEFAULT_MIN_SHARE))))
 
 
+def for_sketching(df: DataFrame) -> DataFrame:
+    """``df`` in no more partitions than there are tasks, because each sends a whole sketch to the final merge."""
+    return df.coalesce(task_count(df.sparkSession))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The size that Spark's planner assumes for ``df``; for a plain scan, that of its files."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

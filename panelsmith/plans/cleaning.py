@@ -99,6 +99,12 @@ def audit_summary(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return union_labelled(summaries, "table_name")
 
 
+def audit_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each code how many rows and audit entries cleaning its cases and deaths took, for feedback to reporters."""
+    ledger = AUDITED_RECIPES[EPIDEMIC].apply(raw_panel(spark, data_dir, DAILY_MEASURES[EPIDEMIC]), ROW_ID)
+    return ledger.summary(by=[PLACE]).drop("steps_run")
+
+
 def quality_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how cleaning changes the completeness, uniqueness and validity of the three tables."""
 

@@ -2,68 +2,84 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelsmith.operators.missingness import gaps_by_table
-from panelsmith.operators.relational import union_labelled
+from panelsmith.operators.relational import union_all
 from panelsmith.plans import missing, outliers
-from panelsmith.plans.inputs import national_panel, output_folder, places
-from panelsmith.presets.columns import FURTHER_ATTRIBUTES, LOCATIONS, PLACE_COLUMNS
+from panelsmith.plans.inputs import output_folder
 from panelsmith.session import run_together
 from panelsmith.sources.tables import TableFolder
 
 
-def diagnose_raw_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the raw file into its three tables, summarize their gaps, test why values are missing, and count outliers.
+@dataclass(frozen=True)
+class Section:
+    """A job of the diagnosis, and SQL over its result for each column of a finding."""
 
-    Each section's full report is written as CSV. The result has one row per finding: its
-    ``section`` and ``subject``, the ``rows`` behind it, a named ``statistic`` with its ``value``,
-    and a ``p_value`` and a ``conclusion`` where the section has them.
-    """
-    reports = TableFolder(spark, output_folder(spark, output_dir, "diagnosis"), "csv")
+    name: str
+    job: Callable[[SparkSession, str], DataFrame]
+    subject: str
+    statistic: str
+    row_count: str = "n_rows"
+    p_value: str = "NULL"
+    conclusion: str = "conclusion"
 
-    def findings(section: str) -> DataFrame:
-        job, subject, rows, statistic, p_value, conclusion = _SECTIONS[section]
-        return reports.store(section, job(spark, data_dir)).selectExpr(
-            f"{subject} AS subject",
-            f"{rows} AS rows",
-            f"'{statistic}' AS statistic",
-            f"{statistic} AS value",
-            f"double({p_value}) AS p_value",
-            f"string({conclusion}) AS conclusion",
+    def findings(self, report: DataFrame) -> DataFrame:
+        """The job's report in the form that all sections share."""
+        return report.selectExpr(
+            f"'{self.name}' AS section",
+            f"{self.subject} AS subject",
+            f"{self.row_count} AS row_count",
+            f"'{self.statistic}' AS statistic",
+            f"{self.statistic} AS value",
+            f"double({self.p_value}) AS p_value",
+            f"{self.conclusion} AS conclusion",
         )
 
-    sections = run_together(spark, *[partial(findings, section) for section in _SECTIONS])
-    return union_labelled(dict(zip(_SECTIONS, sections, strict=True)), "section")
 
+_gaps = partial(
+    Section,
+    subject="table_name || '.' || column_name",
+    statistic="missing_pct",
+    row_count="missing_count + present_count",
+    conclusion="missing_count || ' missing'",
+)
+SECTIONS = (
+    _gaps("daily_gaps", missing.missingness_report),
+    _gaps("place_gaps", missing.place_attribute_gaps),
+    Section("continent_test", missing.missing_chi2_test, subject="target", statistic="chi2", p_value="p_value"),
+    Section("history_test", missing.missing_logit_test, subject="'new_cases'", statistic="pseudo_r2"),
+    Section(
+        "proxy_test",
+        missing.missing_proxy_ttest,
+        subject="target || ' by ' || proxy",
+        statistic="t_stat",
+        row_count="n_missing + n_present",
+        p_value="p_value",
+    ),
+    Section(
+        "outliers",
+        outliers.outlier_report,
+        subject="column_name || ' by ' || method",
+        statistic="pct",
+        conclusion="n_outliers || ' outliers'",
+    ),
+)
+
+
+def diagnose_raw_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split the raw file into its three tables, summarize their gaps, test why values are missing, and count outliers.
 
-def _gaps_in_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    columns = (*PLACE_COLUMNS, *FURTHER_ATTRIBUTES)
-    in_places = gaps_by_table(places(national_panel(spark, data_dir, columns), columns), {LOCATIONS: columns})
-    return missing.missingness_report(spark, data_dir).unionByName(in_places)
+    Each section's full report is written as CSV. The result has one row per finding: its
+    ``section`` and ``subject``, the ``row_count`` behind it, a named ``statistic`` with its
+    ``value``, a ``p_value`` where the section has one, and a ``conclusion``.
+    """
+    reports = TableFolder(spark, output_folder(spark, output_dir, "diagnosis"), "csv")
 
+    def run(section: Section) -> DataFrame:
+        return section.findings(reports.store(section.name, section.job(spark, data_dir)))
 
-# Per section: its job, then SQL over the job's result for subject, rows, statistic, p-value and conclusion.
-_SECTIONS = {
-    "gaps": (
-        _gaps_in_all_tables,
-        "table_name || '.' || column_name",
-        "missing_count + present_count",
-        "missing_pct",
-        "NULL",
-        "missing_count || ' missing'",
-    ),
-    "continent_test": (missing.missing_chi2_test, "target", "n_rows", "chi2", "p_value", "conclusion"),
-    "history_test": (missing.missing_logit_test, "'new_cases'", "n_rows", "pseudo_r2", "NULL", "conclusion"),
-    "proxy_test": (
-        missing.missing_proxy_ttest,
-        "target || ' by ' || proxy",
-        "n_missing + n_present",
-        "t_stat",
-        "p_value",
-        "conclusion",
-    ),
-    "outliers": (outliers.outlier_report, "column_name || ' by ' || method", "n_rows", "pct", "NULL", "n_outliers || ' outliers'"),
-}
+    return union_all(run_together(spark, *[partial(run, section) for section in SECTIONS]))

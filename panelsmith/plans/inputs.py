@@ -8,13 +8,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelsmith.operators.duplicates import first_per_entity
-from panelsmith.operators.relational import exclude_prefix, select_existing
+from panelsmith.operators.relational import exclude_prefix, nan_to_null, select_existing
 from panelsmith.presets.columns import (
     AGGREGATE_PREFIX,
     DAILY_MEASURES,
     EPIDEMIC,
+    FEED,
+    FEED_COLUMNS,
     KEY,
     LOCATIONS,
     PLACE,
@@ -25,7 +28,7 @@ from panelsmith.presets.columns import (
 from panelsmith.presets.star import LOADED_STAR
 from panelsmith.session import run_together
 from panelsmith.sources.archive import unpack_files
-from panelsmith.sources.tables import read_table
+from panelsmith.sources.tables import TableFolder, read_table
 from panelsmith.storage import new_folder, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -61,6 +64,12 @@ def split_panel(panel: DataFrame) -> dict[str, DataFrame]:
     return {LOCATIONS: places(panel), **daily}
 
 
+def report_feed(spark: SparkSession, data_dir: str, measures: Sequence[str]) -> DataFrame:
+    """The stored feed of single reports under its declared schema, with the listed measures."""
+    declared = StructType.fromDDL(", ".join([FEED_COLUMNS, *[f"{measure} double" for measure in measures]]))
+    return nan_to_null(TableFolder(spark, data_dir).read(FEED, declared))
+
+
 def staged(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """The named tables that were cleaned upstream; all three if none is named."""
     names = names or tuple(STAGED_TABLES)

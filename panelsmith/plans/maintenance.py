@@ -13,19 +13,19 @@ from panelsmith.operators.dimensions import LOAD_STAMP, members, stamped
 from panelsmith.operators.duplicates import deduplicate
 from panelsmith.operators.merge import upsert, with_surrogate_key
 from panelsmith.operators.relational import all_present
-from panelsmith.plans.inputs import STAGED_TABLES, loaded_star, national, output_folder, read_tables
+from panelsmith.plans.inputs import STAGED_TABLES, loaded_star, national, output_folder, read_tables, report_feed
 from panelsmith.plans.warehouse import QUARANTINE
-from panelsmith.presets.columns import FLOWS, KEY, LOCATIONS, PLACE, ROW_ID
+from panelsmith.presets.columns import FLOWS, KEY, LOCATIONS, MEASURES, PLACE, ROW_ID
 from panelsmith.presets.star import LOADED_STAR
 from panelsmith.session import run_together
-from panelsmith.sources.tables import TableFolder, read_table
+from panelsmith.sources.tables import TableFolder
 from panelsmith.sources.versions import VersionedTable
 
 
 def upsert_fact_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the latest report of each place and day into the fact. Reports that lack a key are quarantined."""
     star, tables, folder = LOADED_STAR, loaded_star(spark, data_dir), output_folder(spark, output_dir, "merged_fact")
-    reports = national(read_table(spark, data_dir, "report_feed"))
+    reports = national(report_feed(spark, data_dir, MEASURES))
     for dimension in star.dimensions:
         reports = with_surrogate_key(reports, tables[dimension.name], dimension)
     resolved = all_present(star.foreign_keys)

@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from panelsmith.functions.dates import days_since
 from panelsmith.operators import mechanisms, missingness
 from panelsmith.operators.series import with_previous
-from panelsmith.plans.inputs import national_panel
+from panelsmith.plans.inputs import national_panel, places
 from panelsmith.presets.columns import (
     DAY,
     EPIDEMIC,
     EPIDEMIC_TOTALS,
     EPOCH,
+    FURTHER_ATTRIBUTES,
     KEY,
+    LOCATIONS,
     MEASURES,
     PLACE,
+    PLACE_COLUMNS,
     PREVENTION,
     PREVENTION_MEASURES,
     ROW_ID,
@@ -37,6 +40,20 @@ def missingness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return missingness.gaps_by_table(_wide_panel(spark, data_dir), tables)
 
 
+def place_attribute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the attributes that places lack in their first row, worst first."""
+    columns = (*PLACE_COLUMNS, *FURTHER_ATTRIBUTES)
+    return missingness.gaps_by_table(places(national_panel(spark, data_dir, columns), columns), {LOCATIONS: columns})
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spells in which a place gave no case count, whether by a null or by sending no row at all.
+
+    Null counts cannot see absent rows, and cleaning reads both kinds of gap as days without cases.
+    """
+    return missingness.silent_spells(national_panel(spark, data_dir, ["new_cases"]).where("new_cases IS NOT NULL"), PLACE, DAY)
+
+
 def compare_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align the missing percentages of the two wide daily tables by column name."""
     tables = {"epidemic_pct": WIDE_MEASURES[EPIDEMIC], "prevention_pct": WIDE_MEASURES[PREVENTION]}

@@ -9,9 +9,8 @@ from panelsmith.operators import outliers
 from panelsmith.operators.forest import Forest, ForestSettings, fit_forest, label_rows
 from panelsmith.operators.outlier_methods import compare_methods
 from panelsmith.operators.relational import complete_rows
-from panelsmith.plans.inputs import national, national_panel, output_folder
+from panelsmith.plans.inputs import national, national_panel, output_folder, report_feed
 from panelsmith.presets.columns import DAY, EPIDEMIC_FLOWS, KEY, MEASURES, PLACE, ROW_ID
-from panelsmith.sources.tables import read_table
 
 # Outbreaks make daily counts very skewed, so the usual limits would flag too much.
 WIDE_LIMITS = outliers.Limits(fence=3.0, z=4.0)
@@ -71,8 +70,8 @@ def isolation_forest_score_feed(spark: SparkSession, data_dir: str, output_dir:
     fitted, _ = fit_forest(_cases_and_deaths(spark, data_dir), EPIDEMIC_FLOWS, ROW_ID, FOREST)
     fitted.save(spark, location)
     forest = Forest.load(spark, location)
-    feed = national(read_table(spark, data_dir, "report_feed", ["report_id", PLACE, *EPIDEMIC_FLOWS]))
-    reports = complete_rows(feed, EPIDEMIC_FLOWS).drop(PLACE).distinct()
+    feed = national(report_feed(spark, data_dir, EPIDEMIC_FLOWS))
+    reports = complete_rows(feed, EPIDEMIC_FLOWS).select("report_id", *EPIDEMIC_FLOWS).distinct()
     return forest.label(reports.withColumn("score", forest.score(spark)))
 
 

@@ -1,18 +1,19 @@
-"""Jobs that hand the loaded warehouse to its users: manifest, catalog tables and CSV export."""
+"""Jobs that hand the loaded warehouse to its users: manifest, glossary, catalog tables and CSV export."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelsmith.operators.relational import union_labelled
+from panelsmith.operators.relational import aggregate_columns, union_labelled
 from panelsmith.operators.rollups import flatten
 from panelsmith.plans.inputs import loaded_star, output_folder
 from panelsmith.presets.columns import DAY, MEASURES, PLACE_LEVELS
 from panelsmith.presets.star import COLUMN_COMMENTS, LOADED_STAR
+from panelsmith.session import small_frame
 from panelsmith.sources.catalog import describe_published, publish_star
 from panelsmith.sources.manifest import MANIFEST, manifest_table, refresh_manifest, table_entries
-from panelsmith.sources.tables import TableFolder
+from panelsmith.sources.tables import TableFolder, read_table
 from panelsmith.storage import read_json
 
 
@@ -39,6 +40,16 @@ def warehouse_manifest(spark: SparkSession, data_dir: str, output_dir: str | Non
     return manifest_table(spark, location)
 
 
+def measure_glossary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a CSV glossary for report authors: what each measure means, how to aggregate it, and its range in the fact."""
+    entries = [(each.name, each.definition, each.additivity.name.lower(), each.additivity.value) for each in LOADED_STAR.measures]
+    declared = small_frame(spark, entries, "column_name string, definition string, additivity string, aggregation string")
+    statistics = {"filled_share": "try_divide(count({0}), count(*))", "min_value": "min({0})", "max_value": "max({0})"}
+    observed = aggregate_columns(read_table(spark, data_dir, LOADED_STAR.fact), LOADED_STAR.measure_names(), statistics)
+    glossary = declared.join(observed, "column_name").withColumnRenamed("column_name", "measure")
+    return TableFolder(spark, output_folder(spark, output_dir, "glossary"), "csv").store("glossary", glossary)
+
+
 def publish_star_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "health_warehouse") -> DataFrame:
     """Publish the star as commented catalog tables with a load stamp, and describe each published column."""
     publish_star(loaded_star(spark, data_dir), LOADED_STAR, database, output_folder(spark, output_dir, database), COLUMN_COMMENTS)

@@ -12,6 +12,7 @@ _FOLDER = resources.files(__name__)
 # These statements leave out columns that SQL cannot give: free text, clocks, paths and p-values.
 PARTIAL = (
     "etl_step_log",
+    "measure_glossary",
     "missing_chi2_test",
     "missing_proxy_ttest",
     "quality_report_epidemic",

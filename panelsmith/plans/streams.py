@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelsmith.operators.duplicates import deduplicate
 from panelsmith.operators.outliers import fences
 from panelsmith.operators.relational import complete_rows
-from panelsmith.plans.inputs import national, national_panel, output_folder, restore_archive, with_file_id
+from panelsmith.plans.inputs import national, national_panel, output_folder, report_feed, restore_archive, with_file_id
 from panelsmith.plans.outliers import WIDE_LIMITS
 from panelsmith.presets.columns import DAY, EPIDEMIC_FLOWS, EPIDEMIC_MEASURES, FLOWS, KEY, NEEDED_LAYOUT, PLACE, TOTALS
 from panelsmith.presets.recipes import SINGLE_REPORT_RECIPE
@@ -78,8 +78,7 @@ def stream_csv_deliveries(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _feed(spark: SparkSession, data_dir: str, folder: str, measures: tuple[str, ...], with_aggregates: bool = False) -> reports.Feed:
-    stored = read_table(spark, data_dir, "report_feed", ["report_id", "received_at", *KEY, *measures])
-    stream = replay(stored, f"{folder}/inbox", BATCHES)
+    stream = replay(report_feed(spark, data_dir, measures), folder, BATCHES)
     return reports.Feed(stream if with_aggregates else national(stream), PLACE, DAY, "report_id", "received_at")
 
 

@@ -67,6 +67,10 @@ WIDE_MEASURES = {
 }
 FURTHER_ATTRIBUTES = ("aged_65_older", "extreme_poverty", "cardiovasc_death_rate", "diabetes_prevalence", "life_expectancy")
 
+# The feed of single reports: its table, and the declared columns that precede the measures.
+FEED = "report_feed"
+FEED_COLUMNS = f"report_id bigint, received_at timestamp_ntz, {PLACE} string, {DAY} date"
+
 
 def _layout(*numbers: str) -> Layout:
     return Layout({**dict.fromkeys(PLACE_LEVELS, "string"), DAY: "date", **dict.fromkeys(numbers, "double")}, required=KEY)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import graphlib
 import logging
+import sys
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
@@ -13,10 +14,12 @@ from functools import partial
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelsmith.functions.numbers import clamp
 from panelsmith.operators.star import Keys
-from panelsmith.session import run_together
+from panelsmith.session import run_together, runs_locally
 
 log = logging.getLogger(__name__)
 
@@ -82,9 +85,12 @@ class Database:
         key. The table is then emptied and loaded again.
         """
         options = {**self.properties, "batchsize": str(self.batch_size), "numPartitions": str(self.max_connections)}
+        # Most databases have no infinity, so the largest finite number stands in for it.
+        doubles = [column for column, kind in df.dtypes if kind == "double"]
+        finite = df.withColumns({column: clamp(F.col(column), -sys.float_info.max, sys.float_info.max) for column in doubles})
         for attempt in range(1, LOAD_ATTEMPTS + 1):
             try:
-                return df.write.jdbc(self.url, self._quoted(name), "append", options)
+                return finite.write.jdbc(self.url, self._quoted(name), "append", options)
             except (Py4JJavaError, PySparkException):
                 if attempt == LOAD_ATTEMPTS:
                     raise
@@ -144,6 +150,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     Executors in other processes cannot see it: on a cluster, name a real database instead.
     """
+    if not runs_locally(spark):
+        raise RuntimeError(f"Executors cannot see an embedded database. Set {SETTING_PREFIX}url to a shared one.")
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:trial_{uuid.uuid4().hex}"
     Database(spark, url, {"create": "true"})._execute([])

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelsmith.functions.dates import parse_day
-from panelsmith.functions.numbers import parse_number
 from panelsmith.functions.sql import identifier, literal
-from panelsmith.operators.relational import all_present, union_all
+from panelsmith.operators.relational import all_present, coerce_numbers, union_all
 from panelsmith.session import small_frame
 from panelsmith.storage import materialize
 
@@ -20,7 +19,6 @@ MISSING_TEXTS = ("", "NA", "N/A", "NaN", "null")
 # Parsing is slow work, so a task gets fewer bytes than it would of Parquet.
 BYTES_PER_TASK = 16 * 2**20
 SMALL_FILE_BYTES = 2**20
-_PARSERS = {"string": F.col, "date": parse_day, "double": parse_number}
 
 
 @dataclass(frozen=True)
@@ -33,8 +31,9 @@ class Layout:
     def typed(self, texts: DataFrame) -> DataFrame:
         """Give the wanted columns their types. Text that marks a gap, or does not fit the type, becomes null."""
         markers = ", ".join(map(literal, MISSING_TEXTS))
-        blanked = {name: F.expr(f"IF({identifier(name)} IN ({markers}), NULL, {identifier(name)})") for name in self.columns}
-        return texts.withColumns(blanked).withColumns({name: _PARSERS[kind](name) for name, kind in self.columns.items()})
+        words = {name: F.expr(f"IF({identifier(name)} IN ({markers}), NULL, {identifier(name)})") for name in self._of("string")}
+        days = {name: parse_day(name) for name in self._of("date")}
+        return coerce_numbers(texts.withColumns(words | days), self._of("double"))
 
     def rejection(self, header: Column) -> Column:
         """Why a file with this array of column names cannot be used; null if it can."""
@@ -42,6 +41,9 @@ class Layout:
         reason = F.concat(F.lit("header lacks "), F.array_join(lacking, ", "))
         return F.when(header.isNull(), "no header").when(F.size(lacking) > 0, reason)
 
+    def _of(self, kind: str) -> list[str]:
+        return [name for name in self.columns if self.columns[name] == kind]
+
 
 @dataclass(frozen=True)
 class Delivery:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -13,6 +12,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelsmith.session import runs_locally
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders made in the current scope")
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not runs_locally(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="panelsmith-"))
     return context.getCheckpointDir()

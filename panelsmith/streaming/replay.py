@@ -12,17 +12,17 @@ from panelsmith.storage import exists
 
 
 def replay(table: DataFrame, folder: str, batches: int) -> DataFrame:
-    """Lay a table out as files in ``folder``, and stream them back in about ``batches`` batches.
+    """Lay a table out as files under ``folder``, and stream them back in about ``batches`` batches.
 
     Files that an earlier run laid out completely are used as they are, so its stream can resume.
     """
-    spark = table.sparkSession
-    if not exists(spark, f"{folder}/_SUCCESS"):
+    spark, inbox = table.sparkSession, f"{folder}/replayed"
+    if not exists(spark, f"{inbox}/_SUCCESS"):
         batch_rows = max(1, math.ceil(table.count() / batches))
         files_per_batch = math.ceil(batch_rows / rows_per_task(spark, batch_rows))
-        table.write.option("maxRecordsPerFile", math.ceil(batch_rows / files_per_batch)).parquet(folder, mode="overwrite")
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_trigger(files, batches)).parquet(folder)
+        table.write.option("maxRecordsPerFile", math.ceil(batch_rows / files_per_batch)).parquet(inbox, mode="overwrite")
+    files = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_trigger(files, batches)).parquet(inbox)
 
 
 def files_per_trigger(files: int, batches: int) -> int:

@@ -22,7 +22,7 @@ def evaluate(spark, expression, values, kind="double"):
 def test_only_plain_finite_decimals_are_numbers(spark):
     good = {" 12 ": 12.0, "-.5": -0.5, "+5.": 5.0, "1E-2": 0.01}
     bad = ["", ".", "1e", "1e999", "NaN", "Infinity", "3d", "0x10", "1,204", "１２", "4\n", "\t4", None]
-    assert evaluate(spark, numbers.parse_number("x"), [*good, *bad], "string") == [*good.values(), *[None] * len(bad)]
+    assert evaluate(spark, numbers.parse_numbers(F.array("x"))[0], [*good, *bad], "string") == [*good.values(), *[None] * len(bad)]
 
 
 def test_rounding_agrees_with_numpy(spark):
