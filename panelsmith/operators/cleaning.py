@@ -7,6 +7,7 @@ views of that ledger, so they agree with each other and the steps run only once.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -24,7 +25,8 @@ from panelsmith.storage import materialize
 
 REMOVED = "_removed"
 ENTRIES = "_entries"
-_ENTRY_LIST = "ARRAY<STRUCT<change INT, before_value DOUBLE, after_value DOUBLE, before_text STRING, after_text STRING>>"
+_ENTRY_VALUES = {"before_value": "DOUBLE", "after_value": "DOUBLE", "before_text": "STRING", "after_text": "STRING"}
+_ENTRY_LIST = f"ARRAY<STRUCT<change INT, {', '.join(map(' '.join, _ENTRY_VALUES.items()))}>>"
 _NO_ENTRIES = f"CAST(array() AS {_ENTRY_LIST})"
 
 
@@ -52,7 +54,8 @@ class Ledger:
     @classmethod
     def open(cls, df: DataFrame, row_id: str) -> Ledger:
         """Start a ledger for ``df``. ``row_id`` is a unique integer that gives the rows their order."""
-        return cls(df, df.selectExpr("*", f"false AS {REMOVED}", f"{_NO_ENTRIES} AS {ENTRIES}"), row_id, tuple(df.columns))
+        rows = df.selectExpr("*", f"false AS {REMOVED}", f"{_NO_ENTRIES} AS {ENTRIES}")
+        return cls(df, rows, row_id, tuple(df.columns))
 
     def materialized(self) -> Ledger:
         """The same ledger, computed now, for callers that want several of its views."""
@@ -70,18 +73,14 @@ class Ledger:
         Numbers are logged in ``before_value`` and ``after_value``, other values in ``before_text``
         and ``after_text``.
         """
-        row_id, (step, column_name, removed, reason) = identifier(self.row_id), self._labels()
-        values = ("before_value", "after_value", "before_text", "after_text")
-        return self.rows.selectExpr(row_id, f"inline({ENTRIES})").selectExpr(row_id, step, column_name, *values, removed, reason)
+        entries = self._explained(self.rows.select(self.row_id, F.inline(ENTRIES)))
+        return entries.select(self.row_id, "step", "column_name", *_ENTRY_VALUES, "removed", "reason")
 
     def audit_summary(self) -> DataFrame:
         """Per step that changed anything: its number of entries and their columns, busiest step first."""
+        per_change = self.rows.selectExpr(f"explode({ENTRIES}.change) AS change").groupBy("change").count()
         return (
-            self.rows.selectExpr(f"explode({ENTRIES}.change) AS change")
-            .groupBy("change")
-            .count()
-            .coalesce(1)
-            .selectExpr(*self._labels(), "count")
+            self._explained(per_change.coalesce(1))
             .groupBy("step")
             .agg(
                 F.expr("sum(count) AS changes"),
@@ -113,9 +112,9 @@ class Ledger:
             fields = f"{old}, {new}, NULL, NULL" if numeric else f"NULL, NULL, {old}, {new}"
             entries.append(_entry(index, (when or "NOT ({0} <=> {1})").format(old, new), fields))
         updates = {column: identifier(f"_new_{column}") for column in values} | {ENTRIES: _appended(*entries)}
-        rows = proposed.selectExpr(*[f"{updates.get(name, identifier(name))} AS {identifier(name)}" for name in self.rows.columns])
+        columns = [f"{updates.get(name, identifier(name))} AS {identifier(name)}" for name in self.rows.columns]
         changes = tuple(Change(step, column, False, reason) for column in values)
-        return replace(self, rows=rows, changes=self.changes + changes)
+        return replace(self, rows=proposed.selectExpr(*columns), changes=self.changes + changes)
 
     def remove(self, step: str, reason: str, subject: str, condition: Column) -> Ledger:
         """Remove and log the rows that meet a condition. If ``subject`` is a column, its value is logged."""
@@ -141,17 +140,19 @@ class Ledger:
         """Grouping columns under which removed rows never meet those that remain."""
         return (REMOVED, *group) if any(change.removed for change in self.changes) else tuple(group)
 
-    def _labels(self) -> list[str]:
-        """SQL for each field of the change that an entry points to."""
-        return [
-            f"CAST(array({', '.join(literal(getattr(change, name)) for change in self.changes)})[change] AS {kind}) AS {name}"
-            for name, kind in zip(Change._fields, ("STRING", "STRING", "BOOLEAN", "STRING"), strict=True)
-        ]
+    def _explained(self, entries: DataFrame) -> DataFrame:
+        """Add the fields of the :class:`Change` that each entry points to."""
+        listed = json.dumps([change._asdict() for change in self.changes])
+        changes = F.from_json(
+            F.lit(listed), "array<struct<step string, column_name string, removed boolean, reason string>>"
+        )
+        return entries.withColumn("_change", F.get(changes, "change")).select("*", "_change.*")
 
 
 def _entry(change: int, condition: str, fields: str) -> str:
     """SQL for a list of one entry if the row is still there and meets the condition, else of none."""
-    return f"IF(NOT {REMOVED} AND ({condition}), CAST(array(struct({change}, {fields})) AS {_ENTRY_LIST}), {_NO_ENTRIES})"
+    entry = f"CAST(array(struct({change}, {fields})) AS {_ENTRY_LIST})"
+    return f"IF(NOT {REMOVED} AND ({condition}), {entry}, {_NO_ENTRIES})"
 
 
 def _appended(*entries: str) -> str:

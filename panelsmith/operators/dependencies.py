@@ -60,7 +60,9 @@ def check_pairs(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
     )
 
 
-def find_dependencies(df: DataFrame, determinants: Sequence[str], dependents: Sequence[str], min_values: int = 2) -> DataFrame:
+def find_dependencies(
+    df: DataFrame, determinants: Sequence[str], dependents: Sequence[str], min_values: int = 2
+) -> DataFrame:
     """The pairs of different columns that hold, for determinants with ``min_values`` distinct values or more."""
     holding = check_pairs(df, _unrefuted(df, determinants, dependents)).where(_holds(min_values))
     ratio = round_half_even(F.try_divide("card_y", "card_x"), 4)
@@ -96,7 +98,8 @@ def derive_attribute_tree(
 
     The ``keys`` hang under ``root`` and name the branches. An attribute that nothing determines gets no parent.
     """
-    pairs = _unrefuted(df, determinants, attributes) + [(name, name) for name in (*keys, *attributes)]
+    names = list(dict.fromkeys([*keys, *attributes]))
+    pairs = _unrefuted(df, determinants, attributes) + [(name, name) for name in names]
     checked = check_pairs(df, pairs).selectExpr("*", f"{_holds(2)} AS holds").collect()
     cardinality = {pair.dependent: pair.card_y for pair in checked}
     holding = {(pair.determinant, pair.dependent) for pair in checked if pair.holds}
@@ -107,8 +110,10 @@ def derive_attribute_tree(
             _, parent = min(parents)
             _, depth, branch = placed[parent]
             placed[attribute] = (parent, depth + 1, branch)
-    nodes = [(name, cardinality[name], *placed.get(name, (None, None, None))) for name in dict.fromkeys([*keys, *attributes])]
-    return small_frame(df.sparkSession, nodes, "attribute string, cardinality bigint, parent string, depth int, branch string")
+    unplaced = (None, None, None)
+    nodes = [(name, cardinality[name], *placed.get(name, unplaced)) for name in names]
+    schema = "attribute string, cardinality bigint, parent string, depth int, branch string"
+    return small_frame(df.sparkSession, nodes, schema)
 
 
 def _families(pairs: Sequence[tuple[str, str]]) -> dict[tuple[str, ...], list[tuple[str, str]]]:

@@ -32,7 +32,8 @@ def deduplicate_each_way(df: DataFrame, key: Sequence[str], order: Sequence[str]
     """What :func:`deduplicate` keeps under each of several ways, labelled ``policy``, from one shuffle."""
     picked, fields = _pick(df, key, order, ways)
     rows = ", ".join(f"struct({literal(keep)} AS policy, {', '.join(fields[keep])})" for keep in ways)
-    return picked.selectExpr("_copies", f"inline(array({rows}))").where("policy != 'none' OR _copies = 1").drop("_copies")
+    labelled = picked.selectExpr("_copies", f"inline(array({rows}))")
+    return labelled.where("policy != 'none' OR _copies = 1").drop("_copies")
 
 
 def first_per_entity(df: DataFrame, entity: str, row_id: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from panelsmith.operators.joins import lookup
 from panelsmith.operators.outliers import Scaling, fit_scaling
 from panelsmith.operators.quantiles import describe
-from panelsmith.operators.relational import complete_rows
+from panelsmith.operators.relational import cells, complete_rows
 from panelsmith.operators.sampling import chance_to_get, uniform
 from panelsmith.storage import materialize, read_json, write_json
 
@@ -78,7 +78,9 @@ class Forest:
         return cls(**{**saved, "scaling": [Scaling(**scaling) for scaling in saved["scaling"]]})
 
 
-def fit_forest(df: DataFrame, columns: Sequence[str], row_id: str, settings: ForestSettings) -> tuple[Forest, DataFrame]:
+def fit_forest(
+    df: DataFrame, columns: Sequence[str], row_id: str, settings: ForestSettings
+) -> tuple[Forest, DataFrame]:
     """Fit a forest on the rows that have all ``columns``. Equal input gives an equal forest.
 
     Also returns each distinct combination of values with its number of ``copies`` and its ``score``.
@@ -86,15 +88,13 @@ def fit_forest(df: DataFrame, columns: Sequence[str], row_id: str, settings: For
     rows = complete_rows(df, columns)
     # Sums differ in their last bits with the order of the rows; the model must not.
     scaling = [
-        Scaling(found.column, _six_digits(found.mean, 0.0), _six_digits(found.deviation, 1.0))
+        replace(found, mean=_six_digits(found.mean, 0.0), deviation=_six_digits(found.deviation, 1.0))
         for found in fit_scaling(rows, columns)
     ]
     forest = _grow_forest(rows, scaling, row_id, settings)
     distinct = rows.groupBy(*columns).agg(F.expr("count(*) AS copies"))
     scored = materialize(distinct.withColumn("score", forest.score(df.sparkSession)))
-    scores = scored.groupBy(F.expr("score IS NOT NULL AS scored"), F.expr("score AS value")).agg(F.expr("sum(copies) AS copies"))
-    quantile = describe(scores, ["scored"], {"threshold": 1 - settings.contamination}).select("threshold").first()
-    return replace(forest, threshold=quantile.threshold if quantile else None), scored
+    return replace(forest, threshold=_score_quantile(scored, 1 - settings.contamination)), scored
 
 
 def label_rows(df: DataFrame, columns: Sequence[str], row_id: str, settings: ForestSettings) -> DataFrame:
@@ -106,13 +106,20 @@ def label_rows(df: DataFrame, columns: Sequence[str], row_id: str, settings: For
     return forest.label(lookup(df, scored.drop("copies"), columns, "inner"))
 
 
+def _score_quantile(scored: DataFrame, share: float) -> float | None:
+    scores = cells(scored, ["score"], keep=["copies"])
+    counted = scores.groupBy("column_name", "value").agg(F.expr("sum(copies) AS copies"))
+    found = describe(counted, ["column_name"], {"quantile": share}, spread_like=scores).select("quantile").collect()
+    return found[0].quantile if found else None
+
+
 def _six_digits(value: float | None, fallback: float) -> float:
     return float(f"{value:.6g}") if value is not None and math.isfinite(value) else fallback
 
 
 def _grow_forest(rows: DataFrame, scaling: list[Scaling], row_id: str, settings: ForestSettings) -> Forest:
     """Draw a pool of about ``trees * rows_per_tree`` rows, then each tree's rows from the pool."""
-    row_count = rows.count()
+    row_count = scaling[0].n
     pool_size = min(row_count, settings.trees * settings.rows_per_tree)
     sample_size, seed = min(row_count, settings.rows_per_tree), settings.seed
 
@@ -126,7 +133,12 @@ def _grow_forest(rows: DataFrame, scaling: list[Scaling], row_id: str, settings:
     trees = (
         rows.where(uniform(seed, row_id) <= chance_to_get(pool_size, row_count))
         .withColumn("_tree", F.expr(f"explode(sequence(1, {settings.trees}))"))
-        .select(F.col("_tree").alias("tree"), uniform(seed, row_id, "_tree").alias("ticket"), F.col(row_id).alias("row_id"), *features)
+        .select(
+            F.col("_tree").alias("tree"),
+            uniform(seed, row_id, "_tree").alias("ticket"),
+            F.col(row_id).alias("row_id"),
+            *features,
+        )
         .where(F.col("ticket") <= chance_to_get(sample_size, pool_size))
         .repartition(min(settings.trees, rows.sparkSession.sparkContext.defaultParallelism), "tree")
         .groupBy("tree")

@@ -60,9 +60,17 @@ def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     return _join(left, right, keys, "left", nulls_match=True).drop("_piece", "_salt")
 
 
+def count_pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> int:
+    """How many rows :func:`pair_up` would give, worked out from the rows per key without forming any pair."""
+    sides = left.select(*on, F.expr("1 AS _left")).union(right.select(*on, F.expr("0 AS _left")))
+    per_key = sides.groupBy(*on).agg(F.expr("sum(_left) * greatest(sum(1 - _left), 1) AS _pairs"))
+    return per_key.selectExpr("coalesce(sum(_pairs), 0)").first()[0]
+
+
 def _spread(skewed: DataFrame, other: DataFrame, on: Sequence[str], hot: HotKeys) -> tuple[DataFrame, DataFrame]:
     """Salt the hot keys of one side, and repeat their rows of the other side for every salt."""
-    return skewed.withColumn("_salt", hot.salt(on, skewed.columns)), other.withColumn("_salt", F.explode(hot.every_salt(on)))
+    salted = skewed.withColumn("_salt", hot.salt(on, skewed.columns))
+    return salted, other.withColumn("_salt", F.explode(hot.every_salt(on)))
 
 
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinKind, nulls_match: bool) -> DataFrame:

@@ -91,7 +91,7 @@ class Outcomes:
     def count(cls, df: DataFrame, event: Column, predictors: Sequence[str]) -> Outcomes:
         """Reduce the rows that have all predictors to what the likelihood depends on."""
         names = [f"x{index}" for index in range(len(predictors))]
-        values = [F.col(predictor).cast("double").alias(name) for predictor, name in zip(predictors, names, strict=True)]
+        values = [F.col(column).cast("double").alias(name) for column, name in zip(predictors, names, strict=True)]
         cells = materialize(complete_rows(df, predictors).groupBy(*values).agg(*_tallies(event)))
         *counts, mean, span = cells.selectExpr(
             "count(*)",
@@ -154,6 +154,7 @@ def fit_daily_trends(df: DataFrame, event: Column, day_number: str, group: str)
     return df.groupBy(group, day_number).agg(*_tallies(event)).groupBy(group).applyInPandas(fit, schema)
 
 
+@np.errstate(over="ignore", invalid="ignore")
 def _fit_in_memory(cells: pd.DataFrame) -> Model:
     """Fit a small table of predictors followed by trials and events."""
     table = cells.to_numpy(float)

@@ -6,6 +6,7 @@ of what they would have been (MNAR). The answer decides whether and how they may
 
 from __future__ import annotations
 
+import itertools
 import logging
 from collections.abc import Sequence
 
@@ -18,6 +19,7 @@ from panelsmith.functions.tails import chi_square_tail, student_two_tails
 from panelsmith.operators import logistic
 from panelsmith.operators.missingness import null_counts
 from panelsmith.operators.relational import aggregate_columns, complete_rows
+from panelsmith.session import small_frame
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +34,18 @@ def independence_test(df: DataFrame, targets: Sequence[str], group: str) -> Data
     return _chi_square(null_counts(df, targets, [group]), group, targets)
 
 
-def independence_test_by_entity(df: DataFrame, targets: Sequence[str], group: str, entity: str, row_id: str) -> DataFrame:
+def independence_test_by_entity(
+    df: DataFrame, targets: Sequence[str], group: str, entity: str, row_id: str
+) -> DataFrame:
     """:func:`independence_test`, where all rows of an entity take the ``group`` of its first row.
 
     Rows are counted per entity before the group is looked up, so the large table is never joined.
     """
-    statistics = {"row_count": "count(*)", "missing_count": "count(*) - count({0})", "_first": f"min({identifier(row_id)})"}
+    statistics = {
+        "row_count": "count(*)",
+        "missing_count": "count(*) - count({0})",
+        "_first": f"min({identifier(row_id)})",
+    }
     sums = [F.expr("sum(row_count) AS row_count"), F.expr("sum(missing_count) AS missing_count")]
     counts = (
         aggregate_columns(df, targets, statistics, [entity, group])
@@ -51,7 +59,7 @@ def independence_test_by_entity(df: DataFrame, targets: Sequence[str], group: st
 
 def _chi_square(counts: DataFrame, group: str, targets: Sequence[str]) -> DataFrame:
     """The test from rows and nulls per target and group, with Yates' correction for two groups."""
-    every_target = counts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(targets))).alias("column_name"))
+    every_target = small_frame(counts.sparkSession, [(target,) for target in targets], "column_name string")
     totals = (
         complete_rows(counts, [group])
         .selectExpr("column_name", "row_count", "double(row_count) AS size", "double(missing_count) AS gaps")
@@ -95,9 +103,11 @@ def proxy_test(df: DataFrame, targets: Sequence[str], proxies: Sequence[str]) ->
         "mean": "avg({0})",
         "squares": "IF(min({0}) = max({0}), 0D, var_pop({0}) * count({0}))",
     }
+    # Placeholders, so that an empty table still reports every test.
+    every_test = small_frame(df.sparkSession, itertools.product(targets, proxies), "target string, column_name string")
     compared = (
         aggregate_columns(split, proxies, moments, ["target", "_lacking"])
-        .unionByName(_every_pair(df, targets, proxies), allowMissingColumns=True)
+        .unionByName(every_test, allowMissingColumns=True)
         .groupBy("target", F.col("column_name").alias("proxy"))
         .agg(
             F.expr("sum(IF(_lacking, n, 0)) AS n_missing"),
@@ -125,12 +135,6 @@ def proxy_test(df: DataFrame, targets: Sequence[str], proxies: Sequence[str]) ->
     )
 
 
-def _every_pair(df: DataFrame, targets: Sequence[str], proxies: Sequence[str]) -> DataFrame:
-    """Placeholders, so that an empty table still reports every test."""
-    pairs = ", ".join(f"({literal(target)}, {literal(proxy)})" for target in targets for proxy in proxies)
-    return df.sparkSession.sql(f"VALUES {pairs} AS pairs(target, column_name)")
-
-
 def predictability_test(df: DataFrame, target: str, predictors: Sequence[str]) -> DataFrame:
     """Test by logistic regression, on the rows with all predictors, whether being missing can be predicted.
 

@@ -21,7 +21,9 @@ def with_surrogate_key(rows: DataFrame, table: DataFrame, dimension: Dimension)
     return lookup(rows, lowest, [dimension.natural_key])
 
 
-def upsert(target: DataFrame, delivery: DataFrame, match: Sequence[str], surrogate_key: str, order: Sequence[str]) -> DataFrame:
+def upsert(
+    target: DataFrame, delivery: DataFrame, match: Sequence[str], surrogate_key: str, order: Sequence[str]
+) -> DataFrame:
     """The target after merging a delivery that has one row per ``match`` key, with each row's ``action``.
 
     Target rows that match are ``updated`` with all delivered values, nulls too, and the others are

@@ -24,7 +24,8 @@ def null_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
 def completeness(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``null_count`` and rounded ``completeness_pct`` of each column, complete ones included."""
     percent = round_half_even(F.expr("(1 - try_divide(missing_count, row_count)) * 100"), 2)
-    return null_counts(df, columns).select("column_name", F.expr("missing_count AS null_count"), percent.alias("completeness_pct"))
+    counts = null_counts(df, columns)
+    return counts.select("column_name", F.expr("missing_count AS null_count"), percent.alias("completeness_pct"))
 
 
 def gaps_by_table(df: DataFrame, tables: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -48,14 +49,15 @@ def gaps_by_table(df: DataFrame, tables: Mapping[str, Sequence[str]]) -> DataFra
 def gaps_side_by_side(df: DataFrame, tables: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per column, with its missing percentage in each named set; 0 where a set lacks the column."""
     percent = F.expr("try_divide(missing_count, row_count) * 100")
-    shares = [F.coalesce(F.max(F.when(F.col("table_name") == name, percent)), F.lit(0.0)).alias(name) for name in tables]
-    return _null_counts_by_table(df, tables).groupBy("column_name").agg(*shares)
+    shares = [F.max(F.when(F.col("table_name") == name, percent)).alias(name) for name in tables]
+    return _null_counts_by_table(df, tables).groupBy("column_name").agg(*shares).fillna(0.0)
 
 
 def _null_counts_by_table(df: DataFrame, tables: Mapping[str, Sequence[str]]) -> DataFrame:
     members = [(name, column) for name, columns in tables.items() for column in columns]
     membership = small_frame(df.sparkSession, members, "table_name string, column_name string")
-    return null_counts(df, list(dict.fromkeys(column for _, column in members))).join(F.broadcast(membership), "column_name")
+    counts = null_counts(df, sorted({column for _, column in members}))
+    return counts.join(F.broadcast(membership), "column_name")
 
 
 def gaps_by_period(df: DataFrame, columns: Sequence[str], day: str, grains: tuple[str, ...]) -> DataFrame:

@@ -15,14 +15,19 @@ from panelsmith.operators.relational import complete_rows, union_all
 from panelsmith.session import run_together, small_frame
 
 
-def compare_methods(df: DataFrame, columns: Sequence[str], row_id: str, limits: Limits, settings: ForestSettings) -> DataFrame:
-    """Count outliers among the rows that have all ``columns``: by fences and z-score per column, and by a forest on all.
+def compare_methods(
+    df: DataFrame, columns: Sequence[str], row_id: str, limits: Limits, settings: ForestSettings
+) -> DataFrame:
+    """Count outliers by fences and by z-score in each column, and by a forest in all columns together.
 
-    Percentages and fences are rounded to 2 decimals, after comparing. Fields that a method lacks are null.
+    Only rows that have all ``columns`` count. Percentages and fences are rounded to 2 decimals,
+    after comparing. Fields that a method lacks are null.
     """
     spark, rows, together = df.sparkSession, complete_rows(df, columns), ",".join(columns)
     per_column, (forest, scored) = run_together(
-        spark, lambda: outlier_counts(rows, columns, limits), lambda: fit_forest(rows, columns, row_id, settings)
+        spark,
+        lambda: outlier_counts(rows, columns, limits),
+        lambda: fit_forest(rows, columns, row_id, settings),
     )
     by_column = per_column.selectExpr(
         "column_name",
@@ -30,12 +35,19 @@ def compare_methods(df: DataFrame, columns: Sequence[str], row_id: str, limits:
         "stack(2, 'IQR', iqr_outliers, low, high, 'Z-score', z_outliers, NULL, NULL) AS (method, found, low, high)",
     )
     by_forest = forest.label(scored).selectExpr(
-        "'Isolation Forest' AS method", f"{literal(together)} AS column_name", "copies AS n", "IF(is_outlier, copies, 0) AS found"
+        "'Isolation Forest' AS method",
+        f"{literal(together)} AS column_name",
+        "copies AS n",
+        "IF(is_outlier, copies, 0) AS found",
     )
-    entries = [(method, column, threshold) for column in columns for method, threshold in (("IQR", None), ("Z-score", limits.z))]
-    listed = small_frame(spark, [*entries, ("Isolation Forest", together, None)], "method string, column_name string, threshold double")
+    entries = [
+        *[("IQR", column, None) for column in columns],
+        *[("Z-score", column, limits.z) for column in columns],
+        ("Isolation Forest", together, None),
+    ]
+    every_entry = small_frame(spark, entries, "method string, column_name string, threshold double")
     return (
-        union_all([listed, by_column, by_forest])
+        union_all([every_entry, by_column, by_forest])
         .groupBy("method", "column_name")
         .agg(
             F.expr("coalesce(sum(n), 0) AS n_rows"),

@@ -52,7 +52,10 @@ def outlier_counts(df: DataFrame, columns: Sequence[str], limits: Limits, by: Se
     return (
         _flag(_beside(counted, _yardsticks(counted, limits, by), by), limits)
         .groupBy(*by, "column_name", "n", "low", "high")
-        .agg(F.expr("sum(IF(by_iqr, copies, 0)) AS iqr_outliers"), F.expr("sum(IF(by_zscore, copies, 0)) AS z_outliers"))
+        .agg(
+            F.expr("sum(IF(by_iqr, copies, 0)) AS iqr_outliers"),
+            F.expr("sum(IF(by_zscore, copies, 0)) AS z_outliers"),
+        )
     )
 
 
@@ -77,8 +80,8 @@ def approximate_fences(df: DataFrame, columns: Sequence[str], fence: float, rank
     This takes two scans and no shuffle of values.
     """
     sketch = f"percentile_approx(double({{0}}), array(0.25, 0.75), {_accuracy(rank_error)})"
-    quartiles = aggregate_columns(for_sketching(df), columns, {"n": "count({0})", "q1": f"{sketch}[0]", "q3": f"{sketch}[1]"})
-    estimated = _with_fences(quartiles, fence)
+    quartiles = {"n": "count({0})", "q1": f"{sketch}[0]", "q3": f"{sketch}[1]"}
+    estimated = _with_fences(aggregate_columns(for_sketching(df), columns, quartiles), fence)
     # Sketches merge in no fixed order, so the one row per column is pinned before it is used twice.
     pinned = small_frame(df.sparkSession, estimated.collect(), estimated.schema)
     outside = beyond_fences(cells(df, columns), pinned, ()).selectExpr("column_name", "true AS outside")
@@ -104,9 +107,10 @@ def approximate_quartiles(df: DataFrame, column: str, by: Sequence[str], rank_er
 
 @dataclass(frozen=True)
 class Scaling:
-    """The mean and the population standard deviation of a column."""
+    """The mean and the population standard deviation of a column over ``n`` rows."""
 
     column: str
+    n: int
     mean: float
     deviation: float
 
@@ -118,7 +122,7 @@ class Scaling:
 
 def fit_scaling(df: DataFrame, columns: Sequence[str]) -> list[Scaling]:
     """Measure centre and spread of each column over the rows that have all of them."""
-    moments = {"mean": "avg({0})", "deviation": "IF(min({0}) = max({0}), 0D, stddev_pop({0}))"}
+    moments = {"n": "count(*)", "mean": "avg({0})", "deviation": "IF(min({0}) = max({0}), 0D, stddev_pop({0}))"}
     return [Scaling(*row) for row in aggregate_columns(complete_rows(df, columns), columns, moments).collect()]
 
 

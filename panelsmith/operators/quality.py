@@ -82,9 +82,8 @@ def _row_checks(df: DataFrame, expected: Expectations) -> list[_Check]:
         ("Consistency", "inconsistent", [rule.or_null() for rule in expected.consistency]),
     ):
         if rules:
-            failures = {
-                f"{flag} in {', '.join(rule.columns)} ({rule.name})": rule.fails() for rule in applicable(rules, df.columns)
-            }
+            checked = applicable(rules, df.columns)
+            failures = {f"{flag} in {', '.join(rule.columns)} ({rule.name})": rule.fails() for rule in checked}
             checks.append(_Check(dimension, flag, _any(failures.values()), failures))
     if expected.freshness:
         age = expected.freshness.age()
@@ -204,9 +203,13 @@ def with_verdict(df: DataFrame, gates: Mapping[str, Sequence[Rule]], key: Sequen
 
     Of the rows that pass all gates, the first of each key is ``accepted`` and any other a ``repeat``.
     """
-    refusals = [F.when(_any(rule.fails() for rule in applicable(rules, df.columns)), name) for name, rules in gates.items()]
-    judged = df.withColumn("verdict", F.coalesce(*refusals, F.lit(None).cast("string")))
-    scanned = Series.plan(df, key, [row_id]).scan(judged, {"_taken": largest(F.isnull("verdict"))})
+
+    def broken(rules: Sequence[Rule]) -> Column:
+        return _any(rule.fails() for rule in applicable(rules, df.columns))
+
+    refusals = [F.when(broken(rules), name) for name, rules in gates.items()]
+    gated = df.withColumn("verdict", F.coalesce(*refusals, F.lit(None).cast("string")))
+    scanned = Series.plan(df, key, [row_id]).scan(gated, {"_taken": largest(F.isnull("verdict"))})
     return scanned.withColumn("verdict", F.expr("coalesce(verdict, IF(_taken, 'repeat', 'accepted'))")).drop("_taken")
 
 
@@ -217,27 +220,27 @@ def quick_scores(df: DataFrame, key: Sequence[str] = (), flows: Sequence[str] =
     and of ``flows`` cells that are not negative.
     """
     flows = existing(df, flows)
-    filled = " + ".join(f"count({identifier(column)})" for column in df.columns)
-    negative = " + ".join(f"count_if({identifier(column)} < 0)" for column in flows)
-    validity = f"1 - try_divide({negative}, count(*) * {len(flows)})" if flows else "1D"
-    cell_scores = df.selectExpr(
-        f"coalesce(try_divide({filled}, count(*) * {len(df.columns)}), 0D) AS Completeness", f"{validity} AS Validity"
+    filled = " + ".join(f"int({identifier(column)} IS NOT NULL)" for column in df.columns)
+    negative = " + ".join(["0", *[f"IF({identifier(column)} < 0, 1, 0)" for column in flows]])
+    per_key = df.groupBy(*key).agg(
+        F.expr("count(*) AS _rows"), F.expr(f"sum({filled}) AS _filled"), F.expr(f"sum({negative}) AS _negative")
     )
-    if key:
-        uniqueness = duplicate_counts(df, key).selectExpr("try_divide(rows_left, row_count) AS Uniqueness")
-        parts = [cell_scores, uniqueness]
-    else:
-        parts = [cell_scores.withColumn("Uniqueness", F.lit(1.0))]
-    scores = union_all(part.unpivot([], None, "dimension", "score") for part in parts)
-    return scores.withColumn("score", _rounded(F.col("score")))
+    scores = {
+        "Completeness": f"coalesce(try_divide(sum(_filled), sum(_rows) * {len(df.columns)}), 0D)",
+        "Uniqueness": "try_divide(count(*), sum(_rows))" if key else "1D",
+        "Validity": f"1 - try_divide(sum(_negative), sum(_rows) * {len(flows)})" if flows else "1D",
+    }
+    scored = per_key.select(*[_rounded(F.expr(score)).alias(dimension) for dimension, score in scores.items()])
+    return scored.unpivot([], None, "dimension", "score")
 
 
 def score_changes(before: DataFrame, after: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Compare two sets of scores per ``by`` and dimension: both scores, their ``delta`` and its ``direction``."""
-    both = union_all([before.withColumnRenamed("score", "score_before"), after.withColumnRenamed("score", "score_after")])
+    sides = [before.withColumnRenamed("score", "score_before"), after.withColumnRenamed("score", "score_after")]
     delta = F.col("delta")
     return (
-        both.groupBy(*by, "dimension")
+        union_all(sides)
+        .groupBy(*by, "dimension")
         .agg(F.expr("max(score_before) AS score_before"), F.expr("max(score_after) AS score_after"))
         .withColumn("delta", _rounded(F.expr("score_after - score_before")))
         .withColumn("direction", F.when(delta > DEAD_BAND, "up").when(delta < -DEAD_BAND, "down").otherwise("flat"))

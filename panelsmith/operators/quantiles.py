@@ -24,19 +24,30 @@ def frequencies(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
     return materialize(cells(df, columns, by).groupBy(*by, "column_name", "value").agg(F.expr("count(*) AS copies")))
 
 
-def describe(counted: DataFrame, group: Sequence[str], shares: Mapping[str, float] = QUARTILES) -> DataFrame:
+def describe(
+    counted: DataFrame,
+    group: Sequence[str],
+    shares: Mapping[str, float] = QUARTILES,
+    spread_like: DataFrame | None = None,
+) -> DataFrame:
     """Per group of a table of distinct ``value`` and ``copies``: ``n``, ``mean``, ``deviation`` and quantiles.
 
     The quantile for share p is interpolated linearly at position (n - 1) p of the sorted values.
-    ``deviation`` is that of the population, and exactly 0 for a constant.
+    ``deviation`` is that of the population, and exactly 0 for a constant. If ``counted`` is costly
+    to compute, ``spread_like`` can name a cheaper table from which to plan the work.
     """
     copies = total(F.col("copies"))
     overall = {"_n": copies, "_sum": total(F.expr("double(value) * copies"))}
-    ranked = Series.plan(counted, group, ["value"]).scan(counted, {"_smaller": copies}, overall)
+    series = Series.plan(counted if spread_like is None else spread_like, group, ["value"])
+    ranked = series.scan(counted, {"_smaller": copies}, overall)
+
+    def value_at(position: str) -> str:
+        return f"max(IF(coalesce(_smaller, 0) <= {position}, value, NULL))"
 
     def quantile(share: float) -> str:
-        low, high = (f"max(IF(coalesce(_smaller, 0) <= {bound}((_n - 1) * {literal(share)}), value, NULL))" for bound in ("floor", "ceil"))
-        return f"IF({low} = {high}, {low}, {low} + ({high} - {low}) * ((sum(copies) - 1) * {literal(share)} % 1))"
+        position = f"(_n - 1) * {literal(share)}"
+        low, high = value_at(f"floor({position})"), value_at(f"ceil({position})")
+        return f"IF({low} = {high}, {low}, {low} + ({high} - {low}) * max({position} % 1))"
 
     return ranked.groupBy(*group).agg(
         F.expr("sum(copies) AS n"),

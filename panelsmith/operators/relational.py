@@ -107,9 +107,10 @@ def differing_cells(df: DataFrame, pairs: Mapping[str, tuple[str, str]], names:
 
     The label is added as ``column_name``, and the two values under ``names``.
     """
-    stacked = ", ".join(f"{literal(label)}, {identifier(one)}, {identifier(other)}" for label, (one, other) in pairs.items())
+    rows = [f"{literal(label)}, {', '.join(map(identifier, pair))}" for label, pair in pairs.items()]
     one, other = map(identifier, names)
-    return df.selectExpr("*", f"stack({len(pairs)}, {stacked}) AS (column_name, {one}, {other})").where(f"NOT ({one} <=> {other})")
+    stacked = df.selectExpr("*", f"stack({len(rows)}, {', '.join(rows)}) AS (column_name, {one}, {other})")
+    return stacked.where(f"NOT ({one} <=> {other})")
 
 
 def aggregate_columns(

@@ -14,7 +14,7 @@ from panelsmith.operators.dimensions import Calendar
 from panelsmith.operators.joins import lookup
 from panelsmith.operators.profiling import totals_by, with_position
 from panelsmith.operators.relational import complete_rows, union_all
-from panelsmith.operators.star import Additivity, Dimension, Star
+from panelsmith.operators.star import Additivity, Star
 from panelsmith.storage import materialize
 
 Tables = Mapping[str, DataFrame]
@@ -31,10 +31,9 @@ def flatten(tables: Tables, star: Star) -> DataFrame:
 
 def yearly_ranking(tables: Tables, star: Star, level: str, measure: str) -> DataFrame:
     """An additive measure by entity ``level`` and ``year``, with ``position`` by year and then by size."""
-    years = _days(tables, star).select(star.calendar.surrogate_key, F.year(star.calendar.natural_key).alias("year"))
-    dated = _joined(tables[star.fact], years, star.calendar)
-    per_entity = totals_by(dated, [star.entity.surrogate_key, "year"], [measure])
-    totals = totals_by(per_entity.join(_entities(tables, star, level), star.entity.surrogate_key), [level, "year"], [measure])
+    key = star.entity.surrogate_key
+    per_entity = totals_by(_dated(tables, star, year=F.year(star.calendar.natural_key)), [key, "year"], [measure])
+    totals = totals_by(per_entity.join(_entities(tables, star, level), key), [level, "year"], [measure])
     return with_position(totals, "year", F.desc(measure), level)
 
 
@@ -46,11 +45,9 @@ def by_period(tables: Tables, star: Star, level: str, grains: tuple[str, ...]) -
     """
     day = star.calendar.natural_key
     means = star.measure_names(Additivity.NON_ADDITIVE)
-    daily = (
-        _dated_and_placed(tables, star, level)
-        .groupBy(level, day)
-        .agg(*[F.sum(name).alias(name) for name in star.measure_names()], *[F.count(name).alias(f"_n_{name}") for name in means])
-    )
+    sums = [F.sum(name).alias(name) for name in star.measure_names()]
+    counts = [F.count(name).alias(f"_n_{name}") for name in means]
+    daily = _dated_and_placed(tables, star, level).groupBy(level, day).agg(*sums, *counts)
 
     def over_period(name: str, additivity: Additivity) -> Column:
         return F.try_divide(F.sum(name), F.sum(f"_n_{name}")) if name in means else _OVER_TIME[additivity](name)
@@ -66,9 +63,8 @@ def by_entity_and_month(tables: Tables, star: Star) -> DataFrame:
     """Per entity and ``month``: ``fact_rows``, all measures, and the peak of each per-head rate."""
     entity = star.entity
     rates = [rate for rate in star.rates if isinstance(rate, PerHead)]
-    months = _days(tables, star).select(star.calendar.surrogate_key, month_label(star.calendar.natural_key).alias("month"))
     monthly = (
-        _joined(tables[star.fact], months, star.calendar)
+        _dated(tables, star, month=month_label(star.calendar.natural_key))
         .groupBy(entity.surrogate_key, "month")
         .agg(
             F.expr("count(*) AS fact_rows"),
@@ -133,18 +129,17 @@ def carried_totals(tables: Tables, star: Star, level: str) -> DataFrame:
 
 def _dated_and_placed(tables: Tables, star: Star, level: str, attributes: Sequence[str] = ()) -> DataFrame:
     """The fact rows whose date and entity ``level`` are known, with both."""
-    dated = _joined(tables[star.fact], _days(tables, star), star.calendar)
-    return _joined(dated, _entities(tables, star, level, attributes), star.entity)
+    return lookup(
+        _dated(tables, star), _entities(tables, star, level, attributes), [star.entity.surrogate_key], "inner"
+    )
 
 
-def _days(tables: Tables, star: Star) -> DataFrame:
-    time = star.calendar
-    return complete_rows(tables[time.name], [time.natural_key]).select(time.surrogate_key, time.natural_key)
+def _dated(tables: Tables, star: Star, **levels: Column) -> DataFrame:
+    """The fact rows whose date is known, with it and with ``levels``, which are worked out once per day."""
+    key, day = star.calendar.surrogate_key, star.calendar.natural_key
+    days = complete_rows(tables[star.calendar.name], [day]).select(key, day).withColumns(levels)
+    return lookup(tables[star.fact], days, [key], "inner")
 
 
 def _entities(tables: Tables, star: Star, level: str, attributes: Sequence[str] = ()) -> DataFrame:
     return complete_rows(tables[star.entity.name], [level]).select(star.entity.surrogate_key, level, *attributes)
-
-
-def _joined(rows: DataFrame, table: DataFrame, dimension: Dimension) -> DataFrame:
-    return lookup(rows, table, [dimension.surrogate_key], "inner")

@@ -211,7 +211,7 @@ def running_maximum(df: DataFrame, series: Series, names: Mapping[str, str]) ->
 
     Null stays null and does not reset the maximum. Rows outside any series get null.
     """
-    return _fold_in(df, series, names, largest, lambda value, earlier: F.when(earlier > value, earlier).otherwise(value))
+    return _fold_in(df, series, names, largest, lambda value, peak: F.when(peak > value, peak).otherwise(value))
 
 
 def _fold_in(

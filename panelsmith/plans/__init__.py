@@ -3,6 +3,11 @@
 Every job takes a session and a folder of ``<table>.parquet`` inputs, and returns a DataFrame.
 Jobs that write files also take ``output_dir``; without it they write to a new folder inside
 ``spark.checkpoint.dir`` and log where that is.
+
+The jobs share these conventions. NaN counts as null. Text compares exactly, with its case and
+spaces. ``row_no`` is a row's position in its delivery, and the *first* row of a key is the one
+with the lowest. *National* rows are those whose code does not mark an aggregate of other places,
+rows without a code included.
 """
 
 from __future__ import annotations
@@ -17,7 +22,8 @@ from pyspark.sql import DataFrame
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the public functions of this package that start with ``(spark, data_dir)``."""
-    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__) if found.name != "inputs"]
+    names = [found.name for found in pkgutil.iter_modules(__path__) if found.name != "inputs"]
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in names]
     return {
         name: function
         for module in modules

@@ -39,12 +39,20 @@ T = TypeVar("T")
 
 
 def clean_epidemic_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean daily cases and deaths into one row per place and day, and save the table with its audit."""
+    """Clean daily cases and deaths into one row per place and day, and save the table with its audit.
+
+    Aggregates go, negative figures become 0, and a missing daily count becomes 0 while a missing
+    total stays unknown. Of repeated rows the first is kept whole. Spikes and falling totals stay.
+    """
     return _clean_one(spark, data_dir, output_dir, EPIDEMIC)
 
 
 def clean_prevention_measures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean vaccinations, tests and the policy index, filling vaccination gaps, and save the table with its audit."""
+    """Clean vaccinations, tests and the policy index into one row per place and day, and save it with its audit.
+
+    Aggregates go, and negative or missing tests become 0. A missing vaccination total takes its
+    place's latest earlier one, or 0 before the first. Of repeated rows the first is kept.
+    """
     return _clean_one(spark, data_dir, output_dir, PREVENTION)
 
 
@@ -56,7 +64,10 @@ def clean_locations(spark: SparkSession, data_dir: str, output_dir: str | None =
 def clean_reconciled_layer(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, recipes: Mapping[str, Recipe] = AUDITED_RECIPES
 ) -> DataFrame:
-    """Split the raw file into three tables, clean each by its recipe, save them with their audits, and summarize."""
+    """Run the whole audited cleaning: split the raw file into three tables, then clean and save each as CSV.
+
+    ``recipes`` gives each table's steps. Returns per table its rows in and out, steps and audit entries.
+    """
     target = TableFolder(spark, output_folder(spark, output_dir, "reconciled_layer"), "csv")
     ledgers = clean_and_save(raw_panel(spark, data_dir, NEEDED_COLUMNS), recipes, target)
     return union_labelled({name: ledger.summary() for name, ledger in ledgers.items()}, "table_name")
@@ -71,8 +82,14 @@ def clean_and_save(panel: DataFrame, recipes: Mapping[str, Recipe], target: Tabl
 
     def save(name: str, ledger: Ledger) -> Ledger:
         ledger = ledger.materialized()
-        tables = {name: ledger.clean(), f"{name}_audit": _stamped(ledger), f"{name}_audit_summary": ledger.audit_summary()}
-        run_together(target.spark, partial(target.write_all, tables), partial(_report_nulls, name, tables[name], target))
+        clean = ledger.clean()
+        run_together(
+            target.spark,
+            partial(target.write, name, clean),
+            partial(target.write, f"{name}_audit", _stamped(ledger)),
+            partial(target.write, f"{name}_audit_summary", ledger.audit_summary()),
+            partial(_report_nulls, name, clean, target),
+        )
         return ledger
 
     return _for_each_table(panel, recipes, save)
@@ -100,7 +117,7 @@ def audit_summary(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def audit_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each code how many rows and audit entries cleaning its cases and deaths took, for feedback to reporters."""
+    """Tell for each code how much cleaning its cases and deaths needed, as feedback for its reporters."""
     ledger = AUDITED_RECIPES[EPIDEMIC].apply(raw_panel(spark, data_dir, DAILY_MEASURES[EPIDEMIC]), ROW_ID)
     return ledger.summary(by=[PLACE]).drop("steps_run")
 
@@ -111,10 +128,10 @@ def quality_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     def scores(table: DataFrame) -> DataFrame:
         return quick_scores(table.drop(ROW_ID), existing(table, KEY), FLOWS)
 
-    compared = _for_each_table(
-        raw_panel(spark, data_dir, NEEDED_COLUMNS), AUDITED_RECIPES, lambda _, ledger: (scores(ledger.source), scores(ledger.clean()))
-    )
-    before, after = (union_labelled({name: pair[side] for name, pair in compared.items()}, "table_name") for side in (0, 1))
+    panel = raw_panel(spark, data_dir, NEEDED_COLUMNS)
+    ledgers = _for_each_table(panel, AUDITED_RECIPES, lambda name, ledger: ledger)
+    before = union_labelled({name: scores(ledger.source) for name, ledger in ledgers.items()}, "table_name")
+    after = union_labelled({name: scores(ledger.clean()) for name, ledger in ledgers.items()}, "table_name")
     return score_changes(before, after, ["table_name"])
 
 

@@ -30,12 +30,19 @@ def delivery_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read CSV deliveries with differing headers into one typed table, saving rejected files and bad records apart."""
+    """Read a folder of CSV deliveries with differing headers into one typed table of the needed columns.
+
+    Files without code and date in their header are listed as rejected, with the reason, and records
+    with too many fields are quarantined. Values that do not fit their type become null.
+    """
     return _ingest(spark, data_dir, output_dir, "csv")
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the first sheet of every workbook into one typed table, saving a list of rejected files."""
+    """Read the first sheet of every workbook in a folder into one typed table of the needed columns.
+
+    Files that cannot be read, or lack code or date in their header, are listed as rejected with the reason.
+    """
     return _ingest(spark, data_dir, output_dir, "xlsx")
 
 
@@ -68,5 +75,6 @@ def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, extensio
 def _records(delivery: Delivery, target: TableFolder, extension: str) -> DataFrame:
     """The sound records, after writing the rest to ``<extension>_rejected_files`` and ``<extension>_quarantine``."""
     parsed = delivery.materialized()
-    target.write_all({f"{extension}_rejected_files": parsed.rejected(), f"{extension}_quarantine": parsed.quarantined()})
+    apart = {f"{extension}_rejected_files": parsed.rejected(), f"{extension}_quarantine": parsed.quarantined()}
+    target.write_all(apart)
     return parsed.records()

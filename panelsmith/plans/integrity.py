@@ -14,7 +14,9 @@ from panelsmith.presets.star import LOADED_STAR, MAX_LENGTHS
 from panelsmith.sources.tables import TableFolder
 
 
-def orphan_guard(spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: OrphanPolicy | None = None) -> DataFrame:
+def orphan_guard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: OrphanPolicy | None = None
+) -> DataFrame:
     """List, before a load, the staged epidemic rows that would get no place key or no day key.
 
     Under the policy ``fail``, any orphan raises ``OrphanError`` with their count and three examples.

@@ -13,8 +13,15 @@ from panelsmith.operators.dimensions import LOAD_STAMP, members, stamped
 from panelsmith.operators.duplicates import deduplicate
 from panelsmith.operators.merge import upsert, with_surrogate_key
 from panelsmith.operators.relational import all_present
-from panelsmith.plans.inputs import STAGED_TABLES, loaded_star, national, output_folder, read_tables, report_feed
-from panelsmith.plans.warehouse import QUARANTINE
+from panelsmith.plans.inputs import (
+    QUARANTINE,
+    STAGED_TABLES,
+    loaded_star,
+    national,
+    output_folder,
+    read_tables,
+    report_feed,
+)
 from panelsmith.presets.columns import FLOWS, KEY, LOCATIONS, MEASURES, PLACE, ROW_ID
 from panelsmith.presets.star import LOADED_STAR
 from panelsmith.session import run_together
@@ -23,13 +30,18 @@ from panelsmith.sources.versions import VersionedTable
 
 
 def upsert_fact_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the latest report of each place and day into the fact. Reports that lack a key are quarantined."""
+    """Merge new and corrected reports into the loaded fact, and return it with each row's ``action``.
+
+    The latest report of a place and day replaces all measures of its fact rows, or becomes a new
+    row. Its missing or negative flows become 0. Reports that lack a key go to ``quarantine``.
+    """
     star, tables, folder = LOADED_STAR, loaded_star(spark, data_dir), output_folder(spark, output_dir, "merged_fact")
     reports = national(report_feed(spark, data_dir, MEASURES))
     for dimension in star.dimensions:
         reports = with_surrogate_key(reports, tables[dimension.name], dimension)
     resolved = all_present(star.foreign_keys)
-    latest = deduplicate(reports.where(resolved).drop(*KEY), star.foreign_keys, ["received_at", "report_id"], keep="last")
+    keyed = reports.where(resolved).drop(*KEY)
+    latest = deduplicate(keyed, star.foreign_keys, ["received_at", "report_id"], keep="last")
     delivery = Recipe().clip(FLOWS).zero_impute(FLOWS).apply(latest, "report_id").clean()
     merged, _ = run_together(
         spark,
@@ -40,7 +52,11 @@ def upsert_fact_reports(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def extend_dim_location(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the staged places into the place dimension, keeping every existing surrogate key."""
+    """Merge the staged places into the place dimension, keeping every existing surrogate key.
+
+    Known codes take the delivered name and attributes, and new ones get the next keys, so the
+    loaded facts keep pointing to the right places. Returns the dimension with each row's ``action``.
+    """
     dimension = LOADED_STAR.entity
     loaded, delivered = read_tables(spark, data_dir, [dimension.name, STAGED_TABLES[LOCATIONS]])
     merged = upsert(loaded, members(delivered, dimension, ROW_ID), [PLACE], dimension.surrogate_key, order=[ROW_ID])

@@ -51,7 +51,8 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Null counts cannot see absent rows, and cleaning reads both kinds of gap as days without cases.
     """
-    return missingness.silent_spells(national_panel(spark, data_dir, ["new_cases"]).where("new_cases IS NOT NULL"), PLACE, DAY)
+    counted = national_panel(spark, data_dir, ["new_cases"]).where("new_cases IS NOT NULL")
+    return missingness.silent_spells(counted, PLACE, DAY)
 
 
 def compare_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +79,22 @@ def nullity_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_chi2_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test for each measure whether being missing depends on the continent in the place's first row."""
+    """Test for each measure whether being missing depends on the continent in the place's first row.
+
+    A chi-square test concludes ``MAR`` if it does, ``MCAR`` if not, and ``untestable`` if the measure
+    is missing in all rows or in none.
+    """
     panel = national_panel(spark, data_dir, ["continent", *MEASURES])
     return mechanisms.independence_test_by_entity(panel, MEASURES, "continent", PLACE, ROW_ID)
 
 
 def missing_proxy_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether rows lacking a prevention measure differ in wealth, development or outbreak size."""
-    return mechanisms.proxy_test(national_panel(spark, data_dir, [*PREVENTION_MEASURES, *PROXIES]), PREVENTION_MEASURES, PROXIES)
+    """Test whether rows lacking a prevention measure differ in wealth, development or outbreak size.
+
+    Where a t-test finds that they do, the gaps carry information, and imputing would bias the figures.
+    """
+    panel = national_panel(spark, data_dir, [*PREVENTION_MEASURES, *PROXIES])
+    return mechanisms.proxy_test(panel, PREVENTION_MEASURES, PROXIES)
 
 
 def missing_logit_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +116,8 @@ def missing_logit_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_tests_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how likely test counts are to be missing given wealth and period, and score every report."""
     panel = national_panel(spark, data_dir, ["gdp_per_capita", "new_tests"]).withColumn("day", days_since(DAY, EPOCH))
-    return mechanisms.with_propensity(panel, "new_tests", ["gdp_per_capita", "day"]).select(ROW_ID, "is_missing", "probability")
+    scored = mechanisms.with_propensity(panel, "new_tests", ["gdp_per_capita", "day"])
+    return scored.select(ROW_ID, "is_missing", "probability")
 
 
 def _wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ from panelsmith.presets.columns import (
 )
 from panelsmith.presets.star import DAYS, PLACES
 from panelsmith.sources.tables import TableFolder
+from panelsmith.storage import materialize
 
+HIERARCHIES = {"place": PLACE_LEVELS, "time": TIME_LEVELS}
 LEVELS = (*PLACE_LEVELS, *TIME_LEVELS)
 
 ORDERS_STAR = Star(
@@ -42,17 +44,17 @@ ORDERS_STAR = Star(
 
 def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which columns of the national rows determine which others, as the basis of hierarchies."""
-    return dependencies.find_dependencies(_levels_and_attributes(spark, data_dir), LEVELS, (*LEVELS, *ATTRIBUTES))
+    return dependencies.find_dependencies(_described_rows(spark, data_dir), LEVELS, (*LEVELS, *ATTRIBUTES))
 
 
 def validate_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check on the national rows that each level of the place and the time hierarchy determines the next."""
-    return dependencies.check_hierarchies(_levels_and_attributes(spark, data_dir), {"place": PLACE_LEVELS, "time": TIME_LEVELS})
+    return dependencies.check_hierarchies(_described_rows(spark, data_dir), HIERARCHIES)
 
 
 def attribute_tree_from_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive a star's attribute tree from the dependencies in the data, starting from code and date."""
-    return dependencies.derive_attribute_tree(_levels_and_attributes(spark, data_dir), KEY, LEVELS, (*LEVELS, *ATTRIBUTES))
+    return dependencies.derive_attribute_tree(_described_rows(spark, data_dir), KEY, LEVELS, (*LEVELS, *ATTRIBUTES))
 
 
 def build_dim_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,18 +65,18 @@ def build_dim_time(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def build_dim_location(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the place dimension, with typed attributes and gap-free keys, from the staged places."""
-    return _store_dimension(build_dimension(staged(spark, data_dir, LOCATIONS)[LOCATIONS], PLACES, ROW_ID), PLACES, output_dir)
+    places = build_dimension(staged(spark, data_dir, LOCATIONS)[LOCATIONS], PLACES, ROW_ID)
+    return _store_dimension(places, PLACES, output_dir)
 
 
-def star_from_spec_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None, star: Star = ORDERS_STAR) -> DataFrame:
-    """Build and write a declared star from a flat table of orders, and return it joined together again."""
-    orders, customer, nation, region = read_tables(spark, data_dir, ["orders", "customer", "nation", "region"])
-    nations = lookup(nation, region.withColumnRenamed("r_regionkey", "n_regionkey"), ["n_regionkey"])
-    customers = lookup(customer.selectExpr("c_custkey AS o_custkey", "c_nationkey AS n_nationkey"), nations, ["n_nationkey"])
-    dated = orders.withColumn("order_date", F.to_date("o_orderdate")).withColumns(calendar_levels("order_date"))
-    flat = lookup(dated, customers, ["o_custkey"])
+def star_from_spec_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, star: Star = ORDERS_STAR
+) -> DataFrame:
+    """Build and write a declared star from a flat table, shown on orders, and return it joined together again.
 
-    tables = star_from_flat(flat, star, "o_orderkey")
+    ``star`` holds the attribute tree, with one branch per dimension, and the measures.
+    """
+    tables = star_from_flat(_flat_orders(spark, data_dir), star, "o_orderkey")
     target = TableFolder(spark, output_folder(spark, output_dir, "orders_star"))
     target.write_all(tables)
     written = {name: target.read(name, table.schema) for name, table in tables.items()}
@@ -82,7 +84,16 @@ def star_from_spec_orders(spark: SparkSession, data_dir: str, output_dir: str |
     return flatten(written, star).select(star.surrogate_key, *star.foreign_keys, *levels, *star.measure_names())
 
 
-def _levels_and_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _flat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders, customer, nation, region = read_tables(spark, data_dir, ["orders", "customer", "nation", "region"])
+    nations = lookup(nation, region.withColumnRenamed("r_regionkey", "n_regionkey"), ["n_regionkey"])
+    customers = customer.selectExpr("c_custkey AS o_custkey", "c_nationkey AS n_nationkey")
+    located = materialize(lookup(customers, nations, ["n_nationkey"]).select("o_custkey", "n_name", "r_name"))
+    dated = orders.withColumn("order_date", F.to_date("o_orderdate")).withColumns(calendar_levels("order_date"))
+    return lookup(dated, located, ["o_custkey"])
+
+
+def _described_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return national_panel(spark, data_dir, PLACE_COLUMNS).withColumns(calendar_levels(DAY))
 
 

@@ -18,7 +18,10 @@ FOREST = ForestSettings(contamination=0.02)
 
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count outliers in daily cases and deaths by quartile fences, z-scores and an isolation forest."""
+    """Count outliers in daily cases and deaths by quartile fences, z-scores and an isolation forest.
+
+    The methods are compared on the same rows: those with a code, a date, cases and deaths.
+    """
     reports = complete_rows(_cases_and_deaths(spark, data_dir), KEY)
     return compare_methods(reports, EPIDEMIC_FLOWS, ROW_ID, WIDE_LIMITS, FOREST)
 
@@ -32,7 +35,8 @@ def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outliers_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count outliers against each place's own history, so that large places do not set the limits for small ones."""
-    return outliers.outlier_counts(national_panel(spark, data_dir, EPIDEMIC_FLOWS), EPIDEMIC_FLOWS, WIDE_LIMITS, by=[PLACE])
+    panel = national_panel(spark, data_dir, EPIDEMIC_FLOWS)
+    return outliers.outlier_counts(panel, EPIDEMIC_FLOWS, WIDE_LIMITS, by=[PLACE])
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +46,8 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find quartile fences and outlier counts for all measures, from sketches instead of exact quantiles."""
-    return outliers.approximate_fences(national_panel(spark, data_dir, MEASURES), MEASURES, WIDE_LIMITS.fence, rank_error=0.001)
+    panel = national_panel(spark, data_dir, MEASURES)
+    return outliers.approximate_fences(panel, MEASURES, WIDE_LIMITS.fence, rank_error=0.001)
 
 
 def approx_quartiles_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +64,11 @@ def standardize_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def isolation_forest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each daily report as usual or outlying on its cases and deaths together."""
+    """Label each daily report as usual or outlying on its cases and deaths together.
+
+    This finds reports whose two figures are each plausible but do not fit each other. The 2% with
+    the highest anomaly ``score`` are outliers, and every run gives the same scores.
+    """
     labelled = label_rows(_cases_and_deaths(spark, data_dir), EPIDEMIC_FLOWS, ROW_ID, FOREST)
     return labelled.select(ROW_ID, *EPIDEMIC_FLOWS, "score", "is_outlier")
 

@@ -21,9 +21,10 @@ from panelsmith.presets.columns import (
 )
 from panelsmith.session import run_together
 from panelsmith.sources.tables import TableFolder, read_table
+from panelsmith.storage import materialize
 
-# The measure by which each daily table is charted.
-HEADLINE_MEASURES = {EPIDEMIC: "total_cases", PREVENTION: "people_vaccinated"}
+# The measures by which places are ranked, and their tables.
+RANKED_MEASURES = {"total_cases": EPIDEMIC, "people_vaccinated": PREVENTION}
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,30 +47,37 @@ def distinct_place_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the worldwide daily curves of new cases and vaccinated people."""
+    """Give the worldwide daily curves of new cases and vaccinated people.
+
+    Staged rows are summed as they are stored, and nothing is carried over from other days.
+    """
     reports = union_all(staged(spark, data_dir, EPIDEMIC, PREVENTION).values())
     return profiling.totals_by(reports, [DAY], ["new_cases", "people_vaccinated"])
 
 
 def top_places(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List the places with the highest peak of total cases, and of vaccinated people."""
-    tables = staged(spark, data_dir, *HEADLINE_MEASURES)
-    peaks = {measure: profiling.highest_peaks(tables[name], PLACE, measure, count) for name, measure in HEADLINE_MEASURES.items()}
+    tables = staged(spark, data_dir, *RANKED_MEASURES.values())
+    peaks = {
+        measure: profiling.highest_peaks(tables[name], PLACE, measure, count)
+        for measure, name in RANKED_MEASURES.items()
+    }
     return union_labelled(peaks, "measure")
 
 
 def measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give count, maximum and mean of each staged measure, with and without the zeros that cleaning imputes."""
     tables = staged(spark, data_dir, *DAILY_MEASURES)
-    statistics = union_all(profiling.measure_statistics(tables[name], measures) for name, measures in DAILY_MEASURES.items())
-    return statistics.withColumnRenamed("column_name", "measure")
+    statistics = [profiling.measure_statistics(tables[name], measures) for name, measures in DAILY_MEASURES.items()]
+    return union_all(statistics).withColumnRenamed("column_name", "measure")
 
 
 def value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the distribution of income per head over places, and of the policy index over staged days."""
 
     def income() -> DataFrame:
-        return profiling.histogram(places(raw_panel(spark, data_dir, ["gdp_per_capita"])), F.col("gdp_per_capita"), bins=30)
+        attributes = materialize(places(raw_panel(spark, data_dir, ["gdp_per_capita"])))
+        return profiling.histogram(attributes, F.col("gdp_per_capita"), bins=30)
 
     def policy() -> DataFrame:
         return profiling.histogram(staged(spark, data_dir, PREVENTION)[PREVENTION], F.col("stringency_index"), bins=50)

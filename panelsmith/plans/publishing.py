@@ -41,18 +41,25 @@ def warehouse_manifest(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def measure_glossary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a CSV glossary for report authors: what each measure means, how to aggregate it, and its range in the fact."""
-    entries = [(each.name, each.definition, each.additivity.name.lower(), each.additivity.value) for each in LOADED_STAR.measures]
-    declared = small_frame(spark, entries, "column_name string, definition string, additivity string, aggregation string")
+    """Write a CSV glossary for report authors: what each measure means, how to aggregate it, and its range."""
+    entries = [
+        (measure.name, measure.definition, measure.additivity.name.lower(), measure.additivity.value)
+        for measure in LOADED_STAR.measures
+    ]
+    schema = "column_name string, definition string, additivity string, aggregation string"
     statistics = {"filled_share": "try_divide(count({0}), count(*))", "min_value": "min({0})", "max_value": "max({0})"}
     observed = aggregate_columns(read_table(spark, data_dir, LOADED_STAR.fact), LOADED_STAR.measure_names(), statistics)
-    glossary = declared.join(observed, "column_name").withColumnRenamed("column_name", "measure")
-    return TableFolder(spark, output_folder(spark, output_dir, "glossary"), "csv").store("glossary", glossary)
+    glossary = small_frame(spark, entries, schema).join(observed, "column_name")
+    target = TableFolder(spark, output_folder(spark, output_dir, "glossary"), "csv")
+    return target.store("glossary", glossary.withColumnRenamed("column_name", "measure"))
 
 
-def publish_star_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "health_warehouse") -> DataFrame:
+def publish_star_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "health_warehouse"
+) -> DataFrame:
     """Publish the star as commented catalog tables with a load stamp, and describe each published column."""
-    publish_star(loaded_star(spark, data_dir), LOADED_STAR, database, output_folder(spark, output_dir, database), COLUMN_COMMENTS)
+    folder = output_folder(spark, output_dir, database)
+    publish_star(loaded_star(spark, data_dir), LOADED_STAR, database, folder, COLUMN_COMMENTS)
     rule = F.when(F.col("column_name").isin(LOADED_STAR.measure_names()), F.col("comment"))
     return describe_published(spark, LOADED_STAR, database).withColumn("measure_rule", rule).drop("comment")
 

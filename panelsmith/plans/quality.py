@@ -11,7 +11,7 @@ from panelsmith.functions.rules import Rule
 from panelsmith.operators import quality
 from panelsmith.operators.duplicates import summarize_copies
 from panelsmith.operators.relational import has_prefix, nan_to_null, union_all, union_labelled
-from panelsmith.plans.inputs import RAW_PANEL, output_folder, places, raw_panel
+from panelsmith.plans.inputs import QUARANTINE, RAW_PANEL, output_folder, places, raw_panel
 from panelsmith.presets.columns import AGGREGATE_PREFIX, KEY, NEEDED_COLUMNS, PLACE, ROW_ID
 from panelsmith.presets.rules import (
     ALL_RULES,
@@ -25,16 +25,23 @@ from panelsmith.sources.tables import TableFolder, read_table
 from panelsmith.storage import materialize
 
 
-def quality_report_epidemic(spark: SparkSession, data_dir: str, expected: quality.Expectations = DAILY_EXPECTATIONS) -> DataFrame:
-    """Score the raw daily cases and deaths on five quality dimensions, with bands and an overall score.
+def quality_report_epidemic(
+    spark: SparkSession, data_dir: str, expected: quality.Expectations = DAILY_EXPECTATIONS
+) -> DataFrame:
+    """Score the raw daily cases and deaths on five quality dimensions, to see how far they can be trusted.
 
-    ``expected`` holds the columns, the key, the rules, the as-of date and the age limit.
+    All rows count, aggregates and repeats too. One row per dimension gives its score, issues and
+    band, the overall score, and counts per column in ``details``. ``expected`` holds the columns,
+    the key, the rules, the as-of date and the age limit.
     """
     return quality.scorecard(read_table(spark, data_dir, RAW_PANEL), expected)
 
 
 def quality_report_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the place attributes strictly, and again charging a missing continent only to completeness."""
+    """Score the place attributes strictly, and again charging a missing continent only to completeness.
+
+    A place is the first raw row of a code, aggregates included. One row per variant and dimension.
+    """
     attributes = _assessed_places(raw_panel(spark, data_dir, PLACE_EXPECTATIONS.filled))
     variants = {"strict": PLACE_EXPECTATIONS, "null_tolerant": NULL_TOLERANT_PLACE_EXPECTATIONS}
     scorecards = {variant: quality.scorecard(attributes, expected) for variant, expected in variants.items()}
@@ -42,7 +49,10 @@ def quality_report_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score the daily and the place table, and save the scores side by side as CSV."""
+    """Score the daily and the place table, and save the scores side by side as CSV.
+
+    Places have no dates, so their timeliness is null.
+    """
     panel = raw_panel(spark, data_dir, NEEDED_COLUMNS)
     scorecards = {
         "epidemic_trend": quality.scorecard(panel, DAILY_EXPECTATIONS),
@@ -72,12 +82,16 @@ def quality_rule_counts(spark: SparkSession, data_dir: str, rules: Sequence[Rule
 def quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Route each raw row, unchanged, to an ``accepted`` table or with its verdict to a ``quarantine``.
 
-    Returns every row's verdict as read back from the two tables.
+    The verdict is the first that applies of ``aggregate``, ``bad_code``, ``no_date``, ``negative``,
+    ``inconsistent`` and ``repeat``. Returns every row's verdict as read back from the two tables.
     """
     raw = TableFolder(spark, data_dir).read(RAW_PANEL)
     checked = nan_to_null(raw.select(ROW_ID, *DAILY_EXPECTATIONS.filled, F.struct("*").alias("original")))
     routed = materialize(quality.with_verdict(checked, GATES, KEY, ROW_ID).select("original.*", "verdict"))
-    tables = {"accepted": routed.where("verdict = 'accepted'").drop("verdict"), "quarantine": routed.where("verdict != 'accepted'")}
+    tables = {
+        "accepted": routed.where("verdict = 'accepted'").drop("verdict"),
+        QUARANTINE: routed.where("verdict != 'accepted'"),
+    }
     target = TableFolder(spark, output_folder(spark, output_dir, "quality_gate"))
     target.write_all(tables)
     written = union_all(target.read(name, df.schema) for name, df in tables.items())
@@ -85,11 +99,15 @@ def quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count repeated place-and-day keys in the whole raw file and in its national rows."""
+    """Count repeated place-and-day keys in the whole raw file and in its national rows.
+
+    This tells beforehand how many rows deduplication will remove, and how many it will leave.
+    """
     keys = raw_panel(spark, data_dir, ()).groupBy(*KEY).agg(F.count("*").alias("copies"))
     scopes = F.when(has_prefix(PLACE, AGGREGATE_PREFIX), F.lit(["raw"])).otherwise(F.lit(["raw", "national"]))
     both_scopes = small_frame(spark, [("raw",), ("national",)], "scope string")
-    return summarize_copies(union_all([keys.select(F.explode(scopes).alias("scope"), "copies"), both_scopes]), ["scope"])
+    scoped = keys.select(F.explode(scopes).alias("scope"), "copies")
+    return summarize_copies(union_all([scoped, both_scopes]), ["scope"])
 
 
 def _assessed_places(panel: DataFrame) -> DataFrame:

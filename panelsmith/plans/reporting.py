@@ -10,12 +10,19 @@ from panelsmith.presets.star import LOADED_STAR
 
 
 def star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum new cases by continent and year, ranked within each year."""
+    """Sum new cases by continent and year, ranked by year and then by size.
+
+    Like all roll-ups here, this uses the fact rows that match both dimensions, repeats included.
+    """
     return rollups.yearly_ranking(loaded_star(spark, data_dir), LOADED_STAR, "continent", "new_cases")
 
 
 def additivity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll all measures up to continent by month, quarter and year, each as its declared additivity allows."""
+    """Roll all measures up to continent by month, quarter and year, each as its declared additivity allows.
+
+    Flows are summed. Running totals are summed over places within a day, and the period takes the
+    largest such sum, since adding days would count people again. The policy index is averaged.
+    """
     return rollups.by_period(loaded_star(spark, data_dir), LOADED_STAR, "continent", ("month", "quarter", "year"))
 
 

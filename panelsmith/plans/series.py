@@ -26,16 +26,19 @@ def lag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def forward_fill_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry sparse running totals forward per place in the order of the file, counting each row's filled cells."""
     panel = national_panel(spark, data_dir, SPARSE_TOTALS)
-    filled = forward_fill(panel, Series.plan(panel, [PLACE], [ROW_ID]), {f"filled_{name}": name for name in SPARSE_TOTALS})
-    gained = " + ".join(f"int({name} IS NULL AND filled_{name} IS NOT NULL)" for name in SPARSE_TOTALS)
-    return filled.selectExpr(ROW_ID, *KEY, *[f"filled_{name} AS {name}" for name in SPARSE_TOTALS], f"{gained} AS filled_cells")
+    names = {f"filled_{name}": name for name in SPARSE_TOTALS}
+    gained = " + ".join(f"int({name} IS NULL AND {filled} IS NOT NULL)" for filled, name in names.items())
+    filled = forward_fill(panel, Series.plan(panel, [PLACE], [ROW_ID]), names)
+    return filled.selectExpr(ROW_ID, *KEY, *names, f"{gained} AS filled_cells").withColumnsRenamed(names)
 
 
 def cumulative_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every running total that falls below an earlier one of its place, with the value that repairs it."""
     panel = complete_rows(national_panel(spark, data_dir, TOTALS), KEY)
-    repaired = running_maximum(panel, Series.plan(panel, [PLACE], [DAY, ROW_ID]), {f"peak_{name}": name for name in TOTALS})
-    repairs = differing_cells(repaired, {name: (name, f"peak_{name}") for name in TOTALS}, ("before_value", "after_value"))
+    series = Series.plan(panel, [PLACE], [DAY, ROW_ID])
+    repaired = running_maximum(panel, series, {f"peak_{name}": name for name in TOTALS})
+    pairs = {name: (name, f"peak_{name}") for name in TOTALS}
+    repairs = differing_cells(repaired, pairs, ("before_value", "after_value"))
     return repairs.select(ROW_ID, "column_name", *KEY, "before_value", "after_value")
 
 
@@ -52,7 +55,8 @@ def compare_cleaning_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     # With one row per day, no place's series needs to be cut into blocks.
     both = running_maximum(kept, Series((PLACE,), (DAY,)), repairs)
     pairs = {name: (f"audited_{name}", name) for name in CARRIED_WHEN_DENSE}
-    return differing_cells(both, pairs, ("audited_value", "dense_value")).select(*KEY, "column_name", "audited_value", "dense_value")
+    sides = ("audited_value", "dense_value")
+    return differing_cells(both, pairs, sides).select(*KEY, "column_name", *sides)
 
 
 def deduplicate_policies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +66,9 @@ def deduplicate_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_panel_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all national reports by year and then largest case count, as CSV files whose names follow ``position``."""
-    panel = national_panel(spark, data_dir, ["new_cases"]).withColumns({"year": F.year(DAY), "fewest": -F.col("new_cases")})
-    ranked = number_rows(panel, ["year", "fewest", ROW_ID], "position").select("position", ROW_ID, *KEY, "year", "new_cases")
+    panel = national_panel(spark, data_dir, ["new_cases"])
+    sortable = panel.select(
+        ROW_ID, *KEY, F.year(DAY).alias("year"), "new_cases", F.negative("new_cases").alias("fewest")
+    )
+    ranked = number_rows(sortable, ["year", "fewest", ROW_ID], "position").drop("fewest")
     return TableFolder(spark, output_folder(spark, output_dir, "sorted_panel"), "csv").store("sorted_panel", ranked)

@@ -37,7 +37,8 @@ def stream_clean_epidemic(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_cumulative_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each place's running totals filled and non-decreasing while late reports and corrections arrive."""
     folder = output_folder(spark, output_dir, "stream_repair")
-    return _backfill(reports.RepairedSeries(_feed(spark, data_dir, folder, TOTALS), folder, TOTALS, filled=["people_vaccinated"]))
+    feed = _feed(spark, data_dir, folder, TOTALS)
+    return _backfill(reports.RepairedSeries(feed, folder, TOTALS, filled=["people_vaccinated"]))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,9 +54,12 @@ def stream_continent_rollup(spark: SparkSession, data_dir: str, output_dir: str
     folder, dimension = output_folder(spark, output_dir, "stream_rollup"), LOADED_STAR.entity
     loaded = read_table(spark, data_dir, dimension.name, [dimension.surrogate_key, PLACE, "continent"])
     feed, places = run_together(
-        spark, lambda: _feed(spark, data_dir, folder, FLOWS), lambda: materialize(deduplicate(loaded, [PLACE], [dimension.surrogate_key]))
+        spark,
+        lambda: _feed(spark, data_dir, folder, FLOWS),
+        lambda: materialize(deduplicate(loaded, [PLACE], [dimension.surrogate_key])),
     )
-    return _backfill(reports.MonthlyRollup(feed, folder, places, "continent", FLOWS)).withColumnRenamed("entity_days", "place_days")
+    rollup = _backfill(reports.MonthlyRollup(feed, folder, places, "continent", FLOWS))
+    return rollup.withColumnRenamed("entity_days", "place_days")
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,10 +78,13 @@ def stream_csv_deliveries(spark: SparkSession, data_dir: str, output_dir: str |
     """Watch a folder for CSV deliveries, append their records to a raw table exactly once, and return the ledger."""
     folder = output_folder(spark, output_dir, "stream_deliveries")
     inbox, files = restore_archive(spark, data_dir, "csv", f"{folder}/inbox")
-    return with_file_id(_backfill(DeliveryWatcher(spark, inbox, folder, NEEDED_LAYOUT, DAY, files_per_trigger(files, BATCHES))))
+    watcher = DeliveryWatcher(spark, inbox, folder, NEEDED_LAYOUT, DAY, files_per_trigger(files, BATCHES))
+    return with_file_id(_backfill(watcher))
 
 
-def _feed(spark: SparkSession, data_dir: str, folder: str, measures: tuple[str, ...], with_aggregates: bool = False) -> reports.Feed:
+def _feed(
+    spark: SparkSession, data_dir: str, folder: str, measures: tuple[str, ...], with_aggregates: bool = False
+) -> reports.Feed:
     stream = replay(report_feed(spark, data_dir, measures), folder, BATCHES)
     return reports.Feed(stream if with_aggregates else national(stream), PLACE, DAY, "report_id", "received_at")
 

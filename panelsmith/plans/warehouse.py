@@ -15,15 +15,15 @@ from panelsmith.functions.numbers import sum_or_zero
 from panelsmith.operators.dimensions import Calendar, build_dimension, stamped
 from panelsmith.operators.facts import KeyedRows, OrphanError, OrphanPolicy, plain_fact, repaired_fact, resolve_keys
 from panelsmith.operators.integrity import require_integrity
-from panelsmith.operators.joins import lookup, pair_up
-from panelsmith.operators.relational import union_labelled
+from panelsmith.operators.joins import count_pairs, lookup, pair_up
+from panelsmith.operators.relational import all_present, complete_rows, union_all, union_labelled
 from panelsmith.operators.rollups import yearly_ranking
 from panelsmith.operators.star import Star
 from panelsmith.plans.cleaning import clean_and_save
-from panelsmith.plans.inputs import RAW_PANEL, output_folder, places, raw_panel, staged
+from panelsmith.plans.inputs import QUARANTINE, RAW_PANEL, output_folder, places, raw_panel, staged
 from panelsmith.presets.columns import EPIDEMIC, KEY, LOCATIONS, MEASURES, NEEDED_COLUMNS, PLACE, PREVENTION, ROW_ID
 from panelsmith.presets.recipes import AUDITED_RECIPES
-from panelsmith.presets.star import STAR
+from panelsmith.presets.star import DAYS, PLACES, STAR
 from panelsmith.runs import LoggedStep, StepLog, run_stages, version_of_files
 from panelsmith.session import run_together
 from panelsmith.sources.manifest import MANIFEST, refresh_manifest, table_entries
@@ -31,16 +31,19 @@ from panelsmith.sources.tables import TableFolder
 from panelsmith.storage import exists, materialize, read_json
 
 STEP_LOG = "step_log"
-QUARANTINE = "quarantine"
 # A joined row is named by the rows that it came from.
 JOINED_ROW_ID = ("epidemic_row_no", "prevention_row_no")
 
 
 def join_daily_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the two staged daily tables, keeping every epidemic row, and attach each place's continent."""
+    """Join the two staged daily tables, keeping every epidemic row, and attach each place's continent.
+
+    Null keys match each other, and repeated keys give one row per pair, named by both row numbers.
+    """
     tables = staged(spark, data_dir)
     continents = places(tables[LOCATIONS], ["continent"]).drop(ROW_ID)
-    enriched = lookup(_joined_measures(tables, STAR), continents, [PLACE], nulls_match=True)
+    joined = pair_up(*_daily_tables(tables), KEY)
+    enriched = lookup(joined, continents, [PLACE], nulls_match=True, keys_like=tables[EPIDEMIC])
     return enriched.select(*JOINED_ROW_ID, *KEY, "continent", *MEASURES)
 
 
@@ -52,29 +55,35 @@ def model_star_lenient(spark: SparkSession, data_dir: str, output_dir: str | Non
     tables = staged(spark, data_dir)
     calendar, entities = run_together(
         spark,
-        lambda: Calendar.spanning(tables[EPIDEMIC], STAR.calendar.natural_key),
-        lambda: materialize(build_dimension(tables[LOCATIONS], STAR.entity, ROW_ID)),
+        lambda: Calendar.spanning(tables[EPIDEMIC], DAYS.natural_key),
+        lambda: materialize(build_dimension(tables[LOCATIONS], PLACES, ROW_ID)),
     )
-    keyed = KeyedRows.of(resolve_keys(_joined_measures(tables, STAR), STAR, entities, calendar), STAR.foreign_keys, JOINED_ROW_ID)
+    keyed = _keyed_measures(tables, STAR, entities, calendar)
     fact = plain_fact(keyed.admitted("drop"), STAR, JOINED_ROW_ID)
 
     target = TableFolder(spark, output_folder(spark, output_dir, "star_model"), "csv")
-    target.write_all({STAR.calendar.name: calendar.table(spark, STAR.calendar), STAR.entity.name: entities, STAR.fact: fact})
-    counts = {STAR.calendar.name: calendar.days, STAR.entity.name: entities.count(), STAR.fact: keyed.count - keyed.orphan_count}
+    target.write_all({DAYS.name: calendar.table(spark, DAYS), PLACES.name: entities, STAR.fact: fact})
+    counts = {DAYS.name: calendar.days, PLACES.name: entities.count(), STAR.fact: keyed.count - keyed.orphan_count}
     refresh_manifest(spark, f"{target.folder}/{MANIFEST}", STAR.describe(), table_entries(target, counts))
     return target.read(STAR.fact, fact.schema)
 
 
-def load_star_audited(spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: OrphanPolicy = "drop") -> DataFrame:
+def load_star_audited(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: OrphanPolicy = "drop"
+) -> DataFrame:
     """Load the warehouse from the staged tables as CSV, with repaired totals and five rates, and return its fact.
 
     See :func:`load_warehouse` for what is written and for the orphan ``policy``.
     """
-    return load_warehouse(staged(spark, data_dir), TableFolder(spark, output_folder(spark, output_dir, "warehouse"), "csv"), policy)
+    target = TableFolder(spark, output_folder(spark, output_dir, "warehouse"), "csv")
+    return load_warehouse(staged(spark, data_dir), target, policy)
 
 
 def etl_step_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the warehouse load under both orphan policies, each into a folder of that name, and return both step logs."""
+    """Run the warehouse load under both orphan policies, and return each step's rows in and out, status and time.
+
+    The runs write to the folders ``fail`` and ``drop``. If there are orphans, the first ends at the fact.
+    """
     tables, folder = staged(spark, data_dir), output_folder(spark, output_dir, "step_log")
 
     def logged_steps(policy: OrphanPolicy) -> DataFrame:
@@ -99,7 +108,8 @@ def raw_to_rollup_audited(spark: SparkSession, data_dir: str, output_dir: str |
         "clean": lambda: clean_and_save(raw_panel(spark, data_dir, NEEDED_COLUMNS), AUDITED_RECIPES, clean),
         "warehouse": lambda: load_warehouse(clean.read_all(AUDITED_RECIPES), warehouse, "drop"),
     }
-    run_stages(spark, f"{folder}/progress.json", version_of_files(spark, TableFolder(spark, data_dir).path(RAW_PANEL)), stages)
+    raw_version = version_of_files(spark, TableFolder(spark, data_dir).path(RAW_PANEL))
+    run_stages(spark, f"{folder}/progress.json", raw_version, stages)
     return yearly_ranking(warehouse.read_all(STAR.keys()), STAR, "continent", "new_cases")
 
 
@@ -121,7 +131,8 @@ def load_warehouse(clean: Mapping[str, DataFrame], target: TableFolder, policy:
         with steps.timed("all tables", "load") as step:
             step.rows_in = step.rows_out = sum(counts.values())
             loaded_at = dt.datetime.now(dt.UTC)
-            target.write_all({**{name: stamped(table, loaded_at) for name, table in tables.items()}, QUARANTINE: quarantine})
+            outputs = {name: stamped(table, loaded_at) for name, table in tables.items()}
+            target.write_all({**outputs, QUARANTINE: quarantine})
             step.note = f"{len(tables)} tables written to {target.folder}"
     finally:
         TableFolder(spark, target.folder, "csv").write(STEP_LOG, steps.table(spark))
@@ -129,7 +140,9 @@ def load_warehouse(clean: Mapping[str, DataFrame], target: TableFolder, policy:
     return tables[star.fact]
 
 
-def _build_star(clean: Mapping[str, DataFrame], star: Star, policy: OrphanPolicy, steps: StepLog) -> tuple[dict[str, DataFrame], DataFrame]:
+def _build_star(
+    clean: Mapping[str, DataFrame], star: Star, policy: OrphanPolicy, steps: StepLog
+) -> tuple[dict[str, DataFrame], DataFrame]:
     """The verified tables of the star, and the orphans that were left out."""
     spark, sizes, tables = clean[EPIDEMIC].sparkSession, {}, {}
     for name in (LOCATIONS, EPIDEMIC, PREVENTION):
@@ -140,14 +153,16 @@ def _build_star(clean: Mapping[str, DataFrame], star: Star, policy: OrphanPolicy
     with steps.timed(star.calendar.name, "transform") as step:
         calendar = Calendar.spanning(clean[EPIDEMIC], star.calendar.natural_key)
         tables[star.calendar.name] = calendar.table(spark, star.calendar)
-        step.rows_in, step.rows_out, step.note = sizes[EPIDEMIC], calendar.days, "one row per calendar day"
+        step.rows_in, step.rows_out = sizes[EPIDEMIC], calendar.days
+        step.note = "one row per calendar day"
 
     with steps.timed(star.entity.name, "transform") as step:
         entities = tables[star.entity.name] = materialize(build_dimension(clean[LOCATIONS], star.entity, ROW_ID))
-        step.rows_in, step.rows_out, step.note = sizes[LOCATIONS], entities.count(), f"one row per {star.entity.natural_key}"
+        step.rows_in, step.rows_out = sizes[LOCATIONS], entities.count()
+        step.note = f"one row per {star.entity.natural_key}"
 
     with steps.timed(star.fact, "transform") as step:
-        keyed = KeyedRows.of(resolve_keys(_joined_measures(clean, star), star, entities, calendar), star.foreign_keys, JOINED_ROW_ID)
+        keyed = _keyed_measures(clean, star, entities, calendar)
         step.rows_in, step.orphan_rows = keyed.count, keyed.orphan_count
         fact = materialize(repaired_fact(keyed.admitted(policy), star, JOINED_ROW_ID))
         tables[star.fact] = fact.drop("repairs")
@@ -157,6 +172,24 @@ def _build_star(clean: Mapping[str, DataFrame], star: Star, policy: OrphanPolicy
     return tables, keyed.orphans()
 
 
-def _joined_measures(tables: Mapping[str, DataFrame], star: Star) -> DataFrame:
-    epidemic, prevention = (tables[name].withColumnRenamed(ROW_ID, row_id) for name, row_id in zip((EPIDEMIC, PREVENTION), JOINED_ROW_ID, strict=True))
-    return pair_up(epidemic, prevention, [star.entity.natural_key, star.calendar.natural_key])
+def _keyed_measures(tables: Mapping[str, DataFrame], star: Star, entities: DataFrame, calendar: Calendar) -> KeyedRows:
+    """The two daily tables joined, with their foreign keys.
+
+    Rows without a code or a date are orphans anyway, and pairing them would take the square of their
+    number. So they are counted as the pairs that they stand for, but quarantined once each.
+    """
+    key = [star.entity.natural_key, star.calendar.natural_key]
+    epidemic, prevention = (complete_rows(table, key) for table in _daily_tables(tables))
+    keyless = [table.where(~all_present(key)) for table in _daily_tables(tables)]
+
+    def paired() -> KeyedRows:
+        resolved = resolve_keys(pair_up(epidemic, prevention, key), star, entities, calendar, keys_like=epidemic)
+        return KeyedRows.of(resolved, star.foreign_keys, JOINED_ROW_ID)
+
+    keyed, keyless_pairs = run_together(entities.sparkSession, paired, partial(count_pairs, *keyless, key))
+    return keyed.with_orphans(union_all(keyless), keyless_pairs)
+
+
+def _daily_tables(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    named = zip((EPIDEMIC, PREVENTION), JOINED_ROW_ID, strict=True)
+    return [tables[name].withColumnRenamed(ROW_ID, row_id) for name, row_id in named]

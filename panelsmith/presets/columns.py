@@ -65,7 +65,13 @@ WIDE_MEASURES = {
         "people_fully_vaccinated_per_hundred",
     ),
 }
-FURTHER_ATTRIBUTES = ("aged_65_older", "extreme_poverty", "cardiovasc_death_rate", "diabetes_prevalence", "life_expectancy")
+FURTHER_ATTRIBUTES = (
+    "aged_65_older",
+    "extreme_poverty",
+    "cardiovasc_death_rate",
+    "diabetes_prevalence",
+    "life_expectancy",
+)
 
 # The feed of single reports: its table, and the declared columns that precede the measures.
 FEED = "report_feed"
@@ -73,7 +79,8 @@ FEED_COLUMNS = f"report_id bigint, received_at timestamp_ntz, {PLACE} string, {D
 
 
 def _layout(*numbers: str) -> Layout:
-    return Layout({**dict.fromkeys(PLACE_LEVELS, "string"), DAY: "date", **dict.fromkeys(numbers, "double")}, required=KEY)
+    kinds = {**dict.fromkeys(PLACE_LEVELS, "string"), DAY: "date", **dict.fromkeys(numbers, "double")}
+    return Layout(kinds, required=KEY)
 
 
 # What to take from a delivered file: the columns that the warehouse needs, or all that any job reads.

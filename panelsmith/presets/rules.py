@@ -35,7 +35,15 @@ COHERENT_NAMES = (
     rules.requires("code_implies_continent", IS_NATIONAL_CODE, "continent"),
     rules.together("code_and_name_together", PLACE, "location"),
 )
-ALL_RULES = (CODE_FORMAT, DATE_PRESENT, *NOT_NEGATIVE, *WITHIN_TOTALS, CONTINENT_KNOWN, *PLAUSIBLE_ATTRIBUTES, *COHERENT_NAMES)
+ALL_RULES = (
+    CODE_FORMAT,
+    DATE_PRESENT,
+    *NOT_NEGATIVE,
+    *WITHIN_TOTALS,
+    CONTINENT_KNOWN,
+    *PLAUSIBLE_ATTRIBUTES,
+    *COHERENT_NAMES,
+)
 
 DAILY_EXPECTATIONS = Expectations(
     filled=(*KEY, *EPIDEMIC_MEASURES),

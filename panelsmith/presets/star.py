@@ -32,7 +32,9 @@ STAR = Star(
 )
 
 # The same star under the table names of the warehouse that is already loaded.
-LOADED_STAR = replace(STAR, fact="dw_fact", dimensions=(replace(PLACES, name="dw_location"), replace(DAYS, name="dw_time")))
+LOADED_STAR = replace(
+    STAR, fact="dw_fact", dimensions=(replace(PLACES, name="dw_location"), replace(DAYS, name="dw_time"))
+)
 
 # The most characters that reporting tools are promised for a place's code and name.
 MAX_LENGTHS = {"iso_code": 10, "location": 100}

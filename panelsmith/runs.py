@@ -64,7 +64,9 @@ class StepLog:
         return small_frame(spark, map(astuple, self.steps), LoggedStep.SCHEMA)
 
 
-def run_stages(spark: SparkSession, progress_file: str, input_version: str, stages: Mapping[str, Callable[[], object]]) -> None:
+def run_stages(
+    spark: SparkSession, progress_file: str, input_version: str, stages: Mapping[str, Callable[[], object]]
+) -> None:
     """Run stages in order, skipping those that an earlier run completed for the same ``input_version``.
 
     Each stage must replace its own output, so that running it again after a stop doubles nothing.
@@ -88,4 +90,5 @@ def run_stages(spark: SparkSession, progress_file: str, input_version: str, stag
 def version_of_files(spark: SparkSession, location: str) -> str:
     """A fingerprint of the names, sizes and modification times of the files at ``location``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    return "{}-{}".format(*files.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first())
+    count, digest = files.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+    return f"{count}-{digest}"

@@ -17,7 +17,9 @@ from panelsmith.storage import qualified
 LOAD_STAMP = "load_timestamp"
 
 
-def publish_star(tables: Mapping[str, DataFrame], star: Star, database: str, folder: str, comments: Mapping[str, str]) -> None:
+def publish_star(
+    tables: Mapping[str, DataFrame], star: Star, database: str, folder: str, comments: Mapping[str, str]
+) -> None:
     """Create or replace the star's tables in ``database``, dimensions first, with their files in ``folder``.
 
     Every column gets a comment: a measure its aggregation rule, any other the one in ``comments`` or its role.
@@ -34,7 +36,8 @@ def publish_star(tables: Mapping[str, DataFrame], star: Star, database: str, fol
             F.col(column).alias(column, metadata={"comment": commented.get(column, f"Attribute of {name}")})
             for column in stamped.columns
         ]
-        stamped.select(*columns).write.saveAsTable(_full_name(database, name), "parquet", "overwrite", path=f"{folder}/{name}")
+        writer = stamped.select(*columns).write.option("path", f"{folder}/{name}")
+        writer.saveAsTable(_full_name(database, name), "parquet", "overwrite")
 
     run_together(spark, *[partial(publish, dimension.name) for dimension in star.dimensions])
     publish(star.fact)
@@ -44,10 +47,10 @@ def describe_published(spark: SparkSession, star: Star, database: str) -> DataFr
     """Per published column, as the catalog has it: ``row_count``, ``filled_count`` and ``comment``."""
     tables = {name: spark.table(_full_name(database, name)) for name in star.keys()}
     statistics = {"row_count": "count(*)", "filled_count": "count({0})"}
-    counts = union_labelled({name: aggregate_columns(df, df.columns, statistics) for name, df in tables.items()}, "table_name")
+    counts = {name: aggregate_columns(df, df.columns, statistics) for name, df in tables.items()}
     stored = [(name, field.name, field.metadata.get("comment")) for name, df in tables.items() for field in df.schema]
     comments = small_frame(spark, stored, "table_name string, column_name string, comment string")
-    return counts.join(F.broadcast(comments), ["table_name", "column_name"])
+    return union_labelled(counts, "table_name").join(F.broadcast(comments), ["table_name", "column_name"])
 
 
 def _roles(star: Star) -> dict[str, str]:

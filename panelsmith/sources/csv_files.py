@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.functions.sql import identifier, literal
 from panelsmith.operators.joins import lookup
+from panelsmith.operators.relational import union_all
 from panelsmith.operators.series import Series, largest, total
 from panelsmith.operators.skew import estimated_bytes
 from panelsmith.sources.deliveries import Delivery, Layout, evenly_dealt, file_names
@@ -21,6 +22,8 @@ from panelsmith.storage import materialize
 
 WHOLE_FILE_SETTING = "spark.panelsmith.maxWholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 16 * 2**20
+# A stray quote can make one record of the rest of a file. Beyond this size its lines are quarantined singly.
+MAX_RECORD_BYTES = 16 * 2**20
 
 # All quantifiers are possessive: matching is linear and needs no stack, however long the text.
 _QUOTED = r'"[^"]*+"?+'
@@ -29,35 +32,30 @@ _FIELD = rf',((?:[^",]++|{_QUOTED})*+)'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
-def read_csv_folder(spark: SparkSession, folder: str, layout: Layout, only: Mapping[str, int] | None = None) -> Delivery:
+def read_csv_folder(
+    spark: SparkSession, folder: str, layout: Layout, only: Mapping[str, int] | None = None
+) -> Delivery:
     """Read the files in ``folder``, or ``only`` those given by name and size, matching columns by header name.
 
     Empty lines and a leading byte-order mark are ignored, short records are padded with nulls, and
     records with too many fields have a problem.
     """
     limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    chosen = "true" if only is None else f"_metadata.file_name IN ({', '.join(map(literal, ['', *only]))})"
     whole_files = spark.read.text(folder, wholetext=True)
-    names = file_names(whole_files) if only is None else tuple(only)
-    total_bytes = estimated_bytes(whole_files) if only is None else sum(only.values())
-    small = whole_files.where(f"{chosen} AND _metadata.file_size <= {limit}").selectExpr("_metadata.file_name AS file", "value")
-    records = _records_of_files(evenly_dealt(small, len(names), total_bytes), layout)
+    if only is None:
+        names, total_bytes, chosen = file_names(whole_files), estimated_bytes(whole_files), "true"
+    else:
+        names, total_bytes = tuple(only), sum(only.values())
+        chosen = f"_metadata.file_name IN ({', '.join(map(literal, names))})" if names else "false"
+
+    small = whole_files.where(f"{chosen} AND _metadata.file_size <= {limit}")
+    dealt = evenly_dealt(small.selectExpr("_metadata.file_name AS file", "value"), len(names), total_bytes)
+    records = _records_of_files(dealt, layout)
     if total_bytes > limit:
         lines = spark.read.text(folder, lineSep="\n").where(f"{chosen} AND _metadata.file_size > {limit}")
         if not lines.isEmpty():
-            records = records.unionByName(_records_of_lines(lines, layout))
-    texts = (
-        records.where("record_no = 0 OR header.problem IS NULL")
-        .withColumn("fields", split_fields(F.col("text")))
-        .selectExpr(
-            "file",
-            "record_no",
-            "IF(size(fields) > header.width, 'too many fields', header.problem) AS problem",
-            "text",
-            *[f"get(fields, header.positions[{index}]) AS {identifier(name)}" for index, name in enumerate(layout.columns)],
-        )
-    )
-    return Delivery(layout.typed(texts), layout, names)
+            records = records.unionByName(_records_of_lines(_numbered_lines(lines), layout))
+    return Delivery(layout.typed(_wanted_fields(records, layout)), layout, names)
 
 
 def check_headers(files: DataFrame, content: str, layout: Layout) -> DataFrame:
@@ -98,10 +96,27 @@ def _first_record(content: str) -> Column:
 
 def _with_header(files: DataFrame, first_record: Column, layout: Layout) -> DataFrame:
     """Add ``header``: the file's ``problem``, its ``width``, and the ``positions`` of the wanted columns."""
-    names = F.col("header")
-    positions = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in layout.columns)
-    header = F.struct(layout.rejection(names).alias("problem"), F.size(names).alias("width"), F.expr(f"array({positions}) AS positions"))
-    return files.withColumn("header", first_record).withColumn("header", split_fields(names)).withColumn("header", header)
+    positions = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in layout.columns)
+    header = F.struct(
+        layout.rejection(F.col("names")).alias("problem"),
+        F.expr("size(names) AS width"),
+        F.expr(f"array({positions}) AS positions"),
+    )
+    named = files.withColumn("first", first_record).withColumn("names", split_fields(F.col("first")))
+    return named.withColumn("header", header)
+
+
+def _wanted_fields(records: DataFrame, layout: Layout) -> DataFrame:
+    """Each record's ``problem`` and the texts of its wanted fields. Of a rejected file only record 0 stays."""
+    problem = """
+        CASE WHEN unclosed THEN 'unclosed quote' WHEN size(fields) > header.width THEN 'too many fields'
+             ELSE header.problem END AS problem"""
+    wanted = [f"get(fields, header.positions[{at}]) AS {identifier(name)}" for at, name in enumerate(layout.columns)]
+    return (
+        records.where("record_no = 0 OR (header IS NOT NULL AND header.problem IS NULL)")
+        .withColumn("fields", split_fields(F.col("text")))
+        .selectExpr("file", "record_no", problem, "text", *wanted)
+    )
 
 
 def _records_of_files(files: DataFrame, layout: Layout) -> DataFrame:
@@ -110,12 +125,15 @@ def _records_of_files(files: DataFrame, layout: Layout) -> DataFrame:
     return (
         _with_header(files, _first_record("value"), layout)
         .select("file", "header", F.posexplode_outer(texts))
-        .selectExpr("file", "bigint(coalesce(pos, 0)) AS record_no", "col AS text", "header")
+        .selectExpr("file", "bigint(coalesce(pos, 0)) AS record_no", "col AS text", "false AS unclosed", "header")
     )
 
 
-def _records_of_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The same from single lines. A line continues a record if an odd number of quotes precedes it."""
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its ``record_no``, and whether it is only a ``fragment`` of that record.
+
+    A line continues a record if an odd number of quotes precedes it in its file.
+    """
     placed = materialize(
         lines.selectExpr(
             "_metadata.file_name AS file",
@@ -127,11 +145,14 @@ def _records_of_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         )
     )
     series = Series.plan(placed, ["file"], ["split", "line"])
-    marked = series.scan(
-        series.with_blocks(placed), {"opened": total(F.col("quotes"))}, {"has_records": largest(~F.col("blank"))}
-    ).selectExpr("*", "coalesce(opened, 0) % 2 = 1 AS continues")
+    counted = series.scan(
+        series.with_blocks(placed),
+        earlier={"opened": total(F.col("quotes"))},
+        overall={"has_records": largest(~F.col("blank"))},
+    )
+    marked = counted.selectExpr("*", "coalesce(opened, 0) % 2 = 1 AS continues")
     # A file of blank lines keeps its first one, to be rejected by.
-    numbered = materialize(
+    return materialize(
         series.scan(marked, {"begun": total(F.expr("int(NOT continues AND NOT blank)"))})
         .where("continues OR NOT blank OR (NOT has_records AND opened IS NULL)")
         .selectExpr(
@@ -143,16 +164,20 @@ def _records_of_lines(lines: DataFrame, layout: Layout) -> DataFrame:
             "value",
         )
     )
+
+
+def _records_of_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The same as :func:`_records_of_files` from numbered lines. Only records of several lines are regrouped."""
+    record, fragments = ["file", "record_no"], lines.where("fragment")
+    sizes = fragments.groupBy(*record).agg(F.expr(f"sum(octet_length(value) + 1) > {MAX_RECORD_BYTES} AS unclosed"))
+    sized = lookup(fragments, sizes, record)
     rejoined = (
-        numbered.where("fragment")
-        .groupBy("file", "record_no")
+        sized.where("NOT unclosed")
+        .groupBy(*record)
         .agg(F.expr(r"array_join(array_sort(collect_list(struct(split, line, value))).value, '\n') AS value"))
     )
-    records = (
-        numbered.where("NOT fragment")
-        .select("file", "record_no", "value")
-        .unionByName(rejoined)
-        .select("file", "record_no", F.nullif(F.regexp_replace("value", r"\r\z", ""), F.lit("")).alias("text"))
-    )
-    headers = _with_header(records.where("record_no = 0"), F.col("text"), layout).select("file", "header")
-    return lookup(records, materialize(headers), ["file"])
+    text = F.nullif(F.regexp_replace("value", r"\r\z", ""), F.lit(""))
+    parts = [lines.where("NOT fragment"), rejoined, sized.where("unclosed")]
+    records = union_all(parts).select(*record, text.alias("text"), "unclosed")
+    headers = _with_header(records.where("record_no = 0 AND unclosed IS NULL"), F.col("text"), layout)
+    return lookup(records, materialize(headers.select("file", "header")), ["file"], keys_like=lines)

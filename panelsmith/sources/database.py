@@ -15,7 +15,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from panelsmith.functions.numbers import clamp
 from panelsmith.operators.star import Keys
@@ -26,7 +25,13 @@ log = logging.getLogger(__name__)
 SETTING_PREFIX = "spark.panelsmith.jdbc."
 LOAD_ATTEMPTS = 3
 
-COLUMN_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE PRECISION", "boolean": "BOOLEAN", "date": "DATE"}
+COLUMN_TYPES = {
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "double": "DOUBLE PRECISION",
+    "boolean": "BOOLEAN",
+    "date": "DATE",
+}
 # The type for text of any length, by the scheme of the JDBC URL.
 TEXT_TYPES = {"mysql": "LONGTEXT CHARACTER SET utf8mb4", "postgresql": "TEXT"}
 STANDARD_TEXT_TYPE = "CLOB"
@@ -45,7 +50,11 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database | None:
         """The database named by the session's ``spark.panelsmith.jdbc.*`` settings, if they hold a ``url``."""
-        settings = {key.removeprefix(SETTING_PREFIX): value for key, value in spark.conf.getAll.items() if key.startswith(SETTING_PREFIX)}
+        settings = {
+            key.removeprefix(SETTING_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTING_PREFIX)
+        }
         return cls(spark, settings.pop("url"), settings) if "url" in settings else None
 
     def load(self, tables: Mapping[str, DataFrame], keys: Mapping[str, Keys], create: bool = False) -> None:
@@ -57,7 +66,7 @@ class Database:
         generations = list(_parents_first(keys))
         names = [name for generation in generations for name in generation]
         absent = [name for name in names if create and not self._has_table(name)]
-        self._execute([self._create_table(name, tables[name].schema, keys[name]) for name in absent])
+        self._execute([self._create_table(name, tables[name], keys[name]) for name in absent])
         self._execute([self._delete_rows(name) for name in reversed(names) if name not in absent])
         for generation in generations:
             run_together(self.spark, *[partial(self._append, name, tables[name]) for name in generation])
@@ -70,7 +79,7 @@ class Database:
     def orphan_rows(self, table: str, keys: Keys) -> int:
         """How many of the table's rows lack a parent row for any foreign key. Warns if there are some."""
         child, joins, unmatched = self._quoted(table), [], []
-        for column, parent in ((self._quoted(column), self._quoted(parent)) for column, parent in keys.foreign.items()):
+        for column, parent in self._quoted_parents(keys):
             joins.append(f"LEFT JOIN {parent} ON {parent}.{column} = {child}.{column}")
             unmatched.append(f"{parent}.{column} IS NULL")
         (orphans,) = self._numbers(f"SELECT COUNT(*) FROM {child} {' '.join(joins)} WHERE {' OR '.join(unmatched)}")
@@ -86,8 +95,8 @@ class Database:
         """
         options = {**self.properties, "batchsize": str(self.batch_size), "numPartitions": str(self.max_connections)}
         # Most databases have no infinity, so the largest finite number stands in for it.
-        doubles = [column for column, kind in df.dtypes if kind == "double"]
-        finite = df.withColumns({column: clamp(F.col(column), -sys.float_info.max, sys.float_info.max) for column in doubles})
+        doubles, largest = [column for column, kind in df.dtypes if kind == "double"], sys.float_info.max
+        finite = df.withColumns({column: clamp(F.col(column), -largest, largest) for column in doubles})
         for attempt in range(1, LOAD_ATTEMPTS + 1):
             try:
                 return finite.write.jdbc(self.url, self._quoted(name), "append", options)
@@ -97,18 +106,18 @@ class Database:
                 log.warning("Attempt %d to load %s failed; starting that table again", attempt, name)
                 self._execute([self._delete_rows(name)])
 
-    def _create_table(self, name: str, schema: StructType, keys: Keys) -> str:
+    def _create_table(self, name: str, df: DataFrame, keys: Keys) -> str:
         types = {**COLUMN_TYPES, "string": TEXT_TYPES.get(self._scheme, STANDARD_TEXT_TYPE)}
         required = {*keys.primary, *keys.grain, *keys.foreign}
         parts = [
-            f"{self._quoted(column.name)} {types[column.dataType.simpleString()]}{' NOT NULL' if column.name in required else ''}"
-            for column in schema
+            f"{self._quoted(column)} {types[kind]}{' NOT NULL' if column in required else ''}"
+            for column, kind in df.dtypes
         ]
         parts.append(f"PRIMARY KEY ({self._quoted(*keys.primary)})")
         if keys.grain:
             parts.append(f"UNIQUE ({self._quoted(*keys.grain)})")
-        for column, parent in keys.foreign.items():
-            parts.append(f"FOREIGN KEY ({self._quoted(column)}) REFERENCES {self._quoted(parent)} ({self._quoted(column)})")
+        for column, parent in self._quoted_parents(keys):
+            parts.append(f"FOREIGN KEY ({column}) REFERENCES {parent} ({column})")
         return f"CREATE TABLE {self._quoted(name)} ({', '.join(parts)})"
 
     def _delete_rows(self, name: str) -> str:
@@ -116,7 +125,8 @@ class Database:
 
     def _has_table(self, name: str) -> bool:
         with self._connection() as connection:
-            return connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), name, None).next()
+            found = connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), name, None)
+            return found.next()
 
     def _execute(self, statements: Sequence[str]) -> None:
         with self._connection() as connection:
@@ -135,6 +145,9 @@ class Database:
         properties.putAll(dict(self.properties))
         return closing(jvm.java.sql.DriverManager.getConnection(self.url, properties))
 
+    def _quoted_parents(self, keys: Keys) -> list[tuple[str, str]]:
+        return [(self._quoted(column), self._quoted(parent)) for column, parent in keys.foreign.items()]
+
     def _quoted(self, *names: str) -> str:
         mark = "`" if self._scheme == "mysql" else '"'
         return ", ".join(mark + name.replace(mark, 2 * mark) + mark for name in names)

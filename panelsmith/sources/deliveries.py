@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,8 @@ class Layout:
     def typed(self, texts: DataFrame) -> DataFrame:
         """Give the wanted columns their types. Text that marks a gap, or does not fit the type, becomes null."""
         markers = ", ".join(map(literal, MISSING_TEXTS))
-        words = {name: F.expr(f"IF({identifier(name)} IN ({markers}), NULL, {identifier(name)})") for name in self._of("string")}
+        unless_missing = f"IF({{0}} IN ({markers}), NULL, {{0}})"
+        words = {name: F.expr(unless_missing.format(identifier(name))) for name in self._of("string")}
         days = {name: parse_day(name) for name in self._of("date")}
         return coerce_numbers(texts.withColumns(words | days), self._of("double"))
 
@@ -61,18 +62,19 @@ class Delivery:
     def empty(cls, spark: SparkSession, layout: Layout) -> Delivery:
         """A delivery without files."""
         wanted = ", ".join(f"{identifier(name)} {kind}" for name, kind in layout.columns.items())
-        return cls(small_frame(spark, [], f"file string, record_no bigint, problem string, text string, {wanted}"), layout, ())
+        rows = small_frame(spark, [], f"file string, record_no bigint, problem string, text string, {wanted}")
+        return cls(rows, layout, files=())
 
     def materialized(self) -> Delivery:
         """The same delivery, parsed now, for callers that want several of its views."""
         flawed = F.isnotnull("problem") | ~all_present(self.layout.required)
-        return Delivery(materialize(self.rows.withColumn("text", F.when(flawed, F.col("text")))), self.layout, self.files)
+        return replace(self, rows=materialize(self.rows.withColumn("text", F.when(flawed, F.col("text")))))
 
     def requiring_keys(self) -> Delivery:
         """The same delivery, where a record without a value in a required column has a problem too."""
         keyless = (F.col("record_no") > 0) & ~all_present(self.layout.required)
         problem = F.coalesce("problem", F.when(keyless, f"no valid {' or '.join(self.layout.required)}"))
-        return Delivery(self.rows.withColumn("problem", problem), self.layout, self.files)
+        return replace(self, rows=self.rows.withColumn("problem", problem))
 
     def records(self) -> DataFrame:
         """The sound records: ``file``, ``record_no`` and the wanted columns."""

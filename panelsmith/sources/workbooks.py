@@ -89,10 +89,11 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     """The kind and the path of each part that ``part`` links to, by the link's id."""
     folder, name = posixpath.split(part)
     links = ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
-    return {
-        link.get("Id"): (posixpath.basename(link.get("Type")), posixpath.normpath(posixpath.join("/", folder, link.get("Target")))[1:])
-        for link in links
-    }
+
+    def path(link: ElementTree.Element) -> str:
+        return posixpath.normpath(posixpath.join("/", folder, link.get("Target"))).lstrip("/")
+
+    return {link.get("Id"): (posixpath.basename(link.get("Type")), path(link)) for link in links}
 
 
 def _rows(archive: zipfile.ZipFile, sheet: str, shared: Sequence[str]) -> Iterator[tuple[int, dict[int, Cell]]]:

@@ -23,7 +23,9 @@ class DeliveryWatcher:
     ``ledger`` with one row per file.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, layout: Layout, day: str, files_per_batch: int = 1000):
+    def __init__(
+        self, spark: SparkSession, inbox: str, folder: str, layout: Layout, day: str, files_per_batch: int = 1000
+    ):
         self.spark, self.inbox, self.folder = spark, inbox, folder
         self.layout, self.day, self.files_per_batch = layout, day, files_per_batch
         nothing = self._outputs(Delivery.empty(spark, layout))
@@ -35,8 +37,8 @@ class DeliveryWatcher:
         The stream carries only the names and sizes of new files. The batch reader opens them, because it can
         spread one large file over many tasks.
         """
-        source = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFilesPerTrigger", self.files_per_batch)
-        arrivals = source.load(self.inbox).select("_metadata.file_name", "length")
+        source = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        arrivals = source.load(self.inbox, "binaryFile", _FILE_SCHEMA).select("_metadata.file_name", "length")
         return arrivals.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/progress")
 
     def process(self, arrivals: DataFrame, batch_id: int) -> None:
@@ -44,8 +46,9 @@ class DeliveryWatcher:
         sizes = dict(arrivals.collect())
         with scratch_scope(self.spark):
             outputs = self._outputs(read_csv_folder(self.spark, self.inbox, self.layout, sizes).materialized())
-            run_together(self.spark, *[partial(self.tables[name].append, outputs[name], batch_id) for name in ("raw", "quarantine")])
-            self.tables["ledger"].append(outputs["ledger"], batch_id)
+            write = {name: partial(table.append, outputs[name], batch_id) for name, table in self.tables.items()}
+            run_together(self.spark, write["raw"], write["quarantine"])
+            write["ledger"]()
 
     def read(self) -> DataFrame:
         """The ledger. A file appears in it only after all its records have been written."""

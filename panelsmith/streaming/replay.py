@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelsmith.operators.skew import rows_per_task
-from panelsmith.storage import exists
+from panelsmith.storage import MARK_COMPLETION, is_complete
 
 
 def replay(table: DataFrame, folder: str, batches: int) -> DataFrame:
@@ -17,12 +17,13 @@ def replay(table: DataFrame, folder: str, batches: int) -> DataFrame:
     Files that an earlier run laid out completely are used as they are, so its stream can resume.
     """
     spark, inbox = table.sparkSession, f"{folder}/replayed"
-    if not exists(spark, f"{inbox}/_SUCCESS"):
+    if not is_complete(spark, inbox):
         batch_rows = max(1, math.ceil(table.count() / batches))
-        files_per_batch = math.ceil(batch_rows / rows_per_task(spark, batch_rows))
-        table.write.option("maxRecordsPerFile", math.ceil(batch_rows / files_per_batch)).parquet(inbox, mode="overwrite")
+        file_rows = math.ceil(batch_rows / math.ceil(batch_rows / rows_per_task(spark, batch_rows)))
+        table.write.options(maxRecordsPerFile=file_rows, **MARK_COMPLETION).parquet(inbox, mode="overwrite")
     files = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_trigger(files, batches)).parquet(inbox)
+    source = spark.readStream.option("maxFilesPerTrigger", files_per_trigger(files, batches))
+    return source.schema(table.schema).parquet(inbox)
 
 
 def files_per_trigger(files: int, batches: int) -> int:

@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,7 +22,7 @@ from panelsmith.operators.duplicates import deduplicate
 from panelsmith.operators.joins import lookup
 from panelsmith.operators.outliers import beyond_fences
 from panelsmith.operators.quality import Expectations, scores_by
-from panelsmith.operators.relational import all_present, cells, complete_rows
+from panelsmith.operators.relational import all_present, cells, complete_rows, union_all
 from panelsmith.operators.series import Series, forward_fill, running_maximum
 from panelsmith.session import run_together, small_frame
 from panelsmith.storage import materialize, scratch_scope
@@ -127,8 +127,9 @@ class RepairedSeries(FeedJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         feed = self.feed
         arrived = complete_rows(batch, feed.key).select(*self.reported)
-        history = self.table.read(matching=arrived.select(feed.entity).distinct()).withColumnRenamed("repaired", "_written")
-        latest = deduplicate(history.unionByName(arrived, allowMissingColumns=True), feed.key, feed.arrival, keep="last")
+        history = self.table.read(matching=arrived.select(feed.entity).distinct())
+        known = union_all([history.withColumnRenamed("repaired", "_written"), arrived])
+        latest = deduplicate(known, feed.key, feed.arrival, keep="last")
         self.table.upsert(self._repair(latest).where("NOT (repaired <=> _written)"), batch_id)
 
     def read(self) -> DataFrame:
@@ -154,7 +155,9 @@ class PeriodSummary(FeedJob):
     def __init__(self, feed: Feed, folder: str, report_key: Sequence[str], summary_key: Sequence[str]):
         super().__init__(feed, folder)
         reports = self.prepare(feed.empty_batch())
-        self.counted = KeyedTable(self.spark, f"{folder}/reports", reports.schema, ["period", *report_key], feed.arrival)
+        self.counted = KeyedTable(
+            self.spark, f"{folder}/reports", reports.schema, ["period", *report_key], feed.arrival
+        )
         self.table = KeyedTable(self.spark, f"{folder}/summary", self.summarize(reports).schema, summary_key)
 
     @abstractmethod

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from panelsmith.operators.duplicates import deduplicate
 from panelsmith.session import small_frame
-from panelsmith.storage import exists, list_names
+from panelsmith.storage import MARK_COMPLETION, is_complete, list_names
 
 BATCH = "_batch"
 _FOLDER_NAME = re.compile(r"(\d+)-(rows|snapshot)")
@@ -26,19 +26,20 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_id: int, is_snapshot: bool = False) -> None:
         """Write a batch's rows. A snapshot takes the place of all batches before it."""
         path = f"{self.folder}/{batch_id:012d}-{'snapshot' if is_snapshot else 'rows'}"
-        if not exists(self.spark, f"{path}/_SUCCESS"):
-            writer = rows.select(*self.schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(path, mode="overwrite")
+        if not is_complete(self.spark, path):
+            rows.select(*self.schema.names).write.options(**MARK_COMPLETION).parquet(path, mode="overwrite")
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
         paths = []
         for name in reversed(list_names(self.spark, self.folder)):
-            if _FOLDER_NAME.fullmatch(name) and exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
+            if _FOLDER_NAME.fullmatch(name) and is_complete(self.spark, f"{self.folder}/{name}"):
                 paths.append(f"{self.folder}/{name}")
                 if name.endswith("snapshot"):
                     break
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else small_frame(self.spark, [], self.schema)
+        if not paths:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 class KeyedTable:

@@ -25,12 +25,21 @@ from panelsmith.presets.columns import (
 
 NAN = float("nan")
 HOT_CODE, HOT_DAY = "HOT", dt.date(2021, 1, 2)
-CODES = ["AAA", "AAA ", "aaa", "BBB", "CCC", "DDD", "EEE\n", "ØRN", "OWID_WRL", "OWIDX", "owid_x", "LONGER-THAN-TEN", "", None]
-NAMES = ["Alpha", "Be, \"ta\"", " Gamma ", "Del\\ta\\", "two\nlines", "cr\r\nlf\r", "e\u0301", "é", "#1", "x" * 300, "", None]
+CODES = [
+    *("AAA", "BBB", "CCC", "DDD", "OWID_WRL"),
+    *("AAA ", "aaa", "EEE\n", "ØRN", "OWIDX", "owid_x", "LONGER-THAN-TEN", "", None),
+]
+NAMES = [
+    *("Alpha", 'Be, "ta"', " Gamma ", "Del\\ta\\", "two\nlines", "cr\r\nlf\r"),
+    *("e\u0301", "é", "#1", "x" * 300, "", None),
+]
 CONTINENTS = ["Europe", "Europe", "Asia", "Asia", "Africa", "europe", " Asia", "Atlantis", "", None]
 DAYS = [dt.date(2020, 12, 24) + dt.timedelta(days) for days in (*range(16), 40, 100, 101, 400)]
 EDGE_DAYS = [dt.date(2020, 3, 1), dt.date(2020, 3, 2), dt.date(2025, 3, 1), dt.date(2025, 3, 2), None]
-NUMBER_TEXTS = ["12", " 7.5 ", "+3", "-2", "1e3", ".5", "5.", "0", "1e999", "", "NA", "NaN", "1,204", "3d", "１２", "4\n", None]
+NUMBER_TEXTS = [
+    *("12", " 7.5 ", "+3", "-2", "1e3", ".5", "5.", "0"),
+    *("1e999", "", "NA", "NaN", "1,204", "3d", "１２", "4\n", None),
+]
 DATE_TEXTS = [
     "2021-03-04",
     " 2021-03-04 ",
@@ -91,7 +100,10 @@ def odd_tables(seed: int = 7) -> dict[str, pa.Table]:
 
     def figures(names: Sequence[str], count: int) -> dict[str, list]:
         usual = [float(value) for value in range(0, 260, 13)]
-        return {name: pick([*usual, None, None, None, NAN, 0.0, -1.0, -40.0, 2.5, 99.0, 100.0, 9e6], count) for name in names}
+        return {
+            name: pick([*usual, None, None, None, NAN, 0.0, -1.0, -40.0, 2.5, 99.0, 100.0, 9e6], count)
+            for name in names
+        }
 
     def keys(count: int, hot_share: float = 1 / 3) -> dict[str, list]:
         hot = int(count * hot_share)
@@ -107,7 +119,9 @@ def odd_tables(seed: int = 7) -> dict[str, pa.Table]:
     panel_keys = keys(600)
     numbers = [name for name, kind in FULL_LAYOUT.columns.items() if kind == "double"]
     place_codes = [HOT_CODE, *pick(CODES[1:], 24)]
-    arrivals = [dt.datetime(2020, 12, 30, 23, 30) + dt.timedelta(hours=hours) for hours in (0, 1, 1, 50, 200, 17_640, 17_680)]
+    arrivals = [
+        dt.datetime(2020, 12, 30, 23, 30) + dt.timedelta(hours=hours) for hours in (0, 1, 1, 50, 200, 17_640, 17_680)
+    ]
     tables = {
         "daily_panel": {
             "row_no": ids(600),
@@ -122,7 +136,12 @@ def odd_tables(seed: int = 7) -> dict[str, pa.Table]:
             "date": pick(DATE_TEXTS, 120),
             **{name: pick(NUMBER_TEXTS, 120) for name in MEASURES},
         },
-        "report_feed": {"report_id": ids(300), "received_at": pick(arrivals, 300), **keys(300), **figures(MEASURES, 300)},
+        "report_feed": {
+            "report_id": ids(300),
+            "received_at": pick(arrivals, 300),
+            **keys(300),
+            **figures(MEASURES, 300),
+        },
         "staged_locations": {
             "row_no": ids(25),
             "iso_code": place_codes,
@@ -131,7 +150,12 @@ def odd_tables(seed: int = 7) -> dict[str, pa.Table]:
         },
         "staged_epidemic": {"row_no": ids(150), **keys(150), **figures(EPIDEMIC_MEASURES, 150)},
         "staged_prevention": {"row_no": ids(150), **keys(150), **figures(PREVENTION_MEASURES, 150)},
-        "dw_location": {"location_sk": range(1, 13), "iso_code": place_codes[:12], **names(12), **figures(ATTRIBUTES, 12)},
+        "dw_location": {
+            "location_sk": range(1, 13),
+            "iso_code": place_codes[:12],
+            **names(12),
+            **figures(ATTRIBUTES, 12),
+        },
         "dw_time": {"time_sk": range(1, 21), "date": [*DAYS[2:], HOT_DAY, None]},
         "dw_fact": {
             "fact_sk": ids(300),
@@ -217,18 +241,24 @@ def workbook(rows: Mapping[int, Sequence], shared: bool) -> bytes:
         return f'<{tag} xmlns="urn:sheet" xmlns:r="urn:links">{body}</{tag}>'
 
     def links(**targets: str) -> str:
-        entries = [f'<Relationship Id="{key}" Type="urn:x/{key.split("_")[0]}" Target="{path}"/>' for key, path in targets.items()]
+        entries = [
+            f'<Relationship Id="{key}" Type="urn:x/{key.split("_")[0]}" Target="{path}"/>'
+            for key, path in targets.items()
+        ]
         return part("Relationships", "".join(entries))
 
-    sheet = "".join(
-        f'<row r="{number}">{"".join(cell(f"{chr(65 + index)}{number}", value) for index, value in enumerate(values))}</row>'
-        for number, values in rows.items()
-    )
+    def row(number: int, values: Sequence) -> str:
+        cells = [cell(f"{chr(ord('A') + index)}{number}", value) for index, value in enumerate(values)]
+        return f'<row r="{number}">{"".join(cells)}</row>'
+
+    sheet = "".join(row(number, values) for number, values in rows.items())
     parts = {
         "_rels/.rels": links(officeDocument="xl/workbook.xml"),
         "xl/workbook.xml": part("workbook", '<sheets><sheet r:id="worksheet_2"/><sheet r:id="worksheet_1"/></sheets>'),
         "xl/_rels/workbook.xml.rels": links(
-            worksheet_1="worksheets/sheet1.xml", worksheet_2="/xl/worksheets/sheet2.xml", sharedStrings="sharedStrings.xml"
+            worksheet_1="worksheets/sheet1.xml",
+            worksheet_2="/xl/worksheets/sheet2.xml",
+            sharedStrings="sharedStrings.xml",
         ),
         "xl/worksheets/sheet1.xml": part("worksheet", "<sheetData/>"),
         "xl/worksheets/sheet2.xml": part("worksheet", f"<sheetData>{sheet}</sheetData>"),
@@ -243,4 +273,8 @@ def workbook(rows: Mapping[int, Sequence], shared: bool) -> bytes:
 
 def _archive(contents: Sequence, extension: str) -> dict[str, list]:
     numbers = range(1, len(contents) + 1)
-    return {"file_id": list(numbers), "file_name": [f"../delivery {number}.{extension}" for number in numbers], "content": list(contents)}
+    return {
+        "file_id": list(numbers),
+        "file_name": [f"../delivery {number}.{extension}" for number in numbers],
+        "content": list(contents),
+    }

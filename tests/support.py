@@ -51,6 +51,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence])
     assert len(found) == len(wanted)
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def read_csv_parts(folder: Path) -> list[dict[str, str]]:
     """The records of a written CSV table, read by Python in the order of the file names."""
     records = []
@@ -70,10 +75,10 @@ def run_sql(name: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
+def assert_matches_sql(result: pa.Table, name: str, folder: str) -> None:
     """A job's result equals its plain SQL statement in all the columns that the statement has."""
     expected = run_sql(name, folder)
-    assert_same_rows(result.toArrow().select(expected.column_names), rows_of(expected))
+    assert_same_rows(result.select(expected.column_names), rows_of(expected))
 
 
 def _sort_key(row: tuple) -> list:

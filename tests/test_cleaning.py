@@ -54,7 +54,9 @@ def test_a_positive_floor_replaces_null_and_absent_columns_are_skipped(spark):
 
 
 def test_removed_rows_feed_no_later_step(spark):
-    table = small_frame(spark, [(1, "A", 1, None), (2, "A", 1, 7.0), (3, "A", 2, None)], "id int, code string, day int, x double")
+    table = small_frame(
+        spark, [(1, "A", 1, None), (2, "A", 1, 7.0), (3, "A", 2, None)], "id int, code string, day int, x double"
+    )
     ledger = Recipe().deduplicate(["code", "day"]).forward_fill(["x"], "code", ["day"]).apply(table, "id")
     assert_same_rows(ledger.clean().select("id", "x"), [(1, None), (3, None)])
 
@@ -69,7 +71,11 @@ def test_other_ways_to_deduplicate_are_audited(spark, keep, removed):
 def test_timestamps_become_days_and_steps_of_ones_own_are_audited(spark):
     rows = [(1, dt.datetime(2021, 1, 1), " a"), (2, dt.datetime(2021, 1, 1, 23, 59), "b")]
     table = small_frame(spark, rows, "id int, day timestamp_ntz, name string")
-    recipe = Recipe().parse_dates("day").then(lambda ledger: ledger.rewrite("trim", "Padding", {"name": F.trim("name")}))
+
+    def trim(ledger):
+        return ledger.rewrite("trim", "Padding", {"name": F.trim("name")})
+
+    recipe = Recipe().parse_dates("day").then(trim)
     assert_same_rows(
         recipe.apply(table, "id").audit_log().select("id", "step", "before_text", "after_text"),
         [(1, "trim", " a", "a"), (2, "parse_dates", "2021-01-01 23:59:00", "2021-01-01")],
@@ -83,7 +89,9 @@ def test_a_recipe_without_steps_changes_nothing(spark):
 
 
 def test_a_raw_file_without_some_measures_is_still_cleaned(spark, tmp_path):
-    folder = made_up.write_tables({"daily_panel": made_up.worked_example().drop_columns(["people_vaccinated"])}, tmp_path)
+    folder = made_up.write_tables(
+        {"daily_panel": made_up.worked_example().drop_columns(["people_vaccinated"])}, tmp_path
+    )
     cleaned = cleaning.clean_prevention_measures(spark, folder)
     assert cleaned.columns == ["row_no", "iso_code", "date", "new_tests", "stringency_index"]
     assert cleaned.count() == 6

@@ -14,7 +14,13 @@ COLUMNS = ["shop", "town", "land", "unknown", "noise"]
 
 @pytest.fixture
 def shops(spark):
-    rows = [(1, "a", "X", None, 1.0), (1, None, "X", None, 2.0), (2, "a", "X", None, 1.0), (3, "b", "X", None, 0.0), (4, "c", "Y", None, -0.0)]
+    rows = [
+        (1, "a", "X", None, 1.0),
+        (1, None, "X", None, 2.0),
+        (2, "a", "X", None, 1.0),
+        (3, "b", "X", None, 0.0),
+        (4, "c", "Y", None, -0.0),
+    ]
     return small_frame(spark, rows, "shop int, town string, land string, unknown string, noise double")
 
 
@@ -49,4 +55,5 @@ def test_attributes_hang_under_their_coarsest_determinant(shops):
 def test_the_calendar_hierarchy_is_found_in_the_raw_file(spark, sample_tables):
     tree = {row.attribute: row for row in attribute_tree_from_data(spark, sample_tables).collect()}
     assert len(tree) == 13
-    assert [tree[level].parent for level in ("date", "month", "quarter", "year")] == ["fact", "date", "month", "quarter"]
+    parents = [tree[level].parent for level in ("date", "month", "quarter", "year")]
+    assert parents == ["fact", "date", "month", "quarter"]

@@ -16,13 +16,15 @@ from tests.support import rows_of
 
 
 def evaluate(spark, expression, values, kind="double"):
-    return [row[0] for row in rows_of(small_frame(spark, [(value,) for value in values], f"x {kind}").select(expression))]
+    table = small_frame(spark, [(value,) for value in values], f"x {kind}")
+    return [row[0] for row in rows_of(table.select(expression))]
 
 
 def test_only_plain_finite_decimals_are_numbers(spark):
     good = {" 12 ": 12.0, "-.5": -0.5, "+5.": 5.0, "1E-2": 0.01}
     bad = ["", ".", "1e", "1e999", "NaN", "Infinity", "3d", "0x10", "1,204", "１２", "4\n", "\t4", None]
-    assert evaluate(spark, numbers.parse_numbers(F.array("x"))[0], [*good, *bad], "string") == [*good.values(), *[None] * len(bad)]
+    parsed = evaluate(spark, numbers.parse_numbers(F.array("x"))[0], [*good, *bad], "string")
+    assert parsed == [*good.values(), *[None] * len(bad)]
 
 
 def test_rounding_agrees_with_numpy(spark):
@@ -42,9 +44,9 @@ def test_clamping_keeps_null(spark):
 
 def test_strict_days_allow_neither_padding_nor_a_time(spark):
     texts = ["2020-02-29", "2021-02-29", " 2020-02-29", "2020-02-29 10:00:00", "0000-01-01"]
-    leap_day = dt.date(2020, 2, 29)
-    assert evaluate(spark, dates.parse_day("x"), texts, "string") == [leap_day, None, None, None, None]
-    assert evaluate(spark, dates.parse_day_or_moment("x"), texts, "string") == [leap_day, None, leap_day, leap_day, None]
+    day = dt.date(2020, 2, 29)
+    assert evaluate(spark, dates.parse_day("x"), texts, "string") == [day, None, None, None, None]
+    assert evaluate(spark, dates.parse_day_or_moment("x"), texts, "string") == [day, None, day, day, None]
 
 
 def test_calendar_attributes_hold_on_a_day_that_the_time_zone_skipped(spark):
@@ -58,7 +60,12 @@ def test_calendar_attributes_hold_on_a_day_that_the_time_zone_skipped(spark):
 @pytest.mark.parametrize(
     ("rule", "kind", "values", "failing"),
     [
-        (rules.matches("code", "x", r"[A-Z]{3}\z"), "string", ["ABC", "ABC\n", "xABC", None], [False, True, True, True]),
+        (
+            rules.matches("code", "x", r"[A-Z]{3}\z"),
+            "string",
+            ["ABC", "ABC\n", "xABC", None],
+            [False, True, True, True],
+        ),
         (rules.one_of("known", "x", ["it's", "a\\b"]), "string", ["it's", "a\\b", "b"], [False, False, True]),
         (rules.within("range", "x", 0, 30).or_null(), "double", [0.0, 30.0, 30.5, None], [False, False, True, False]),
         (rules.positive("sign", "x"), "double", [1.0, 0.0, None], [False, True, True]),
@@ -71,7 +78,9 @@ def test_rules(spark, rule, kind, values, failing):
 
 
 def test_rates_guard_their_denominators(spark):
-    table = small_frame(spark, [(5.0, 99.0), (5.0, 100.0), (300.0, 200.0), (5.0, 0.0), (None, 500.0)], "part double, whole double")
+    table = small_frame(
+        spark, [(5.0, 99.0), (5.0, 100.0), (300.0, 200.0), (5.0, 0.0), (None, 500.0)], "part double, whole double"
+    )
     fatality = Percentage("share", "part", "whole", min_whole=100, decimals=3)
     per_hundred = PerHead("rate", "part", scale=100, decimals=2, population="whole")
     assert rows_of(table.select(fatality.per_row(), per_hundred.per_row())) == [

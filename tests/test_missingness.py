@@ -50,11 +50,14 @@ def pseudo_r2(log_likelihood, outcome):
     ids=["three groups", "continuity correction", "correction stops at 0", "one group", "all missing", "no rows"],
 )
 def test_chi_square_closed_forms(spark, counts, expected):
-    assert_same_rows(mechanisms.independence_test(with_gaps(spark, counts), ["target"], "region"), [("target", *expected)])
+    assert_same_rows(
+        mechanisms.independence_test(with_gaps(spark, counts), ["target"], "region"), [("target", *expected)]
+    )
 
 
 def test_t_test_closed_forms(spark):
-    rows = [(None, 3.0 + step, 0.1, step or None) for step in range(5)] + [(1.0, float(step), 0.1, step) for step in range(5)]
+    rows = [(None, 3.0 + step, 0.1, step or None) for step in range(5)]
+    rows += [(1.0, float(step), 0.1, step) for step in range(5)]
     table = small_frame(spark, rows, "target double, shifted double, constant double, scarce int").repartition(3)
     assert_same_rows(
         mechanisms.proxy_test(table, ["target"], ["shifted", "constant", "scarce"]).drop("target"),
@@ -71,7 +74,12 @@ def test_the_history_test_equals_a_fit_in_memory(spark, sample_tables):
     rows = lags.merge(national_panel(spark, sample_tables, ["new_cases"]).toArrow().to_pandas(), on="row_no")
     outcome = rows["new_cases"].isna().to_numpy()
     _, log_likelihood = reweighted_least_squares(rows[["total_cases_lag", "total_deaths_lag"]].to_numpy(), outcome)
-    expected = (len(rows), outcome.sum(), round(pseudo_r2(log_likelihood, outcome), 4), round(6 - 2 * log_likelihood, 2))
+    expected = (
+        len(rows),
+        outcome.sum(),
+        round(pseudo_r2(log_likelihood, outcome), 4),
+        round(6 - 2 * log_likelihood, 2),
+    )
     assert tuple(missing.missing_logit_test(spark, sample_tables).first())[:4] == pytest.approx(expected, abs=1e-9)
 
 
@@ -95,14 +103,20 @@ def test_trends_by_continent_equal_fits_in_memory(spark, odd_tables):
         days, outcome = group["day"].to_numpy(float), group["gap"].to_numpy()
         chance, log_likelihood = reweighted_least_squares(days[:, None], outcome)
         slope, intercept = np.polyfit(days, np.log(chance / (1 - chance)), 1)
-        expected.append((continent, len(group), int(outcome.sum()), intercept, slope, pseudo_r2(log_likelihood, outcome)))
+        expected.append(
+            (continent, len(group), int(outcome.sum()), intercept, slope, pseudo_r2(log_likelihood, outcome))
+        )
     assert_same_rows(missing.missing_logit_by_continent(spark, odd_tables).drop("conclusion"), expected)
 
 
 def test_a_trend_needs_gaps_and_values_to_overlap_in_time(spark):
     rows = [("touching", day, value) for day, value in ((1, 1.0), (2, 1.0), (2, None), (3, None))] + [("full", 1, 1.0)]
-    result = mechanisms.trend_test(small_frame(spark, rows, "region string, day int, target double"), "target", "day", "region")
-    assert_same_rows(result, [("touching", 4, 2, None, None, None, "no fit"), ("full", 1, 0, None, None, None, "no fit")])
+    result = mechanisms.trend_test(
+        small_frame(spark, rows, "region string, day int, target double"), "target", "day", "region"
+    )
+    assert_same_rows(
+        result, [("touching", 4, 2, None, None, None, "no fit"), ("full", 1, 0, None, None, None, "no fit")]
+    )
 
 
 @pytest.mark.parametrize(
@@ -131,7 +145,8 @@ def test_a_fit_ignores_scale_and_survives_a_far_out_value(spark):
     chance = np.random.default_rng(3)
     values = chance.normal(size=200)
     outcome = chance.random(200) < 1 / (1 + np.exp(-values))
-    rows = [(value * 1e-6, None if gap else 1) for value, gap in zip(values.tolist(), outcome, strict=True)] + [(1e4, None)]
+    rows = [(value * 1e-6, None if gap else 1) for value, gap in zip(values.tolist(), outcome, strict=True)]
+    rows.append((1e4, None))
     fitted = mechanisms.with_propensity(small_frame(spark, rows, "x double, target int"), "target", ["x"])
     expected, _ = reweighted_least_squares(values[:, None], outcome)
     assert [row.probability for row in fitted.collect()] == pytest.approx([*expected, 1.0], abs=1e-8)

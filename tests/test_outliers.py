@@ -31,18 +31,23 @@ def assert_near_rank(estimate, values, share, error):
 
 @pytest.fixture(scope="module")
 def national_rows(spark, sample_tables):
-    return national_panel(spark, sample_tables, ["continent", *MEASURES]).withColumn("year", F.year("date")).toArrow().to_pandas()
+    panel = national_panel(spark, sample_tables, ["continent", *MEASURES])
+    return panel.withColumn("year", F.year("date")).toArrow().to_pandas()
 
 
 def test_quantiles_of_a_split_column_equal_numpys(spark, as_if_huge):
     values = [*np.random.default_rng(0).lognormal(size=2000).tolist(), *[0.0] * 1001]
     shares = {"least": 0.0, "third": 1 / 3, "high": 0.98, "most": 1.0}
     described = describe(frequencies(column_of(spark, [*values, None]), ["x"]), ["column_name"], shares)
-    assert_same_rows(described, [("x", len(values), np.mean(values), np.std(values), *np.quantile(values, list(shares.values())))])
+    assert_same_rows(
+        described, [("x", len(values), np.mean(values), np.std(values), *np.quantile(values, list(shares.values())))]
+    )
 
 
 def test_box_figures_of_four_values(spark):
-    assert rows_of(outliers.box_figures(column_of(spark, [1, 2, 3, 10]), ["x"])) == [("x", 4, 1.75, 2.5, 4.75, 1.0, 4.75, 0, 1)]
+    assert rows_of(outliers.box_figures(column_of(spark, [1, 2, 3, 10]), ["x"])) == [
+        ("x", 4, 1.75, 2.5, 4.75, 1.0, 4.75, 0, 1)
+    ]
 
 
 def test_a_constant_has_no_outliers_no_spread_and_one_full_bin(spark):
@@ -118,7 +123,9 @@ def test_the_forest_finds_planted_outliers_whatever_the_partitioning(spark):
 
 
 def test_a_saved_forest_scores_the_feed_as_it_scored_the_history(spark, odd_tables, tmp_path):
-    history = {(row.new_cases, row.new_deaths): row for row in jobs.isolation_forest_labels(spark, odd_tables).collect()}
+    history = {
+        (row.new_cases, row.new_deaths): row for row in jobs.isolation_forest_labels(spark, odd_tables).collect()
+    }
     reports = jobs.isolation_forest_score_feed(spark, odd_tables, tmp_path).collect()
     assert len({report.report_id for report in reports}) == len(reports)
     assert {report.threshold for report in reports} == {forest.Forest.load(spark, f"{tmp_path}/forest.json").threshold}

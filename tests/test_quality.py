@@ -32,7 +32,9 @@ def test_scorecard_of_the_worked_example(spark, worked_example):
             (
                 *("Validity", 0.875, 1, "warning", 0.82916),
                 "0 invalid in iso_code (code_format); 0 invalid in date (date_present); "
-                + "; ".join(f"{int(name == 'new_cases')} invalid in {name} ({name}_not_negative)" for name in EPIDEMIC_MEASURES),
+                + "; ".join(
+                    f"{int(name == 'new_cases')} invalid in {name} ({name}_not_negative)" for name in EPIDEMIC_MEASURES
+                ),
             ),
             (
                 *("Consistency", 0.875, 1, "warning", 0.82916),
@@ -67,6 +69,8 @@ def test_the_gate_writes_every_row_once_and_unchanged(spark, odd_tables, tmp_pat
     for _ in range(2):
         quality_gate(spark, odd_tables, tmp_path)
     raw = pq.read_table(f"{odd_tables}/daily_panel.parquet")
-    routed = [pq.read_table(tmp_path / f"{name}.parquet", columns=raw.column_names) for name in ("accepted", "quarantine")]
+    routed = [
+        pq.read_table(tmp_path / f"{name}.parquet", columns=raw.column_names) for name in ("accepted", "quarantine")
+    ]
     assert all(map(len, routed))
     assert_same_rows(pa.concat_tables(routed), rows_of(raw))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelsmith.operators import duplicates, relational
-from panelsmith.operators.joins import lookup, pair_up
+from panelsmith.operators.joins import count_pairs, lookup, pair_up
 from panelsmith.operators.skew import HotKeys
 from panelsmith.session import small_frame
 from tests.support import assert_same_rows, rows_of
@@ -33,7 +33,14 @@ def test_nulls_sort_last_in_both_directions(spark):
 
 @pytest.mark.parametrize(("keep", "kept"), [("first", [1, 4, 6]), ("last", [3, 5, 6]), ("none", [6])])
 def test_repeats_resolve_to_whole_rows(spark, keep, kept):
-    rows = [(1, "A", None, "x"), (2, "A", 2.0, None), (3, "A", 3.0, "z"), (4, None, 4.0, None), (5, None, None, "y"), (6, "B", 6.0, "")]
+    rows = [
+        (1, "A", None, "x"),
+        (2, "A", 2.0, None),
+        (3, "A", 3.0, "z"),
+        (4, None, 4.0, None),
+        (5, None, None, "y"),
+        (6, "B", 6.0, ""),
+    ]
     table = small_frame(spark, rows, "id int, code string, figure double, text string").repartition(3)
     assert_same_rows(duplicates.deduplicate(table, ["code"], ["id"], keep), [row for row in rows if row[0] in kept])
 
@@ -53,7 +60,8 @@ def test_salt_spreads_even_identical_rows(spark, as_if_huge):
 def test_lookups_with_hot_keys_neither_lose_nor_add_rows(spark, as_if_huge, nulls_match):
     rows = list(enumerate(["HOT", None, "GONE"] * 300 + ["A", "B"]))
     known = {"HOT": 1, None: 2, "A": 3, "UNUSED": 4}
-    left, right = small_frame(spark, rows, "id int, code string"), small_frame(spark, known.items(), "code string, found int")
+    left = small_frame(spark, rows, "id int, code string")
+    right = small_frame(spark, known.items(), "code string, found int")
     expected = [(row_id, code, known.get(code) if code or nulls_match else None) for row_id, code in rows]
     assert_same_rows(lookup(left, right, ["code"], nulls_match=nulls_match), expected)
 
@@ -61,8 +69,10 @@ def test_lookups_with_hot_keys_neither_lose_nor_add_rows(spark, as_if_huge, null
 def test_pairs_are_complete_whichever_side_is_hot(spark, as_if_huge):
     left = list(enumerate(["LEFT"] * 100 + [None] * 80 + ["RIGHT", "RIGHT", "A", "ALONE"]))
     right = list(enumerate(["RIGHT"] * 100 + [None] * 80 + ["UNUSED"] * 80 + ["LEFT", "A", "A"]))
-    paired = pair_up(small_frame(spark, left, "l int, code string"), small_frame(spark, right, "r int, code string"), ["code"])
-    expected = [
-        (row_id, code, partner) for row_id, code in left for partner in [other for other, key in right if key == code] or [None]
-    ]
-    assert_same_rows(paired, expected)
+    expected = []
+    for row_id, code in left:
+        partners = [other for other, key in right if key == code]
+        expected += [(row_id, code, partner) for partner in partners or [None]]
+    sides = small_frame(spark, left, "l int, code string"), small_frame(spark, right, "r int, code string")
+    assert_same_rows(pair_up(*sides, ["code"]), expected)
+    assert count_pairs(*sides, ["code"]) == len(expected)

@@ -59,7 +59,9 @@ def test_scans_equal_a_loop_over_each_group(spark, reports):
         return (values[-1], max(values), sum(values)) if values else (None, None, None)
 
     assert len(plan.cuts) > 8
-    expected = [(*row, *folded(present(before)), *folded(present(every))) for row, before, every in with_history(reports)]
+    expected = [
+        (*row, *folded(present(before)), *folded(present(every))) for row, before, every in with_history(reports)
+    ]
     assert_same_rows(scanned, expected)
 
 
@@ -73,7 +75,9 @@ def test_no_block_holds_more_than_a_tasks_share(spark, reports):
 def test_previous_values_cross_block_borders_even_when_null(spark, reports):
     alternating = [(*row[:3], None if index % 3 == 0 else float(index)) for index, row in enumerate(reports)]
     lagged = series.with_previous(table_of(spark, alternating), "code", ["day", "id"], {"lag": "value"})
-    assert_same_rows(lagged, [(*row, before[-1] if before and row[0] else None) for row, before, _ in with_history(alternating)])
+    assert_same_rows(
+        lagged, [(*row, before[-1] if before and row[0] else None) for row, before, _ in with_history(alternating)]
+    )
 
 
 def test_numbers_are_gap_free_and_partitions_follow_them(spark, reports):

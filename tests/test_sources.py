@@ -19,6 +19,7 @@ from panelsmith.plans.series import sorted_panel_export
 from panelsmith.plans.streams import stream_csv_deliveries
 from panelsmith.presets.columns import NEEDED_LAYOUT
 from panelsmith.session import small_frame
+from panelsmith.sources import csv_files
 from panelsmith.sources.archive import unpack_files
 from panelsmith.sources.database import Database, embedded_database
 from panelsmith.sources.tables import TableFolder
@@ -41,27 +42,37 @@ def typed(text, kind):
 
 def parsed_by_python(folder):
     """Per usable file, its typed records by number; None for one with too many fields."""
+
+    def by_name(header, record):
+        texts = dict(zip(header, record, strict=False))
+        values = {name: typed(texts.get(name), kind) for name, kind in NEEDED_LAYOUT.columns.items()}
+        return values if len(record) <= len(header) else None
+
     files = {}
     for file in pq.read_table(f"{folder}/panel_csv_files.parquet").to_pylist():
-        header, *records = [record for record in csv.reader(io.StringIO(file["content"].removeprefix("\ufeff"), newline="")) if record] or [[]]
+        records = filter(None, csv.reader(io.StringIO(file["content"].removeprefix("\ufeff"), newline="")))
+        header = next(records, [])
         if {"iso_code", "date"} <= set(header):
-            files[file["file_id"]] = {
-                number: None
-                if len(record) > len(header)
-                else {name: typed(dict(zip(header, record, strict=False)).get(name), kind) for name, kind in NEEDED_LAYOUT.columns.items()}
-                for number, record in enumerate(records, 1)
-            }
+            files[file["file_id"]] = {number: by_name(header, record) for number, record in enumerate(records, 1)}
     return files
 
 
 @pytest.mark.parametrize(
     ("tables", "values"),
-    [("sample_tables", {}), ("odd_tables", {}), ("odd_tables", {**AS_IF_HUGE, "spark.sql.files.maxPartitionBytes": "4000"})],
+    [
+        ("sample_tables", {}),
+        ("odd_tables", {}),
+        ("odd_tables", {**AS_IF_HUGE, "spark.sql.files.maxPartitionBytes": "4000"}),
+    ],
     ids=["sample", "whole files", "split files"],
 )
 def test_csv_deliveries_are_read_as_python_reads_them(spark, request, tmp_path, tables, values):
     folder = request.getfixturevalue(tables)
-    records = [(file_id, number, record) for file_id, file in parsed_by_python(folder).items() for number, record in file.items()]
+    records = [
+        (file_id, number, record)
+        for file_id, file in parsed_by_python(folder).items()
+        for number, record in file.items()
+    ]
     with settings(spark, values):
         ingested = ingestion.ingest_csv_files(spark, folder, tmp_path)
     assert_same_rows(ingested, [(file_id, number, *record.values()) for file_id, number, record in records if record])
@@ -72,11 +83,24 @@ def test_csv_deliveries_are_read_as_python_reads_them(spark, request, tmp_path,
         assert_same_rows(pq.read_table(tmp_path / "csv_rejected_files.parquet"), reasons)
 
 
+def test_a_stray_quote_in_a_large_file_quarantines_only_its_own_lines(spark, tmp_path, as_if_huge, monkeypatch):
+    # These files are made up, and the first is damaged on purpose.
+    (tmp_path / "stray quote.csv").write_text('iso_code,date\nAAA,2021-01-01\n"' + "BBB,2021-01-02\n" * 50)
+    (tmp_path / "sound.csv").write_text('iso_code,date\n"C\nC",2021-01-03\n')
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 100)
+    delivery = csv_files.read_csv_folder(spark, str(tmp_path), NEEDED_LAYOUT).materialized()
+    assert_same_rows(delivery.records().select("iso_code"), [("AAA",), ("C\nC",)])
+    assert rows_of(delivery.quarantined().select("problem")) == [("unclosed quote",)] * 50
+    assert delivery.rejected().isEmpty()
+
+
 def test_the_delivery_ledger_counts_what_python_counts_and_a_second_run_adds_nothing(spark, odd_tables, tmp_path):
     expected = [(4, "rejected", 0, 0, None, None), (6, "rejected", 0, 0, None, None)]
     for file_id, file in parsed_by_python(odd_tables).items():
         days = [record["date"] for record in file.values() if record and record["iso_code"] and record["date"]]
-        expected.append((file_id, "loaded", len(days), len(file) - len(days), min(days, default=None), max(days, default=None)))
+        expected.append(
+            (file_id, "loaded", len(days), len(file) - len(days), min(days, default=None), max(days, default=None))
+        )
     for _ in range(2):
         assert_same_rows(stream_csv_deliveries(spark, odd_tables, tmp_path), expected)
     assert len(list((tmp_path / "raw").iterdir())) > 1
@@ -106,7 +130,10 @@ def test_workbooks_give_their_first_sheet_and_bad_ones_are_listed(spark, odd_tab
         ingested.select("file_id", "record_no", "iso_code", "location", "date", "new_cases", "population"),
         [(file_id, *row) for file_id in (1, 2) for row in sheet],
     )
-    reasons = {file: problem.split(":")[0] for file, problem in rows_of(pq.read_table(tmp_path / "xlsx_rejected_files.parquet"))}
+    reasons = {
+        file: problem.split(":")[0]
+        for file, problem in rows_of(pq.read_table(tmp_path / "xlsx_rejected_files.parquet"))
+    }
     assert reasons == {"3.xlsx": "header lacks date", "4.xlsx": "unreadable", "5.xlsx": "empty file"}
 
 
@@ -125,7 +152,11 @@ def test_archived_names_cannot_leave_the_folder(spark, tmp_path):
 
 
 def test_csv_round_trip_is_exact_for_all_short_awkward_texts(spark, tmp_path):
-    texts = ["".join(letters) for length in range(4) for letters in itertools.product('",\\\r\n \t#\0a\ufeff😀', repeat=length)]
+    texts = [
+        "".join(letters)
+        for length in range(4)
+        for letters in itertools.product('",\\\r\n \t#\0a\ufeff😀', repeat=length)
+    ]
     rows = [(text, 0.1 * number, text) for number, text in enumerate([*texts, *made_up.NAMES])]
     table = small_frame(spark, rows, "first string, figure double, last string")
     assert rows_of(TableFolder(spark, str(tmp_path), "csv").store("table", table)) == rows
@@ -145,7 +176,10 @@ def test_sorted_files_follow_their_positions(spark, odd_tables, tmp_path, as_if_
 
 def test_a_database_load_keeps_text_enforces_keys_and_can_be_repeated(spark):
     names = list(enumerate([*made_up.NAMES, "😀" * 40_000]))
-    tables = {"Child": small_frame(spark, [(1, 0), (2, 0)], "id bigint, parent_id bigint"), "Parent": small_frame(spark, names, "parent_id bigint, name string")}
+    tables = {
+        "Child": small_frame(spark, [(1, 0), (2, 0)], "id bigint, parent_id bigint"),
+        "Parent": small_frame(spark, names, "parent_id bigint, name string"),
+    }
     keys = {"Child": Keys(("id",), foreign={"parent_id": "Parent"}), "Parent": Keys(("parent_id",))}
     with embedded_database(spark) as database:
         for _ in range(2):
@@ -159,7 +193,10 @@ def test_a_database_load_keeps_text_enforces_keys_and_can_be_repeated(spark):
 
 def test_connection_settings_come_from_the_session_and_are_not_shown(spark):
     # The address and the password are made up for this test.
-    values = {"spark.panelsmith.jdbc.url": "jdbc:mysql://db.invalid/health", "spark.panelsmith.jdbc.password": "made-up"}
+    values = {
+        "spark.panelsmith.jdbc.url": "jdbc:mysql://db.invalid/health",
+        "spark.panelsmith.jdbc.password": "made-up",
+    }
     assert Database.from_settings(spark) is None
     with settings(spark, values):
         database = Database.from_settings(spark)

@@ -25,7 +25,9 @@ from tests.support import assert_matches_sql, assert_same_rows
         (streams.stream_outlier_alerts, reports.OutlierAlerts),
     ],
 )
-def test_a_stop_between_writing_and_saving_progress_doubles_nothing(spark, odd_tables, tmp_path, monkeypatch, job, kind):
+def test_a_stop_between_writing_and_saving_progress_doubles_nothing(
+    spark, odd_tables, tmp_path, monkeypatch, job, kind
+):
     process = kind.process
 
     def process_then_stop(self, batch, batch_id):
@@ -36,7 +38,7 @@ def test_a_stop_between_writing_and_saving_progress_doubles_nothing(spark, odd_t
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
         patch.setattr(kind, "process", process_then_stop)
         job(spark, odd_tables, tmp_path)
-    assert_matches_sql(job(spark, odd_tables, tmp_path), job.__name__, odd_tables)
+    assert_matches_sql(job(spark, odd_tables, tmp_path).toArrow(), job.__name__, odd_tables)
 
 
 def test_a_correction_lowers_the_days_after_it(spark, tmp_path):
@@ -45,7 +47,9 @@ def test_a_correction_lowers_the_days_after_it(spark, tmp_path):
 
     def after(*arrivals):
         small_frame(spark, arrivals, schema).write.parquet(f"{tmp_path}/inbox", mode="append")
-        feed = reports.Feed(spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox"), "code", "day", "id", "arrived")
+        feed = reports.Feed(
+            spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox"), "code", "day", "id", "arrived"
+        )
         job = reports.RepairedSeries(feed, str(tmp_path), ["total"])
         drain(job.writer())
         return job.read().select("day", "total")
@@ -66,7 +70,10 @@ def test_half_written_batches_are_invisible_and_are_written_again(spark, tmp_pat
 
 
 def test_snapshots_bound_what_readers_merge(spark, tmp_path):
-    batches = [small_frame(spark, [("always", number), (f"once {number}", number)], "key string, value int") for number in range(4)]
+    batches = [
+        small_frame(spark, [("always", number), (f"once {number}", number)], "key string, value int")
+        for number in range(4)
+    ]
     table = KeyedTable(spark, str(tmp_path), batches[0].schema, ["key"], snapshot_every=3)
     for number, batch in enumerate(batches):
         table.upsert(batch, number)

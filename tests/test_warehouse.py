@@ -19,7 +19,16 @@ from panelsmith.sources.versions import VersionedTable
 from tests import made_up
 from tests.support import assert_same_rows, read_csv_parts, rows_of, run_sql
 
-FACT_COLUMNS = ["fact_sk", "location_sk", "time_sk", "new_cases", "total_cases", "new_tests", "stringency_index", "people_vaccinated"]
+FACT_COLUMNS = [
+    "fact_sk",
+    "location_sk",
+    "time_sk",
+    "new_cases",
+    "total_cases",
+    "new_tests",
+    "stringency_index",
+    "people_vaccinated",
+]
 
 
 def test_the_audited_chain_resumes_after_a_stop_and_starts_over_for_new_input(spark, tmp_path, monkeypatch):
@@ -88,7 +97,12 @@ def test_the_strict_audited_load_logs_its_failure_and_writes_no_table(spark, odd
 
 
 def test_the_load_takes_its_keys_and_measures_from_the_description(spark, odd_tables, tmp_path):
-    star = replace(STAR, dimensions=(replace(PLACES, surrogate_key="place_id"), DAYS), measures=STAR.measures[:2], rates=STAR.rates[:1])
+    star = replace(
+        STAR,
+        dimensions=(replace(PLACES, surrogate_key="place_id"), DAYS),
+        measures=STAR.measures[:2],
+        rates=STAR.rates[:1],
+    )
     (tmp_path / "manifest.json").write_text(json.dumps({**star.describe(), "owner": "reporting"}))
     fact = warehouse.load_star_audited(spark, odd_tables, tmp_path)
     assert fact.columns == ["fact_sk", "place_id", "time_sk", "new_cases", "total_cases", "cases_per_million"]
@@ -96,10 +110,10 @@ def test_the_load_takes_its_keys_and_measures_from_the_description(spark, odd_ta
     manifest = json.loads((tmp_path / "manifest.json").read_text())
     assert manifest["owner"] == "reporting" and Star.from_description(manifest) == star
     written = {name: read_csv_parts(tmp_path / f"{name}.csv") for name in star.keys()}
-    assert {name: len(rows) for name, rows in written.items()} == {name: table["row_count"] for name, table in manifest["tables"].items()}
+    assert all(len(written[name]) == table["row_count"] for name, table in manifest["tables"].items())
     assert len({row["etl_loaded_at"] for rows in written.values() for row in rows}) == 1
-    quarantined = read_csv_parts(tmp_path / "quarantine.csv")
-    assert len(quarantined) + len(written[star.fact]) == len(run_sql("join_daily_measures", odd_tables))
+    quarantined = {row["epidemic_row_no"] for row in read_csv_parts(tmp_path / "quarantine.csv")} - {""}
+    assert set(map(int, quarantined)) == set(run_sql("orphan_guard", odd_tables)["row_no"].to_pylist())
 
 
 def test_the_orphan_guard_fails_or_passes_on_the_other_rows(spark, odd_tables, tmp_path):
@@ -135,7 +149,9 @@ def test_publishing_twice_gives_the_same_commented_tables(spark, odd_tables, tmp
         assert all(column.description for column in spark.catalog.listColumns(f"published_twice.{table}"))
 
 
-@pytest.mark.parametrize(("job", "table"), [(maintenance.upsert_fact_reports, "dw_fact"), (maintenance.extend_dim_location, "dw_location")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(maintenance.upsert_fact_reports, "dw_fact"), (maintenance.extend_dim_location, "dw_location")]
+)
 def test_merging_the_same_delivery_again_changes_nothing(spark, odd_tables, tmp_path, job, table):
     merged = job(spark, odd_tables).drop("action").toArrow()
     again = job(spark, made_up.write_tables({**made_up.odd_tables(), table: merged}, tmp_path))
