@@ -109,7 +109,8 @@ class Outcomes:
     def _starting_line(self) -> Line | None:
         sample = self.cells.sample(min(1.0, STARTING_SAMPLE / max(self.cell_count, 1)), seed=0).toArrow()
         try:
-            return _fit_in_memory(sample.to_pandas()).line if len(sample) else None
+            with np.errstate(over="ignore", invalid="ignore"):
+                return _fit_in_memory(sample.to_pandas()).line if len(sample) else None
         except FitError:
             return None
 
@@ -154,7 +155,6 @@ def fit_daily_trends(df: DataFrame, event: Column, day_number: str, group: str)
     return df.groupBy(group, day_number).agg(*_tallies(event)).groupBy(group).applyInPandas(fit, schema)
 
 
-@np.errstate(over="ignore", invalid="ignore")
 def _fit_in_memory(cells: pd.DataFrame) -> Model:
     """Fit a small table of predictors followed by trials and events."""
     table = cells.to_numpy(float)
