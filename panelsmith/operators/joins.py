@@ -49,7 +49,7 @@ def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     if hot_right:
         # A left row visits only pieces that hold rows of its key, so it gains no unmatched copies.
         # The list of pieces has one row per hot key, and there are fewer of those than tasks.
-        right = right.withColumn("_piece", hot_right.salt(on, right.columns))
+        right = right.withColumn("_piece", hot_right.salt(right, on))
         pieces = right.where(hot_right.holds(on)).groupBy(*on).agg(F.collect_set("_piece").alias("_pieces"))
         left = _join(left, F.broadcast(pieces), on, "left", nulls_match=True)
         left = left.withColumn("_piece", F.expr("explode(coalesce(_pieces, array(0)))")).drop("_pieces")
@@ -69,7 +69,7 @@ def count_pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> int:
 
 def _spread(skewed: DataFrame, other: DataFrame, on: Sequence[str], hot: HotKeys) -> tuple[DataFrame, DataFrame]:
     """Salt the hot keys of one side, and repeat their rows of the other side for every salt."""
-    salted = skewed.withColumn("_salt", hot.salt(on, skewed.columns))
+    salted = skewed.withColumn("_salt", hot.salt(skewed, on))
     return salted, other.withColumn("_salt", F.explode(hot.every_salt(on)))
 
 

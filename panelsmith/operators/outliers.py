@@ -127,8 +127,8 @@ def fit_scaling(df: DataFrame, columns: Sequence[str]) -> list[Scaling]:
 
 
 def _accuracy(rank_error: float) -> int:
-    """Spark's sketch errs by 1 / accuracy of the rows; ask for half the allowed error."""
-    return math.ceil(2 / rank_error)
+    """Spark's sketch errs by 1 / accuracy of the rows; ask for a fifth of the allowed error."""
+    return math.ceil(5 / rank_error)
 
 
 def _yardsticks(counted: DataFrame, limits: Limits, by: Sequence[str]) -> DataFrame:

@@ -80,15 +80,9 @@ class Series:
 
     @classmethod
     def plan(cls, df: DataFrame, group: Sequence[str], order: Sequence[str]) -> Series:
-        """Cut only the groups that hold more than one task's share of ``df``."""
-        rows = df.count()
-        cuts: list[skew.SampledKey] = []
-        if rows > skew.rows_per_task(df.sparkSession, rows):
-            sample = skew.sample_keys(df, group, order, rows)
-            for _, run in itertools.groupby(sample, key=lambda sampled: sampled.group):
-                keys = list(run)
-                if len(keys) > skew.SAMPLES_PER_SHARE:
-                    cuts += keys[skew.SAMPLES_PER_PIECE :: skew.SAMPLES_PER_PIECE]
+        """Cut only the hot groups of ``df``."""
+        step = skew.SAMPLES_PER_PIECE
+        cuts = [key for keys in skew.sample_hot_groups(df, group, order) for key in keys[step::step]]
         return cls._cut_at(group, order, cuts)
 
     @classmethod

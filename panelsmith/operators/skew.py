@@ -8,7 +8,7 @@ only steers the balance of the work: results never depend on it.
 
 from __future__ import annotations
 
-from collections import Counter
+import itertools
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,12 +20,13 @@ from pyspark.sql.types import ArrayType
 from panelsmith.functions.sql import identifier
 
 MIN_SHARE_SETTING = "spark.panelsmith.minRowsPerTask"
-DEFAULT_MIN_SHARE = 20_000
+DEFAULT_MIN_SHARE = 25_000
 MAX_TASKS = 16_384
 SAMPLES_PER_SHARE = 64
-# A hot group is cut into pieces well below a share, which hash partitioning then spreads evenly.
-PIECES_PER_SHARE = 16
-SAMPLES_PER_PIECE = SAMPLES_PER_SHARE // PIECES_PER_SHARE
+# A group is hot above a quarter share, where it starts to hold up the task that it falls to.
+HOT_SAMPLES = SAMPLES_PER_SHARE // 4
+# It is cut into pieces well below that, which hash partitioning then spreads evenly.
+SAMPLES_PER_PIECE = HOT_SAMPLES // 4
 # Sampled keys travel as JSON, whose default formats would drop microseconds.
 JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -82,6 +83,17 @@ def sample_keys(df: DataFrame, group: Sequence[str], order: Sequence[str], rows:
     return [SampledKey(*row) for row in sample.select("hash", F.to_json("key", JSON_OPTIONS)).collect()]
 
 
+def sample_hot_groups(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> list[list[SampledKey]]:
+    """The sorted sample of each hot group. No group below the smallest share is hot."""
+    spark, rows = df.sparkSession, df.count()
+    smallest_share, share = rows_per_task(spark, 0), rows_per_task(spark, rows)
+    if rows <= smallest_share:
+        return []
+    limit = max(HOT_SAMPLES, SAMPLES_PER_SHARE * smallest_share / share)
+    runs = itertools.groupby(sample_keys(df, group, order, rows), key=lambda sampled: sampled.group)
+    return [keys for _, run in runs if len(keys := list(run)) > limit]
+
+
 def with_interval(df: DataFrame, name: str, key: Column, cuts: Sequence[str]) -> DataFrame:
     """Add the column ``name``: how many of the ascending ``cuts``, given as JSON, are at most ``key``.
 
@@ -101,7 +113,7 @@ def with_interval(df: DataFrame, name: str, key: Column, cuts: Sequence[str]) ->
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The key values that hold more than one task's share of a table, and how to spread their rows."""
+    """The key values that hold too much of a table for one task, and how to spread their rows."""
 
     hashes: frozenset[int] = frozenset()
     pieces: int = 1
@@ -109,12 +121,9 @@ class HotKeys:
     @classmethod
     def find(cls, df: DataFrame, key: Sequence[str]) -> HotKeys:
         """Look for hot values of ``key``. Null counts as a value."""
-        rows = df.count()
-        if rows <= rows_per_task(df.sparkSession, rows):
-            return cls()
-        weights = Counter(sampled.group for sampled in sample_keys(df, key, (), rows))
-        hot = {group: weight for group, weight in weights.items() if weight > SAMPLES_PER_SHARE}
-        return cls(frozenset(hot), max(hot.values(), default=SAMPLES_PER_PIECE) // SAMPLES_PER_PIECE)
+        hot = sample_hot_groups(df, key, ())
+        heaviest = max(map(len, hot), default=SAMPLES_PER_PIECE)
+        return cls(frozenset(keys[0].group for keys in hot), heaviest // SAMPLES_PER_PIECE)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -123,12 +132,13 @@ class HotKeys:
         """Whether a row's key is hot."""
         return in_groups(key, self.hashes)
 
-    def salt(self, key: Sequence[str], identity: Sequence[str]) -> Column:
-        """The piece that a row goes to; 0 for ordinary keys.
+    def salt(self, df: DataFrame, key: Sequence[str]) -> Column:
+        """The piece that a row of ``df`` goes to; 0 for ordinary keys.
 
-        It derives from the ``identity`` columns and the input partition, which spreads even equal
-        rows, and sends each row the same way again when a task is retried.
+        It derives from the first column outside the key, usually a row id, and from the input
+        partition. That spreads even equal rows, and sends each the same way when a task is retried.
         """
+        identity = [column for column in df.columns if column not in key][:1]
         spread = F.pmod(F.xxhash64(F.spark_partition_id(), *identity), F.lit(self.pieces)).cast("int")
         return F.when(self.holds(key), spread).otherwise(0)
 

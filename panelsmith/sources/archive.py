@@ -2,38 +2,67 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from panelsmith.storage import make_folder, qualified
+from panelsmith.storage import locate, move_into_place, qualified, scratch_folder, scratch_scope
+
+# Spark hides files whose names start with a point or an underscore, and a slash would leave the folder.
+_VISIBLE_NAME = r"\A[^._/][^/]*\z"
 
 
 def unpack_files(archive: DataFrame, name: Column, content: Column, folder: str) -> int:
-    """Write each row's ``content`` byte for byte to a file ``name`` in ``folder``, and return their number.
+    """Write each row's ``content`` to a file ``name`` in ``folder``, and return their number.
 
     The executors write. Every file is renamed into place, so a retried task or a watching stream
     never meets half of one.
     """
     spark = archive.sparkSession
-    make_folder(spark, folder)
-    location = re.sub(r"\As3a:", "s3:", qualified(spark, folder)).removeprefix("file:")
+    refusal = F.raise_error(F.concat(name, F.lit(" is not the name of a visible file.")))
+    checked_name = F.when(name.rlike(_VISIBLE_NAME), name).otherwise(refusal)
+    files = archive.select(checked_name.alias("name"), content.cast("binary").alias("content"))
+    file_system, path = locate(spark, folder)
+    file_system.mkdirs(path)
+    scheme, _, mount_point = qualified(spark, folder).partition(":")
+    return _unpack_to_mount(files, Path(mount_point)) if scheme == "file" else _unpack_through_hadoop(files, folder)
+
+
+def _unpack_to_mount(files: DataFrame, folder: Path) -> int:
+    """On a file system that all machines have mounted, tasks write the bytes themselves."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = fs.FileSystem.from_uri(location)
         for batch in batches:
-            for file_name, data in zip(batch["name"].to_pylist(), batch["content"], strict=True):
-                if "/" in file_name or file_name.startswith((".", "_")):
-                    raise ValueError(f"{file_name!r} is not the name of a visible file.")
-                draft = f"{root}/_draft-{uuid.uuid4().hex}"
-                with file_system.open_output_stream(draft) as stream:
-                    stream.write(data.as_buffer())
-                file_system.move(draft, f"{root}/{file_name}")
+            for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
+                draft = folder / f"_draft-{uuid.uuid4().hex}"
+                draft.write_bytes(content.as_buffer())
+                draft.replace(folder / name)
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    files = archive.select(name.alias("name"), content.cast("binary").alias("content"))
     return files.mapInArrow(write, "files bigint").selectExpr("coalesce(sum(files), 0)").first()[0]
+
+
+def _unpack_through_hadoop(files: DataFrame, folder: str) -> int:
+    """Anywhere else Spark's text writer does it, with the cluster's credentials.
+
+    It ends each file with a line break, which CSV and zip readers ignore.
+    """
+    spark = files.sparkSession
+    with scratch_scope(spark):
+        written = scratch_folder(spark, inside=folder)
+        texts = files.selectExpr("hex(name) AS name", "CAST(content AS STRING)")
+        texts.write.partitionBy("name").mode("append").text(written)
+        file_system, pattern = locate(spark, f"{written}/name=*/part-*")
+        parts = file_system.globStatus(pattern) or []
+        for part in parts:
+            name = bytes.fromhex(part.getPath().getParent().getName().removeprefix("name=")).decode()
+            _, target = locate(spark, f"{folder}/{name}")
+            if part.getLen() > 1:
+                move_into_place(spark, file_system, part.getPath(), target)
+            else:
+                file_system.createNewFile(target)
+        return len(parts)

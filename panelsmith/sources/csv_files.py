@@ -49,8 +49,7 @@ def read_csv_folder(
         chosen = f"_metadata.file_name IN ({', '.join(map(literal, names))})" if names else "false"
 
     small = whole_files.where(f"{chosen} AND _metadata.file_size <= {limit}")
-    dealt = evenly_dealt(small.selectExpr("_metadata.file_name AS file", "value"), len(names), total_bytes)
-    records = _records_of_files(dealt, layout)
+    records = evenly_dealt(_records_of_files(small, layout), len(names), total_bytes)
     if total_bytes > limit:
         lines = spark.read.text(folder, lineSep="\n").where(f"{chosen} AND _metadata.file_size > {limit}")
         if not lines.isEmpty():
@@ -123,7 +122,7 @@ def _records_of_files(files: DataFrame, layout: Layout) -> DataFrame:
     """``file``, ``record_no``, ``text`` and ``header`` from rows that each hold a whole file."""
     texts = F.regexp_extract_all(F.regexp_replace("value", _BYTE_ORDER_MARK, ""), F.lit(_RECORD), 0)
     return (
-        _with_header(files, _first_record("value"), layout)
+        _with_header(files.selectExpr("_metadata.file_name AS file", "value"), _first_record("value"), layout)
         .select("file", "header", F.posexplode_outer(texts))
         .selectExpr("file", "bigint(coalesce(pos, 0)) AS record_no", "col AS text", "false AS unclosed", "header")
     )

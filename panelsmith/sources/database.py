@@ -35,6 +35,8 @@ COLUMN_TYPES = {
 # The type for text of any length, by the scheme of the JDBC URL.
 TEXT_TYPES = {"mysql": "LONGTEXT CHARACTER SET utf8mb4", "postgresql": "TEXT"}
 STANDARD_TEXT_TYPE = "CLOB"
+# Those types cannot be indexed, so text in a key is bounded.
+KEY_TEXT_TYPE = "VARCHAR(255)"
 
 
 @dataclass(frozen=True)
@@ -108,9 +110,10 @@ class Database:
 
     def _create_table(self, name: str, df: DataFrame, keys: Keys) -> str:
         types = {**COLUMN_TYPES, "string": TEXT_TYPES.get(self._scheme, STANDARD_TEXT_TYPE)}
-        required = {*keys.primary, *keys.grain, *keys.foreign}
+        key_types = {kind: f"{sql} NOT NULL" for kind, sql in {**COLUMN_TYPES, "string": KEY_TEXT_TYPE}.items()}
+        in_key = {*keys.primary, *keys.grain, *keys.foreign}
         parts = [
-            f"{self._quoted(column)} {types[kind]}{' NOT NULL' if column in required else ''}"
+            f"{self._quoted(column)} {key_types[kind] if column in in_key else types[kind]}"
             for column, kind in df.dtypes
         ]
         parts.append(f"PRIMARY KEY ({self._quoted(*keys.primary)})")

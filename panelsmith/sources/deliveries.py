@@ -108,12 +108,12 @@ def file_names(scan: DataFrame) -> tuple[str, ...]:
     return tuple(path.rpartition("/")[2] for path in scan.inputFiles())
 
 
-def evenly_dealt(files: DataFrame, count: int, total_bytes: int) -> DataFrame:
-    """Deal rows that each hold one of ``count`` files out to tasks, if the files are small.
+def evenly_dealt(rows: DataFrame, files: int, total_bytes: int) -> DataFrame:
+    """Deal what was read from a number of ``files`` out to tasks for parsing, if the files are small.
 
     Spark packs files as if each had at least 4 MB, largest first. With small files that makes a
-    few full tasks and a great many nearly empty ones. Larger files are left where they were read.
+    few full tasks and a great many nearly empty ones. Larger files are parsed where they were read.
     """
-    if total_bytes >= count * SMALL_FILE_BYTES:
-        return files
-    return files.repartition(max(total_bytes // BYTES_PER_TASK, files.sparkSession.sparkContext.defaultParallelism))
+    if total_bytes >= files * SMALL_FILE_BYTES:
+        return rows
+    return rows.repartition(max(total_bytes // BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism))

@@ -10,6 +10,7 @@ from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from panelsmith.operators.relational import nan_to_null, select_existing
@@ -28,6 +29,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: Iterable[str] | None = None) -> DataFrame:
@@ -50,8 +52,12 @@ class TableFolder:
 
     def write(self, name: str, df: DataFrame) -> None:
         """Write one table, replacing an earlier one of that name."""
-        options = CSV_OPTIONS if self.file_format == "csv" else {}
-        df.write.save(self.path(name), self.file_format, "overwrite", **options)
+        if self.file_format == "parquet":
+            df.write.parquet(self.path(name), mode="overwrite")
+            return
+        # Formatted here, a constant time stamp is formatted once and not by the writer for every row.
+        stamps = {column: F.date_format(column, TIMESTAMP_FORMAT) for column, kind in df.dtypes if kind == "timestamp"}
+        df.withColumns(stamps).write.options(**CSV_OPTIONS).csv(self.path(name), mode="overwrite")
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several tables side by side."""

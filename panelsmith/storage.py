@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from panelsmith.session import runs_locally
@@ -38,10 +39,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/panelsmith/{label}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Create a new, empty folder inside the shared folder that is removed when the application ends."""
-    folder = new_folder(spark, "scratch")
-    file_system, path = _locate(spark, folder)
+def scratch_folder(spark: SparkSession, inside: str | None = None) -> str:
+    """Create a new folder, in the shared one or hidden ``inside`` another, that goes when the application ends."""
+    folder = f"{inside}/_scratch-{uuid.uuid4().hex}" if inside else new_folder(spark, "scratch")
+    file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     _made_in_scope.get([]).append(folder)
@@ -61,7 +62,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            file_system, path = _locate(spark, folder)
+            file_system, path = locate(spark, folder)
             file_system.delete(path, True)
             file_system.cancelDeleteOnExit(path)
 
@@ -79,13 +80,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` with the scheme and authority that Spark would give it."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder lies at ``location``."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.exists(path)
 
 
@@ -96,13 +97,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents if they are absent."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it is absent."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -122,26 +123,34 @@ def read_json(spark: SparkSession, location: str) -> dict[str, Any]:
 
 def write_json(spark: SparkSession, location: str, document: dict[str, Any]) -> None:
     """Write a small JSON document under a draft name and rename it, so nobody reads half of it."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
     file_system, path = _locate_document(spark, location)
-    draft = hadoop.Path(path.getParent(), f"_draft-{uuid.uuid4().hex}")
+    draft = path.suffix(f".draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
         stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode())
     finally:
         stream.close()
-    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    replace[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, path, replace)
+    move_into_place(spark, file_system, draft, path)
+
+
+def move_into_place(spark: SparkSession, file_system: JavaObject, draft: JavaObject, path: JavaObject) -> None:
+    """Rename a finished draft in one step, also on file systems whose plain rename refuses to replace a file."""
+    replaces = file_system.getUri().getScheme() == "file"
+    if (replaces or not file_system.exists(path)) and file_system.rename(draft, path):
+        return
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, path, options)
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _locate_document(spark: SparkSession, location: str):
-    """Like :func:`_locate`, but local files get no checksum companions, so that people can edit them."""
-    file_system, path = _locate(spark, location)
+def _locate_document(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Like :func:`locate`, but local files get no checksum companions, so that people can edit them."""
+    file_system, path = locate(spark, location)
     return file_system.getRawFileSystem() if "getRawFileSystem" in dir(file_system) else file_system, path

@@ -52,7 +52,7 @@ def test_an_unknown_way_to_keep_is_refused(spark):
 
 def test_salt_spreads_even_identical_rows(spark, as_if_huge):
     copies = spark.range(4000, numPartitions=16).select(F.lit("HOT").alias("code"))
-    salt = HotKeys.find(copies, ["code"]).salt(["code"], copies.columns)
+    salt = HotKeys.find(copies, ["code"]).salt(copies, ["code"])
     assert copies.groupBy(salt).count().agg(F.max("count")).first()[0] <= 1000
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.operators.star import Keys
 from panelsmith.plans import ingestion
+from panelsmith.plans.inputs import restore_archive
 from panelsmith.plans.series import sorted_panel_export
 from panelsmith.plans.streams import stream_csv_deliveries
 from panelsmith.presets.columns import NEEDED_LAYOUT
@@ -146,6 +147,16 @@ def test_all_deliveries_make_one_raw_file(spark, odd_tables, tmp_path):
     assert panel.select(list(NEEDED_LAYOUT.columns)).to_pylist()[:100] == records[:100]
 
 
+def test_deliveries_are_restored_on_a_file_system_that_only_hadoop_knows(spark, odd_tables, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.made-up.link./shared", tmp_path.as_uri())
+    for extension, read in ingestion.READERS.items():
+        mounted, _ = restore_archive(spark, odd_tables, extension)
+        remote, files = restore_archive(spark, odd_tables, extension, f"viewfs://made-up/shared/{extension}")
+        expected, found = read(spark, mounted, NEEDED_LAYOUT), read(spark, remote, NEEDED_LAYOUT)
+        assert sorted(found.files) == sorted(expected.files) and files == len(found.files)
+        assert_same_rows(found.records(), rows_of(expected.records()))
+
+
 def test_archived_names_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(Exception, match="not the name of a visible file"):
         unpack_files(spark.range(1), F.lit("../escaped"), F.lit("x"), str(tmp_path))
