@@ -19,7 +19,7 @@ from pyspark.sql.types import NumericType
 from panelsmith.functions.dates import parse_day_or_moment
 from panelsmith.functions.sql import identifier, literal
 from panelsmith.operators import series as scans
-from panelsmith.operators.duplicates import Keep, flag_duplicates
+from panelsmith.operators.duplicates import Keep
 from panelsmith.operators.relational import existing, has_prefix
 from panelsmith.storage import materialize
 
@@ -27,6 +27,7 @@ REMOVED = "_removed"
 ENTRIES = "_entries"
 _ENTRY_VALUES = {"before_value": "DOUBLE", "after_value": "DOUBLE", "before_text": "STRING", "after_text": "STRING"}
 _ENTRY_LIST = f"ARRAY<STRUCT<change INT, {', '.join(map(' '.join, _ENTRY_VALUES.items()))}>>"
+_CHANGE_LIST = "ARRAY<STRUCT<step STRING, column_name STRING, removed BOOLEAN, reason STRING>>"
 _NO_ENTRIES = f"CAST(array() AS {_ENTRY_LIST})"
 
 
@@ -41,7 +42,10 @@ class Change(NamedTuple):
 
 @dataclass(frozen=True)
 class Ledger:
-    """The table ``source`` in the course of cleaning. The audit entries in ``rows`` point into ``changes``."""
+    """The table ``source`` in the course of cleaning. The audit entries in ``rows`` point into ``changes``.
+
+    If ``flagged_key`` is set, a column of ``rows`` already says which of them repeat that key.
+    """
 
     source: DataFrame
     rows: DataFrame
@@ -49,7 +53,7 @@ class Ledger:
     columns: tuple[str, ...]
     changes: tuple[Change, ...] = ()
     steps_run: int = 0
-    series: tuple[scans.Series, ...] = ()
+    flagged_key: tuple[str, ...] = ()
 
     @classmethod
     def open(cls, df: DataFrame, row_id: str) -> Ledger:
@@ -60,7 +64,7 @@ class Ledger:
     def materialized(self) -> Ledger:
         """The same ledger, computed now, for callers that want several of its views."""
         kept = self.rows.selectExpr(*map(identifier, [*self.columns, REMOVED, ENTRIES]))
-        return replace(self, rows=materialize(kept), series=())
+        return replace(self, rows=materialize(kept), flagged_key=())
 
     def clean(self, flag: str | None = None) -> DataFrame:
         """The rows that are left, with their cleaned values. A column ``flag`` can mark those that were changed."""
@@ -114,7 +118,9 @@ class Ledger:
         updates = {column: identifier(f"_new_{column}") for column in values} | {ENTRIES: _appended(*entries)}
         columns = [f"{updates.get(name, identifier(name))} AS {identifier(name)}" for name in self.rows.columns]
         changes = tuple(Change(step, column, False, reason) for column in values)
-        return replace(self, rows=proposed.selectExpr(*columns), changes=self.changes + changes)
+        still_flagged = () if values.keys() & self.flagged_key else self.flagged_key
+        rows = proposed.selectExpr(*columns)
+        return replace(self, rows=rows, changes=self.changes + changes, flagged_key=still_flagged)
 
     def remove(self, step: str, reason: str, subject: str, condition: Column) -> Ledger:
         """Remove and log the rows that meet a condition. If ``subject`` is a column, its value is logged."""
@@ -125,27 +131,17 @@ class Ledger:
             .withColumns({ENTRIES: F.expr(_appended(entry)), REMOVED: F.expr(f"{REMOVED} OR _leaving")})
             .drop("_leaving")
         )
-        return replace(self, rows=rows, changes=(*self.changes, Change(step, subject, True, reason)))
-
-    def along(self, group: Sequence[str], order: Sequence[str]) -> tuple[Ledger, scans.Series]:
-        """A plan for scanning the remaining rows. Steps that ask for the same one share a shuffle."""
-        group, order = self.apart_from_removed(group), tuple(dict.fromkeys([*order, self.row_id]))
-        for series in self.series:
-            if (series.group, series.order) == (group, order):
-                return self, series
-        series = scans.Series.plan(self.rows, group, order)
-        return replace(self, rows=series.with_blocks(self.rows), series=(*self.series, series)), series
+        return replace(self, rows=rows, changes=(*self.changes, Change(step, subject, True, reason)), flagged_key=())
 
-    def apart_from_removed(self, group: Sequence[str]) -> tuple[str, ...]:
-        """Grouping columns under which removed rows never meet those that remain."""
-        return (REMOVED, *group) if any(change.removed for change in self.changes) else tuple(group)
+    def along(self, group: Sequence[str], order: Sequence[str] = ()) -> scans.Series:
+        """A plan for scanning by ``order`` and row id, in which removed rows never meet those that remain."""
+        apart = [REMOVED] if any(change.removed for change in self.changes) else []
+        return scans.Series.plan(self.rows, [*apart, *group], [*order, self.row_id])
 
     def _explained(self, entries: DataFrame) -> DataFrame:
         """Add the fields of the :class:`Change` that each entry points to."""
         listed = json.dumps([change._asdict() for change in self.changes])
-        changes = F.from_json(
-            F.lit(listed), "array<struct<step string, column_name string, removed boolean, reason string>>"
-        )
+        changes = F.from_json(F.lit(listed), _CHANGE_LIST)
         return entries.withColumn("_change", F.get(changes, "change")).select("*", "_change.*")
 
 
@@ -225,8 +221,11 @@ class Recipe:
             names = {f"_filled_{column}": column for column in existing(ledger.rows, columns)}
             if not names:
                 return ledger
-            ledger, series = ledger.along([entity], order)
-            ledger = replace(ledger, rows=scans.forward_fill(ledger.rows, series, names))
+            # The scan also finds the repeats of its key, which spares a later deduplication its own.
+            place = F.struct(F.lit(True), *order)
+            rows = scans.forward_fill(ledger.rows, ledger.along([entity], order), names, _surplus=scans.latest(place))
+            flagged = rows.withColumn("_surplus", place.eqNullSafe(F.col("_surplus")))
+            ledger = replace(ledger, rows=flagged, flagged_key=(entity, *order))
             values = {column: F.col(filled) for filled, column in names.items()}
             return ledger.rewrite(name, "The last report still holds", values, "{0} IS NULL AND {1} IS NOT NULL")
 
@@ -234,10 +233,11 @@ class Recipe:
 
     def deduplicate(self, key: Sequence[str], keep: Keep = "first", name: str = "deduplicate") -> Recipe:
         """Keep the ``first`` or ``last`` row of each key by row id, or ``none`` of a repeated key."""
-        mark = {"first": _mark_all_but_first, "last": _mark_all_but_last, "none": _mark_all_repeated}[keep]
+        flag = {"first": _flag_all_but_first, "last": _flag_all_but_last, "none": _flag_all_repeated}[keep]
 
         def step(ledger: Ledger) -> Ledger:
-            return mark(ledger, key).remove(name, "Another row has the same key", str(list(key)), F.col("_surplus"))
+            flagged = replace(ledger, rows=flag(ledger, tuple(key)))
+            return flagged.remove(name, "Another row has the same key", str(list(key)), F.col("_surplus"))
 
         return self.then(step)
 
@@ -249,25 +249,17 @@ class Recipe:
         return self.then(step)
 
 
-def _mark_all_but_first(ledger: Ledger, key: Sequence[str]) -> Ledger:
-    """A row is surplus if the row before it has the same key.
-
-    That holds in any series sorted by key and row id, so the shuffle of an earlier fill is reused.
-    """
-    sorted_by = (*ledger.apart_from_removed(key), ledger.row_id)
-    series = next((series for series in ledger.series if series.group + series.order == sorted_by), None)
-    if series is None:
-        ledger, series = ledger.along(key, [])
-    own_key = F.struct(*key)
-    scanned = series.scan(ledger.rows, {"_surplus": scans.latest(own_key)})
-    return replace(ledger, rows=scanned.withColumn("_surplus", own_key.eqNullSafe(F.col("_surplus"))))
+def _flag_all_but_first(ledger: Ledger, key: tuple[str, ...]) -> DataFrame:
+    if key and key == ledger.flagged_key:
+        return ledger.rows
+    return ledger.along(key).scan(ledger.rows, earlier={"_surplus": scans.largest(F.lit(True))})
 
 
-def _mark_all_but_last(ledger: Ledger, key: Sequence[str]) -> Ledger:
-    ledger, series = ledger.along(key, [])
-    scanned = series.scan(ledger.rows, overall={"_surplus": scans.largest(F.col(ledger.row_id))})
-    return replace(ledger, rows=scanned.withColumn("_surplus", F.col(ledger.row_id) < F.col("_surplus")))
+def _flag_all_but_last(ledger: Ledger, key: tuple[str, ...]) -> DataFrame:
+    scanned = ledger.along(key).scan(ledger.rows, overall={"_last": scans.largest(F.col(ledger.row_id))})
+    return scanned.withColumn("_surplus", F.col(ledger.row_id) < F.col("_last"))
 
 
-def _mark_all_repeated(ledger: Ledger, key: Sequence[str]) -> Ledger:
-    return replace(ledger, rows=flag_duplicates(ledger.rows, ledger.apart_from_removed(key), ledger.row_id, "_surplus"))
+def _flag_all_repeated(ledger: Ledger, key: tuple[str, ...]) -> DataFrame:
+    scanned = ledger.along(key).scan(ledger.rows, overall={"_copies": scans.total(F.lit(1))})
+    return scanned.withColumn("_surplus", F.col("_copies") > 1)

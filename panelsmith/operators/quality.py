@@ -19,8 +19,9 @@ from panelsmith.functions.numbers import round_half_even
 from panelsmith.functions.rules import Rule, applicable
 from panelsmith.functions.sql import identifier, literal
 from panelsmith.operators.duplicates import duplicate_counts, flag_duplicates
-from panelsmith.operators.relational import all_present, existing, union_all, union_labelled
+from panelsmith.operators.relational import all_present, existing, nan_to_null, union_all, union_labelled
 from panelsmith.operators.series import Series, largest
+from panelsmith.storage import materialize
 
 # The lowest scores of the bands "target" and "warning"; anything lower is "failing".
 TARGET_SCORE = 0.95
@@ -198,19 +199,26 @@ def rule_failures(df: DataFrame, rules: Sequence[Rule], entity: str, row_id: str
     )
 
 
-def with_verdict(df: DataFrame, gates: Mapping[str, Sequence[Rule]], key: Sequence[str], row_id: str) -> DataFrame:
-    """Add ``verdict``: the name of the first gate with a rule that the row breaks.
+def route(
+    df: DataFrame, gates: Mapping[str, Sequence[Rule]], key: Sequence[str], row_id: str
+) -> tuple[DataFrame, DataFrame]:
+    """Split a table into accepted rows and refused ones with their ``verdict``. No value changes, not even NaN.
 
-    Of the rows that pass all gates, the first of each key is ``accepted`` and any other a ``repeat``.
+    The verdict names the first gate with a rule that the row breaks. Of the rows that pass all
+    gates, the first of each key is accepted and any other is a ``repeat``.
     """
 
     def broken(rules: Sequence[Rule]) -> Column:
         return _any(rule.fails() for rule in applicable(rules, df.columns))
 
-    refusals = [F.when(broken(rules), name) for name, rules in gates.items()]
-    gated = df.withColumn("verdict", F.coalesce(*refusals, F.lit(None).cast("string")))
-    scanned = Series.plan(df, key, [row_id]).scan(gated, {"_taken": largest(F.isnull("verdict"))})
-    return scanned.withColumn("verdict", F.expr("coalesce(verdict, IF(_taken, 'repeat', 'accepted'))")).drop("_taken")
+    refusal = F.coalesce(*[F.when(broken(rules), name) for name, rules in gates.items()], F.lit(None).cast("string"))
+    gated = nan_to_null(df.withColumn("_original", F.struct("*"))).select("_original.*", refusal.alias("verdict"))
+    passing = gated.where("verdict IS NULL").drop("verdict")
+    scanned = Series.plan(passing, key, [row_id]).scan(passing, {"_has_earlier": largest(F.lit(True))})
+    repeats = materialize(scanned.where("_has_earlier").select(F.col(row_id).alias("_repeat")))
+    is_repeat = F.col(row_id) == F.col("_repeat")
+    repeated = passing.join(repeats, is_repeat, "left_semi").withColumn("verdict", F.lit("repeat"))
+    return passing.join(repeats, is_repeat, "left_anti"), gated.where("verdict IS NOT NULL").unionByName(repeated)
 
 
 def quick_scores(df: DataFrame, key: Sequence[str] = (), flows: Sequence[str] = ()) -> DataFrame:

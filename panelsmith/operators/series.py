@@ -13,6 +13,7 @@ import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -86,7 +87,7 @@ class Series:
         return cls._cut_at(group, order, cuts)
 
     @classmethod
-    def _cut_at(cls, group: Sequence[str], order: Sequence[str], cuts: Sequence[skew.SampledKey]):
+    def _cut_at(cls, group: Sequence[str], order: Sequence[str], cuts: Sequence[skew.SampledKey]) -> Self:
         return cls(tuple(group), tuple(order), tuple(cut.key for cut in cuts), frozenset(cut.group for cut in cuts))
 
     def with_blocks(self, df: DataFrame) -> DataFrame:
@@ -120,9 +121,11 @@ class Series:
         return scanned if self.block in df.columns else scanned.drop(self.block)
 
     def _sort_key(self) -> Column:
+        """What is compared with the cuts. It is null for groups that are not split, which puts them in block 0."""
         return F.when(skew.in_groups(self.group, self.split), skew.sort_key(self.group + self.order))
 
     def _arranged(self, blocked: DataFrame) -> DataFrame:
+        """The rows as the window gets them. Here it is left to the window to shuffle them."""
         return blocked
 
     def _carried(self, blocked: DataFrame, folds: Mapping[str, tuple[Fold, int]]) -> DataFrame:
@@ -192,12 +195,15 @@ def with_previous(df: DataFrame, entity: str, order: Sequence[str], names: Mappi
     return scanned.withColumns(lagged).drop("_previous")
 
 
-def forward_fill(df: DataFrame, series: Series, names: Mapping[str, str]) -> DataFrame:
+def forward_fill(df: DataFrame, series: Series, names: Mapping[str, str], **also: Fold) -> DataFrame:
     """Give each null its group's latest earlier value; ``names`` maps result columns to source columns.
 
-    Rows with a null in their group columns belong to no series and get null throughout.
+    Rows with a null in their group columns belong to no series and get null throughout. Further
+    folds over the earlier rows can ride along in the same scan.
     """
-    return _fold_in(df, series, names, latest, lambda value, earlier: F.coalesce(value, earlier))
+    folds = {f"_last_{name}": latest(F.col(column)) for name, column in names.items()}
+    filled = {name: F.coalesce(column, f"_last_{name}") for name, column in names.items()}
+    return _within(series, series.scan(df, folds | also), filled).drop(*folds)
 
 
 def running_maximum(df: DataFrame, series: Series, names: Mapping[str, str]) -> DataFrame:
@@ -205,22 +211,14 @@ def running_maximum(df: DataFrame, series: Series, names: Mapping[str, str]) ->
 
     Null stays null and does not reset the maximum. Rows outside any series get null.
     """
-    return _fold_in(df, series, names, largest, lambda value, peak: F.when(peak > value, peak).otherwise(value))
+    folds = {f"_max_{name}": largest(F.col(column)) for name, column in names.items()}
+    raised = {name: F.when(F.isnotnull(column), F.greatest(column, f"_max_{name}")) for name, column in names.items()}
+    return _within(series, series.scan(df, folds), raised).drop(*folds)
 
 
-def _fold_in(
-    df: DataFrame,
-    series: Series,
-    names: Mapping[str, str],
-    fold: Callable[[Column], Fold],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    folds = {f"_before_{name}": fold(F.col(column)) for name, column in names.items()}
+def _within(series: Series, df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     in_series = all_present(series.group)
-    results = {
-        name: F.when(in_series, combine(F.col(column), F.col(f"_before_{name}"))) for name, column in names.items()
-    }
-    return series.scan(df, folds).withColumns(results).drop(*folds)
+    return df.withColumns({name: F.when(in_series, value) for name, value in values.items()})
 
 
 def _over(aggregate: Column, window: WindowSpec, end: int) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelsmith.functions.rules import Rule
 from panelsmith.operators import quality
 from panelsmith.operators.duplicates import summarize_copies
-from panelsmith.operators.relational import has_prefix, nan_to_null, union_all, union_labelled
+from panelsmith.operators.relational import has_prefix, union_all, union_labelled
 from panelsmith.plans.inputs import QUARANTINE, RAW_PANEL, output_folder, places, raw_panel
 from panelsmith.presets.columns import AGGREGATE_PREFIX, KEY, NEEDED_COLUMNS, PLACE, ROW_ID
 from panelsmith.presets.rules import (
@@ -85,13 +85,8 @@ def quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = No
     The verdict is the first that applies of ``aggregate``, ``bad_code``, ``no_date``, ``negative``,
     ``inconsistent`` and ``repeat``. Returns every row's verdict as read back from the two tables.
     """
-    raw = TableFolder(spark, data_dir).read(RAW_PANEL)
-    checked = nan_to_null(raw.select(ROW_ID, *DAILY_EXPECTATIONS.filled, F.struct("*").alias("original")))
-    routed = materialize(quality.with_verdict(checked, GATES, KEY, ROW_ID).select("original.*", "verdict"))
-    tables = {
-        "accepted": routed.where("verdict = 'accepted'").drop("verdict"),
-        QUARANTINE: routed.where("verdict != 'accepted'"),
-    }
+    accepted, refused = quality.route(TableFolder(spark, data_dir).read(RAW_PANEL), GATES, KEY, ROW_ID)
+    tables = {"accepted": accepted, QUARANTINE: refused}
     target = TableFolder(spark, output_folder(spark, output_dir, "quality_gate"))
     target.write_all(tables)
     written = union_all(target.read(name, df.schema) for name, df in tables.items())

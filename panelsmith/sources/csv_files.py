@@ -29,7 +29,7 @@ MAX_RECORD_BYTES = 16 * 2**20
 _QUOTED = r'"[^"]*+"?+'
 _RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|\r(?!\n|\z))++'
 _FIELD = rf',((?:[^",]++|{_QUOTED})*+)'
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_csv_folder(
@@ -90,7 +90,7 @@ def split_fields(record: Column) -> Column:
 
 
 def _first_record(content: str) -> Column:
-    return F.nullif(F.regexp_extract(content, rf"{_BYTE_ORDER_MARK}?+(?:\r?\n)*+({_RECORD})", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(content, rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+({_RECORD})", 1), F.lit(""))
 
 
 def _with_header(files: DataFrame, first_record: Column, layout: Layout) -> DataFrame:
@@ -120,7 +120,9 @@ def _wanted_fields(records: DataFrame, layout: Layout) -> DataFrame:
 
 def _records_of_files(files: DataFrame, layout: Layout) -> DataFrame:
     """``file``, ``record_no``, ``text`` and ``header`` from rows that each hold a whole file."""
-    texts = F.regexp_extract_all(F.regexp_replace("value", _BYTE_ORDER_MARK, ""), F.lit(_RECORD), 0)
+    content = F.col("value")
+    unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    texts = F.regexp_extract_all(unmarked, F.lit(_RECORD), 0)
     return (
         _with_header(files.selectExpr("_metadata.file_name AS file", "value"), _first_record("value"), layout)
         .select("file", "header", F.posexplode_outer(texts))

@@ -20,6 +20,7 @@ def shops(spark):
         (2, "a", "X", None, 1.0),
         (3, "b", "X", None, 0.0),
         (4, "c", "Y", None, -0.0),
+        (4, "c", "Y", None, 0.0),
     ]
     return small_frame(spark, rows, "shop int, town string, land string, unknown string, noise double")
 
