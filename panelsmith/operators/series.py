@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import itertools
 import json
-import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -21,9 +20,6 @@ from pyspark.sql import functions as F
 from panelsmith.operators import skew
 from panelsmith.operators.relational import all_present, nulls_last
 
-# A table is numbered in fewer blocks rather than in ones below this fraction of a task's share.
-SMALLEST_BLOCK = 0.25
-
 
 @dataclass(frozen=True)
 class Fold:
@@ -158,8 +154,8 @@ class Numbering(Series):
         cls, df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "number", after: int = 0
     ) -> Numbering:
         """Plan to count from ``after + 1``. This reads the sort columns of ``df`` up to three times."""
-        spark, rows = df.sparkSession, df.count()
-        blocks = min(skew.task_count(spark), math.ceil(rows / skew.rows_per_task(spark, rows) / SMALLEST_BLOCK))
+        rows = df.count()
+        blocks = skew.tasks_for(df.sparkSession, rows)
         sample = skew.sample_keys(df, group, order, rows) if blocks > 1 else []
         plan = cls._cut_at(group, order, [sample[len(sample) * cut // blocks] for cut in range(1, blocks) if sample])
         sizes = dict(plan.with_blocks(df).groupBy(plan.block).count().collect()) if plan.cuts else {}

@@ -21,6 +21,8 @@ from panelsmith.functions.sql import identifier
 
 MIN_SHARE_SETTING = "spark.panelsmith.minRowsPerTask"
 DEFAULT_MIN_SHARE = 25_000
+# Work that is shared out anyway may go down to this fraction of the smallest share.
+SMALLEST_PART = 0.25
 MAX_TASKS = 16_384
 SAMPLES_PER_SHARE = 64
 # A group is hot above a quarter share, where it starts to hold up the task that it falls to.
@@ -52,6 +54,11 @@ def rows_per_task(spark: SparkSession, rows: int) -> float:
     return max(rows / task_count(spark), int(spark.conf.get(MIN_SHARE_SETTING, str(DEFAULT_MIN_SHARE))))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks it pays to share ``rows`` rows among: all, unless each would get too few."""
+    return min(task_count(spark), 1 + int(rows / (SMALLEST_PART * rows_per_task(spark, 0))))
+
+
 def for_sketching(df: DataFrame) -> DataFrame:
     """``df`` in no more partitions than there are tasks, because each sends a whole sketch to the final merge."""
     return df.coalesce(task_count(df.sparkSession))

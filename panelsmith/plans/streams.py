@@ -1,16 +1,20 @@
 """Streaming jobs, run here as backfills: stored reports or files are replayed in several batches.
 
 To keep a table current in production, give the same classes a live stream and a lasting folder.
-Run again with the same ``output_dir``, a backfill resumes from its saved progress.
+Run again with the same ``output_dir``, a backfill resumes from its saved progress. No report is
+ever too late, and neither batch boundaries nor the order of arrival change a result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelsmith.operators.duplicates import deduplicate
 from panelsmith.operators.outliers import fences
 from panelsmith.operators.relational import complete_rows
+from panelsmith.operators.skew import tasks_for
 from panelsmith.plans.inputs import national, national_panel, output_folder, report_feed, restore_archive, with_file_id
 from panelsmith.plans.outliers import WIDE_LIMITS
 from panelsmith.presets.columns import DAY, EPIDEMIC_FLOWS, EPIDEMIC_MEASURES, FLOWS, KEY, NEEDED_LAYOUT, PLACE, TOTALS
@@ -27,68 +31,93 @@ from panelsmith.streaming.replay import drain, files_per_trigger, replay
 BATCHES = 3
 
 
+class Backfill:
+    """The stored feed with some of its measures, replayed as a stream from files under ``folder``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str, measures: Sequence[str]):
+        stored = report_feed(spark, data_dir, measures)
+        self.rows = stored.count()
+        self.stream = replay(stored, self.rows, folder, BATCHES)
+
+    def feed(self, with_aggregates: bool = False) -> reports.Feed:
+        """The stream, by default only its national reports, with the roles of its columns."""
+        chosen = self.stream if with_aggregates else national(self.stream)
+        return reports.Feed(chosen, entity=PLACE, day=DAY, report_id="report_id", received_at="received_at")
+
+    def run(self, job: reports.FeedJob) -> DataFrame:
+        """Run a job to the end of the feed, and return its table."""
+        drain(job.spark, job.writer(), tasks_for(job.spark, self.rows))
+        return job.read()
+
+
 def stream_clean_epidemic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the clean table of daily cases and deaths current as reports arrive, the first report of a day winning."""
+    """Keep the clean table of daily cases and deaths current as reports arrive, the first report of a day winning.
+
+    Reports without a code or a date are quarantined.
+    """
     folder = output_folder(spark, output_dir, "stream_clean")
-    job = reports.FirstReports(_feed(spark, data_dir, folder, EPIDEMIC_MEASURES), folder, SINGLE_REPORT_RECIPE)
-    return _backfill(job).select(*KEY, "report_id", *EPIDEMIC_MEASURES)
+    backfill = Backfill(spark, data_dir, folder, EPIDEMIC_MEASURES)
+    clean = backfill.run(reports.FirstReports(backfill.feed(), folder, SINGLE_REPORT_RECIPE))
+    return clean.select(*KEY, "report_id", *EPIDEMIC_MEASURES)
 
 
 def stream_cumulative_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each place's running totals filled and non-decreasing while late reports and corrections arrive."""
+    """Keep each place's running totals filled and non-decreasing while late reports and corrections arrive.
+
+    The latest report of a day counts, and may revise the days after it upward or downward.
+    """
     folder = output_folder(spark, output_dir, "stream_repair")
-    feed = _feed(spark, data_dir, folder, TOTALS)
-    return _backfill(reports.RepairedSeries(feed, folder, TOTALS, filled=["people_vaccinated"]))
+    backfill = Backfill(spark, data_dir, folder, TOTALS)
+    return backfill.run(reports.RepairedSeries(backfill.feed(), folder, TOTALS, filled=["people_vaccinated"]))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the quality of incoming reports, aggregates included, per day of arrival."""
     folder = output_folder(spark, output_dir, "stream_quality")
-    feed = _feed(spark, data_dir, folder, EPIDEMIC_MEASURES, with_aggregates=True)
-    scores = _backfill(reports.QualityMonitor(feed, folder, FEED_EXPECTATIONS))
+    backfill = Backfill(spark, data_dir, folder, EPIDEMIC_MEASURES)
+    scores = backfill.run(reports.QualityMonitor(backfill.feed(with_aggregates=True), folder, FEED_EXPECTATIONS))
     return scores.withColumnRenamed("row_count", "reports").drop("overall_score")
 
 
 def stream_continent_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep cases, deaths and tests by continent and month current, corrections replacing what they correct."""
+    """Keep cases, deaths and tests by continent and month current, corrections replacing what they correct.
+
+    Continents come from the loaded place dimension; reports of other places are left out.
+    """
     folder, dimension = output_folder(spark, output_dir, "stream_rollup"), LOADED_STAR.entity
     loaded = read_table(spark, data_dir, dimension.name, [dimension.surrogate_key, PLACE, "continent"])
-    feed, places = run_together(
+    backfill, places = run_together(
         spark,
-        lambda: _feed(spark, data_dir, folder, FLOWS),
+        lambda: Backfill(spark, data_dir, folder, FLOWS),
         lambda: materialize(deduplicate(loaded, [PLACE], [dimension.surrogate_key])),
     )
-    rollup = _backfill(reports.MonthlyRollup(feed, folder, places, "continent", FLOWS))
+    rollup = backfill.run(reports.MonthlyRollup(backfill.feed(), folder, places, "continent", FLOWS))
     return rollup.withColumnRenamed("entity_days", "place_days")
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Raise one alert for each incoming count of cases or deaths that lies far outside its place's history."""
+    """Raise one alert for each incoming count of cases or deaths that lies far outside its place's history.
+
+    The fences come from the raw file and stay fixed. Places without a history raise no alerts.
+    """
     folder = output_folder(spark, output_dir, "stream_alerts")
     history = complete_rows(national_panel(spark, data_dir, EPIDEMIC_FLOWS), [PLACE])
-    feed, known = run_together(
+    backfill, known = run_together(
         spark,
-        lambda: _feed(spark, data_dir, folder, EPIDEMIC_FLOWS),
+        lambda: Backfill(spark, data_dir, folder, EPIDEMIC_FLOWS),
         lambda: materialize(fences(history, EPIDEMIC_FLOWS, WIDE_LIMITS, by=[PLACE])),
     )
-    return _backfill(reports.OutlierAlerts(feed, folder, known, EPIDEMIC_FLOWS))
+    return backfill.run(reports.OutlierAlerts(backfill.feed(), folder, known, EPIDEMIC_FLOWS))
 
 
 def stream_csv_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Watch a folder for CSV deliveries, append their records to a raw table exactly once, and return the ledger."""
+    """Watch a folder for CSV deliveries, append their records to a raw table exactly once, and return the ledger.
+
+    Records with too many fields, or without a code or a real date, are quarantined. The ledger has
+    one row per non-empty file, with its status, its counts and the span of its loaded dates.
+    """
     folder = output_folder(spark, output_dir, "stream_deliveries")
     inbox, files = restore_archive(spark, data_dir, "csv", f"{folder}/inbox")
     watcher = DeliveryWatcher(spark, inbox, folder, NEEDED_LAYOUT, DAY, files_per_trigger(files, BATCHES))
-    return with_file_id(_backfill(watcher))
-
-
-def _feed(
-    spark: SparkSession, data_dir: str, folder: str, measures: tuple[str, ...], with_aggregates: bool = False
-) -> reports.Feed:
-    stream = replay(report_feed(spark, data_dir, measures), folder, BATCHES)
-    return reports.Feed(stream if with_aggregates else national(stream), PLACE, DAY, "report_id", "received_at")
-
-
-def _backfill(job: reports.FeedJob | DeliveryWatcher) -> DataFrame:
-    drain(job.writer())
-    return job.read()
+    drain(spark, watcher.writer())
+    return with_file_id(watcher.read())

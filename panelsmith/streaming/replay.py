@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import math
+import threading
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from panelsmith.operators.skew import rows_per_task
+from panelsmith.operators.skew import tasks_for
 from panelsmith.storage import MARK_COMPLETION, is_complete
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
 
-def replay(table: DataFrame, folder: str, batches: int) -> DataFrame:
-    """Lay a table out as files under ``folder``, and stream them back in about ``batches`` batches.
+
+def replay(table: DataFrame, rows: int, folder: str, batches: int) -> DataFrame:
+    """Lay a table of ``rows`` rows out as files under ``folder``, and stream them back in about ``batches`` batches.
 
     Files that an earlier run laid out completely are used as they are, so its stream can resume.
     """
     spark, inbox = table.sparkSession, f"{folder}/replayed"
     if not is_complete(spark, inbox):
-        batch_rows = max(1, math.ceil(table.count() / batches))
-        file_rows = math.ceil(batch_rows / math.ceil(batch_rows / rows_per_task(spark, batch_rows)))
+        batch_rows = math.ceil(rows / batches)
+        file_rows = math.ceil(batch_rows / tasks_for(spark, batch_rows))
         table.write.options(maxRecordsPerFile=file_rows, **MARK_COMPLETION).parquet(inbox, mode="overwrite")
     files = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
     source = spark.readStream.option("maxFilesPerTrigger", files_per_trigger(files, batches))
@@ -31,10 +35,25 @@ def files_per_trigger(files: int, batches: int) -> int:
     return max(1, math.ceil(files / batches))
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived, batch by batch, and stop."""
-    query = writer.trigger(availableNow=True).start()
+def drain(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None) -> None:
+    """Process everything that has arrived, batch by batch, and stop.
+
+    ``partitions`` overrides the session's shuffle partitions for this query. Spark does not
+    coalesce those of a state store, and each costs a file per batch, however empty it is.
+    """
+    query = _start(spark, writer.trigger(availableNow=True), partitions)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so the override lasts only that long."""
+    with _starting:
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_PARTITIONS, usual)

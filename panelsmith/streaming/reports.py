@@ -26,7 +26,7 @@ from panelsmith.operators.relational import all_present, cells, complete_rows, u
 from panelsmith.operators.series import Series, forward_fill, running_maximum
 from panelsmith.session import run_together, small_frame
 from panelsmith.storage import materialize, scratch_scope
-from panelsmith.streaming.tables import AppendTable, KeyedTable
+from panelsmith.streaming.tables import BATCH, AppendTable, KeyedTable
 
 
 @dataclass(frozen=True)
@@ -127,9 +127,10 @@ class RepairedSeries(FeedJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         feed = self.feed
         arrived = complete_rows(batch, feed.key).select(*self.reported)
-        history = self.table.read(matching=arrived.select(feed.entity).distinct())
-        known = union_all([history.withColumnRenamed("repaired", "_written"), arrived])
-        latest = deduplicate(known, feed.key, feed.arrival, keep="last")
+        history = self.table.versions().join(arrived.select(feed.entity).distinct(), feed.entity, "left_semi")
+        # A redelivered copy loses against the row that is already written, and so changes nothing.
+        known = union_all([history.withColumnRenamed("repaired", "_written"), arrived.withColumn(BATCH, F.lit(-1))])
+        latest = deduplicate(known, feed.key, [*feed.arrival, BATCH], keep="last")
         self.table.upsert(self._repair(latest).where("NOT (repaired <=> _written)"), batch_id)
 
     def read(self) -> DataFrame:

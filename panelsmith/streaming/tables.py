@@ -59,22 +59,23 @@ class KeyedTable:
         snapshot_every: int = 16,
     ):
         self.key, self.precedence, self.snapshot_every = key, precedence, snapshot_every
-        self._versions = AppendTable(spark, folder, StructType(list(schema)).add(BATCH, "long"))
+        self._log = AppendTable(spark, folder, StructType(list(schema)).add(BATCH, "long"))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Write a batch's new and changed rows."""
-        changes = rows.withColumn(BATCH, F.lit(batch_id).cast("long")).select(*self._versions.schema.names)
+        changes = rows.withColumn(BATCH, F.lit(batch_id).cast("long")).select(*self._log.schema.names)
         if (batch_id + 1) % self.snapshot_every:
-            self._versions.append(changes, batch_id)
+            self._log.append(changes, batch_id)
         else:
-            self._versions.append(self._current(self._versions.read().unionByName(changes)), batch_id, is_snapshot=True)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``, which has some key columns."""
-        versions = self._versions.read()
-        if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi").select(*versions.columns)
-        return self._current(versions).drop(BATCH)
+            self._log.append(self._current(self.versions().unionByName(changes)), batch_id, is_snapshot=True)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self.versions()).drop(BATCH)
+
+    def versions(self) -> DataFrame:
+        """All rows written since the last snapshot, and with it, each with the id of its batch."""
+        return self._log.read()
 
     def _current(self, versions: DataFrame) -> DataFrame:
         return deduplicate(versions, self.key, self.precedence, keep="last")

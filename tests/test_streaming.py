@@ -51,7 +51,7 @@ def test_a_correction_lowers_the_days_after_it(spark, tmp_path):
             spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox"), "code", "day", "id", "arrived"
         )
         job = reports.RepairedSeries(feed, str(tmp_path), ["total"])
-        drain(job.writer())
+        drain(spark, job.writer())
         return job.read().select("day", "total")
 
     assert_same_rows(after((1, 1, "A", first, 900.0), (2, 2, "A", second, 12.0)), [(first, 900.0), (second, 900.0)])
