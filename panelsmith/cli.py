@@ -45,10 +45,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list_jobs(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
+    lines = []
     for module, members in itertools.groupby(jobs().values(), key=lambda job: job.__module__):
-        print(module)
-        for job in members:
-            print(f"  {job.__name__:<28}{inspect.getdoc(job).splitlines()[0]}")
+        lines += [module, *[f"  {job.__name__:<28}{inspect.getdoc(job).splitlines()[0]}" for job in members]]
+    print("\n".join(lines))
 
 
 def _run_job(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:

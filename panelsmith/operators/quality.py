@@ -62,6 +62,17 @@ class Expectations:
     consistency: tuple[Rule, ...] = ()
     freshness: Freshness | None = None
 
+    @property
+    def dimensions(self) -> list[str]:
+        """The dimensions that are scored, in the order in which they are reported."""
+        optional = {
+            "Uniqueness": self.key,
+            "Validity": self.validity,
+            "Consistency": self.consistency,
+            "Timeliness": self.freshness,
+        }
+        return ["Completeness", *[dimension for dimension, stated in optional.items() if stated]]
+
 
 @dataclass(frozen=True)
 class _Check:
@@ -73,6 +84,18 @@ class _Check:
     findings: Mapping[str, Column]
     counts_cells: bool = False
 
+    def result(self) -> Column:
+        """An aggregate: the dimension, its ``issues``, the ``chances`` for one in each row, and ``details``."""
+        counts = [F.count_if(finding) for finding in self.findings.values()]
+        issues = sum(counts, F.expr("0L")) if self.counts_cells else F.count_if(self.offends)
+        template = "; ".join(f"%d {label.replace('%', '%%')}" for label in self.findings)
+        return F.struct(
+            F.lit(self.dimension).alias("dimension"),
+            issues.alias("issues"),
+            F.lit(len(counts) if self.counts_cells else 1).alias("chances"),
+            F.format_string(template, *counts).alias("details"),
+        )
+
 
 def _row_checks(df: DataFrame, expected: Expectations) -> list[_Check]:
     filled = existing(df, expected.filled or df.columns)
@@ -98,32 +121,21 @@ def _any(conditions: Iterable[Column]) -> Column:
 
 
 def _assess(df: DataFrame, expected: Expectations, by: Sequence[str]) -> DataFrame:
-    """Per group: ``row_count``, and for each dimension a struct of ``score``, ``issues`` and ``details``."""
-    tests: list[Column] = []
-
-    def counter(condition: Column) -> str:
-        tests.append(condition)
-        return f"max(_hits[{len(tests) - 1}])"
-
-    def result(issues: str, chances: int, findings: Mapping[str, str]) -> str:
-        details = ", ".join(["'; '", *[f"concat({count}, ' ', {literal(label)})" for label, count in findings.items()]])
-        score = f"1 - try_divide({issues}, {chances} * max(_rows))"
-        return f"struct({score} AS score, {issues} AS issues, concat_ws({details}) AS details)"
-
-    results = []
-    for check in _row_checks(df, expected):
-        findings = {label: counter(condition) for label, condition in check.findings.items()}
-        if check.counts_cells:
-            results.append((check.dimension, result(" + ".join(["0L", *findings.values()]), len(findings), findings)))
-        else:
-            results.append((check.dimension, result(counter(check.offends), 1, findings)))
-    counts = df.groupBy(*by).agg(F.expr("count(*) AS _rows"), F.array(*map(F.count_if, tests)).alias("_hits"))
+    """Per group and ``dimension``: ``row_count``, ``issues``, the unrounded ``score``, and ``details``."""
+    results = F.array(*[check.result() for check in _row_checks(df, expected)])
+    counted = df.groupBy(*by).agg(F.expr("count(*) AS row_count"), results.alias("_results"))
+    parts = [counted.select(*by, "row_count", F.inline("_results"))]
     if expected.key:
-        repeated = "max(rows_in_groups)"
-        results.insert(1, ("Uniqueness", result(repeated, 1, {f"rows repeat {', '.join(expected.key)}": repeated})))
-        counts = union_all([counts, duplicate_counts(df, expected.key, by)])
-    dimensions = [F.expr(f"{sql} AS {dimension}") for dimension, sql in results]
-    return counts.groupBy(*by).agg(F.expr("max(_rows) AS row_count"), *dimensions)
+        uniqueness = duplicate_counts(df, expected.key, by).selectExpr(
+            *map(identifier, by),
+            "row_count",
+            "'Uniqueness' AS dimension",
+            "rows_in_groups AS issues",
+            "1 AS chances",
+            f"rows_in_groups || ' rows repeat ' || {literal(', '.join(expected.key))} AS details",
+        )
+        parts.append(uniqueness)
+    return union_all(parts).selectExpr("*", "1 - try_divide(issues, chances * row_count) AS score")
 
 
 def scorecard(df: DataFrame, expected: Expectations) -> DataFrame:
@@ -132,13 +144,13 @@ def scorecard(df: DataFrame, expected: Expectations) -> DataFrame:
     Completeness counts cells and the other dimensions count rows; every row of a repeated key is an
     issue. ``overall_score`` is the mean of the rounded scores. An empty table scores null.
     """
-    assessed = _assess(df, expected, by=())
-    rows = ", ".join(f"struct({literal(name)} AS dimension, {name}.*)" for name in assessed.columns[1:])
-    rounded = F.transform(F.expr(f"array({rows})"), lambda row: row.withField("score", _rounded(row["score"])))
-    overall = "aggregate(rows.score, 0D, (so_far, score) -> so_far + score) / size(rows) AS overall_score"
+    position = F.array_position(F.lit(expected.dimensions), F.col("dimension")).alias("position")
+    lines = F.array_sort(F.collect_list(F.struct(position, "dimension", "score", "issues", "details")))
     return (
-        assessed.select(rounded.alias("rows"))
-        .selectExpr("inline(rows)", overall)
+        _assess(df, expected, by=())
+        .withColumn("score", _rounded(F.col("score")))
+        .agg(lines.alias("lines"), F.expr("avg(score) AS overall_score"))
+        .selectExpr("inline(lines)", "overall_score")
         .select("dimension", "score", "issues", score_band(F.col("score")).alias("band"), "overall_score", "details")
     )
 
@@ -150,11 +162,9 @@ def score_band(score: Column) -> Column:
 
 def scores_by(df: DataFrame, expected: Expectations, by: Sequence[str]) -> DataFrame:
     """Per group: ``row_count``, one unrounded score column per dimension, and their mean ``overall_score``."""
-    assessed = _assess(df, expected, by)
-    dimensions = assessed.columns[len(by) + 1 :]
-    overall = f"({' + '.join(f'{name}.score' for name in dimensions)}) / {len(dimensions)} AS overall_score"
-    scores = [f"{name}.score AS {name.lower()}" for name in dimensions]
-    return assessed.selectExpr(*map(identifier, by), "row_count", *scores, overall)
+    scores = [F.expr(f"max(IF(dimension = '{name}', score, NULL)) AS {name.lower()}") for name in expected.dimensions]
+    per_group = _assess(df, expected, by).groupBy(*by)
+    return per_group.agg(F.expr("max(row_count) AS row_count"), *scores, F.expr("avg(score) AS overall_score"))
 
 
 def side_by_side(scorecards: Mapping[str, DataFrame]) -> DataFrame:

@@ -45,18 +45,24 @@ class SampledKey(NamedTuple):
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle is planned for."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(partitions, spark.sparkContext.defaultParallelism), MAX_TASKS)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", usual)
+    return min(max(int(partitions), spark.sparkContext.defaultParallelism), MAX_TASKS)
+
+
+def smallest_share(spark: SparkSession) -> int:
+    """The number of rows below which splitting work costs more than it saves."""
+    return int(spark.conf.get(MIN_SHARE_SETTING, str(DEFAULT_MIN_SHARE)))
 
 
 def rows_per_task(spark: SparkSession, rows: int) -> float:
-    """The share of one task. Below a minimum, splitting work costs more than it saves."""
-    return max(rows / task_count(spark), int(spark.conf.get(MIN_SHARE_SETTING, str(DEFAULT_MIN_SHARE))))
+    """The share of one task in a table of ``rows`` rows."""
+    return max(rows / task_count(spark), smallest_share(spark))
 
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """How many tasks it pays to share ``rows`` rows among: all, unless each would get too few."""
-    return min(task_count(spark), 1 + int(rows / (SMALLEST_PART * rows_per_task(spark, 0))))
+    return min(task_count(spark), 1 + int(rows / (SMALLEST_PART * smallest_share(spark))))
 
 
 def for_sketching(df: DataFrame) -> DataFrame:
@@ -93,10 +99,9 @@ def sample_keys(df: DataFrame, group: Sequence[str], order: Sequence[str], rows:
 def sample_hot_groups(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> list[list[SampledKey]]:
     """The sorted sample of each hot group. No group below the smallest share is hot."""
     spark, rows = df.sparkSession, df.count()
-    smallest_share, share = rows_per_task(spark, 0), rows_per_task(spark, rows)
-    if rows <= smallest_share:
+    if rows <= smallest_share(spark):
         return []
-    limit = max(HOT_SAMPLES, SAMPLES_PER_SHARE * smallest_share / share)
+    limit = max(HOT_SAMPLES, SAMPLES_PER_SHARE * smallest_share(spark) / rows_per_task(spark, rows))
     runs = itertools.groupby(sample_keys(df, group, order, rows), key=lambda sampled: sampled.group)
     return [keys for _, run in runs if len(keys := list(run)) > limit]
 

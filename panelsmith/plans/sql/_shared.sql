@@ -53,9 +53,11 @@ WITH panel AS (
     ) UNPIVOT (issues FOR dimension IN (Completeness, Uniqueness, Validity, Consistency, Timeliness))
 ), place_findings AS (
     SELECT len(list_filter([iso_code IS NULL, location IS NULL, continent IS NULL, population IS NULL,
-                            gdp_per_capita IS NULL, hospital_beds_per_thousand IS NULL], lambda gap: gap)) AS null_cells,
+                            gdp_per_capita IS NULL, hospital_beds_per_thousand IS NULL],
+                            lambda gap: gap)) AS null_cells,
            continent IN ('Africa', 'Asia', 'Europe', 'North America', 'South America', 'Oceania') AS known_continent,
-           coalesce((regexp_full_match(iso_code, '[A-Z]{3}') OR starts_with(iso_code, 'OWID_')) AND population > 0, false)
+           coalesce((regexp_full_match(iso_code, '[A-Z]{3}') OR starts_with(iso_code, 'OWID_')) AND population > 0,
+               false)
                AND coalesce(gdp_per_capita > 0, true)
                AND coalesce(hospital_beds_per_thousand BETWEEN 0 AND 30, true) AS otherwise_valid,
            (iso_code IS NULL) != (location IS NULL)
@@ -75,8 +77,10 @@ WITH panel AS (
 ), filled_rows AS (
     SELECT *,
            row_no = min(row_no) OVER (PARTITION BY iso_code, date) AS is_kept,
-           IF(iso_code IS NULL, NULL, last_value(IF(total_cases < 0, 0, total_cases) IGNORE NULLS) OVER series) AS last_cases,
-           IF(iso_code IS NULL, NULL, last_value(IF(total_deaths < 0, 0, total_deaths) IGNORE NULLS) OVER series) AS last_deaths,
+           IF(iso_code IS NULL, NULL, last_value(IF(total_cases < 0, 0, total_cases) IGNORE NULLS) OVER series)
+               AS last_cases,
+           IF(iso_code IS NULL, NULL, last_value(IF(total_deaths < 0, 0, total_deaths) IGNORE NULLS) OVER series)
+               AS last_deaths,
            IF(iso_code IS NULL, NULL, last_value(people_vaccinated IGNORE NULLS) OVER series) AS last_vaccinated,
            IF(iso_code IS NULL, NULL, last_value(stringency_index IGNORE NULLS) OVER series) AS last_index
     FROM national_rows
@@ -100,7 +104,8 @@ WITH panel AS (
            'A code starting with OWID_ sums other rows' AS reason
     FROM panel WHERE starts_with(iso_code, 'OWID_')
     UNION ALL
-    SELECT row_no, 'deduplicate', '[''iso_code'', ''date'']', 'Another row has the same key' FROM filled_rows WHERE NOT is_kept
+    SELECT row_no, 'deduplicate', '[''iso_code'', ''date'']', 'Another row has the same key'
+    FROM filled_rows WHERE NOT is_kept
 ), cell_changes AS (
     SELECT row_no, 'clip_negatives' AS step, column_name, value AS before_value, 0::DOUBLE AS after_value,
            'A correction cannot take a count below 0' AS reason
@@ -120,7 +125,8 @@ WITH panel AS (
            row_no, step, column_name, before_value, after_value, false AS removed, reason
     FROM cell_changes
     UNION ALL
-    SELECT unnest(['Epidemic_Trend', 'Prevention_Measures']), row_no, step, column_name, NULL, NULL, true, reason FROM removals
+    SELECT unnest(['Epidemic_Trend', 'Prevention_Measures']), row_no, step, column_name, NULL, NULL, true, reason
+    FROM removals
 ), level_cells AS (
     SELECT * FROM (
         SELECT row_no, iso_code, location, continent, date::VARCHAR AS date, strftime(date, '%Y-%m') AS month,
@@ -132,7 +138,8 @@ WITH panel AS (
 ), level_cardinalities AS (
     SELECT name, is_level, count(DISTINCT value) AS cardinality
     FROM (
-        SELECT unnest(['iso_code', 'location', 'continent', 'date', 'month', 'quarter', 'year']) AS name, true AS is_level
+        SELECT unnest(['iso_code', 'location', 'continent', 'date', 'month', 'quarter', 'year']) AS name,
+               true AS is_level
         UNION ALL
         SELECT unnest(['population', 'population_density', 'gdp_per_capita', 'median_age',
                        'hospital_beds_per_thousand', 'human_development_index']), false
@@ -146,7 +153,8 @@ WITH panel AS (
     SELECT row_number() OVER (ORDER BY row_no) AS location_sk, iso_code, location, continent,
            nullif(nullif(TRY_CAST(regexp_extract(COLUMNS(* EXCLUDE (row_no, iso_code, location, continent)),
                '^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?) *$', 1) AS DOUBLE), 'inf'), '-inf')
-    FROM (SELECT * FROM staged_locations WHERE iso_code IS NOT NULL QUALIFY row_no = min(row_no) OVER (PARTITION BY iso_code))
+    FROM (SELECT * FROM staged_locations WHERE iso_code IS NOT NULL
+        QUALIFY row_no = min(row_no) OVER (PARTITION BY iso_code))
 ), epidemic AS (
     SELECT row_no, iso_code, date,
            CASE WHEN NOT isnan(COLUMNS(* EXCLUDE (row_no, iso_code, date)))
@@ -158,7 +166,8 @@ WITH panel AS (
                 THEN COLUMNS(* EXCLUDE (row_no, iso_code, date)) END
     FROM staged_prevention
 ), joined_measures AS (
-    SELECT e.row_no AS epidemic_row_no, p.row_no AS prevention_row_no, e.* EXCLUDE (row_no), p.* EXCLUDE (row_no, iso_code, date)
+    SELECT e.row_no AS epidemic_row_no, p.row_no AS prevention_row_no, e.* EXCLUDE (row_no),
+           p.* EXCLUDE (row_no, iso_code, date)
     FROM epidemic AS e
     LEFT JOIN prevention AS p ON e.iso_code IS NOT DISTINCT FROM p.iso_code AND e.date IS NOT DISTINCT FROM p.date
 ), keyed_measures AS (

@@ -1,8 +1,10 @@
 SELECT *, violations = 0 AS passed
 FROM (
     SELECT 'dw_location' AS table_name, count(*) - count(DISTINCT location_sk) AS primary_key,
-           count(*) - count(iso_code) AS not_null_iso_code, count(iso_code) - count(DISTINCT iso_code) AS unique_iso_code,
-           count(*) FILTER (length(iso_code) > 10) AS length_iso_code, count(*) FILTER (length(location) > 100) AS length_location
+           count(*) - count(iso_code) AS not_null_iso_code,
+           count(iso_code) - count(DISTINCT iso_code) AS unique_iso_code,
+           count(*) FILTER (length(iso_code) > 10) AS length_iso_code,
+           count(*) FILTER (length(location) > 100) AS length_location
     FROM dw_location
     UNION ALL BY NAME
     SELECT 'dw_time' AS table_name, count(*) - count(DISTINCT time_sk) AS primary_key,

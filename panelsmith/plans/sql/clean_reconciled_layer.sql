@@ -1,4 +1,5 @@
-SELECT table_name, (SELECT count(*) FROM panel) AS rows_in, (SELECT count(*) FROM filled_rows WHERE is_kept) AS rows_out,
+SELECT table_name, (SELECT count(*) FROM panel) AS rows_in,
+       (SELECT count(*) FROM filled_rows WHERE is_kept) AS rows_out,
        steps_run, count(row_no) AS audit_entries
 FROM (VALUES ('Epidemic_Trend', 5), ('Prevention_Measures', 7)) AS recipes(table_name, steps_run)
 LEFT JOIN audit_entries USING (table_name)

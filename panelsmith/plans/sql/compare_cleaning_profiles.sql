@@ -1,5 +1,6 @@
 SELECT * FROM (
-    SELECT iso_code, date, unnest(['total_cases', 'total_deaths', 'people_vaccinated', 'stringency_index']) AS column_name,
+    SELECT iso_code, date, unnest(['total_cases', 'total_deaths', 'people_vaccinated', 'stringency_index'])
+               AS column_name,
            unnest(audited) AS audited_value, coalesce(unnest(dense), 0) AS dense_value
     FROM (
         SELECT iso_code, date, [last_cases, last_deaths, last_vaccinated, last_index] AS dense,

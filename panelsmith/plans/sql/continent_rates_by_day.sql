@@ -8,7 +8,9 @@ FROM (
            sum(new_tests) FILTER (population > 0)
                / sum(population) FILTER (population > 0 AND new_tests IS NOT NULL) * 1e3 AS tests_per_thousand,
            sum(people_vaccinated) FILTER (population > 0)
-               / sum(population) FILTER (population > 0 AND people_vaccinated IS NOT NULL) * 100 AS vaccination_coverage_pct,
-           sum(total_cases) FILTER (total_deaths IS NOT NULL) AS cases, sum(total_deaths) FILTER (total_cases IS NOT NULL) AS deaths
+               / sum(population) FILTER (population > 0 AND people_vaccinated IS NOT NULL) * 100
+                   AS vaccination_coverage_pct,
+           sum(total_cases) FILTER (total_deaths IS NOT NULL) AS cases,
+           sum(total_deaths) FILTER (total_cases IS NOT NULL) AS deaths
     FROM placed_facts GROUP BY continent, date
 )

@@ -1,5 +1,6 @@
 SELECT row_no, column_name, iso_code, date, value, IF(constant, NULL, (value - mean) / deviation) AS z,
-       value NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS by_iqr, coalesce(abs(z) > 3, false) AS by_zscore
+       value NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS by_iqr,
+       coalesce(abs(z) > 3, false) AS by_zscore
 FROM national_cells
 JOIN (
     SELECT column_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3,

@@ -3,7 +3,8 @@ WITH observed AS (
     UNION ALL
     SELECT 'stringency_index', 50, stringency_index FROM prevention
 ), spans AS (
-    SELECT column_name, bins, IF(min(value) = max(value), 0.5, 0) AS margin, min(value) - margin AS low, max(value) + margin AS high
+    SELECT column_name, bins, IF(min(value) = max(value), 0.5, 0) AS margin, min(value) - margin AS low,
+           max(value) + margin AS high
     FROM observed WHERE value IS NOT NULL GROUP BY column_name, bins
 ), edges AS (
     SELECT column_name, bin::INT AS bin, bin = bins - 1 AS is_last, low + bin * ((high - low) / bins) AS bin_low,

@@ -57,7 +57,8 @@ class StepLog:
             raise
         finally:
             entry.duration, entry.logged_at = round(time.perf_counter() - began, 3), dt.datetime.now(dt.UTC)
-            log.log(logging.INFO if entry.status == "ok" else logging.ERROR, "%s", entry)
+            level = logging.INFO if entry.status == "ok" else logging.ERROR
+            log.log(level, "%(kind)s %(step)s: %(rows_in)d rows in, %(rows_out)d out; %(note)s", vars(entry))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The log as a DataFrame."""

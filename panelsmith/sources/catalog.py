@@ -31,7 +31,9 @@ def publish_star(
     commented = {**_roles(star), **comments, **rules}
 
     def publish(name: str) -> None:
-        stamped = tables[name].withColumn(LOAD_STAMP, F.current_timestamp())
+        # Sorted by grain, Parquet's statistics do the work that an index does in a database.
+        clustered = tables[name].sortWithinPartitions(*star.keys()[name].grain)
+        stamped = clustered.withColumn(LOAD_STAMP, F.current_timestamp())
         columns = [
             F.col(column).alias(column, metadata={"comment": commented.get(column, f"Attribute of {name}")})
             for column in stamped.columns

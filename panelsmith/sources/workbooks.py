@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import itertools
 import math
 import posixpath
 import string
 import zipfile
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ from panelsmith.sources.deliveries import Delivery, Layout, evenly_dealt, file_n
 
 # Day 0 of a workbook's date serials, in the usual and in the 1904 date system.
 EPOCH, EPOCH_1904 = dt.date(1899, 12, 30), dt.date(1904, 1, 1)
+RECORDS_PER_BATCH = 10_000
 
 # A cell that is not blank: its text, or None for an error, and whether it is a number.
 Cell = tuple[str | None, bool]
@@ -38,14 +40,21 @@ def read_workbook_folder(spark: SparkSession, folder: str, layout: Layout) -> De
     texts = ["problem", "text", *columns]
     schema = pa.schema([("file", pa.string()), ("record_no", pa.int64()), *[(name, pa.string()) for name in texts]])
 
+    def as_batches(file: str, records: Iterable[dict]) -> list[pa.RecordBatch]:
+        chunks = itertools.batched(({"file": file, **record} for record in records), RECORDS_PER_BATCH)
+        return [pa.RecordBatch.from_pylist(list(chunk), schema) for chunk in chunks]
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch["file"].to_pylist(), batch["content"], strict=True):
+                # A file is read to its end first, so that damage anywhere rejects all of it.
                 try:
-                    records = list(_records(content.as_py(), columns, required))
+                    parsed = as_batches(file, _records(content.as_py(), columns, required))
+                except MemoryError:
+                    raise
                 except Exception as error:
-                    records = [{"record_no": 0, "problem": f"unreadable: {error!r}"}]
-                yield pa.RecordBatch.from_pylist([{"file": file, **record} for record in records], schema)
+                    parsed = as_batches(file, [{"record_no": 0, "problem": f"unreadable: {error!r}"}])
+                yield from parsed
 
     files = spark.read.format("binaryFile").load(folder)
     names = file_names(files)
