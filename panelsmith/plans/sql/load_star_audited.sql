@@ -6,7 +6,8 @@ SELECT * EXCLUDE (inhabitants),
        IF(total_cases >= 100 AND total_deaths IS NOT NULL,
           round_even(least(greatest(total_deaths / total_cases * 100, 0), 100) * 1e3, 0) / 1e3, NULL) AS cfr_pct
 FROM (
-    SELECT row_number() OVER (ORDER BY location_sk, date, epidemic_row_no, prevention_row_no) AS fact_sk, location_sk, time_sk,
+    SELECT row_number() OVER (ORDER BY location_sk, date, epidemic_row_no, prevention_row_no) AS fact_sk, location_sk,
+           time_sk,
            IF(new_cases < 0, 0, new_cases) AS new_cases,
            IF(total_cases IS NULL, NULL, max(total_cases) OVER series) AS total_cases,
            IF(new_deaths < 0, 0, new_deaths) AS new_deaths,

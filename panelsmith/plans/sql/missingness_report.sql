@@ -7,5 +7,6 @@ WITH counts AS (
     SELECT unnest(['Epidemic_Trend', 'Prevention_Measures']), 'date', count(*), count(date) FROM national_rows
 )
 SELECT table_name, column_name, n - present_count AS missing_count,
-       round_even(missing_count / n * 100 * 100, 0) / 100 AS missing_pct, present_count, round(100 - missing_pct, 2) AS present_pct
+       round_even(missing_count / n * 100 * 100, 0) / 100 AS missing_pct, present_count,
+       round(100 - missing_pct, 2) AS present_pct
 FROM counts WHERE present_count < n

@@ -6,7 +6,8 @@ END AS measure_rule
 FROM (
     SELECT 'dw_time' AS table_name, count(*) AS row_count, count(*) AS load_timestamp, count(COLUMNS(*)) FROM dw_time
     UNION ALL BY NAME
-    SELECT 'dw_location' AS table_name, count(*) AS row_count, count(*) AS load_timestamp, count(COLUMNS(*)) FROM loaded_places
+    SELECT 'dw_location' AS table_name, count(*) AS row_count, count(*) AS load_timestamp, count(COLUMNS(*))
+    FROM loaded_places
     UNION ALL BY NAME
     SELECT 'dw_fact' AS table_name, count(*) AS row_count, count(*) AS load_timestamp, count(COLUMNS(*)) FROM facts
 ) UNPIVOT (filled_count FOR column_name IN (COLUMNS(* EXCLUDE (table_name, row_count))))

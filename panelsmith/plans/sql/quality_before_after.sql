@@ -12,14 +12,15 @@ WITH stages AS (
     SELECT 'after', * FROM first_place_rows WHERE NOT coalesce(starts_with(iso_code, 'OWID_'), false)
 ), scores AS (
     SELECT 'Epidemic_Trend' AS table_name, stage,
-           (count(iso_code) + count(date) + count(new_cases) + count(total_cases) + count(new_deaths) + count(total_deaths))
-               / (6 * count(*)) AS Completeness,
+           (count(iso_code) + count(date) + count(new_cases) + count(total_cases) + count(new_deaths)
+               + count(total_deaths)) / (6 * count(*)) AS Completeness,
            count(DISTINCT (iso_code, date)) / count(*) AS Uniqueness,
            1 - (count(*) FILTER (new_cases < 0) + count(*) FILTER (new_deaths < 0)) / (2 * count(*)) AS Validity
     FROM stages GROUP BY stage
     UNION ALL
     SELECT 'Prevention_Measures', stage,
-           (count(iso_code) + count(date) + count(people_vaccinated) + count(new_tests) + count(stringency_index)) / (5 * count(*)),
+           (count(iso_code) + count(date) + count(people_vaccinated) + count(new_tests) + count(stringency_index))
+               / (5 * count(*)),
            count(DISTINCT (iso_code, date)) / count(*),
            1 - count(*) FILTER (new_tests < 0) / count(*)
     FROM stages GROUP BY stage

@@ -1,5 +1,6 @@
 SELECT hierarchy, from_level, to_level, depth, x.cardinality AS card_from, y.cardinality AS card_to,
-       count(row_count) AS violating_values, coalesce(sum(row_count), 0)::BIGINT AS violating_rows, violating_values = 0 AS holds
+       count(row_count) AS violating_values, coalesce(sum(row_count), 0)::BIGINT AS violating_rows,
+       violating_values = 0 AS holds
 FROM (
     VALUES ('place', 'iso_code', 'location', 2), ('place', 'location', 'continent', 3),
            ('time', 'date', 'month', 2), ('time', 'month', 'quarter', 3), ('time', 'quarter', 'year', 4)

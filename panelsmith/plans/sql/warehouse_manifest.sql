@@ -5,4 +5,5 @@ FROM dw_time
 UNION ALL
 SELECT 'dw_location', 'location_sk', 'iso_code', NULL, count(*), count(DISTINCT iso_code) FROM dw_location
 UNION ALL
-SELECT 'dw_fact', 'fact_sk', 'location_sk,time_sk', 'location_sk,time_sk', count(*), count(DISTINCT location_sk || ',' || time_sk) FROM dw_fact
+SELECT 'dw_fact', 'fact_sk', 'location_sk,time_sk', 'location_sk,time_sk', count(*),
+       count(DISTINCT location_sk || ',' || time_sk) FROM dw_fact
