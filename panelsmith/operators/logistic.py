@@ -200,7 +200,7 @@ def _maximize(
         if here.log_likelihood > math.log(0.5):
             break
         step = _newton_step(here)
-        if np.abs(step) @ reach <= TOLERANCE * (1 + np.abs(line.weights) @ reach):
+        if (np.abs(step) * reach <= TOLERANCE * (1 + np.abs(line.weights) * reach)).all():
             peak = here.log_likelihood + here.gradient @ step / 2
             return Model(Line(line.centre, line.weights + step), float(peak), null_log_likelihood)
         # Centring on the rows that carry weight keeps far-out values from spoiling the arithmetic.

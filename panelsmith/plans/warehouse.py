@@ -28,7 +28,7 @@ from panelsmith.runs import LoggedStep, StepLog, run_stages, version_of_files
 from panelsmith.session import run_together
 from panelsmith.sources.manifest import MANIFEST, refresh_manifest, table_entries
 from panelsmith.sources.tables import TableFolder
-from panelsmith.storage import exists, materialize, read_json
+from panelsmith.storage import materialize, read_json
 
 STEP_LOG = "step_log"
 # A joined row is named by the rows that it came from.
@@ -122,7 +122,7 @@ def load_warehouse(clean: Mapping[str, DataFrame], target: TableFolder, policy:
     written as CSV either way.
     """
     spark, manifest, steps = target.spark, f"{target.folder}/{MANIFEST}", StepLog()
-    if not exists(spark, manifest):
+    if "fact" not in read_json(spark, manifest):
         refresh_manifest(spark, manifest, STAR.describe())
     star = Star.from_description(read_json(spark, manifest))
     try:

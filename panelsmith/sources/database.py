@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from panelsmith.functions.numbers import clamp
 from panelsmith.operators.star import Keys
 from panelsmith.session import run_together, runs_locally
+from panelsmith.storage import qualified
 
 log = logging.getLogger(__name__)
 
@@ -161,22 +162,25 @@ class Database:
 
 
 @contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[Database]:
-    """A throwaway Derby database inside this JVM, for trial loads on one machine. It opens no port.
+def embedded_database(spark: SparkSession, folder: str) -> Iterator[Database]:
+    """Open, or create, a Derby database that runs inside this JVM, for loads on one machine. It opens no port.
 
-    Executors in other processes cannot see it: on a cluster, name a real database instead.
+    It is kept in ``folder``; if that is not on a local disk, only in memory and until the block ends.
+    Executors in other processes cannot see it: on a cluster, name a shared database instead.
     """
     if not runs_locally(spark):
         raise RuntimeError(f"Executors cannot see an embedded database. Set {SETTING_PREFIX}url to a shared one.")
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:trial_{uuid.uuid4().hex}"
+    scheme, _, path = qualified(spark, folder).partition(":")
+    name, closing_command = (path, "shutdown") if scheme == "file" else (f"memory:{uuid.uuid4().hex}", "drop")
+    url = f"jdbc:derby:{name}"
     Database(spark, url, {"create": "true"})._execute([])
     try:
         yield Database(spark, url)
     finally:
-        # Derby reports a successful drop by throwing.
+        # Derby reports that it has closed a database by throwing.
         with suppress(Py4JJavaError):
-            Database(spark, url, {"drop": "true"})._execute([])
+            Database(spark, url, {closing_command: "true"})._execute([])
 
 
 def _parents_first(keys: Mapping[str, Keys]) -> Iterator[tuple[str, ...]]:

@@ -185,14 +185,14 @@ def test_sorted_files_follow_their_positions(spark, odd_tables, tmp_path, as_if_
     assert [int(row["position"]) for row in read_csv_parts(tmp_path / "sorted_panel.csv")] == list(range(1, count + 1))
 
 
-def test_a_database_load_keeps_text_enforces_keys_and_can_be_repeated(spark):
+def test_a_database_load_keeps_text_enforces_keys_and_can_be_repeated(spark, tmp_path):
     names = list(enumerate([*made_up.NAMES, "😀" * 40_000]))
     tables = {
         "Child": small_frame(spark, [(1, 0), (2, 0)], "id bigint, parent_id bigint"),
         "Parent": small_frame(spark, names, "parent_id bigint, name string"),
     }
     keys = {"Child": Keys(("id",), foreign={"parent_id": "Parent"}), "Parent": Keys(("parent_id",))}
-    with embedded_database(spark) as database:
+    with embedded_database(spark, f"{tmp_path}/database") as database:
         for _ in range(2):
             database.load(tables, keys, create=True)
         assert_same_rows(spark.read.jdbc(database.url, '"Parent"'), names)
