@@ -39,6 +39,13 @@ STANDARD_TEXT_TYPE = "CLOB"
 # Those types cannot be indexed, so text in a key is bounded.
 KEY_TEXT_TYPE = "VARCHAR(255)"
 
+# Derby gets no log file in the working folder and a larger cache. More writers would only queue for its locks.
+EMBEDDED_PROPERTIES = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageCacheSize": "8000",
+}
+EMBEDDED_CONNECTIONS = 2
+
 
 @dataclass(frozen=True)
 class Database:
@@ -71,8 +78,10 @@ class Database:
         absent = [name for name in names if create and not self._has_table(name)]
         self._execute([self._create_table(name, tables[name], keys[name]) for name in absent])
         self._execute([self._delete_rows(name) for name in reversed(names) if name not in absent])
+        # Rows that arrive in key order touch few index pages.
+        ordered = {name: tables[name].sortWithinPartitions(*keys[name].primary) for name in names}
         for generation in generations:
-            run_together(self.spark, *[partial(self._append, name, tables[name]) for name in generation])
+            run_together(self.spark, *[partial(self._append, name, ordered[name]) for name in generation])
 
     def totals(self, table: str, summed: Sequence[str] = ()) -> list[int]:
         """The table's number of rows, followed by the sum of each listed column."""
@@ -170,13 +179,14 @@ def embedded_database(spark: SparkSession, folder: str) -> Iterator[Database]:
     """
     if not runs_locally(spark):
         raise RuntimeError(f"Executors cannot see an embedded database. Set {SETTING_PREFIX}url to a shared one.")
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    for key, value in EMBEDDED_PROPERTIES.items():
+        spark._jvm.System.getProperties().putIfAbsent(key, value)
     scheme, _, path = qualified(spark, folder).partition(":")
     name, closing_command = (path, "shutdown") if scheme == "file" else (f"memory:{uuid.uuid4().hex}", "drop")
     url = f"jdbc:derby:{name}"
     Database(spark, url, {"create": "true"})._execute([])
     try:
-        yield Database(spark, url)
+        yield Database(spark, url, max_connections=EMBEDDED_CONNECTIONS)
     finally:
         # Derby reports that it has closed a database by throwing.
         with suppress(Py4JJavaError):
