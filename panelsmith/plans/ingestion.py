@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelsmith.operators.relational import union_all
 from panelsmith.operators.series import number_rows
-from panelsmith.plans.inputs import ARCHIVES, RAW_PANEL, output_folder, restore_archive, with_file_id
+from panelsmith.plans.inputs import ARCHIVES, QUARANTINE, RAW_PANEL, output_folder, restore_archive, with_file_id
 from panelsmith.presets.columns import FULL_LAYOUT, NEEDED_LAYOUT, ROW_ID
 from panelsmith.session import run_together
 from panelsmith.sources.csv_files import check_headers, read_csv_folder
 from panelsmith.sources.deliveries import Delivery
-from panelsmith.sources.tables import TableFolder, read_table
+from panelsmith.sources.tables import TableFolder, compacted, read_table
 from panelsmith.sources.workbooks import read_workbook_folder
 
 READERS = {"csv": read_csv_folder, "xlsx": read_workbook_folder}
@@ -75,6 +75,6 @@ def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, extensio
 def _records(delivery: Delivery, target: TableFolder, extension: str) -> DataFrame:
     """The sound records, after writing the rest to ``<extension>_rejected_files`` and ``<extension>_quarantine``."""
     parsed = delivery.materialized()
-    apart = {f"{extension}_rejected_files": parsed.rejected(), f"{extension}_quarantine": parsed.quarantined()}
-    target.write_all(apart)
+    apart = {"rejected_files": parsed.rejected(), QUARANTINE: compacted(parsed.quarantined())}
+    target.write_all({f"{extension}_{name}": table for name, table in apart.items()})
     return parsed.records()

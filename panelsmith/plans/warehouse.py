@@ -27,7 +27,7 @@ from panelsmith.presets.star import DAYS, PLACES, STAR
 from panelsmith.runs import LoggedStep, StepLog, run_stages, version_of_files
 from panelsmith.session import run_together
 from panelsmith.sources.manifest import MANIFEST, refresh_manifest, table_entries
-from panelsmith.sources.tables import TableFolder
+from panelsmith.sources.tables import TableFolder, compacted
 from panelsmith.storage import materialize, read_json
 
 STEP_LOG = "step_log"
@@ -132,7 +132,7 @@ def load_warehouse(clean: Mapping[str, DataFrame], target: TableFolder, policy:
             step.rows_in = step.rows_out = sum(counts.values())
             loaded_at = dt.datetime.now(dt.UTC)
             outputs = {name: stamped(table, loaded_at) for name, table in tables.items()}
-            target.write_all({**outputs, QUARANTINE: quarantine})
+            target.write_all({**outputs, QUARANTINE: compacted(quarantine)})
             step.note = f"{len(tables)} tables written to {target.folder}"
     finally:
         TableFolder(spark, target.folder, "csv").write(STEP_LOG, steps.table(spark))

@@ -38,6 +38,11 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: Iterable[st
     return nan_to_null(table if columns is None else select_existing(table, columns))
 
 
+def compacted(df: DataFrame) -> DataFrame:
+    """The few rows that a filter left of a large table, gathered so that not every task writes a tiny file."""
+    return df.hint("rebalance")
+
+
 @dataclass(frozen=True)
 class TableFolder:
     """A folder in which table ``name`` lies at ``name.csv`` or ``name.parquet``, as a folder of part files."""
