@@ -9,7 +9,7 @@ import itertools
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from panelsmith.functions.numbers import round_half_even
@@ -64,7 +64,8 @@ def find_dependencies(
     df: DataFrame, determinants: Sequence[str], dependents: Sequence[str], min_values: int = 2
 ) -> DataFrame:
     """The pairs of different columns that hold, for determinants with ``min_values`` distinct values or more."""
-    holding = check_pairs(df, _unrefuted(df, determinants, dependents)).where(_holds(min_values))
+    pairs = _unrefuted(df, determinants, dependents) or [(determinants[0], determinants[0])]
+    holding = check_pairs(df, pairs).where(_holds(min_values))
     ratio = round_half_even(F.try_divide("card_y", "card_x"), 4)
     return holding.select("determinant", "dependent", "card_x", "card_y", ratio.alias("ratio"))
 
@@ -137,14 +138,32 @@ def _holds(min_values: int) -> str:
 
 
 def _unrefuted(df: DataFrame, determinants: Sequence[str], dependents: Sequence[str]) -> list[tuple[str, str]]:
-    """The pairs of different columns against which a small random sample holds no counterexample."""
-    columns = list(dict.fromkeys([*determinants, *dependents]))
-    fingerprints = [f"IF({name} IS NULL, NULL, hash({name})) AS {name}" for name in map(identifier, columns)]
-    fraction = min(1.0, SCREENING_ROWS / max(df.count(), 1))
-    sample = df.sample(fraction, seed=0).selectExpr(*fingerprints).toArrow().to_pydict()
-
-    def refuted(determinant: str, dependent: str) -> bool:
-        seen = {pair for pair in zip(sample[determinant], sample[dependent], strict=True) if None not in pair}
+    """The pairs of different columns against which a small sample holds no counterexample.
+
+    In a counterexample equal texts prove the determinants equal, and different hashes the dependents different.
+    """
+    texts = [f"string({name})" for name in map(identifier, determinants)]
+    hashes = [f"nvl2({name}, hash({name}), NULL)" for name in map(identifier, dependents)]
+    sample = _screening_sample(df.selectExpr(f"array({', '.join(texts)}) AS xs", f"array({', '.join(hashes)}) AS ys"))
+
+    def refuted(x: int, y: int) -> bool:
+        seen = {(xs[x], ys[y]) for xs, ys in sample if xs[x] is not None and ys[y] is not None}
         return len(seen) > len(dict(seen))
 
-    return [(x, y) for x in determinants for y in dependents if x != y and not refuted(x, y)]
+    return [
+        (determinant, dependent)
+        for x, determinant in enumerate(determinants)
+        for y, dependent in enumerate(dependents)
+        if determinant != dependent and not refuted(x, y)
+    ]
+
+
+def _screening_sample(rows: DataFrame) -> list[Row]:
+    """Random rows. Where a determinant hardly repeats among them, further rows with a few of its values."""
+    sample = rows.sample(min(1.0, SCREENING_ROWS / max(rows.count(), 1)), seed=0).collect()
+    companions = []
+    for index, column in enumerate(zip(*[row.xs for row in sample], strict=True)):
+        values = [value for value in column if value is not None]
+        if len(set(values)) > 0.9 * len(values):
+            companions += rows.where(F.col("xs")[index].isin(values[:10])).take(SCREENING_ROWS)
+    return sample + companions

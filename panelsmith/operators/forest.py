@@ -118,7 +118,10 @@ def _six_digits(value: float | None, fallback: float) -> float:
 
 
 def _grow_forest(rows: DataFrame, scaling: list[Scaling], row_id: str, settings: ForestSettings) -> Forest:
-    """Draw a pool of about ``trees * rows_per_tree`` rows, then each tree's rows from the pool."""
+    """Draw a pool of about ``trees * rows_per_tree`` rows, and offer each to as many trees as it takes.
+
+    Every tree then keeps those of its candidates that have the lowest tickets.
+    """
     row_count = scaling[0].n
     pool_size = min(row_count, settings.trees * settings.rows_per_tree)
     sample_size, seed = min(row_count, settings.rows_per_tree), settings.seed
@@ -130,16 +133,17 @@ def _grow_forest(rows: DataFrame, scaling: list[Scaling], row_id: str, settings:
         return pa.table({"tree": [tree], "columns": [columns], "cuts": [cuts], "lengths": [lengths]})
 
     features = [scale.apply().alias(f"x{index}") for index, scale in enumerate(scaling)]
+    trees_per_row = math.ceil(settings.trees * chance_to_get(sample_size, pool_size))
+    first_tree = (uniform(seed + 1, row_id) * settings.trees).cast("int")
     trees = (
         rows.where(uniform(seed, row_id) <= chance_to_get(pool_size, row_count))
-        .withColumn("_tree", F.expr(f"explode(sequence(1, {settings.trees}))"))
+        .withColumn("_tree", F.explode(F.sequence(first_tree, first_tree + (trees_per_row - 1))))
         .select(
-            F.col("_tree").alias("tree"),
+            (F.col("_tree") % settings.trees).alias("tree"),
             uniform(seed, row_id, "_tree").alias("ticket"),
             F.col(row_id).alias("row_id"),
             *features,
         )
-        .where(F.col("ticket") <= chance_to_get(sample_size, pool_size))
         .repartition(min(settings.trees, rows.sparkSession.sparkContext.defaultParallelism), "tree")
         .groupBy("tree")
         .applyInArrow(grow, "tree bigint, columns array<bigint>, cuts array<double>, lengths array<double>")

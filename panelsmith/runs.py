@@ -12,7 +12,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from panelsmith.session import small_frame
-from panelsmith.storage import read_json, write_json
+from panelsmith.storage import read_json, scratch_scope, write_json
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +71,7 @@ def run_stages(
     """Run stages in order, skipping those that an earlier run completed for the same ``input_version``.
 
     Each stage must replace its own output, so that running it again after a stop doubles nothing.
+    Stages hand over only what they write: their scratch tables go as soon as they end.
     """
     saved = read_json(spark, progress_file)
     completed = saved["completed"] if saved.get("input_version") == input_version else []
@@ -83,7 +84,8 @@ def run_stages(
         if name in completed:
             log.info("Stage %s was completed earlier", name)
         else:
-            stage()
+            with scratch_scope(spark):
+                stage()
             completed.append(name)
             save_progress()
 

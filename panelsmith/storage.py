@@ -95,12 +95,6 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create ``folder`` and its parents if they are absent."""
-    file_system, path = locate(spark, folder)
-    file_system.mkdirs(path)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it is absent."""
     file_system, path = locate(spark, folder)

@@ -78,6 +78,7 @@ def run_sql(name: str, folder: str) -> pa.Table:
 def assert_matches_sql(result: pa.Table, name: str, folder: str) -> None:
     """A job's result equals its plain SQL statement in all the columns that the statement has."""
     expected = run_sql(name, folder)
+    assert name in sql.PARTIAL or result.column_names == expected.column_names
     assert_same_rows(result.select(expected.column_names), rows_of(expected))
 
 

@@ -40,6 +40,17 @@ def test_dependencies_ignore_nulls_and_do_not_depend_on_screening(shops, monkeyp
     )
 
 
+def test_a_table_may_have_no_dependency_at_all(shops):
+    assert dependencies.find_dependencies(shops, ["land"], ["shop", "town"]).isEmpty()
+
+
+def test_a_determinant_with_very_many_values_is_screened_and_checked(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "SCREENING_ROWS", 50)
+    table = spark.range(40_000).selectExpr("id DIV 2 AS pair", "id", "id DIV 4 AS quad", "id = 777 AS one_exception")
+    found = dependencies.find_dependencies(table, ["pair"], ["id", "quad", "one_exception"])
+    assert_same_rows(found, [("pair", "quad", 20_000, 10_000, 0.5)])
+
+
 def test_attributes_hang_under_their_coarsest_determinant(shops):
     assert_same_rows(
         dependencies.derive_attribute_tree(shops, ["shop"], COLUMNS[:3], COLUMNS),
