@@ -136,7 +136,7 @@ class Ledger:
     def along(self, group: Sequence[str], order: Sequence[str] = ()) -> scans.Series:
         """A plan for scanning by ``order`` and row id, in which removed rows never meet those that remain."""
         apart = [REMOVED] if any(change.removed for change in self.changes) else []
-        return scans.Series.plan(self.rows, [*apart, *group], [*order, self.row_id])
+        return scans.Series.plan(self.rows, [*group, *apart], [*order, self.row_id])
 
     def _explained(self, entries: DataFrame) -> DataFrame:
         """Add the fields of the :class:`Change` that each entry points to."""

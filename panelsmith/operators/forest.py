@@ -20,6 +20,7 @@ from panelsmith.operators.outliers import Scaling, fit_scaling
 from panelsmith.operators.quantiles import describe
 from panelsmith.operators.relational import cells, complete_rows
 from panelsmith.operators.sampling import chance_to_get, uniform
+from panelsmith.operators.skew import tasks_for
 from panelsmith.storage import materialize, read_json, write_json
 
 
@@ -93,7 +94,9 @@ def fit_forest(
     ]
     forest = _grow_forest(rows, scaling, row_id, settings)
     distinct = rows.groupBy(*columns).agg(F.expr("count(*) AS copies"))
-    scored = materialize(distinct.withColumn("score", forest.score(df.sparkSession)))
+    # Scoring is slow for its bytes, by which Spark would gather it into too few tasks.
+    spread = distinct.repartition(tasks_for(df.sparkSession, scaling[0].n), *columns)
+    scored = materialize(spread.withColumn("score", forest.score(df.sparkSession)))
     return replace(forest, threshold=_score_quantile(scored, 1 - settings.contamination)), scored
 
 

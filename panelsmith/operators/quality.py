@@ -238,8 +238,8 @@ def quick_scores(df: DataFrame, key: Sequence[str] = (), flows: Sequence[str] =
     and of ``flows`` cells that are not negative.
     """
     flows = existing(df, flows)
-    filled = " + ".join(f"int({identifier(column)} IS NOT NULL)" for column in df.columns)
-    negative = " + ".join(["0", *[f"IF({identifier(column)} < 0, 1, 0)" for column in flows]])
+    filled = " + ".join(f"nvl2({identifier(column)}, 1D, 0D)" for column in df.columns)
+    negative = " + ".join(["0D", *[f"IF({identifier(column)} < 0, 1D, 0D)" for column in flows]])
     per_key = df.groupBy(*key).agg(
         F.expr("count(*) AS _rows"), F.expr(f"sum({filled}) AS _filled"), F.expr(f"sum({negative}) AS _negative")
     )

@@ -88,7 +88,7 @@ class Series:
 
     def with_blocks(self, df: DataFrame) -> DataFrame:
         """Add the block column. Scans of a table that already has it share one shuffle."""
-        return df if self.block in df.columns else skew.with_interval(df, self.block, self._sort_key(), self.cuts)
+        return df if self.block in df.columns else skew.with_interval(df, self.block, self._sort_key(df), self.cuts)
 
     def scan(
         self, df: DataFrame, earlier: Mapping[str, Fold] | None = None, overall: Mapping[str, Fold] | None = None
@@ -101,24 +101,25 @@ class Series:
         folds = {name: (fold, -1) for name, fold in earlier.items()}
         folds |= {name: (fold, Window.unboundedFollowing) for name, fold in overall.items()}
         blocked = self.with_blocks(df)
-        partition = (self.block, *self.group) if self.cuts else self.group
+        partition = (*self.group, self.block) if self.cuts else self.group
         window = Window.partitionBy(*partition).orderBy(*nulls_last(self.order))
         results = {name: _over(fold.accumulate(fold.value), window, end) for name, (fold, end) in folds.items()}
         scanned = self._arranged(blocked).withColumns(results)
         if self.cuts:
             merged = {name: fold.merge(F.col("_carried")[name], F.col(name)) for name, fold in earlier.items()}
             merged |= {name: F.coalesce(F.col("_carried")[name], F.col(name)) for name in overall}
+            place = F.when(skew.in_groups(self.group, self.split), F.struct(self.block, *self.group))
             scanned = (
-                scanned.withColumn("_place", F.struct(self.block, *self.group))
+                scanned.withColumn("_place", place)
                 .join(F.broadcast(self._carried(blocked, folds)), "_place", "left")
                 .withColumns(merged)
                 .drop("_place", "_carried")
             )
         return scanned if self.block in df.columns else scanned.drop(self.block)
 
-    def _sort_key(self) -> Column:
+    def _sort_key(self, df: DataFrame) -> Column:
         """What is compared with the cuts. It is null for groups that are not split, which puts them in block 0."""
-        return F.when(skew.in_groups(self.group, self.split), skew.sort_key(self.group + self.order))
+        return F.when(skew.in_groups(self.group, self.split), skew.sort_key(df, self.order, within=self.group))
 
     def _arranged(self, blocked: DataFrame) -> DataFrame:
         """The rows as the window gets them. Here it is left to the window to shuffle them."""
@@ -126,7 +127,7 @@ class Series:
 
     def _carried(self, blocked: DataFrame, folds: Mapping[str, tuple[Fold, int]]) -> DataFrame:
         """Per block of a split group, the folds over the earlier or over all blocks: at most two rows per cut."""
-        key = skew.sort_key(self.order)
+        key = skew.sort_key(blocked, self.order)
         summaries = (
             blocked.where(skew.in_groups(self.group, self.split))
             .groupBy(self.block, *self.group)
@@ -156,7 +157,7 @@ class Numbering(Series):
         """Plan to count from ``after + 1``. This reads the sort columns of ``df`` up to three times."""
         rows = df.count()
         blocks = skew.tasks_for(df.sparkSession, rows)
-        sample = skew.sample_keys(df, group, order, rows) if blocks > 1 else []
+        sample = skew.sample_keys(df, group, skew.sort_key(df, [*group, *order]), rows) if blocks > 1 else []
         plan = cls._cut_at(group, order, [sample[len(sample) * cut // blocks] for cut in range(1, blocks) if sample])
         sizes = dict(plan.with_blocks(df).groupBy(plan.block).count().collect()) if plan.cuts else {}
         offsets = itertools.accumulate((sizes.get(block, 0) for block in range(len(plan.cuts))), initial=after)
@@ -166,13 +167,19 @@ class Numbering(Series):
         """Put the numbers in front. The partitions of the result, and the rows within them, follow the numbers."""
         return self._arranged(self.with_blocks(df)).drop(self.block)
 
-    def _sort_key(self) -> Column:
-        return skew.sort_key(self.group + self.order)
+    def _sort_key(self, df: DataFrame) -> Column:
+        return skew.sort_key(df, self.group + self.order)
 
     def _arranged(self, blocked: DataFrame) -> DataFrame:
+        """One sorted partition per block, in which a row's position is the low 33 bits of Spark's running id.
+
+        The cuts fix each partition's rows and the order has no ties, so a retried task numbers them alike.
+        """
+        partitioned = blocked.repartitionById(len(self.offsets), self.block)
+        ordered = partitioned.sortWithinPartitions(*nulls_last(self.group + self.order))
         offset = F.get(F.from_json(F.lit(json.dumps(self.offsets)), "array<bigint>"), self.block)
-        rank = F.row_number().over(Window.partitionBy(self.block).orderBy(*nulls_last(self.group + self.order)))
-        return blocked.repartitionById(len(self.offsets), self.block).select((offset + rank).alias(self.name), "*")
+        position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+        return ordered.select((offset + position + 1).alias(self.name), "*")
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:

@@ -34,6 +34,11 @@ JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# By type, the value with null replaced by something larger than any other.
+_OR_LARGEST = f"coalesce(bigint({{0}}), {2**63 - 1})"
+_STAND_INS = {"int": _OR_LARGEST, "date": _OR_LARGEST.format("unix_date({0})")}
+# In the last column of an order, null may as well tie with the largest possible value.
+_LAST_STAND_INS = {**_STAND_INS, "bigint": _OR_LARGEST, "double": "coalesce({0}, double('NaN'))"}
 
 
 class SampledKey(NamedTuple):
@@ -75,10 +80,19 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def sort_key(columns: Sequence[str]) -> Column:
-    """A struct that compares like the columns do in ascending order with nulls last."""
-    fields = [f"{name} IS NULL AS null{i}, {name} AS value{i}" for i, name in enumerate(map(identifier, columns))]
-    return F.expr(f"struct({', '.join(fields)})")
+def sort_key(df: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> Column:
+    """A struct that compares like the ``order`` columns do, ascending with nulls last.
+
+    With ``within``, it first keeps those groups together, in the order of their hashes. Comparing
+    is much of the cost of cutting a table, so a stand-in for null saves a field wherever one exists.
+    """
+    kinds = dict(df.dtypes)
+    fields = [_group_hash(within)] if within else []
+    for column in order:
+        stand_ins = _LAST_STAND_INS if column == order[-1] else _STAND_INS
+        templates = [stand_ins[kinds[column]]] if kinds[column] in stand_ins else ["{0} IS NULL", "{0}"]
+        fields += [template.format(identifier(column)) for template in templates]
+    return F.expr(f"struct({', '.join(f'{field} AS f{index}' for index, field in enumerate(fields))})")
 
 
 def in_groups(group: Sequence[str], hashes: Iterable[int]) -> Column:
@@ -87,11 +101,11 @@ def in_groups(group: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.expr(f"{_group_hash(group)} IN ({listed})" if listed else "false")
 
 
-def sample_keys(df: DataFrame, group: Sequence[str], order: Sequence[str], rows: int) -> list[SampledKey]:
-    """Sample a table of ``rows`` rows, sorted by group and then by ``order``."""
+def sample_keys(df: DataFrame, group: Sequence[str], key: Column, rows: int) -> list[SampledKey]:
+    """Sample a table of ``rows`` rows, sorted by ``key``."""
     spark = df.sparkSession
     fraction = min(1.0, SAMPLES_PER_SHARE / rows_per_task(spark, rows))
-    keys = df.select(F.expr(f"{_group_hash(group)} AS hash"), sort_key([*group, *order]).alias("key"))
+    keys = df.select(F.expr(f"{_group_hash(group)} AS hash"), key.alias("key"))
     sample = keys.sample(fraction, seed=0).orderBy("key").limit(2 * SAMPLES_PER_SHARE * task_count(spark))
     return [SampledKey(*row) for row in sample.select("hash", F.to_json("key", JSON_OPTIONS)).collect()]
 
@@ -102,7 +116,8 @@ def sample_hot_groups(df: DataFrame, group: Sequence[str], order: Sequence[str])
     if rows <= smallest_share(spark):
         return []
     limit = max(HOT_SAMPLES, SAMPLES_PER_SHARE * smallest_share(spark) / rows_per_task(spark, rows))
-    runs = itertools.groupby(sample_keys(df, group, order, rows), key=lambda sampled: sampled.group)
+    sample = sample_keys(df, group, sort_key(df, order, within=group), rows)
+    runs = itertools.groupby(sample, key=lambda sampled: sampled.group)
     return [keys for _, run in runs if len(keys := list(run)) > limit]
 
 
@@ -113,9 +128,10 @@ def with_interval(df: DataFrame, name: str, key: Column, cuts: Sequence[str]) ->
     """
     if not cuts:
         return df.withColumn(name, F.lit(0))
-    located = df.withColumns({name: F.lit(0), "_sought": key})
-    cut_list = ArrayType(located.schema["_sought"].dataType)
-    step = F.expr(f"2 * {identifier(name)} + IF(get(_level, {identifier(name)}) <= _sought, 1, 0)")
+    # Parsed from JSON, all fields of the cuts are nullable. The key must match, or each level would cast it.
+    cut_list = ArrayType(df.select(key).schema[0].dataType).toNullable()
+    located = df.withColumns({name: F.lit(0), "_sought": key.cast(cut_list.elementType)})
+    step = F.expr(f"shiftleft({identifier(name)}, 1) | IF(get(_level, {identifier(name)}) <= _sought, 1, 0)")
     for depth in reversed(range(len(cuts).bit_length())):
         stride = 1 << depth
         level = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), cut_list, JSON_OPTIONS)

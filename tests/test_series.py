@@ -98,6 +98,13 @@ def test_numbering_and_scanning_can_share_their_blocks(spark, reports):
     assert_same_rows(repaired.select("number", "value"), expected)
 
 
+def test_numbers_survive_a_later_filter_and_fewer_partitions(spark, reports):
+    numbered = series.number_rows(table_of(spark, reports), ["code", "day", "id"], "number")
+    expected = [(number, *row) for number, row in enumerate(reports, 1) if row[1] == 3]
+    assert_same_rows(numbered.coalesce(2).where("day = 3"), expected)
+    assert_same_rows(numbered.select("number").repartition(3), [(number,) for number in range(1, len(reports) + 1)])
+
+
 def test_an_empty_table_is_numbered_and_scanned(spark):
     empty = small_frame(spark, [], SCHEMA)
     assert series.number_rows(empty, ["id"], "number").isEmpty()
