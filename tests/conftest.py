@@ -47,6 +47,12 @@ def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(made_up.odd_tables(), tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="module", params=["sample_tables", "odd_tables"])
+def tables(request: pytest.FixtureRequest) -> str:
+    """The realistic tables, and then the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     """All tables, without rows."""

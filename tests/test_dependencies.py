@@ -7,7 +7,7 @@ import pytest
 from panelsmith.operators import dependencies
 from panelsmith.plans.modeling import attribute_tree_from_data
 from panelsmith.session import small_frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of, run_sql
 
 COLUMNS = ["shop", "town", "land", "unknown", "noise"]
 
@@ -64,8 +64,12 @@ def test_attributes_hang_under_their_coarsest_determinant(shops):
     )
 
 
-def test_the_calendar_hierarchy_is_found_in_the_raw_file(spark, sample_tables):
-    tree = {row.attribute: row for row in attribute_tree_from_data(spark, sample_tables).collect()}
-    assert len(tree) == 13
-    parents = [tree[level].parent for level in ("date", "month", "quarter", "year")]
-    assert parents == ["fact", "date", "month", "quarter"]
+def test_the_raw_files_tree_follows_the_dependencies_that_plain_sql_finds(spark, tables):
+    tree = {row.attribute: row for row in attribute_tree_from_data(spark, tables).collect()}
+    holding = {pair[:2] for pair in rows_of(run_sql("discover_dependencies", tables))}
+    parents = {"iso_code": "fact", "date": "fact"}
+    for name in sorted(tree.keys() - parents.keys(), key=lambda name: (-tree[name].cardinality, name)):
+        candidates = [other for other in sorted(parents) if parents[other] and (other, name) in holding]
+        parents[name] = min(candidates, key=lambda other: tree[other].cardinality, default=None)
+    assert {name: node.parent for name, node in tree.items()} == parents
+    assert len(tree) == 13 and (tree["year"].depth, tree["year"].branch) == (4, "date")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelsmith.operators import mechanisms, missingness
 from panelsmith.plans import missing
 from panelsmith.plans.inputs import national_panel
+from panelsmith.presets.columns import MEASURES
 from panelsmith.session import small_frame
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -69,9 +70,9 @@ def test_t_test_closed_forms(spark):
     )
 
 
-def test_the_history_test_equals_a_fit_in_memory(spark, sample_tables):
-    lags = run_sql("lag_totals", sample_tables).to_pandas().dropna(subset=["total_cases_lag", "total_deaths_lag"])
-    rows = lags.merge(national_panel(spark, sample_tables, ["new_cases"]).toArrow().to_pandas(), on="row_no")
+def test_the_history_test_equals_a_fit_in_memory(spark, tables):
+    lags = run_sql("lag_totals", tables).to_pandas().dropna(subset=["total_cases_lag", "total_deaths_lag"])
+    rows = lags.merge(national_panel(spark, tables, ["new_cases"]).toArrow().to_pandas(), on="row_no")
     outcome = rows["new_cases"].isna().to_numpy()
     _, log_likelihood = reweighted_least_squares(rows[["total_cases_lag", "total_deaths_lag"]].to_numpy(), outcome)
     expected = (
@@ -80,16 +81,16 @@ def test_the_history_test_equals_a_fit_in_memory(spark, sample_tables):
         round(pseudo_r2(log_likelihood, outcome), 4),
         round(6 - 2 * log_likelihood, 2),
     )
-    assert tuple(missing.missing_logit_test(spark, sample_tables).first())[:4] == pytest.approx(expected, abs=1e-9)
+    assert tuple(missing.missing_logit_test(spark, tables).first())[:4] == pytest.approx(expected, abs=1e-9)
 
 
-def test_propensities_equal_a_fit_in_memory(spark, sample_tables):
-    panel = national_panel(spark, sample_tables, ["gdp_per_capita", "new_tests"]).withColumn("day", F.unix_date("date"))
+def test_propensities_equal_a_fit_in_memory(spark, tables):
+    panel = national_panel(spark, tables, ["gdp_per_capita", "new_tests"]).withColumn("day", F.unix_date("date"))
     rows = panel.toArrow().to_pandas().dropna(subset=["gdp_per_capita", "day"])
     outcome = rows["new_tests"].isna().to_numpy()
     chance, _ = reweighted_least_squares(rows[["gdp_per_capita", "day"]].to_numpy(), outcome)
     expected = zip(rows["row_no"].tolist(), outcome.tolist(), chance.tolist(), strict=True)
-    assert_same_rows(missing.missing_tests_propensity(spark, sample_tables), expected)
+    assert_same_rows(missing.missing_tests_propensity(spark, tables), expected)
 
 
 def test_trends_by_continent_equal_fits_in_memory(spark, odd_tables):
@@ -159,3 +160,10 @@ def test_the_sample_is_uniform_and_does_not_depend_on_partitioning(spark):
     assert sum(flag for _, flag in sample) == pytest.approx(300, abs=50)
     assert_same_rows(missingness.presence_sample(table.repartition(5), ["x"], "id", 1000, seed=42), sample)
     assert missingness.presence_sample(table.where("id < 7"), ["x"], "id", 1000, seed=42).count() == 7
+
+
+def test_sampled_flags_are_those_of_national_rows(spark, odd_tables):
+    national = rows_of(national_panel(spark, odd_tables, MEASURES).drop("iso_code", "date"))
+    flags = {(row_no, *[value is not None for value in values]) for row_no, *values in national}
+    assert set(rows_of(missing.nullity_sample(spark, odd_tables))) == flags
+    assert len(flags.intersection(rows_of(missing.nullity_sample(spark, odd_tables, size=100)))) == 100

@@ -30,8 +30,8 @@ def assert_near_rank(estimate, values, share, error):
 
 
 @pytest.fixture(scope="module")
-def national_rows(spark, sample_tables):
-    panel = national_panel(spark, sample_tables, ["continent", *MEASURES])
+def national_rows(spark, tables):
+    panel = national_panel(spark, tables, ["continent", *MEASURES])
     return panel.withColumn("year", F.year("date")).toArrow().to_pandas()
 
 
@@ -62,8 +62,8 @@ def test_a_z_score_on_the_threshold_is_no_outlier(spark):
     assert (counts.iqr_outliers, counts.z_outliers) == (1, 0)
 
 
-def test_sketched_fences_keep_their_rank_error_and_count_exactly(spark, sample_tables, national_rows):
-    found = jobs.approx_outlier_fences(spark, sample_tables).collect()
+def test_sketched_fences_keep_their_rank_error_and_count_exactly(spark, tables, national_rows):
+    found = jobs.approx_outlier_fences(spark, tables).collect()
     assert sorted(row.column_name for row in found) == sorted(MEASURES)
     for row in found:
         values = national_rows[row.column_name].dropna()
@@ -73,9 +73,9 @@ def test_sketched_fences_keep_their_rank_error_and_count_exactly(spark, sample_t
         assert (row.n, row.n_outliers) == (len(values), (~values.between(row.low, row.high)).sum())
 
 
-def test_sketched_quartiles_by_group_keep_their_rank_error(spark, sample_tables, national_rows):
+def test_sketched_quartiles_by_group_keep_their_rank_error(spark, tables, national_rows):
     groups = national_rows.dropna(subset="new_cases").groupby(["continent", "year"])["new_cases"]
-    found = jobs.approx_quartiles_by_group(spark, sample_tables).collect()
+    found = jobs.approx_quartiles_by_group(spark, tables).collect()
     assert len(found) == groups.ngroups
     for row in found:
         values = groups.get_group((row.continent, row.year))
@@ -84,9 +84,9 @@ def test_sketched_quartiles_by_group_keep_their_rank_error(spark, sample_tables,
             assert_near_rank(estimate, values, share, 0.005)
 
 
-def test_estimated_cardinalities_are_within_five_percent(spark, sample_tables):
-    panel = read_table(spark, sample_tables, "daily_panel").drop("row_no").toArrow().to_pandas()
-    found = approx_cardinalities(spark, sample_tables).collect()
+def test_estimated_cardinalities_are_within_five_percent(spark, tables):
+    panel = read_table(spark, tables, "daily_panel").drop("row_no").toArrow().to_pandas()
+    found = approx_cardinalities(spark, tables).collect()
     assert [row.column_name for row in found] == [*panel.columns, "iso_code,date"]
     for row in found:
         filled = panel[row.column_name.split(",")].dropna()
@@ -94,9 +94,9 @@ def test_estimated_cardinalities_are_within_five_percent(spark, sample_tables):
         assert row.approx_distinct == pytest.approx(len(filled.drop_duplicates()), rel=0.05, abs=2)
 
 
-def test_the_report_counts_what_numpy_counts(spark, sample_tables, national_rows):
+def test_the_report_counts_what_numpy_counts(spark, tables, national_rows):
     rows = national_rows.dropna(subset=["iso_code", "date", "new_cases", "new_deaths"])
-    report = {(row.method, row.column_name): row for row in jobs.outlier_report(spark, sample_tables).collect()}
+    report = {(row.method, row.column_name): row for row in jobs.outlier_report(spark, tables).collect()}
     for name in ("new_cases", "new_deaths"):
         values = rows[name]
         q1, q3 = values.quantile([0.25, 0.75])
