@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from panelsmith.llm.contamination import find_contamination
 from panelsmith.llm.exact_copies import exact_duplicate_groups
+from panelsmith.llm.html_examples import example_pages
+from panelsmith.llm.html_text import extract_main_text, fit_block_classifier
 from panelsmith.llm.jaccard import near_duplicate_groups
 from panelsmith.llm.mixing import cycled_weights, plan_mix
+from panelsmith.llm.personal_data import DETECTORS, personal_data_spans
 from panelsmith.llm.quality import QualityClassifier, fit_quality_classifier
 from panelsmith.llm.repeats import remove_repeats
 from panelsmith.llm.sharding import write_shards
@@ -87,5 +90,31 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"), fit_block_classifier(example_pages(spark)))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document. The counts by kind and the digest cover the undisguised spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = read_table(spark, data_dir, "documents").select("doc_id", personal_data_spans(F.col("text")).alias("found"))
+    plain = F.filter("found", lambda span: ~span["disguised"])
+    return found.select(
+        "doc_id",
+        *map(count, DETECTORS),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+        (F.size("found") - F.size(plain)).cast("long").alias("n_disguised"),
+    )
+
+
 def _held_out() -> Column:
     return F.expr("crc32(string(doc_id)) % 4 <=> 2").alias("held_out")
