@@ -28,6 +28,8 @@ ARTICLE_WORDS = frozenset("article entry main post story".split())
 # A name such as "has-sidebar" or "tag-social" describes an element without saying what it is.
 DESCRIBING_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+")
+# Eight digits already lie beyond Unicode, and thousands are more than Python converts.
+OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Zone(IntEnum):
@@ -64,8 +66,9 @@ class _Element(NamedTuple):
 def text_blocks(html: str) -> list[Block]:
     """The visible, non-empty blocks of a page in order, with references decoded and white space as single spaces."""
     flattener = _Flattener()
-    flattener.feed(html)
-    flattener.close()
+    # Some versions of the parser raise errors on marked sections, which browsers take for comments. It is
+    # flushed by a line break rather than closed, which would turn a tag that is cut off at the end into text.
+    flattener.feed(OVERLONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! [") + "\n")
     flattener.end_block()
     strongest = max((element.claim for *_, element in flattener.blocks if not element.framed), default=0)
 

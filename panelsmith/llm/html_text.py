@@ -59,7 +59,7 @@ def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
     """
     rows = pages.drop("text").select(F.struct("*").alias("row"), _blocks())
     main = F.filter("blocks", lambda _, index: _decide(tree, _features(F.col("blocks"), index)))
-    return rows.select("row.*", F.array_join(main["text"], " ").alias("text")).drop("html")
+    return rows.withColumn("text", F.array_join(main["text"], " ")).select("row.*", "text").drop("html")
 
 
 def _blocks() -> Column:
