@@ -21,6 +21,8 @@ LOOKALIKES = {
 }
 DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 SIGN_NAMES = {"at": "@", "dot": ".", "plus": "+", "dash": "-"}
+# The usual endings of a domain. A bare "at" before anything else is taken for prose.
+DOMAIN_ENDINGS = "com org net edu gov mil int info biz io co ai dev app eu uk us ca au de fr es it nl ch ru cn jp br in"
 
 
 class Edit(NamedTuple):
@@ -92,12 +94,14 @@ def _words(pattern: str) -> re.Pattern[str]:
 
 
 DIGIT_NAME = rf"(?ai:{'|'.join(DIGIT_NAMES)})\b"
+DISGUISED_DOT = r"(?: dot | ?[(\[{<] ?(?:dot|\.) ?[)\]}>] ?)"
+DISGUISED_DOMAIN = rf"(?:[a-z0-9.-]++{DISGUISED_DOT}(?!at ))+(?:{DOMAIN_ENDINGS.replace(' ', '|')})\b"
 # In this order: lookalikes; runs of spelled digits; a bare "at" before a domain with a disguised dot (before a
 # plain one it is ordinary prose); signs in brackets; and bare "dot", with "dash" and "plus" beside digits.
 TRANSDUCERS = (
     Transducer(re.compile(r"[^\x00-\x7F\u00C0-\u00FF]"), plain_character),
     Transducer(re.compile(rf"\b{DIGIT_NAME}(?:[ -]{DIGIT_NAME})*+"), _digits),
-    Transducer(_words(r" at (?=[a-z0-9-]++(?: dot | ?[(\[{<] ?(?:dot|\.) ?[)\]}>] ?)[a-z])| @ (?=[a-z0-9])"), _sign),
+    Transducer(_words(rf" (?:at (?={DISGUISED_DOMAIN})|@ (?=[a-z0-9]))"), _sign),
     Transducer(_words(r" ?[(\[{<] ?(?:at|dot|@|\.) ?[)\]}>] ?|_(?:at|dot)_"), _sign),
     Transducer(_words(r" (?:dot (?=[a-z0-9])|(?<=[0-9] )dash (?=[0-9]))|\bplus (?=[0-9])"), _sign),
 )
