@@ -87,7 +87,9 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
     for chunk in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
         sketches = []
         for doc_id, shingles in zip(chunk["doc_id"].to_pylist(), similarity.shingle_sets(chunk["text"]), strict=True):
-            fingerprint, bands = hashlib.sha256(shingles).digest()[:16], similarity.bands(len(shingles))
+            # An empty set links with nothing, not even with another empty one.
+            identity = shingles if len(shingles) else f"empty {doc_id}".encode()
+            fingerprint, bands = hashlib.sha256(identity).digest()[:16], similarity.bands(len(shingles))
             for band in bands:
                 keys, spare = similarity.sketch_keys(shingles, band)
                 sketches.append((doc_id, len(shingles), fingerprint, band, band == bands[-1], keys, spare))
