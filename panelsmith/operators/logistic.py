@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,19 +21,30 @@ from panelsmith.functions.sql import identifier, literal
 from panelsmith.operators.relational import complete_rows
 from panelsmith.storage import materialize
 
-MAX_STEPS = 60
+# Guards against a climb that rounding keeps from ending. Fits take about ten steps; separation shows within sixty.
+MAX_STEPS = 500
+MIN_DAMPING = 1e-30
+# A step that still moves the coefficients but promises less than this finds the likelihood flat.
+FLAT_GAIN = 1e-20
+# So does a step that gains less than this and ends where the curvature can no longer be told from none.
+LAST_GAIN = 1e-6
 # A fit to this many sampled cells is the starting point, which saves most passes over all of them.
 STARTING_SAMPLE = 5_000
 # Convergence is quadratic: after a step of this relative size the error is about its square.
 TOLERANCE = 1e-5
 # Predictors count as collinear once their correlation matrix has an eigenvalue below this.
 MIN_EIGENVALUE = 1e-11
+_SEPARATED = "The coefficients grow without bound: the predictors separate the outcomes."
 
 
 class FitError(ArithmeticError):
     """The likelihood has no unique, finite maximum."""
 
 
+class ConvergenceError(FitError):
+    """The climb ended without showing either a maximum or that there is none."""
+
+
 class Line(NamedTuple):
     """Log-odds: ``weights[0]`` at ``centre``, changing by ``weights[1:]`` per unit of the predictors."""
 
@@ -139,15 +151,16 @@ def fit_daily_trends(df: DataFrame, event: Column, day_number: str, group: str)
     """Per group: ``trials``, ``events`` and the ``intercept``, ``slope`` and ``pseudo_r2`` of a model on the day.
 
     Rows are first counted per group and day, so a group's fit sees at most one row per calendar day.
-    The three figures are null where events and non-events do not overlap in time.
+    The three figures are null where events and non-events do not overlap in time; no group stops another.
     """
 
     def fit(days: pd.DataFrame) -> pd.DataFrame:
         day, figures = days[day_number], [None, None, None]
         with_event, without = day[days["events"] > 0], day[days["events"] < days["trials"]]
         if with_event.min() < without.max() and without.min() < with_event.max():
-            model = _fit_in_memory(days.drop(columns=group))
-            figures = [*model.line.around(np.zeros(1)).weights, model.pseudo_r2]
+            with suppress(FitError):
+                model = _fit_in_memory(days.drop(columns=group))
+                figures = [*model.line.around(np.zeros(1)).weights, model.pseudo_r2]
         return pd.DataFrame([[days[group].iloc[0], days["trials"].sum(), days["events"].sum(), *figures]])
 
     key = f"{identifier(group)} {df.schema[group].dataType.simpleString()}"
@@ -191,36 +204,58 @@ def _maximize(
     rate = events / trials
     null_log_likelihood = events * math.log(rate) + (trials - events) * math.log1p(-rate)
     line, here = start, start and curvature(start)
-    if not (here and here.log_likelihood >= null_log_likelihood):
+    if not (here and here.log_likelihood >= null_log_likelihood and _newton_step(here) is not None):
+        # On this line all rows weigh the same, so its curvature tests the predictors themselves.
         line = Line(mean, np.concatenate([[math.log(rate / (1 - rate))], np.zeros(len(mean))]))
         here = curvature(line)
-    reach, damping = np.concatenate([[1.0], span]), 1.0
+        if _newton_step(here) is None:
+            raise FitError("The predictors are collinear.")
+    reach = np.concatenate([[1.0], span])
     for _ in range(MAX_STEPS):
-        # So high a likelihood needs every row on its own side of the line.
-        if here.log_likelihood > math.log(0.5):
-            break
         step = _newton_step(here)
+        promised = here.gradient @ step / 2
         if (np.abs(step) * reach <= TOLERANCE * (1 + np.abs(line.weights) * reach)).all():
-            peak = here.log_likelihood + here.gradient @ step / 2
-            return Model(Line(line.centre, line.weights + step), float(peak), null_log_likelihood)
-        # Centring on the rows that carry weight keeps far-out values from spoiling the arithmetic.
-        centre = line.centre + here.information[0, 1:] / here.information[0, 0]
+            peak = float(here.log_likelihood + promised)
+            return Model(Line(line.centre, line.weights + step), peak, null_log_likelihood)
+        if promised < FLAT_GAIN:
+            raise FitError(_SEPARATED)
+        line, here = _climb(curvature, line, here, step)
+    raise ConvergenceError(f"The fit did not converge in {MAX_STEPS} steps.")
+
+
+def _climb(
+    curvature: Callable[[Line], Curvature], line: Line, here: Curvature, step: np.ndarray
+) -> tuple[Line, Curvature]:
+    """Take as much of a step as raises the likelihood and ends where the next step can be worked out.
+
+    A full step can overshoot to a line that fits better but gives nearly all rows no weight. Such a
+    line says nothing about separation, so the step is shortened.
+    """
+    # Centring on the rows that carry weight keeps far-out values from spoiling the arithmetic.
+    centre, damping = line.centre + here.information[0, 1:] / here.information[0, 0], 1.0
+    while damping > MIN_DAMPING:
         proposal = Line(line.centre, line.weights + damping * step).around(centre)
         there = curvature(proposal)
+        # So high a likelihood needs every row on its own side of the line.
+        if there.log_likelihood > math.log(0.5):
+            raise FitError(_SEPARATED)
         if there.log_likelihood >= here.log_likelihood * (1 + 1e-12):
-            line, here, damping = proposal, there, 1.0
-        else:
-            damping /= 4
-    raise FitError("The coefficients grow without bound: the predictors separate the outcomes.")
+            if _newton_step(there) is not None:
+                return proposal, there
+            if here.gradient @ step < LAST_GAIN:
+                raise FitError(_SEPARATED)
+        damping /= 4
+    raise ConvergenceError("The fit did not converge: no step raises the likelihood.")
 
 
-def _newton_step(curvature: Curvature) -> np.ndarray:
+def _newton_step(curvature: Curvature) -> np.ndarray | None:
+    """The step to the peak of the quadratic approximation; none if it has no single peak."""
     scale = np.sqrt(np.diag(curvature.information))
     if np.isfinite(curvature.information).all() and (scale > 0).all():
         correlation = curvature.information / scale / scale[:, None]
         if np.linalg.eigvalsh(correlation)[0] >= MIN_EIGENVALUE:
             return np.linalg.solve(correlation, curvature.gradient / scale) / scale
-    raise FitError("The predictors are collinear, or they separate the outcomes.")
+    return None
 
 
 def _tallies(event: Column) -> list[Column]:

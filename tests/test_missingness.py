@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelsmith.operators import mechanisms, missingness
+from panelsmith.operators import logistic, mechanisms, missingness
 from panelsmith.plans import missing
 from panelsmith.plans.inputs import national_panel
 from panelsmith.presets.columns import MEASURES
@@ -38,6 +38,10 @@ def pseudo_r2(log_likelihood, outcome):
     return 1 - log_likelihood / (len(outcome) * (rate * math.log(rate) + (1 - rate) * math.log(1 - rate)))
 
 
+def conclusion(explained):
+    return "MAR" if explained > 0.05 else "MCAR or MNAR"
+
+
 @pytest.mark.parametrize(
     ("counts", "expected"),
     [
@@ -81,7 +85,9 @@ def test_the_history_test_equals_a_fit_in_memory(spark, tables):
         round(pseudo_r2(log_likelihood, outcome), 4),
         round(6 - 2 * log_likelihood, 2),
     )
-    assert tuple(missing.missing_logit_test(spark, tables).first())[:4] == pytest.approx(expected, abs=1e-9)
+    result = missing.missing_logit_test(spark, tables).first()
+    assert tuple(result)[:4] == pytest.approx(expected, abs=1e-9)
+    assert result.conclusion == conclusion(expected[2])
 
 
 def test_propensities_equal_a_fit_in_memory(spark, tables):
@@ -104,10 +110,42 @@ def test_trends_by_continent_equal_fits_in_memory(spark, odd_tables):
         days, outcome = group["day"].to_numpy(float), group["gap"].to_numpy()
         chance, log_likelihood = reweighted_least_squares(days[:, None], outcome)
         slope, intercept = np.polyfit(days, np.log(chance / (1 - chance)), 1)
-        expected.append(
-            (continent, len(group), int(outcome.sum()), intercept, slope, pseudo_r2(log_likelihood, outcome))
-        )
-    assert_same_rows(missing.missing_logit_by_continent(spark, odd_tables).drop("conclusion"), expected)
+        explained = pseudo_r2(log_likelihood, outcome)
+        expected.append((continent, len(group), int(outcome.sum()), intercept, slope, explained, conclusion(explained)))
+    assert_same_rows(missing.missing_logit_by_continent(spark, odd_tables), expected)
+
+
+def test_reporting_that_nearly_stops_has_a_fit(spark):
+    days = [(578, 2378, 0), (1186, 24, 24), (1644, 3, 3), (1742, 2, 1)]
+    values = [(day, None if row < gaps else 1) for day, rows, gaps in days for row in range(rows)]
+    rows = [("north", wealth, *value) for value in values for wealth in (1000, 2000)]
+    table = small_frame(spark, rows, "region string, wealth int, day int, target int")
+    overall = mechanisms.predictability_test(table, "target", ["day", "wealth"]).first()
+    by_region = mechanisms.trend_test(table, "target", "day", "region").first()
+    assert {(round(fit.pseudo_r2, 4), fit.conclusion) for fit in (overall, by_region)} == {(0.9031, "MAR")}
+    chances = [row.probability for row in mechanisms.with_propensity(table, "target", ["day", "wealth"]).collect()]
+    assert len(chances) == 4814 and sum(chances) == pytest.approx(56)
+
+
+def test_nearly_separated_unbalanced_groups_all_reach_their_maximum(spark):
+    chance, groups = np.random.default_rng(11), {}
+    for region in range(40):
+        days = np.repeat(np.sort(chance.choice(1800, 4, replace=False)), [chance.integers(200, 3000), 20, 3, 2])
+        groups[region] = days, (days > days[0]) & (np.arange(len(days)) < len(days) - 1)
+    rows = [(key, int(day), None if gap else 1) for key in groups for day, gap in zip(*groups[key], strict=True)]
+    fits = mechanisms.trend_test(small_frame(spark, rows, "region int, day int, target int"), "target", "day", "region")
+    for fit in fits.collect():
+        days, gaps = groups.pop(fit.region)
+        residuals = gaps - (1 + np.tanh((fit.intercept + fit.day_coefficient * days) / 2)) / 2
+        assert (residuals.sum(), residuals @ days / 1800) == pytest.approx((0, 0), abs=1e-5)
+        assert fit.conclusion == conclusion(fit.pseudo_r2)
+    assert not groups
+
+
+def test_running_out_of_steps_is_not_called_separation(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_STEPS", 1)
+    table = spark.range(100).selectExpr("id", "IF(id > 60 OR id = 3, NULL, 1) AS target")
+    assert "did not converge" in mechanisms.predictability_test(table, "target", ["id"]).first().error
 
 
 def test_a_trend_needs_gaps_and_values_to_overlap_in_time(spark):
