@@ -16,17 +16,19 @@ from panelsmith.operators.relational import aggregate_columns, cells, complete_r
 from panelsmith.operators.skew import for_sketching
 from panelsmith.session import small_frame
 
-# A z-score this close to the threshold is taken to be on it, whatever the rounding errors say.
-Z_TOLERANCE = 1e-9
 _OUTSIDE = "(value < low OR value > high)"
 
 
 @dataclass(frozen=True)
 class Limits:
-    """Outliers lie over ``fence`` interquartile ranges outside the quartiles, or ``z`` deviations from the mean."""
+    """Outliers lie over ``fence`` interquartile ranges outside the quartiles, or ``z`` deviations from the mean.
+
+    A z-score within ``z_tolerance`` of the threshold is taken to be on it, whatever the rounding errors say.
+    """
 
     fence: float = 1.5
     z: float = 3.0
+    z_tolerance: float = 0.0
 
 
 def fences(df: DataFrame, columns: Sequence[str], limits: Limits, by: Sequence[str] = ()) -> DataFrame:
@@ -151,5 +153,5 @@ def _flag(measured: DataFrame, limits: Limits) -> DataFrame:
     return measured.selectExpr("*", "nanvl(try_divide(value - mean, deviation), NULL) AS z").selectExpr(
         "*",
         f"coalesce({_OUTSIDE}, false) AS by_iqr",
-        f"coalesce(abs(z) > {literal(limits.z + Z_TOLERANCE)}, false) AS by_zscore",
+        f"coalesce(abs(z) > {literal(limits.z + limits.z_tolerance)}, false) AS by_zscore",
     )

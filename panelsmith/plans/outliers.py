@@ -14,6 +14,8 @@ from panelsmith.presets.columns import DAY, EPIDEMIC_FLOWS, KEY, MEASURES, PLACE
 
 # Outbreaks make daily counts very skewed, so the usual limits would flag too much.
 WIDE_LIMITS = outliers.Limits(fence=3.0, z=4.0)
+# Short histories often put a value exactly on the threshold.
+PLACE_LIMITS = outliers.Limits(WIDE_LIMITS.fence, WIDE_LIMITS.z, z_tolerance=1e-9)
 FOREST = ForestSettings(contamination=0.02)
 
 
@@ -36,7 +38,7 @@ def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def outliers_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count outliers against each place's own history, so that large places do not set the limits for small ones."""
     panel = national_panel(spark, data_dir, EPIDEMIC_FLOWS)
-    return outliers.outlier_counts(panel, EPIDEMIC_FLOWS, WIDE_LIMITS, by=[PLACE])
+    return outliers.outlier_counts(panel, EPIDEMIC_FLOWS, PLACE_LIMITS, by=[PLACE])
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

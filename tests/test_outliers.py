@@ -58,7 +58,8 @@ def test_a_constant_has_no_outliers_no_spread_and_one_full_bin(spark):
 
 
 def test_a_z_score_on_the_threshold_is_no_outlier(spark):
-    counts = outliers.outlier_counts(column_of(spark, [0.0] * 16 + [0.3]), ["x"], outliers.Limits(z=4.0)).first()
+    limits = outliers.Limits(z=4.0, z_tolerance=1e-9)
+    counts = outliers.outlier_counts(column_of(spark, [0.0] * 16 + [0.3]), ["x"], limits).first()
     assert (counts.iqr_outliers, counts.z_outliers) == (1, 0)
 
 
