@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelsmith.operators.relational import union_all
 from panelsmith.operators.series import number_rows
@@ -22,6 +23,10 @@ from panelsmith.sources.tables import TableFolder, compacted, read_table
 from panelsmith.sources.workbooks import read_workbook_folder
 
 READERS = {"csv": read_csv_folder, "xlsx": read_workbook_folder}
+EXPORTS = "panel_csv_exports"
+# Numbers in file names are padded to this width for sorting.
+NAME_DIGITS = 20
+_SURPLUS_ZEROS = rf"(?<!\d)0+(?=\d{{{NAME_DIGITS}}})"
 
 
 def delivery_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +51,17 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None
     return _ingest(spark, data_dir, output_dir, "xlsx")
 
 
+def ingest_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read the full-width CSV exports into one typed table of all the columns that any job needs.
+
+    The rules are those of :func:`ingest_csv_files`. A large export is read by many tasks, even where most
+    of its line breaks lie inside quoted remarks.
+    """
+    inbox, _ = restore_archive(spark, data_dir, "csv", table=EXPORTS)
+    target = TableFolder(spark, output_folder(spark, output_dir, "csv_exports"))
+    return with_file_id(_records(read_csv_folder(spark, inbox, FULL_LAYOUT), target, "csv"))
+
+
 def assemble_raw_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine all archived CSV and workbook deliveries into one raw file, which the other jobs can read."""
     restored = run_together(spark, *[partial(restore_archive, spark, data_dir, extension) for extension in ARCHIVES])
@@ -56,14 +72,18 @@ def assemble_raw_panel(spark: SparkSession, data_dir: str, output_dir: str | Non
 def import_deliveries(inboxes: Mapping[str, str], target: TableFolder) -> DataFrame:
     """Write ``daily_panel`` from the file or folder that ``inboxes`` names for ``csv``, ``xlsx`` or both.
 
-    ``row_no`` numbers the records by file name and then by their place in the file.
+    ``row_no`` numbers the records by file name, in which numbers count by their value, so that delivery 2
+    comes before delivery 10, and then by their place in the file.
     """
 
     def take_in(extension: str) -> DataFrame:
         return _records(READERS[extension](target.spark, inboxes[extension], FULL_LAYOUT), target, extension)
 
     records = union_all(run_together(target.spark, *[partial(take_in, extension) for extension in inboxes]))
-    return target.store(RAW_PANEL, number_rows(records, ["file", "record_no"], ROW_ID).drop("file", "record_no"))
+    padded = F.regexp_replace(F.regexp_replace("file", r"\d++", "0" * NAME_DIGITS + "$0"), _SURPLUS_ZEROS, "")
+    natural = {"_id": F.substring_index("file", ".", 1).try_cast("bigint"), "_name": padded}
+    order = [*natural, "file", "record_no"]
+    return target.store(RAW_PANEL, number_rows(records.withColumns(natural), order, ROW_ID).drop(*order))
 
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, extension: str) -> DataFrame:

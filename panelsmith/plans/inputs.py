@@ -83,12 +83,14 @@ def loaded_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return dict(zip(names, read_tables(spark, data_dir, names), strict=True))
 
 
-def restore_archive(spark: SparkSession, data_dir: str, extension: str, inbox: str | None = None) -> tuple[str, int]:
+def restore_archive(
+    spark: SparkSession, data_dir: str, extension: str, inbox: str | None = None, table: str | None = None
+) -> tuple[str, int]:
     """Lay archived deliveries out as ``<file_id>.<extension>`` in ``inbox`` or a scratch folder.
 
-    Returns the folder and the number of files.
+    They come from ``table``, or else from the usual archive of their kind. Returns the folder and the number of files.
     """
-    archive, inbox = read_table(spark, data_dir, ARCHIVES[extension]), inbox or scratch_folder(spark)
+    archive, inbox = read_table(spark, data_dir, table or ARCHIVES[extension]), inbox or scratch_folder(spark)
     return inbox, unpack_files(archive, F.concat("file_id", F.lit(f".{extension}")), F.col("content"), inbox)
 
 

@@ -1,8 +1,9 @@
 """Streaming jobs, run here as backfills: stored reports or files are replayed in several batches.
 
 To keep a table current in production, give the same classes a live stream and a lasting folder.
-Run again with the same ``output_dir``, a backfill resumes from its saved progress. No report is
-ever too late, and neither batch boundaries nor the order of arrival change a result.
+Run again with the same ``output_dir``, a backfill resumes from its saved progress and takes in what
+has been stored since. No report is ever too late, and neither batch boundaries nor the order of
+arrival change a result.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ class Backfill:
     def __init__(self, spark: SparkSession, data_dir: str, folder: str, measures: Sequence[str]):
         stored = report_feed(spark, data_dir, measures)
         self.rows = stored.count()
-        self.stream = replay(stored, self.rows, folder, BATCHES)
+        self.stream = replay(stored, self.rows, "report_id", folder, BATCHES)
 
     def feed(self, with_aggregates: bool = False) -> reports.Feed:
         """The stream, by default only its national reports, with the roles of its columns."""
@@ -61,14 +62,17 @@ def stream_clean_epidemic(spark: SparkSession, data_dir: str, output_dir: str |
     return clean.select(*KEY, "report_id", *EPIDEMIC_MEASURES)
 
 
-def stream_cumulative_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_cumulative_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = 16
+) -> DataFrame:
     """Keep each place's running totals filled and non-decreasing while late reports and corrections arrive.
 
-    The latest report of a day counts, and may revise the days after it upward or downward.
+    The latest report of a day counts, and may revise the days after it upward or downward. Places are
+    stored in ``buckets``; the more there are, the less history a small batch reads.
     """
     folder = output_folder(spark, output_dir, "stream_repair")
     backfill = Backfill(spark, data_dir, folder, TOTALS)
-    return backfill.run(reports.RepairedSeries(backfill.feed(), folder, TOTALS, filled=["people_vaccinated"]))
+    return backfill.run(reports.RepairedSeries(backfill.feed(), folder, TOTALS, ["people_vaccinated"], buckets))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Restoring files that were archived as rows of a table."""
+"""Restoring files that were archived as rows of a table, and recognising delivered files in a folder.
+
+A delivery is a plain file, or a folder ``delivery=<name in hex>`` in which Spark's writer has put one file.
+"""
 
 from __future__ import annotations
 
@@ -10,17 +13,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelsmith.storage import locate, move_into_place, qualified, scratch_folder, scratch_scope
+from panelsmith.storage import locate, qualified
 
+# Makes readers look into the folders of single deliveries, without taking them for partitions.
+FOLDER_OPTIONS = {"recursiveFileLookup": "true"}
+_OWN_FOLDER = r"/delivery=([0-9A-F]++)/[^/]++\z"
 # Spark hides files whose names start with a point or an underscore, and a slash would leave the folder.
 _VISIBLE_NAME = r"\A[^._/][^/]*\z"
 
 
+def delivered_name(uri: str = "_metadata.file_path") -> Column:
+    """The name under which the file at ``uri`` was delivered."""
+    encoded = F.regexp_extract(uri, _OWN_FOLDER, 1)
+    plain = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+    return F.when(encoded == "", plain).otherwise(F.unhex(encoded).cast("string"))
+
+
+def delivered_size() -> Column:
+    """The bytes of a scanned file, without the line break that Spark's writer adds and that readers ignore."""
+    return F.col("_metadata.file_size") - F.col("_metadata.file_path").rlike(_OWN_FOLDER).cast("int")
+
+
 def unpack_files(archive: DataFrame, name: Column, content: Column, folder: str) -> int:
-    """Write each row's ``content`` to a file ``name`` in ``folder``, and return their number.
+    """Make each row's ``content`` a delivery called ``name`` in ``folder``, and return their number.
 
     The executors write. Every file is renamed into place, so a retried task or a watching stream
-    never meets half of one.
+    never meets half of one, and unpacking again doubles nothing.
     """
     spark = archive.sparkSession
     refusal = F.raise_error(F.concat(name, F.lit(" is not the name of a visible file.")))
@@ -47,22 +65,9 @@ def _unpack_to_mount(files: DataFrame, folder: Path) -> int:
 
 
 def _unpack_through_hadoop(files: DataFrame, folder: str) -> int:
-    """Anywhere else Spark's text writer does it, with the cluster's credentials.
-
-    It ends each file with a line break, which CSV and zip readers ignore.
-    """
-    spark = files.sparkSession
-    with scratch_scope(spark):
-        written = scratch_folder(spark, inside=folder)
-        texts = files.selectExpr("hex(name) AS name", "CAST(content AS STRING)")
-        texts.write.partitionBy("name").mode("append").text(written)
-        file_system, pattern = locate(spark, f"{written}/name=*/part-*")
-        parts = file_system.globStatus(pattern) or []
-        for part in parts:
-            name = bytes.fromhex(part.getPath().getParent().getName().removeprefix("name=")).decode()
-            _, target = locate(spark, f"{folder}/{name}")
-            if part.getLen() > 1:
-                move_into_place(spark, file_system, part.getPath(), target)
-            else:
-                file_system.createNewFile(target)
-        return len(parts)
+    """Anywhere else Spark's text writer does it, with the cluster's credentials, for those not yet there."""
+    present = files.sparkSession.read.load(folder, "binaryFile", **FOLDER_OPTIONS)
+    new = files.join(present.select(delivered_name().alias("name")), "name", "left_anti")
+    texts = new.selectExpr("hex(name) AS delivery", "CAST(content AS STRING)")
+    texts.write.partitionBy("delivery").mode("append").text(folder)
+    return files.count()

@@ -2,12 +2,13 @@
 
 Spark's CSV reader applies one header to all files, cannot number records, and cannot split a file
 that may hold quoted line breaks. So files are read as text and taken apart with built-in functions:
-small files whole, large ones line by line across many tasks.
+small files whole, large ones line by line across many tasks. Both ways follow one grammar and give
+the same rows: a quote opens only at the start of a field, and anywhere else it is an ordinary character.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,46 +16,45 @@ from pyspark.sql import functions as F
 from panelsmith.functions.sql import identifier, literal
 from panelsmith.operators.joins import lookup
 from panelsmith.operators.relational import union_all
-from panelsmith.operators.series import Series, largest, total
+from panelsmith.operators.series import Series, largest, latest, total
 from panelsmith.operators.skew import estimated_bytes
-from panelsmith.sources.deliveries import Delivery, Layout, evenly_dealt, file_names
+from panelsmith.sources.archive import FOLDER_OPTIONS, delivered_name, delivered_size
+from panelsmith.sources.deliveries import Delivery, Layout, evenly_dealt, listed_files
 from panelsmith.storage import materialize
 
 WHOLE_FILE_SETTING = "spark.panelsmith.maxWholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 16 * 2**20
-# A stray quote can make one record of the rest of a file. Beyond this size its lines are quarantined singly.
-MAX_RECORD_BYTES = 16 * 2**20
 
 # All quantifiers are possessive: matching is linear and needs no stack, however long the text.
-_QUOTED = r'"[^"]*+"?+'
-_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|\r(?!\n|\z))++'
-_FIELD = rf',((?:[^",]++|{_QUOTED})*+)'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = rf'(?:"{_IN_QUOTES}"?+)?+'
+_FIELD_OF_FILE = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n|\z))*+"
+_LINE_END = r"\r?+(?:\n|\z)"
+_RECORD = rf'(?!{_LINE_END})(?:[^"\r\n]++(?={_LINE_END})|{_FIELD_OF_FILE}(?:,{_FIELD_OF_FILE})*+)'
+_FIELD = rf",({_QUOTED}[^,]*+)"
+_ENDS_IN_QUOTES = rf'\A(?:{_QUOTED}[^,]*+,)*+"{_IN_QUOTES}\z'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def read_csv_folder(
-    spark: SparkSession, folder: str, layout: Layout, only: Mapping[str, int] | None = None
-) -> Delivery:
-    """Read the files in ``folder``, or ``only`` those given by name and size, matching columns by header name.
+def read_csv_folder(spark: SparkSession, folder: str | Sequence[str], layout: Layout) -> Delivery:
+    """Read the files in ``folder``, or a list of files, matching columns by header name.
 
     Empty lines and a leading byte-order mark are ignored, short records are padded with nulls, and
-    records with too many fields have a problem.
+    records with too many fields have a problem. A record may be of any length. One whose quote is still
+    open at the end of its file has a problem too, and comes as one row per line.
     """
     limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    whole_files = spark.read.text(folder, wholetext=True)
-    if only is None:
-        names, total_bytes, chosen = file_names(whole_files), estimated_bytes(whole_files), "true"
-    else:
-        names, total_bytes = tuple(only), sum(only.values())
-        chosen = f"_metadata.file_name IN ({', '.join(map(literal, names))})" if names else "false"
-
-    small = whole_files.where(f"{chosen} AND _metadata.file_size <= {limit}")
-    records = evenly_dealt(_records_of_files(small, layout), len(names), total_bytes)
+    whole_files = spark.read.options(**FOLDER_OPTIONS).text(folder, wholetext=True)
+    files, count = listed_files(whole_files)
+    total_bytes = estimated_bytes(whole_files)
+
+    small = whole_files.where(delivered_size().between(1, limit))
+    records = evenly_dealt(_records_of_files(small, layout), count, total_bytes)
     if total_bytes > limit:
-        lines = spark.read.text(folder, lineSep="\n").where(f"{chosen} AND _metadata.file_size > {limit}")
+        lines = spark.read.options(**FOLDER_OPTIONS).text(folder, lineSep="\n").where(delivered_size() > limit)
         if not lines.isEmpty():
             records = records.unionByName(_records_of_lines(_numbered_lines(lines), layout))
-    return Delivery(layout.typed(_wanted_fields(records, layout)), layout, names)
+    return Delivery(layout.typed(_wanted_fields(records, layout)), layout, files)
 
 
 def check_headers(files: DataFrame, content: str, layout: Layout) -> DataFrame:
@@ -82,8 +82,9 @@ def split_fields(record: Column) -> Column:
     """The fields of one record as an array, without enclosing quotes and with doubled quotes undone."""
 
     def unquoted(field: Column) -> Column:
-        inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+        inner = F.replace(F.regexp_extract(field, rf'\A"({_IN_QUOTES})', 1), F.lit('""'), F.lit('"'))
+        after = F.regexp_extract(field, rf"(?s)\A{_QUOTED}(.*+)", 1)
+        return F.when(field.startswith('"'), F.concat(inner, after)).otherwise(field)
 
     quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD)), unquoted)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
@@ -119,47 +120,60 @@ def _wanted_fields(records: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _records_of_files(files: DataFrame, layout: Layout) -> DataFrame:
-    """``file``, ``record_no``, ``text`` and ``header`` from rows that each hold a whole file."""
-    content = F.col("value")
+    """``file``, ``record_no``, ``text``, ``unclosed`` and ``header`` from rows that each hold a whole file."""
+    content, record = F.col("value"), F.col("col")
     unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    texts = F.regexp_extract_all(unmarked, F.lit(_RECORD), 0)
+    texts = F.when(F.col("unclosed"), F.array_remove(F.split(record, _LINE_END), "")).otherwise(F.array(record))
     return (
-        _with_header(files.selectExpr("_metadata.file_name AS file", "value"), _first_record("value"), layout)
-        .select("file", "header", F.posexplode_outer(texts))
-        .selectExpr("file", "bigint(coalesce(pos, 0)) AS record_no", "col AS text", "false AS unclosed", "header")
+        _with_header(files.select(delivered_name().alias("file"), "value"), _first_record("value"), layout)
+        .select("file", "header", F.posexplode_outer(F.regexp_extract_all(unmarked, F.lit(_RECORD), 0)))
+        .withColumns({"record_no": F.expr("bigint(coalesce(pos, 0))"), "unclosed": _ends_in_quotes(record)})
+        .select("file", "record_no", F.explode(texts).alias("text"), "unclosed", "header")
     )
 
 
+def _ends_in_quotes(text: Column) -> Column:
+    return text.contains('"') & text.rlike(_ENDS_IN_QUOTES)
+
+
 def _numbered_lines(lines: DataFrame) -> DataFrame:
-    """Each line with its ``record_no``, and whether it is only a ``fragment`` of that record.
+    """Each line with its ``record_no``, whether it is only a ``fragment`` of it, and whether that is ``unclosed``.
 
-    A line continues a record if an odd number of quotes precedes it in its file.
+    A line may begin outside or inside quotes. It either keeps that state, flips it, or ends in the same state
+    both ways. So the state before a line follows from the last line of the third kind and the flips since.
     """
+    value = F.col("value")
     placed = materialize(
-        lines.selectExpr(
-            "_metadata.file_name AS file",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS line",
-            "octet_length(value) - octet_length(replace(value, '\"')) AS quotes",
-            r"value IN ('', '\r') AS blank",
-            "value",
+        lines.select(
+            delivered_name().alias("file"),
+            F.expr("_metadata.file_block_start AS split"),
+            F.monotonically_increasing_id().alias("line"),
+            _ends_in_quotes(value).alias("opens"),
+            _ends_in_quotes(F.concat(F.lit('"'), value)).alias("stays_open"),
+            value.isin("", "\r").alias("blank"),
+            value,
         )
     )
     series = Series.plan(placed, ["file"], ["split", "line"])
-    counted = series.scan(
+    flipped = series.scan(
         series.with_blocks(placed),
-        earlier={"opened": total(F.col("quotes"))},
+        earlier={"flips": total(F.expr("int(opens AND NOT stays_open)"))},
         overall={"has_records": largest(~F.col("blank"))},
     )
-    marked = counted.selectExpr("*", "coalesce(opened, 0) % 2 = 1 AS continues")
+    settled = series.scan(flipped, {"base": latest(F.expr("IF(opens = stays_open, int(opens) + nvl(flips, 0), NULL)"))})
+    marked = settled.selectExpr("*", "(nvl(base, 0) + nvl(flips, 0)) % 2 = 1 AS continues")
+    begins = total(F.expr("int(NOT continues AND NOT blank)"))
+    ends_open = latest(F.expr("IF(continues, stays_open, opens)"))
     # A file of blank lines keeps its first one, to be rejected by.
     return materialize(
-        series.scan(marked, {"begun": total(F.expr("int(NOT continues AND NOT blank)"))})
-        .where("continues OR NOT blank OR (NOT has_records AND opened IS NULL)")
+        series.scan(marked, earlier={"begun": begins}, overall={"records": begins, "ends_open": ends_open})
+        .where("continues OR NOT blank OR (NOT has_records AND flips IS NULL)")
+        .selectExpr("*", "nvl(begun, 0) - int(continues) AS record_no")
         .selectExpr(
             "file",
-            "coalesce(begun, 0) - int(continues) AS record_no",
-            "continues OR quotes % 2 = 1 AS fragment",
+            "record_no",
+            "continues OR opens AS fragment",
+            "ends_open AND record_no = records - 1 AS unclosed",
             "split",
             "line",
             "value",
@@ -169,16 +183,11 @@ def _numbered_lines(lines: DataFrame) -> DataFrame:
 
 def _records_of_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The same as :func:`_records_of_files` from numbered lines. Only records of several lines are regrouped."""
-    record, fragments = ["file", "record_no"], lines.where("fragment")
-    sizes = fragments.groupBy(*record).agg(F.expr(f"sum(octet_length(value) + 1) > {MAX_RECORD_BYTES} AS unclosed"))
-    sized = lookup(fragments, sizes, record)
-    rejoined = (
-        sized.where("NOT unclosed")
-        .groupBy(*record)
-        .agg(F.expr(r"array_join(array_sort(collect_list(struct(split, line, value))).value, '\n') AS value"))
-    )
+    record, in_pieces = ["file", "record_no", "unclosed"], F.expr("fragment AND NOT unclosed")
+    joined = F.expr(r"array_join(sort_array(collect_list(struct(split, line, value))).value, '\n') AS value")
+    rejoined = lines.where(in_pieces).groupBy(*record).agg(joined)
     text = F.nullif(F.regexp_replace("value", r"\r\z", ""), F.lit(""))
-    parts = [lines.where("NOT fragment"), rejoined, sized.where("unclosed")]
-    records = union_all(parts).select(*record, text.alias("text"), "unclosed")
-    headers = _with_header(records.where("record_no = 0 AND unclosed IS NULL"), F.col("text"), layout)
-    return lookup(records, materialize(headers.select("file", "header")), ["file"], keys_like=lines)
+    records = union_all([lines.where(~in_pieces), rejoined]).select(*record, text.alias("text"))
+    headers = _with_header(records.where("record_no = 0 AND NOT unclosed"), F.col("text"), layout)
+    filled = records.where("text IS NOT NULL OR NOT unclosed")
+    return lookup(filled, materialize(headers.select("file", "header")), ["file"], keys_like=lines)

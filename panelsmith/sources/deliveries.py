@@ -12,6 +12,7 @@ from panelsmith.functions.dates import parse_day
 from panelsmith.functions.sql import identifier, literal
 from panelsmith.operators.relational import all_present, coerce_numbers, union_all
 from panelsmith.session import small_frame
+from panelsmith.sources.archive import delivered_name
 from panelsmith.storage import materialize
 
 # The texts that publishers write for a missing value.
@@ -56,14 +57,14 @@ class Delivery:
 
     rows: DataFrame
     layout: Layout
-    files: tuple[str, ...]
+    files: DataFrame
 
     @classmethod
     def empty(cls, spark: SparkSession, layout: Layout) -> Delivery:
         """A delivery without files."""
         wanted = ", ".join(f"{identifier(name)} {kind}" for name, kind in layout.columns.items())
         rows = small_frame(spark, [], f"file string, record_no bigint, problem string, text string, {wanted}")
-        return cls(rows, layout, files=())
+        return cls(rows, layout, files=rows.select("file"))
 
     def materialized(self) -> Delivery:
         """The same delivery, parsed now, for callers that want several of its views."""
@@ -86,10 +87,9 @@ class Delivery:
 
     def rejected(self) -> DataFrame:
         """Each ``file`` that gave no records because of a ``problem``. Spark does not even open empty ones."""
-        listed = small_frame(self.rows.sparkSession, [(name,) for name in self.files], "file string")
         opened = self.rows.where("record_no = 0").select("file", "record_no", "problem")
         verdict = F.expr("IF(count(record_no) = 0, 'empty file', max(problem)) AS problem")
-        return union_all([listed, opened]).groupBy("file").agg(verdict).where("problem IS NOT NULL")
+        return union_all([self.files, opened]).groupBy("file").agg(verdict).where("problem IS NOT NULL")
 
     def ledger(self, day: str) -> DataFrame:
         """Per non-empty ``file``: its ``status``, its loaded and quarantined records, and the span of loaded days."""
@@ -103,9 +103,12 @@ class Delivery:
         )
 
 
-def file_names(scan: DataFrame) -> tuple[str, ...]:
-    """The names of the files that Spark has listed for a scan, spelled as in ``_metadata.file_name``."""
-    return tuple(path.rpartition("/")[2] for path in scan.inputFiles())
+def listed_files(scan: DataFrame) -> tuple[DataFrame, int]:
+    """A table of every ``file`` that Spark has listed for a scan, empty ones included, and their number."""
+    spark, paths = scan.sparkSession, scan._jdf.inputFiles()
+    in_the_jvm = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths)
+    listing = spark._jsparkSession.createDataset(in_the_jvm, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(listing, spark).select(delivered_name("value").alias("file")), len(paths)
 
 
 def evenly_dealt(rows: DataFrame, files: int, total_bytes: int) -> DataFrame:

@@ -21,7 +21,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelsmith.operators.skew import estimated_bytes
-from panelsmith.sources.deliveries import Delivery, Layout, evenly_dealt, file_names
+from panelsmith.sources.archive import FOLDER_OPTIONS, delivered_name, delivered_size
+from panelsmith.sources.deliveries import Delivery, Layout, evenly_dealt, listed_files
 
 # Day 0 of a workbook's date serials, in the usual and in the 1904 date system.
 EPOCH, EPOCH_1904 = dt.date(1899, 12, 30), dt.date(1904, 1, 1)
@@ -56,9 +57,10 @@ def read_workbook_folder(spark: SparkSession, folder: str, layout: Layout) -> De
                     parsed = as_batches(file, [{"record_no": 0, "problem": f"unreadable: {error!r}"}])
                 yield from parsed
 
-    files = spark.read.format("binaryFile").load(folder)
-    names = file_names(files)
-    dealt = evenly_dealt(files.selectExpr("_metadata.file_name AS file", "content"), len(names), estimated_bytes(files))
+    files = spark.read.load(folder, "binaryFile", **FOLDER_OPTIONS)
+    names, count = listed_files(files)
+    contents = files.where(delivered_size() > 0).select(delivered_name().alias("file"), "content")
+    dealt = evenly_dealt(contents, count, estimated_bytes(files))
     return Delivery(layout.typed(dealt.mapInArrow(read, from_arrow_schema(schema))), layout, names)
 
 

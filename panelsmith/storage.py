@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from panelsmith.session import runs_locally
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# The writer option that makes Spark mark a folder once all its files are in place.
-MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders made in the current scope")
 
@@ -90,11 +88,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a write to ``folder`` with the option :data:`MARK_COMPLETION` has finished."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it is absent."""
     file_system, path = locate(spark, folder)

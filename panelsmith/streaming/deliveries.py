@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelsmith.session import run_together
+from panelsmith.sources.archive import FOLDER_OPTIONS
 from panelsmith.sources.csv_files import read_csv_folder
 from panelsmith.sources.deliveries import Delivery, Layout
 from panelsmith.storage import scratch_scope
+from panelsmith.streaming.replay import ANY_FILE_AGE, MAX_FILES_PER_BATCH
 from panelsmith.streaming.tables import AppendTable
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 class DeliveryWatcher:
@@ -24,7 +28,13 @@ class DeliveryWatcher:
     """
 
     def __init__(
-        self, spark: SparkSession, inbox: str, folder: str, layout: Layout, day: str, files_per_batch: int = 1000
+        self,
+        spark: SparkSession,
+        inbox: str,
+        folder: str,
+        layout: Layout,
+        day: str,
+        files_per_batch: int = MAX_FILES_PER_BATCH,
     ):
         self.spark, self.inbox, self.folder = spark, inbox, folder
         self.layout, self.day, self.files_per_batch = layout, day, files_per_batch
@@ -34,18 +44,18 @@ class DeliveryWatcher:
     def writer(self) -> DataStreamWriter:
         """The streaming query, ready to be given a trigger and started.
 
-        The stream carries only the names and sizes of new files. The batch reader opens them, because it can
-        spread one large file over many tasks.
+        The stream carries only the paths of new files, however old their dates. The batch reader opens them,
+        because it can spread one large file over many tasks.
         """
-        source = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-        arrivals = source.load(self.inbox, "binaryFile", _FILE_SCHEMA).select("_metadata.file_name", "length")
+        options = {"maxFilesPerTrigger": self.files_per_batch, **ANY_FILE_AGE, **FOLDER_OPTIONS}
+        arrivals = self.spark.readStream.load(self.inbox, "binaryFile", _FILE_SCHEMA, **options).select("path")
         return arrivals.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/progress")
 
     def process(self, arrivals: DataFrame, batch_id: int) -> None:
         """Load a batch of at most ``files_per_batch`` files. Doing this twice for a batch changes nothing."""
-        sizes = dict(arrivals.collect())
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in arrivals.collect()]
         with scratch_scope(self.spark):
-            outputs = self._outputs(read_csv_folder(self.spark, self.inbox, self.layout, sizes).materialized())
+            outputs = self._outputs(read_csv_folder(self.spark, paths, self.layout).materialized())
             write = {name: partial(table.append, outputs[name], batch_id) for name, table in self.tables.items()}
             run_together(self.spark, write["raw"], write["quarantine"])
             write["ledger"]()

@@ -8,31 +8,36 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from panelsmith.operators.joins import lookup
 from panelsmith.operators.skew import tasks_for
-from panelsmith.storage import MARK_COMPLETION, is_complete
+from panelsmith.storage import exists, materialize
 
+# By default a file stream skips files that are a week older than its newest, such as copies that kept their date.
+ANY_FILE_AGE = {"maxFileAge": "3650000d"}
+MAX_FILES_PER_BATCH = 1000
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
 
 
-def replay(table: DataFrame, rows: int, folder: str, batches: int) -> DataFrame:
+def replay(table: DataFrame, rows: int, identity: str, folder: str, batches: int) -> DataFrame:
     """Lay a table of ``rows`` rows out as files under ``folder``, and stream them back in about ``batches`` batches.
 
-    Files that an earlier run laid out completely are used as they are, so its stream can resume.
+    Rows with the same ``identity`` are copies. If an earlier run laid files out, only the rows that they lack
+    are added, so its stream resumes and takes in whatever the table has gained since.
     """
     spark, inbox = table.sparkSession, f"{folder}/replayed"
-    if not is_complete(spark, inbox):
-        batch_rows = math.ceil(rows / batches)
-        file_rows = math.ceil(batch_rows / tasks_for(spark, batch_rows))
-        table.write.options(maxRecordsPerFile=file_rows, **MARK_COMPLETION).parquet(inbox, mode="overwrite")
-    files = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
-    source = spark.readStream.option("maxFilesPerTrigger", files_per_trigger(files, batches))
-    return source.schema(table.schema).parquet(inbox)
+    batch_rows = math.ceil(rows / batches)
+    files = min(tasks_for(spark, batch_rows), MAX_FILES_PER_BATCH)
+    if exists(spark, inbox):
+        laid_out = spark.read.schema(table.schema).parquet(inbox).select(identity).distinct()
+        table = lookup(table, materialize(laid_out), [identity], "left_anti")
+    table.write.option("maxRecordsPerFile", math.ceil(batch_rows / files)).parquet(inbox, mode="append")
+    return spark.readStream.options(maxFilesPerTrigger=files, **ANY_FILE_AGE).schema(table.schema).parquet(inbox)
 
 
 def files_per_trigger(files: int, batches: int) -> int:
-    """How many files a trigger must take to get through ``files`` in ``batches`` batches."""
-    return max(1, math.ceil(files / batches))
+    """How many files a trigger takes to get through ``files`` in ``batches`` batches, or in more if they are many."""
+    return min(max(1, math.ceil(files / batches)), MAX_FILES_PER_BATCH)
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None) -> None:

@@ -2,7 +2,7 @@
 
 Reports may be delivered twice, be corrected, or come years late, so no watermark drops any. Each
 batch is first reduced by aggregation, which keeps a busy entity or a flood of copies from
-swamping a task, and then only what the batch touches is written again.
+swamping a task, and then only the sections of a table that the batch touches are read or written.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -57,7 +57,7 @@ class Feed:
 class FeedJob(ABC):
     """A job that keeps ``table``, and its own progress, in ``folder``."""
 
-    table: AppendTable | KeyedTable
+    table: AppendTable
 
     def __init__(self, feed: Feed, folder: str):
         self.feed, self.folder, self.spark = feed, folder, feed.reports.sparkSession
@@ -114,24 +114,27 @@ class RepairedSeries(FeedJob):
     """The latest report of each entity and day, with running ``totals`` that never fall.
 
     Gaps in the ``filled`` totals first take the latest earlier value, else 0. The table also keeps
-    the figures as reported, so that a correction can lower the days after it again.
+    the figures as reported, so that a correction can lower the days after it again. It is cut into
+    ``buckets`` of entities, whose number must stay the same for the life of ``folder``.
     """
 
-    def __init__(self, feed: Feed, folder: str, totals: Sequence[str], filled: Sequence[str] = ()):
+    def __init__(self, feed: Feed, folder: str, totals: Sequence[str], filled: Sequence[str] = (), buckets: int = 16):
         super().__init__(feed, folder)
         self.totals, self.filled = totals, filled
         self.reported = [*feed.key, *feed.arrival, *totals]
         schema = self._repair(feed.empty_batch().select(*self.reported)).schema
-        self.table = KeyedTable(self.spark, f"{folder}/series", schema, feed.key)
+        bucket = F.pmod(F.xxhash64(feed.entity), F.lit(buckets))
+        self.table = KeyedTable(self.spark, f"{folder}/series", schema, feed.key, section=bucket)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         feed = self.feed
         arrived = complete_rows(batch, feed.key).select(*self.reported)
-        history = self.table.versions().join(arrived.select(feed.entity).distinct(), feed.entity, "left_semi")
+        touched = self.table.sections_of(arrived)
+        history = self.table.stored(touched).join(arrived.select(feed.entity).distinct(), feed.entity, "left_semi")
         # A redelivered copy loses against the row that is already written, and so changes nothing.
         known = union_all([history.withColumnRenamed("repaired", "_written"), arrived.withColumn(BATCH, F.lit(-1))])
         latest = deduplicate(known, feed.key, [*feed.arrival, BATCH], keep="last")
-        self.table.upsert(self._repair(latest).where("NOT (repaired <=> _written)"), batch_id)
+        self.table.upsert(self._repair(latest).where("NOT (repaired <=> _written)"), batch_id, touched)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.feed.key, self.feed.report_id, "repaired.*")
@@ -150,15 +153,14 @@ class PeriodSummary(FeedJob):
     """A summary per period, in which each batch recomputes the periods that it touches.
 
     Recomputing from the ``counted`` reports, unlike adding and subtracting, leaves no trace of a
-    replaced figure, not even a rounding error.
+    replaced figure, not even a rounding error. They are kept by month, and only touched months are read.
     """
 
     def __init__(self, feed: Feed, folder: str, report_key: Sequence[str], summary_key: Sequence[str]):
         super().__init__(feed, folder)
         reports = self.prepare(feed.empty_batch())
-        self.counted = KeyedTable(
-            self.spark, f"{folder}/reports", reports.schema, ["period", *report_key], feed.arrival
-        )
+        key, month = ["period", *report_key], _month_number("period")
+        self.counted = KeyedTable(self.spark, f"{folder}/reports", reports.schema, key, feed.arrival, month)
         self.table = KeyedTable(self.spark, f"{folder}/summary", self.summarize(reports).schema, summary_key)
 
     @abstractmethod
@@ -171,12 +173,11 @@ class PeriodSummary(FeedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.prepare(batch)
-        # Files sorted by period let Parquet's statistics skip the periods that a later batch leaves alone.
-        latest = deduplicate(arrived, self.counted.key, self.feed.arrival, keep="last").sortWithinPartitions("period")
-        periods = arrived.select(F.col("period").cast("string")).distinct()
-        _, touched = run_together(self.spark, lambda: self.counted.upsert(latest, batch_id), periods.collect)
-        listed = ", ".join(f"DATE '{row.period}'" for row in touched) or "NULL"
-        self.table.upsert(self.summarize(self.counted.read().where(f"period IN ({listed})")), batch_id)
+        touched = self.counted.sections_of(arrived)
+        self.counted.upsert(deduplicate(arrived, self.counted.key, self.feed.arrival, keep="last"), batch_id, touched)
+        # There is at most one period per calendar day.
+        periods = F.broadcast(arrived.select("period").distinct())
+        self.table.upsert(self.summarize(self.counted.read(touched).join(periods, "period", "left_semi")), batch_id)
 
 
 class QualityMonitor(PeriodSummary):
@@ -220,18 +221,32 @@ class MonthlyRollup(PeriodSummary):
 
 
 class OutlierAlerts(FeedJob):
-    """One alert for each figure in ``columns`` that lies outside its entity's ``fences``."""
+    """One alert for each figure in ``columns`` that lies outside its entity's ``fences``.
+
+    Copies of a report share their time of arrival, so a batch looks for earlier alerts only in those months.
+    """
 
     def __init__(self, feed: Feed, folder: str, fences: DataFrame, columns: Sequence[str]):
         super().__init__(feed, folder)
         self.fences, self.columns = fences, columns
-        self.table = AppendTable(self.spark, f"{folder}/alerts", self._alerts(feed.empty_batch()).schema)
+        schema = self._alerts(feed.empty_batch()).schema
+        self.table = AppendTable(self.spark, f"{folder}/alerts", schema, _month_number(feed.received_at))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        raised = self.table.read().select(self.feed.report_id)
-        self.table.append(self._alerts(batch).distinct().join(raised, self.feed.report_id, "left_anti"), batch_id)
+        with scratch_scope(self.spark):
+            alerts = materialize(self._alerts(batch).distinct())
+            touched = self.table.sections_of(alerts)
+            raised = self.table.read(touched).select(self.feed.report_id)
+            self.table.append(alerts.join(raised, self.feed.report_id, "left_anti"), batch_id, touched)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(self.feed.received_at)
 
     def _alerts(self, reports: DataFrame) -> DataFrame:
         feed = self.feed
-        outside = beyond_fences(cells(reports, self.columns, [feed.report_id, *feed.key]), self.fences, [feed.entity])
-        return outside.select(feed.report_id, "column_name", *feed.key, "value", "low", "high")
+        outside = beyond_fences(cells(reports, self.columns, [*feed.arrival, *feed.key]), self.fences, [feed.entity])
+        return outside.select(feed.report_id, "column_name", *feed.key, "value", "low", "high", feed.received_at)
+
+
+def _month_number(column: str) -> Column:
+    return F.year(column) * 100 + F.month(column)

@@ -1,52 +1,101 @@
-"""Exactly-once Parquet sinks for ``foreachBatch``: every batch gets a folder named by its id."""
+"""Exactly-once Parquet sinks for ``foreachBatch``, in which a batch costs what it touches.
+
+Every batch writes a folder of its own, and then names it in the table's list of contents, which is
+replaced in one step. A table may be cut into sections, such as months: a batch then reads and compacts only
+the sections that it has rows for. Folders that were compacted stay in place for readers still at work.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelsmith.operators.duplicates import deduplicate
 from panelsmith.session import small_frame
-from panelsmith.storage import MARK_COMPLETION, is_complete, list_names
+from panelsmith.storage import list_names, read_json, write_json
 
 BATCH = "_batch"
-_FOLDER_NAME = re.compile(r"(\d+)-(rows|snapshot)")
+CONTENTS = "_contents.json"
+# So many folders of a section are merged into one, then so many of the merged ones, and so on.
+FAN_IN = 8
 
 
 class AppendTable:
-    """A table that only grows. A batch becomes visible once it is complete, and is never written twice."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self.spark, self.folder, self.schema = spark, folder, schema
-
-    def append(self, rows: DataFrame, batch_id: int, is_snapshot: bool = False) -> None:
-        """Write a batch's rows. A snapshot takes the place of all batches before it."""
-        path = f"{self.folder}/{batch_id:012d}-{'snapshot' if is_snapshot else 'rows'}"
-        if not is_complete(self.spark, path):
-            rows.select(*self.schema.names).write.options(**MARK_COMPLETION).parquet(path, mode="overwrite")
-
-    def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        paths = []
-        for name in reversed(list_names(self.spark, self.folder)):
-            if _FOLDER_NAME.fullmatch(name) and is_complete(self.spark, f"{self.folder}/{name}"):
-                paths.append(f"{self.folder}/{name}")
-                if name.endswith("snapshot"):
-                    break
-        if not paths:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-
-class KeyedTable:
+    """A table that only grows. A batch becomes visible once it is complete, and is never written twice.
+
+    ``section`` gives each row's section as a whole number; there should be some thousands at most.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, section: Column | None = None):
+        self.spark, self.folder, self.schema, self.section = spark, folder, schema, section
+
+    def sections_of(self, rows: DataFrame) -> list[str]:
+        """The sections that some rows belong to."""
+        if self.section is None:
+            return [""]
+        return [f"section={number}" for (number,) in rows.select(self.section).distinct().collect()]
+
+    def append(self, rows: DataFrame, batch_id: int, sections: Collection[str] | None = None) -> None:
+        """Write a batch's rows. Callers that know the rows' ``sections`` save a pass by giving them.
+
+        A section that is due has its latest folders written again with the new rows. Both the folders
+        of a section and the times that a row is rewritten grow only with the logarithm of the batches.
+        """
+        contents = self._contents()
+        if batch_id <= contents["batch"]:
+            return
+        runs = contents["sections"]
+        sections = self.sections_of(rows) if sections is None else sections
+        due = {name: _due(runs.get(name, [])) for name in sections}
+        rows = rows.select(*self.schema.names)
+        if any(due.values()):
+            rows = self._compacted(rows.union(self._scan(run for merged in due.values() for run in merged)))
+        folder = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        for name in self._write(rows, f"{self.folder}/{folder}"):
+            merged = due.get(name, [])
+            new = {"path": f"{folder}/{name}", "level": len(merged) // (FAN_IN - 1)}
+            runs[name] = [*[run for run in runs.get(name, []) if run not in merged], new]
+        write_json(self.spark, f"{self.folder}/{CONTENTS}", {"batch": batch_id, "sections": runs})
+
+    def stored(self, sections: Collection[str] | None = None) -> DataFrame:
+        """The rows that complete batches have left in some sections, or in all."""
+        runs = self._contents()["sections"]
+        return self._scan(run for name in (runs if sections is None else sections) for run in runs.get(name, []))
+
+    def read(self, sections: Collection[str] | None = None) -> DataFrame:
+        """The table's rows in some sections, or in all."""
+        return self.stored(sections)
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
+
+    def _contents(self) -> dict:
+        return read_json(self.spark, f"{self.folder}/{CONTENTS}") or {"batch": -1, "sections": {}}
+
+    def _scan(self, runs: Iterable[dict]) -> DataFrame:
+        if paths := [f"{self.folder}/{run['path']}" for run in runs]:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        return small_frame(self.spark, [], self.schema)
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write a new folder, and return the sections that it holds."""
+        if self.section is None:
+            rows.write.parquet(folder)
+            return [""]
+        gathered = rows.withColumn("section", self.section).hint("rebalance", "section")
+        gathered.write.partitionBy("section").parquet(folder)
+        return [name for name in list_names(self.spark, folder) if name.startswith("section=")]
+
+
+class KeyedTable(AppendTable):
     """A table with one row per key, to which each batch writes only the rows that it changes.
 
     Readers take each key's highest row by ``precedence``: by default, that of the latest batch.
-    Every ``snapshot_every`` batches the whole table is written, which bounds what readers merge.
+    Compaction drops the others. The ``section`` must follow from the key.
     """
 
     def __init__(
@@ -56,26 +105,25 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         precedence: Sequence[str] = (BATCH,),
-        snapshot_every: int = 16,
+        section: Column | None = None,
     ):
-        self.key, self.precedence, self.snapshot_every = key, precedence, snapshot_every
-        self._log = AppendTable(spark, folder, StructType(list(schema)).add(BATCH, "long"))
+        super().__init__(spark, folder, StructType(list(schema)).add(BATCH, "long"), section)
+        self.key, self.precedence = key, precedence
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int, sections: Collection[str] | None = None) -> None:
         """Write a batch's new and changed rows."""
-        changes = rows.withColumn(BATCH, F.lit(batch_id).cast("long")).select(*self._log.schema.names)
-        if (batch_id + 1) % self.snapshot_every:
-            self._log.append(changes, batch_id)
-        else:
-            self._log.append(self._current(self.versions().unionByName(changes)), batch_id, is_snapshot=True)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(self.versions()).drop(BATCH)
-
-    def versions(self) -> DataFrame:
-        """All rows written since the last snapshot, and with it, each with the id of its batch."""
-        return self._log.read()
-
-    def _current(self, versions: DataFrame) -> DataFrame:
-        return deduplicate(versions, self.key, self.precedence, keep="last")
+        self.append(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), batch_id, sections)
+
+    def read(self, sections: Collection[str] | None = None) -> DataFrame:
+        return self._compacted(self.stored(sections)).drop(BATCH)
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return deduplicate(rows, self.key, self.precedence, keep="last")
+
+
+def _due(runs: list[dict]) -> list[dict]:
+    """The latest folders of a section that its next write absorbs, as a counter carries over its full digits."""
+    level = 0
+    while sum(run["level"] == level for run in runs) == FAN_IN - 1:
+        level += 1
+    return [run for run in runs if run["level"] < level]

@@ -37,7 +37,9 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
-    """Realistic tables of some twenty thousand reports."""
+    """Realistic tables of some twenty thousand reports. Tests that need them are skipped if they are not given."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -173,6 +173,7 @@ def odd_tables(seed: int = 7) -> dict[str, pa.Table]:
         "nation": {"n_nationkey": [0, 1, 2], "n_name": ["Ayland", "Beeland", None], "n_regionkey": [0, 5, 0]},
         "region": {"r_regionkey": [0], "r_name": ["North"]},
         "panel_csv_files": _archive(odd_csv_files(chance), "csv"),
+        "panel_csv_exports": _archive(odd_csv_files(chance), "csv"),
         "panel_workbooks": _archive(odd_workbooks(), "xlsx"),
     }
     return {

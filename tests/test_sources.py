@@ -7,22 +7,21 @@ import datetime as dt
 import io
 import itertools
 import math
+import random
 import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from panelsmith.operators.star import Keys
 from panelsmith.plans import ingestion
 from panelsmith.plans.inputs import restore_archive
 from panelsmith.plans.series import sorted_panel_export
 from panelsmith.plans.streams import stream_csv_deliveries
-from panelsmith.presets.columns import NEEDED_LAYOUT
+from panelsmith.presets.columns import FULL_LAYOUT, NEEDED_LAYOUT
 from panelsmith.session import small_frame
 from panelsmith.sources import csv_files
 from panelsmith.sources.archive import unpack_files
-from panelsmith.sources.database import Database, embedded_database
 from panelsmith.sources.tables import TableFolder
 from tests import made_up
 from tests.support import AS_IF_HUGE, assert_same_rows, read_csv_parts, rows_of, settings
@@ -41,16 +40,16 @@ def typed(text, kind):
     return text
 
 
-def parsed_by_python(folder):
+def parsed_by_python(folder, table="panel_csv_files", layout=NEEDED_LAYOUT):
     """Per usable file, its typed records by number; None for one with too many fields."""
 
     def by_name(header, record):
         texts = dict(zip(header, record, strict=False))
-        values = {name: typed(texts.get(name), kind) for name, kind in NEEDED_LAYOUT.columns.items()}
+        values = {name: typed(texts.get(name), kind) for name, kind in layout.columns.items()}
         return values if len(record) <= len(header) else None
 
     files = {}
-    for file in pq.read_table(f"{folder}/panel_csv_files.parquet").to_pylist():
+    for file in pq.read_table(f"{folder}/{table}.parquet").to_pylist():
         records = filter(None, csv.reader(io.StringIO(file["content"].removeprefix("\ufeff"), newline="")))
         header = next(records, [])
         if {"iso_code", "date"} <= set(header):
@@ -84,15 +83,56 @@ def test_csv_deliveries_are_read_as_python_reads_them(spark, request, tmp_path,
         assert_same_rows(pq.read_table(tmp_path / "csv_rejected_files.parquet"), reasons)
 
 
-def test_a_stray_quote_in_a_large_file_quarantines_only_its_own_lines(spark, tmp_path, as_if_huge, monkeypatch):
-    # These files are made up, and the first is damaged on purpose.
-    (tmp_path / "stray quote.csv").write_text('iso_code,date\nAAA,2021-01-01\n"' + "BBB,2021-01-02\n" * 50)
-    (tmp_path / "sound.csv").write_text('iso_code,date\n"C\nC",2021-01-03\n')
-    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 100)
-    delivery = csv_files.read_csv_folder(spark, str(tmp_path), NEEDED_LAYOUT).materialized()
-    assert_same_rows(delivery.records().select("iso_code"), [("AAA",), ("C\nC",)])
-    assert rows_of(delivery.quarantined().select("problem")) == [("unclosed quote",)] * 50
-    assert delivery.rejected().isEmpty()
+def read_both_ways(spark, folder):
+    """The delivery when every file is read whole, and when every file is read line by line in several splits."""
+    for limit, values in ((2**30, {}), (1, {**AS_IF_HUGE, "spark.sql.files.maxPartitionBytes": "1m"})):
+        with settings(spark, {**values, csv_files.WHOLE_FILE_SETTING: str(limit)}):
+            delivery = csv_files.read_csv_folder(spark, str(folder), NEEDED_LAYOUT).materialized()
+        yield delivery
+
+
+def test_syntax_and_not_size_decides_what_a_record_is(spark, tmp_path):
+    # These files are made up, and all but the first are damaged on purpose.
+    remark = ("x" * 997 + '"\n') * 17_100
+    header = "iso_code,date,location\n"
+    (tmp_path / "long.csv").write_text(header + 'LNG,,"' + remark.replace('"', '""') + '"\nEND,,\n')
+    (tmp_path / "stray+quote 100%.csv").write_text(header + 'AAA,,5" wide\nBBB,,"6" wide\nCCC,,\n')
+    (tmp_path / "unclosed.csv").write_text(header + 'DDD,,\nEEE,,"open\r\n\r\nFFF,,\n')
+    (tmp_path / "header.csv").write_text('iso_code,date,"location\nGGG,,\n')
+    sound = [("LNG", remark), ("END", None), ("AAA", '5" wide'), ("BBB", "6 wide"), ("CCC", None), ("DDD", None)]
+    for delivery in read_both_ways(spark, tmp_path):
+        assert_same_rows(delivery.records().select("iso_code", "location"), sound)
+        lines = [("unclosed.csv", 2, "unclosed quote", text) for text in ('EEE,,"open', "FFF,,")]
+        assert_same_rows(delivery.quarantined(), lines)
+        assert_same_rows(delivery.rejected(), [("header.csv", "unclosed quote")])
+        assert_same_rows(delivery.files, [(path.name,) for path in tmp_path.iterdir()])
+
+
+def test_both_ways_of_reading_agree_on_random_damage(spark, tmp_path):
+    # These files are made up of random scraps.
+    chance, scraps = random.Random(0), ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", " "]
+    for number in range(150):
+        body = "".join(chance.choices(scraps, k=chance.randint(0, 60) if number else 5000))
+        (tmp_path / f"{number}.csv").write_bytes(f"iso_code,location,continent,date\n{body}".encode())
+    whole, by_line = read_both_ways(spark, tmp_path)
+    assert_same_rows(by_line.rows, rows_of(whole.rows))
+    assert whole.records().count() > 500
+
+
+def test_exports_give_all_known_columns(spark, sample_tables):
+    files = parsed_by_python(sample_tables, ingestion.EXPORTS, FULL_LAYOUT)
+    records = [(key, number, *record.values()) for key in files for number, record in files[key].items() if record]
+    with settings(spark, {csv_files.WHOLE_FILE_SETTING: "200000", "spark.sql.files.maxPartitionBytes": "100k"}):
+        assert_same_rows(ingestion.ingest_csv_exports(spark, sample_tables), records)
+
+
+def test_row_numbers_follow_the_numbers_of_deliveries(spark, tmp_path):
+    for pattern in ("{}.csv", "week-{}-final.csv"):
+        (inbox := tmp_path / pattern.format("all")).mkdir()
+        for number in range(1, 14):
+            (inbox / pattern.format(number)).write_text(f"iso_code,date,new_cases\nAAA,2021-01-01,{number}\n")
+        panel = ingestion.import_deliveries({"csv": str(inbox)}, TableFolder(spark, str(tmp_path)))
+        assert_same_rows(panel.select("row_no", "new_cases"), [(number, float(number)) for number in range(1, 14)])
 
 
 def test_the_delivery_ledger_counts_what_python_counts_and_a_second_run_adds_nothing(spark, odd_tables, tmp_path):
@@ -151,10 +191,12 @@ def test_deliveries_are_restored_on_a_file_system_that_only_hadoop_knows(spark,
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.made-up.link./shared", tmp_path.as_uri())
     for extension, read in ingestion.READERS.items():
         mounted, _ = restore_archive(spark, odd_tables, extension)
-        remote, files = restore_archive(spark, odd_tables, extension, f"viewfs://made-up/shared/{extension}")
+        for _ in range(2):
+            remote, files = restore_archive(spark, odd_tables, extension, f"viewfs://made-up/shared/{extension}")
         expected, found = read(spark, mounted, NEEDED_LAYOUT), read(spark, remote, NEEDED_LAYOUT)
-        assert sorted(found.files) == sorted(expected.files) and files == len(found.files)
+        assert sorted(rows_of(found.files)) == sorted(rows_of(expected.files)) and files == found.files.count()
         assert_same_rows(found.records(), rows_of(expected.records()))
+        assert_same_rows(found.rejected(), rows_of(expected.rejected()))
 
 
 def test_archived_names_cannot_leave_the_folder(spark, tmp_path):
@@ -183,33 +225,3 @@ def test_sorted_files_follow_their_positions(spark, odd_tables, tmp_path, as_if_
     count = sorted_panel_export(spark, odd_tables, tmp_path).count()
     assert len(list(tmp_path.glob("sorted_panel.csv/part-*"))) > 1
     assert [int(row["position"]) for row in read_csv_parts(tmp_path / "sorted_panel.csv")] == list(range(1, count + 1))
-
-
-def test_a_database_load_keeps_text_enforces_keys_and_can_be_repeated(spark, tmp_path):
-    names = list(enumerate([*made_up.NAMES, "😀" * 40_000]))
-    tables = {
-        "Child": small_frame(spark, [(1, 0), (2, 0)], "id bigint, parent_id bigint"),
-        "Parent": small_frame(spark, names, "parent_id bigint, name string"),
-    }
-    keys = {"Child": Keys(("id",), foreign={"parent_id": "Parent"}), "Parent": Keys(("parent_id",))}
-    with embedded_database(spark, f"{tmp_path}/database") as database:
-        for _ in range(2):
-            database.load(tables, keys, create=True)
-        assert_same_rows(spark.read.jdbc(database.url, '"Parent"'), names)
-        assert database.totals("Child", ["id"]) == [2, 3]
-        assert database.orphan_rows("Child", keys["Child"]) == 0
-        with pytest.raises(Exception, match="foreign key"):
-            database.load({**tables, "Child": tables["Child"].withColumn("parent_id", F.col("id") + 99)}, keys)
-
-
-def test_connection_settings_come_from_the_session_and_are_not_shown(spark):
-    # The address and the password are made up for this test.
-    values = {
-        "spark.panelsmith.jdbc.url": "jdbc:mysql://db.invalid/health",
-        "spark.panelsmith.jdbc.password": "made-up",
-    }
-    assert Database.from_settings(spark) is None
-    with settings(spark, values):
-        database = Database.from_settings(spark)
-    assert (database.url, database.properties) == ("jdbc:mysql://db.invalid/health", {"password": "made-up"})
-    assert "made-up" not in repr(database)

@@ -3,28 +3,74 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import time
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from panelsmith.plans import streams
+from panelsmith.presets.columns import NEEDED_LAYOUT
 from panelsmith.session import small_frame
 from panelsmith.streaming import reports
+from panelsmith.streaming.deliveries import DeliveryWatcher
 from panelsmith.streaming.replay import drain
 from panelsmith.streaming.tables import AppendTable, KeyedTable
+from tests import made_up
 from tests.support import assert_matches_sql, assert_same_rows
 
+FEED_JOBS = {
+    streams.stream_clean_epidemic: reports.FirstReports,
+    streams.stream_cumulative_repair: reports.RepairedSeries,
+    streams.stream_quality_monitor: reports.QualityMonitor,
+    streams.stream_continent_rollup: reports.MonthlyRollup,
+    streams.stream_outlier_alerts: reports.OutlierAlerts,
+}
 
-@pytest.mark.parametrize(
-    ("job", "kind"),
-    [
-        (streams.stream_clean_epidemic, reports.FirstReports),
-        (streams.stream_cumulative_repair, reports.RepairedSeries),
-        (streams.stream_quality_monitor, reports.QualityMonitor),
-        (streams.stream_continent_rollup, reports.MonthlyRollup),
-        (streams.stream_outlier_alerts, reports.OutlierAlerts),
-    ],
-)
+
+@pytest.fixture
+def scanned(monkeypatch):
+    """The folders that stream tables have opened since the list was last cleared."""
+    folders, scan = [], AppendTable._scan
+
+    def recording_scan(self, runs):
+        runs = list(runs)
+        folders.extend(run["path"] for run in runs)
+        return scan(self, runs)
+
+    monkeypatch.setattr(AppendTable, "_scan", recording_scan)
+    return folders
+
+
+@pytest.mark.parametrize("job", FEED_JOBS)
+def test_a_rerun_takes_in_what_the_feed_has_gained(spark, odd_tables, tmp_path, job):
+    tables = made_up.odd_tables()
+    job(spark, made_up.write_tables({**tables, "report_feed": tables["report_feed"][::2]}, tmp_path), tmp_path / "out")
+    assert_matches_sql(job(spark, odd_tables, tmp_path / "out").toArrow(), job.__name__, odd_tables)
+
+
+def test_reports_without_a_key_are_quarantined(spark, odd_tables, tmp_path):
+    streams.stream_clean_epidemic(spark, odd_tables, tmp_path)
+    feed = made_up.odd_tables()["report_feed"].filter(pc.field("iso_code").is_null() | pc.field("date").is_null())
+    keyless = {row["report_id"] for row in feed.to_pylist() if row["iso_code"] != "OWID_WRL"}
+    assert set(pq.read_table(tmp_path / "quarantine")["report_id"].to_pylist()) == keyless != set()
+
+
+def test_a_month_old_file_that_arrives_late_is_loaded_exactly_once(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    watcher = DeliveryWatcher(spark, str(inbox), str(tmp_path), NEEDED_LAYOUT, "date")
+    for name, age_in_days in (("fresh.csv", 0), ("old [copy] {1}.csv", 31)):
+        (inbox / name).write_text("iso_code,date\nAAA,2021-01-01\n")
+        os.utime(inbox / name, (time.time() - 86_400 * age_in_days,) * 2)
+        drain(spark, watcher.writer())
+    drain(spark, watcher.writer())
+    assert_same_rows(watcher.tables["raw"].read().select("file"), [("fresh.csv",), ("old [copy] {1}.csv",)])
+
+
+@pytest.mark.parametrize(("job", "kind"), FEED_JOBS.items())
 def test_a_stop_between_writing_and_saving_progress_doubles_nothing(
     spark, odd_tables, tmp_path, monkeypatch, job, kind
 ):
@@ -62,20 +108,42 @@ def test_a_correction_lowers_the_days_after_it(spark, tmp_path):
 def test_half_written_batches_are_invisible_and_are_written_again(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), spark.range(0).schema)
     table.append(spark.range(2), 0)
-    table.append(spark.range(2, 4), 1)
-    max(tmp_path.glob("*/_SUCCESS")).unlink()
+    with pytest.raises(Exception, match="made to fail"):
+        table.append(spark.range(2, 4).selectExpr("IF(id = 3, raise_error('made to fail'), id) AS id"), 1)
     assert table.read().count() == 2
-    table.append(spark.range(2, 4), 1)
+    for _ in range(2):
+        table.append(spark.range(2, 4), 1)
     assert_same_rows(table.read(), [(0,), (1,), (2,), (3,)])
 
 
-def test_snapshots_bound_what_readers_merge(spark, tmp_path):
-    batches = [
-        small_frame(spark, [("always", number), (f"once {number}", number)], "key string, value int")
-        for number in range(4)
+def test_compaction_bounds_the_folders_and_leaves_untouched_sections_alone(spark, tmp_path, scanned):
+    schema = spark.range(0).selectExpr("id", "id AS value").schema
+    log = AppendTable(spark, f"{tmp_path}/log", schema)
+    keyed = KeyedTable(spark, f"{tmp_path}/keyed", schema, ["id"], section=F.col("id") % 2)
+    batches = [[(0, 0), (1, 0)], *[[(0, number), (2 * number, number)] for number in range(1, 18)]]
+    for number, rows in enumerate(batches):
+        log.append(small_frame(spark, rows, schema), number)
+        keyed.upsert(small_frame(spark, rows, schema), number)
+    assert len(scanned) == len(set(scanned)) == 28 and not any("section=1" in folder for folder in scanned)
+    assert (len(log.read().inputFiles()), len(keyed.read().inputFiles())) == (4, 5)
+    assert_same_rows(log.read(), [row for rows in batches for row in rows])
+    assert_same_rows(keyed.read(), dict(row for rows in batches for row in rows).items())
+
+
+def test_a_batch_reads_only_the_sections_that_it_touches(spark, tmp_path, scanned):
+    schema = "id int, arrived date, code string, day date, figure double"
+    days = [dt.date(2021, month, 1) for month in range(1, 13)]
+    history = [(number, day, f"C{number}", day, 99.0) for number, day in enumerate(days)]
+    feed = reports.Feed(small_frame(spark, history, schema), "code", "day", "id", "arrived")
+    known = feed.reports.selectExpr("code", "'all' AS region", "'figure' AS column_name", "0D AS low", "1D AS high")
+    jobs = [
+        reports.RepairedSeries(feed, str(tmp_path), ["figure"]),
+        reports.MonthlyRollup(feed, str(tmp_path), known, "region", ["figure"]),
+        reports.OutlierAlerts(feed, str(tmp_path), known, ["figure"]),
     ]
-    table = KeyedTable(spark, str(tmp_path), batches[0].schema, ["key"], snapshot_every=3)
-    for number, batch in enumerate(batches):
-        table.upsert(batch, number)
-    assert_same_rows(table.read(), [("always", 3), *[(f"once {number}", number) for number in range(4)]])
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+    for job in jobs:
+        job.process(small_frame(spark, history, schema), 0)
+        scanned.clear()
+        job.process(small_frame(spark, history[:1], schema), 1)
+        assert len({folder.split("/")[-1] for folder in scanned}) == 1
+        assert job.read().count() == 12
