@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,13 +13,29 @@ from panelsmith.functions.numbers import clamp
 
 @dataclass(frozen=True)
 class PerHead:
-    """A measure per ``scale`` inhabitants. It is null where the population is null or 0."""
+    """A measure per ``scale`` inhabitants. It is null where the population is null or 0.
+
+    Over time, an entity's rate is that of its largest measure.
+    """
+
+    aggregation: ClassVar[str] = "MAX"
 
     name: str
     measure: str
     scale: int
     decimals: int
     population: str = "population"
+    unit: str = ""
+
+    @property
+    def measures(self) -> tuple[str, ...]:
+        """The measures from which the rate derives."""
+        return (self.measure,)
+
+    @property
+    def definition(self) -> str:
+        """The formula, for people."""
+        return f"{self.measure} / {self.population} * {self.scale}"
 
     def of(self, amount: Column | str, population: Column | str) -> Column:
         """The unrounded rate of any amount and population."""
@@ -36,13 +53,29 @@ class PerHead:
 
 @dataclass(frozen=True)
 class Percentage:
-    """``part`` in percent of ``whole``, within 0..100. A whole below ``min_whole`` says too little: null."""
+    """``part`` in percent of ``whole``, within 0..100. A whole below ``min_whole`` says too little: null.
+
+    Over time, it is worked out again from an entity's largest part and largest whole.
+    """
+
+    aggregation: ClassVar[str] = "RECOMPUTE"
 
     name: str
     part: str
     whole: str
     min_whole: float
     decimals: int
+    unit: str = ""
+
+    @property
+    def measures(self) -> tuple[str, ...]:
+        """The measures from which the percentage derives."""
+        return self.part, self.whole
+
+    @property
+    def definition(self) -> str:
+        """The formula, for people."""
+        return f"{self.part} / {self.whole} * 100, where {self.whole} is at least {self.min_whole:g}"
 
     def of(self, part: Column, whole: Column) -> Column:
         """The unrounded percentage of any part and whole."""

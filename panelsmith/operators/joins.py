@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.functions.sql import identifier
-from panelsmith.operators.skew import HotKeys, estimated_bytes
+from panelsmith.operators.skew import HotKeys, estimated_bytes, task_count
 from panelsmith.session import size_setting
 
 JoinKind = Literal["left", "inner", "left_semi", "left_anti"]
+MANY_PARTNERS = 1000
 
 
 def lookup(
@@ -43,6 +44,9 @@ def lookup(
 def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join two tables that may both repeat keys. Null matches null, and repeats multiply."""
     if _fits_broadcast(right):
+        if not right.groupBy(*on).count().where(F.col("count") > MANY_PARTNERS).isEmpty():
+            # Otherwise all the pairs of such a key would be made by the few tasks that scan its left rows.
+            left = left.repartition(task_count(left.sparkSession))
         return _join(left, F.broadcast(right), on, "left", nulls_match=True)
     keys = list(on)
     hot_left, hot_right = HotKeys.find(left, on), HotKeys.find(right, on)
@@ -60,11 +64,10 @@ def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     return _join(left, right, keys, "left", nulls_match=True).drop("_piece", "_salt")
 
 
-def count_pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> int:
-    """How many rows :func:`pair_up` would give, worked out from the rows per key without forming any pair."""
-    sides = left.select(*on, F.expr("1 AS _left")).union(right.select(*on, F.expr("0 AS _left")))
-    per_key = sides.groupBy(*on).agg(F.expr("sum(_left) * greatest(sum(1 - _left), 1) AS _pairs"))
-    return per_key.selectExpr("coalesce(sum(_pairs), 0)").first()[0]
+def with_pair_count(left: DataFrame, right: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """Add the column ``name``: how many rows :func:`pair_up` would make of each left row. No pair is formed."""
+    partners = right.groupBy(*on).agg(F.count("*").alias(name))
+    return lookup(left, partners, on, nulls_match=True).fillna({name: 1})
 
 
 def _spread(skewed: DataFrame, other: DataFrame, on: Sequence[str], hot: HotKeys) -> tuple[DataFrame, DataFrame]:

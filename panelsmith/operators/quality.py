@@ -215,7 +215,7 @@ def route(
     """Split a table into accepted rows and refused ones with their ``verdict``. No value changes, not even NaN.
 
     The verdict names the first gate with a rule that the row breaks. Of the rows that pass all
-    gates, the first of each key is accepted and any other is a ``repeat``.
+    gates, the first of each key is accepted and any other is a ``repeat``. Only those rows are shuffled, once.
     """
 
     def broken(rules: Sequence[Rule]) -> Column:
@@ -224,11 +224,8 @@ def route(
     refusal = F.coalesce(*[F.when(broken(rules), name) for name, rules in gates.items()], F.lit(None).cast("string"))
     gated = nan_to_null(df.withColumn("_original", F.struct("*"))).select("_original.*", refusal.alias("verdict"))
     passing = gated.where("verdict IS NULL").drop("verdict")
-    scanned = Series.plan(passing, key, [row_id]).scan(passing, {"_has_earlier": largest(F.lit(True))})
-    repeats = materialize(scanned.where("_has_earlier").select(F.col(row_id).alias("_repeat")))
-    is_repeat = F.col(row_id) == F.col("_repeat")
-    repeated = passing.join(repeats, is_repeat, "left_semi").withColumn("verdict", F.lit("repeat"))
-    return passing.join(repeats, is_repeat, "left_anti"), gated.where("verdict IS NOT NULL").unionByName(repeated)
+    judged = materialize(Series.plan(passing, key, [row_id]).scan(passing, {"verdict": largest(F.lit("repeat"))}))
+    return judged.where("verdict IS NULL").drop("verdict"), gated.unionByName(judged).where("verdict IS NOT NULL")
 
 
 def quick_scores(df: DataFrame, key: Sequence[str] = (), flows: Sequence[str] = ()) -> DataFrame:

@@ -152,10 +152,16 @@ class Numbering(Series):
 
     @classmethod
     def plan(
-        cls, df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "number", after: int = 0
+        cls,
+        df: DataFrame,
+        group: Sequence[str],
+        order: Sequence[str],
+        name: str = "number",
+        after: int = 0,
+        rows: int | None = None,
     ) -> Numbering:
-        """Plan to count from ``after + 1``. This reads the sort columns of ``df`` up to three times."""
-        rows = df.count()
+        """Plan to count from ``after + 1``. This reads the sort columns twice, and counts unless given ``rows``."""
+        rows = df.count() if rows is None else rows
         blocks = skew.tasks_for(df.sparkSession, rows)
         sample = skew.sample_keys(df, group, skew.sort_key(df, [*group, *order]), rows) if blocks > 1 else []
         plan = cls._cut_at(group, order, [sample[len(sample) * cut // blocks] for cut in range(1, blocks) if sample])

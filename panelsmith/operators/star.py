@@ -9,7 +9,7 @@ import datetime as dt
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from enum import Enum
-from typing import Any
+from typing import Any, NamedTuple
 
 from panelsmith.functions.rates import Percentage, PerHead, Rate
 
@@ -31,6 +31,7 @@ class Measure:
     name: str
     additivity: Additivity = Additivity.ADDITIVE
     definition: str = ""
+    unit: str = ""
 
     @property
     def rule(self) -> str:
@@ -38,10 +39,21 @@ class Measure:
         return f"{self.additivity.name.lower()} [{self.additivity.value}]"
 
 
+class GlossaryEntry(NamedTuple):
+    """The meaning of a fact column, and how it may be aggregated."""
+
+    column_name: str
+    definition: str
+    unit: str
+    additivity: str
+    aggregation: str
+
+
 @dataclass(frozen=True)
 class Dimension:
-    """A hierarchy of ``levels``, finest first, with further numeric ``attributes`` of the finest.
+    """A hierarchy of ``levels``, finest first, with further ``attributes`` of the finest.
 
+    Attributes that have one of the ``units`` are numbers and are parsed as such; the others keep their type.
     A dimension with an ``epoch`` is a calendar, which also counts its days from that one.
     """
 
@@ -50,6 +62,7 @@ class Dimension:
     levels: tuple[str, ...]
     attributes: tuple[str, ...] = ()
     epoch: dt.date | None = None
+    units: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     @property
     def natural_key(self) -> str:
@@ -106,6 +119,16 @@ class Star:
         parents = {each.surrogate_key: each.name for each in self.dimensions}
         return {**tables, self.fact: Keys((self.surrogate_key,), self.foreign_keys, parents)}
 
+    def glossary(self) -> list[GlossaryEntry]:
+        """What report authors must know of each measure and each rate. No rate may be summed."""
+        measures = [
+            GlossaryEntry(each.name, each.definition, each.unit, each.additivity.name.lower(), each.additivity.value)
+            for each in self.measures
+        ]
+        never = Additivity.NON_ADDITIVE.name.lower()
+        rates = [GlossaryEntry(each.name, each.definition, each.unit, never, each.aggregation) for each in self.rates]
+        return measures + rates
+
     def describe(self) -> dict[str, Any]:
         """The star as a JSON document."""
         tables: dict[str, dict[str, Any]] = {
@@ -115,15 +138,20 @@ class Star:
         for each in self.dimensions:
             epoch = each.epoch and each.epoch.isoformat()
             tables[each.name] |= {"levels": list(each.levels), "attributes": list(each.attributes), "epoch": epoch}
+            tables[each.name]["units"] = dict(each.units)
         measures = {
             each.name: {
                 "additivity": each.additivity.name.lower(),
                 "aggregation": each.additivity.value,
                 "definition": each.definition,
+                "unit": each.unit,
             }
             for each in self.measures
         }
-        rates = [{"kind": type(rate).__name__, "terms": asdict(rate)} for rate in self.rates]
+        rates = [
+            {"kind": type(rate).__name__, "terms": asdict(rate), "aggregation": rate.aggregation, "summable": False}
+            for rate in self.rates
+        ]
         dimensions = [each.name for each in self.dimensions]
         return {"fact": self.fact, "dimensions": dimensions, "tables": tables, "measures": measures, "rates": rates}
 
@@ -134,14 +162,17 @@ class Star:
         def dimension(name: str) -> Dimension:
             table = description["tables"][name]
             epoch = table["epoch"] and dt.date.fromisoformat(table["epoch"])
-            return Dimension(name, table["surrogate_key"], tuple(table["levels"]), tuple(table["attributes"]), epoch)
+            levels, attributes = tuple(table["levels"]), tuple(table["attributes"])
+            # A description that lists no units at all has only numeric attributes.
+            units = table.get("units", dict.fromkeys(attributes, ""))
+            return Dimension(name, table["surrogate_key"], levels, attributes, epoch, units)
 
         return cls(
             description["fact"],
             description["tables"][description["fact"]]["surrogate_key"],
             tuple(map(dimension, description["dimensions"])),
             tuple(
-                Measure(name, Additivity[entry["additivity"].upper()], entry["definition"])
+                Measure(name, Additivity[entry["additivity"].upper()], entry["definition"], entry.get("unit", ""))
                 for name, entry in description["measures"].items()
             ),
             tuple(_RATE_KINDS[rate["kind"]](**rate["terms"]) for rate in description["rates"]),

@@ -1,18 +1,24 @@
-"""Jobs that merge new deliveries into the loaded warehouse without rebuilding it.
+"""Jobs that keep the loaded warehouse right without rebuilding it: compare, merge and repair.
 
-Each publishes its result as a new version of a :class:`VersionedTable`, so the inputs and any
+A merge publishes its result as a new version of a :class:`VersionedTable`, so the inputs and any
 earlier result stay readable whatever happens, and running again completes the merge.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelsmith.operators.cleaning import Recipe
+from panelsmith.operators.differences import delivery_changes
 from panelsmith.operators.dimensions import LOAD_STAMP, members, stamped
 from panelsmith.operators.duplicates import deduplicate
+from panelsmith.operators.integrity import require_constraints
 from panelsmith.operators.merge import upsert, with_surrogate_key
 from panelsmith.operators.relational import all_present
+from panelsmith.operators.repair import repair_star
+from panelsmith.operators.rollups import flatten
 from panelsmith.plans.inputs import (
     QUARANTINE,
     STAGED_TABLES,
@@ -21,11 +27,12 @@ from panelsmith.plans.inputs import (
     output_folder,
     read_tables,
     report_feed,
+    staged,
 )
-from panelsmith.presets.columns import FLOWS, KEY, LOCATIONS, MEASURES, PLACE, ROW_ID
-from panelsmith.presets.star import LOADED_STAR
+from panelsmith.presets.columns import DAILY_MEASURES, FLOWS, KEY, LOCATIONS, MEASURES, PLACE, ROW_ID
+from panelsmith.presets.star import LOADED_STAR, STAR
 from panelsmith.session import run_together
-from panelsmith.sources.tables import TableFolder
+from panelsmith.sources.tables import TableFolder, compacted
 from panelsmith.sources.versions import VersionedTable
 
 
@@ -62,3 +69,31 @@ def extend_dim_location(spark: SparkSession, data_dir: str, output_dir: str | No
     merged = upsert(loaded, members(delivered, dimension, ROW_ID), [PLACE], dimension.surrogate_key, order=[ROW_ID])
     table = VersionedTable(spark, f"{output_folder(spark, output_dir, 'merged_places')}/{dimension.name}")
     return table.publish(stamped(merged)).drop(LOAD_STAMP)
+
+
+def diff_staged_vs_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every place and day that a staged delivery adds, withdraws or revises, or that was loaded more than once.
+
+    The column ``cases_delta`` adds up to the difference between the new cases of the two sides.
+    """
+    tables = staged(spark, data_dir, *DAILY_MEASURES)
+    delivered = [tables[name].select(ROW_ID, *KEY, *measures) for name, measures in DAILY_MEASURES.items()]
+    loaded = flatten(loaded_star(spark, data_dir), LOADED_STAR).select(*KEY, *MEASURES)
+    return delivery_changes(delivered, loaded, KEY, ROW_ID, "new_cases").withColumnRenamed("delta", "cases_delta")
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a copy of the loaded star that keeps its keys and has coherent measures, and return its fact.
+
+    Doubled dimension rows are merged, repeated facts removed, and orphans written to ``quarantine``; ``repair_log``
+    lists every change. The written star is then checked against all its constraints.
+    """
+    repaired = repair_star(dict(zip(STAR.keys(), loaded_star(spark, data_dir).values(), strict=True)), STAR)
+    target, loaded_at = TableFolder(spark, output_folder(spark, output_dir, "repaired_star")), dt.datetime.now(dt.UTC)
+    tables = {name: stamped(table, loaded_at) for name, table in repaired.tables.items()}
+    fact = tables.pop(STAR.fact)
+    target.write_all({**tables, QUARANTINE: compacted(repaired.quarantine), "repair_log": compacted(repaired.log)})
+    target.write(STAR.fact, fact)
+    written = target.read_all(STAR.keys())
+    require_constraints(written, STAR.keys())
+    return written[STAR.fact].drop(LOAD_STAMP)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelsmith.operators.relational import aggregate_columns, union_labelled
+from panelsmith.operators.relational import aggregate_columns, existing, union_labelled
 from panelsmith.operators.rollups import flatten
+from panelsmith.operators.star import GlossaryEntry
 from panelsmith.plans.inputs import loaded_star, output_folder
 from panelsmith.presets.columns import DAY, MEASURES, PLACE_LEVELS
 from panelsmith.presets.star import COLUMN_COMMENTS, LOADED_STAR
@@ -41,15 +42,15 @@ def warehouse_manifest(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def measure_glossary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a CSV glossary for report authors: what each measure means, how to aggregate it, and its range."""
-    entries = [
-        (measure.name, measure.definition, measure.additivity.name.lower(), measure.additivity.value)
-        for measure in LOADED_STAR.measures
-    ]
-    schema = "column_name string, definition string, additivity string, aggregation string"
+    """Write a CSV glossary for report authors: each measure's and rate's meaning, unit, aggregation and range.
+
+    Rates that the fact does not store have no range.
+    """
+    entries = small_frame(spark, LOADED_STAR.glossary(), ", ".join(f"{name} string" for name in GlossaryEntry._fields))
     statistics = {"filled_share": "try_divide(count({0}), count(*))", "min_value": "min({0})", "max_value": "max({0})"}
-    observed = aggregate_columns(read_table(spark, data_dir, LOADED_STAR.fact), LOADED_STAR.measure_names(), statistics)
-    glossary = small_frame(spark, entries, schema).join(observed, "column_name")
+    fact = read_table(spark, data_dir, LOADED_STAR.fact)
+    stored = existing(fact, [entry.column_name for entry in LOADED_STAR.glossary()])
+    glossary = entries.join(aggregate_columns(fact, stored, statistics), "column_name", "left")
     target = TableFolder(spark, output_folder(spark, output_dir, "glossary"), "csv")
     return target.store("glossary", glossary.withColumnRenamed("column_name", "measure"))
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelsmith.operators import rollups
-from panelsmith.plans.inputs import loaded_star
+from panelsmith.operators.context import entity_rates, linear_relations
+from panelsmith.plans.inputs import loaded_star, output_folder, read_tables
 from panelsmith.presets.star import LOADED_STAR
+from panelsmith.sources.manifest import MANIFEST, refresh_manifest
+from panelsmith.sources.tables import TableFolder
 
 
 def star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +45,24 @@ def carried_totals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each continent's running totals for every day, carrying places over days on which they did not report."""
     totals = rollups.carried_totals(loaded_star(spark, data_dir), LOADED_STAR, "continent")
     return totals.withColumnRenamed("entities", "places")
+
+
+def rates_by_context(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Relate each place's five rates to its density, wealth, age, hospital beds and development.
+
+    Writes ``place_rates``, and a ``manifest.json`` with every unit and with how each rate may be aggregated.
+    Returns the correlation and the least-squares slope of each rate on each attribute, over the places with both.
+    """
+    star, names = LOADED_STAR, [LOADED_STAR.entity.name, LOADED_STAR.fact]
+    tables = dict(zip(names, read_tables(spark, data_dir, names), strict=True))
+    target = TableFolder(spark, output_folder(spark, output_dir, "place_rates"))
+    places = target.store("place_rates", entity_rates(tables, star))
+    refresh_manifest(spark, f"{target.folder}/{MANIFEST}", star.describe())
+
+    def declared(term: str) -> Column:
+        return F.coalesce(*[F.when(F.col("rate") == rate.name, getattr(rate, term)) for rate in star.rates]).alias(term)
+
+    context = [name for name in star.entity.units if name not in star.populations]
+    relations = linear_relations(places, [rate.name for rate in star.rates], context)
+    named = relations.withColumnsRenamed({"outcome": "rate", "predictor": "attribute", "n": "places"})
+    return named.select("rate", "attribute", *map(declared, ["unit", "aggregation"]), "places", "correlation", "slope")

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelsmith.functions.numbers import sum_or_zero
-from panelsmith.operators.dimensions import Calendar, build_dimension, stamped
+from panelsmith.operators.dimensions import LOAD_STAMP, Calendar, build_dimension, stamped
 from panelsmith.operators.facts import KeyedRows, OrphanError, OrphanPolicy, plain_fact, repaired_fact, resolve_keys
 from panelsmith.operators.integrity import require_integrity
-from panelsmith.operators.joins import count_pairs, lookup, pair_up
+from panelsmith.operators.joins import lookup, pair_up, with_pair_count
 from panelsmith.operators.relational import all_present, complete_rows, union_all, union_labelled
 from panelsmith.operators.rollups import yearly_ranking
 from panelsmith.operators.star import Star
@@ -25,12 +24,13 @@ from panelsmith.presets.columns import EPIDEMIC, KEY, LOCATIONS, MEASURES, NEEDE
 from panelsmith.presets.recipes import AUDITED_RECIPES
 from panelsmith.presets.star import DAYS, PLACES, STAR
 from panelsmith.runs import LoggedStep, StepLog, run_stages, version_of_files
-from panelsmith.session import run_together
+from panelsmith.session import run_together, with_totals
 from panelsmith.sources.manifest import MANIFEST, refresh_manifest, table_entries
 from panelsmith.sources.tables import TableFolder, compacted
 from panelsmith.storage import materialize, read_json
 
 STEP_LOG = "step_log"
+KEYLESS_PREVENTION = "keyless_prevention"
 # A joined row is named by the rows that it came from.
 JOINED_ROW_ID = ("epidemic_row_no", "prevention_row_no")
 
@@ -59,11 +59,11 @@ def model_star_lenient(spark: SparkSession, data_dir: str, output_dir: str | Non
         lambda: materialize(build_dimension(tables[LOCATIONS], PLACES, ROW_ID)),
     )
     keyed = _keyed_measures(tables, STAR, entities, calendar)
-    fact = plain_fact(keyed.admitted("drop"), STAR, JOINED_ROW_ID)
+    fact = plain_fact(keyed.admitted("drop"), STAR, JOINED_ROW_ID, keyed.admitted_count)
 
     target = TableFolder(spark, output_folder(spark, output_dir, "star_model"), "csv")
     target.write_all({DAYS.name: calendar.table(spark, DAYS), PLACES.name: entities, STAR.fact: fact})
-    counts = {DAYS.name: calendar.days, PLACES.name: entities.count(), STAR.fact: keyed.count - keyed.orphan_count}
+    counts = {DAYS.name: calendar.days, PLACES.name: entities.count(), STAR.fact: keyed.admitted_count}
     refresh_manifest(spark, f"{target.folder}/{MANIFEST}", STAR.describe(), table_entries(target, counts))
     return target.read(STAR.fact, fact.schema)
 
@@ -117,33 +117,38 @@ def load_warehouse(clean: Mapping[str, DataFrame], target: TableFolder, policy:
     """Build the star from the three clean tables, verify it, write it to ``target``, and return its fact.
 
     Key names, measures and rates come from the target's ``manifest.json``, which is created if it
-    is absent and refreshed at the end. Under ``drop``, rows that lack a key go to ``quarantine``;
-    under ``fail`` they raise :class:`OrphanError` before any table is written. The step log is
-    written as CSV either way.
+    is absent and refreshed at the end. Under ``drop``, rows that lack a key go to ``quarantine``,
+    where their ``pairs`` add up to the logged orphans, and prevention rows without a code or a date go to
+    ``keyless_prevention``. Under ``fail``, orphans raise :class:`OrphanError` before any table is written.
+    The step log is written as CSV either way.
     """
     spark, manifest, steps = target.spark, f"{target.folder}/{MANIFEST}", StepLog()
     if "fact" not in read_json(spark, manifest):
         refresh_manifest(spark, manifest, STAR.describe())
     star = Star.from_description(read_json(spark, manifest))
     try:
-        tables, quarantine = _build_star(clean, star, policy, steps)
-        counts = {entry.step: entry.rows_out for entry in steps.steps if entry.kind == "transform"}
+        tables, set_aside = _build_star(clean, star, policy, steps)
+        built = {entry.step: entry for entry in steps.steps if entry.kind == "transform"}
+        counts = {name: entry.rows_out for name, entry in built.items()}
+        fact, repairs = with_totals(tables[star.fact], F.col("repairs"))
+        tables[star.fact] = fact.drop("repairs")
         with steps.timed("all tables", "load") as step:
             step.rows_in = step.rows_out = sum(counts.values())
             loaded_at = dt.datetime.now(dt.UTC)
             outputs = {name: stamped(table, loaded_at) for name, table in tables.items()}
-            target.write_all({**outputs, QUARANTINE: compacted(quarantine)})
+            target.write_all(outputs | {name: compacted(rows) for name, rows in set_aside.items()})
             step.note = f"{len(tables)} tables written to {target.folder}"
+            built[star.fact].note = f"{repairs()[0]} cumulative values repaired; {built[star.fact].note}"
     finally:
         TableFolder(spark, target.folder, "csv").write(STEP_LOG, steps.table(spark))
     refresh_manifest(spark, manifest, table_entries(target, counts))
-    return tables[star.fact]
+    return target.read(star.fact, outputs[star.fact].schema).drop(LOAD_STAMP)
 
 
 def _build_star(
     clean: Mapping[str, DataFrame], star: Star, policy: OrphanPolicy, steps: StepLog
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The verified tables of the star, and the orphans that were left out."""
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The verified tables of the star, the fact with its ``repairs``, and the tables of rows that were left out."""
     spark, sizes, tables = clean[EPIDEMIC].sparkSession, {}, {}
     for name in (LOCATIONS, EPIDEMIC, PREVENTION):
         with steps.timed(name, "extract") as step:
@@ -164,30 +169,29 @@ def _build_star(
     with steps.timed(star.fact, "transform") as step:
         keyed = _keyed_measures(clean, star, entities, calendar)
         step.rows_in, step.orphan_rows = keyed.count, keyed.orphan_count
-        fact = materialize(repaired_fact(keyed.admitted(policy), star, JOINED_ROW_ID))
-        tables[star.fact] = fact.drop("repairs")
-        totals = fact.select(F.count("*"), sum_or_zero("repairs"))
-        (step.rows_out, repairs), _ = run_together(spark, totals.first, partial(require_integrity, tables, star))
-        step.note = f"{repairs} cumulative values repaired; all keys found in their dimensions"
-    return tables, keyed.orphans()
+        admitted, step.rows_out = keyed.admitted(policy), keyed.admitted_count
+        tables[star.fact], _ = run_together(
+            spark,
+            partial(repaired_fact, admitted, star, JOINED_ROW_ID, keyed.admitted_count),
+            partial(require_integrity, {**tables, star.fact: admitted}, star),
+        )
+        step.note = "all keys found in their dimensions"
+    keyless = clean[PREVENTION].where(~all_present([star.entity.natural_key, star.calendar.natural_key]))
+    return tables, {QUARANTINE: keyed.orphans(), KEYLESS_PREVENTION: keyless}
 
 
 def _keyed_measures(tables: Mapping[str, DataFrame], star: Star, entities: DataFrame, calendar: Calendar) -> KeyedRows:
     """The two daily tables joined, with their foreign keys.
 
     Rows without a code or a date are orphans anyway, and pairing them would take the square of their
-    number. So they are counted as the pairs that they stand for, but quarantined once each.
+    number. So each such epidemic row comes once, with the number of ``pairs`` that it stands for.
     """
     key = [star.entity.natural_key, star.calendar.natural_key]
     epidemic, prevention = (complete_rows(table, key) for table in _daily_tables(tables))
     keyless = [table.where(~all_present(key)) for table in _daily_tables(tables)]
-
-    def paired() -> KeyedRows:
-        resolved = resolve_keys(pair_up(epidemic, prevention, key), star, entities, calendar, keys_like=epidemic)
-        return KeyedRows.of(resolved, star.foreign_keys, JOINED_ROW_ID)
-
-    keyed, keyless_pairs = run_together(entities.sparkSession, paired, partial(count_pairs, *keyless, key))
-    return keyed.with_orphans(union_all(keyless), keyless_pairs)
+    paired = resolve_keys(pair_up(epidemic, prevention, key), star, entities, calendar, keys_like=epidemic)
+    rows = union_all([paired.withColumn("pairs", F.lit(1)), with_pair_count(*keyless, key, "pairs")])
+    return KeyedRows.of(rows, star.foreign_keys, JOINED_ROW_ID, weight="pairs")
 
 
 def _daily_tables(tables: Mapping[str, DataFrame]) -> list[DataFrame]:

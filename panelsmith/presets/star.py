@@ -6,7 +6,15 @@ from panelsmith.functions.rates import Percentage, PerHead
 from panelsmith.operators.star import Additivity, Dimension, Measure, Star
 from panelsmith.presets.columns import ATTRIBUTES, EPOCH, PLACE_LEVELS, TIME_LEVELS
 
-PLACES = Dimension("Dim_Location_Context", "location_sk", PLACE_LEVELS, ATTRIBUTES)
+ATTRIBUTE_UNITS = {
+    "population": "inhabitants",
+    "population_density": "inhabitants per square kilometre",
+    "gdp_per_capita": "US dollars per inhabitant",
+    "median_age": "years",
+    "hospital_beds_per_thousand": "beds per thousand inhabitants",
+    "human_development_index": "index from 0 to 1",
+}
+PLACES = Dimension("Dim_Location_Context", "location_sk", PLACE_LEVELS, ATTRIBUTES, units=ATTRIBUTE_UNITS)
 DAYS = Dimension("Dim_Time", "time_sk", TIME_LEVELS, epoch=EPOCH)
 
 STAR = Star(
@@ -14,20 +22,20 @@ STAR = Star(
     surrogate_key="fact_sk",
     dimensions=(PLACES, DAYS),
     measures=(
-        Measure("new_cases", Additivity.ADDITIVE, "Cases confirmed on the day"),
-        Measure("total_cases", Additivity.SEMI_ADDITIVE, "Cases confirmed up to the day"),
-        Measure("new_deaths", Additivity.ADDITIVE, "Deaths reported on the day"),
-        Measure("total_deaths", Additivity.SEMI_ADDITIVE, "Deaths reported up to the day"),
-        Measure("people_vaccinated", Additivity.SEMI_ADDITIVE, "People with at least one dose by the day"),
-        Measure("new_tests", Additivity.ADDITIVE, "Tests carried out on the day"),
-        Measure("stringency_index", Additivity.NON_ADDITIVE, "Strictness of containment policies, from 0 to 100"),
+        Measure("new_cases", Additivity.ADDITIVE, "Cases confirmed on the day", "cases"),
+        Measure("total_cases", Additivity.SEMI_ADDITIVE, "Cases confirmed up to the day", "cases"),
+        Measure("new_deaths", Additivity.ADDITIVE, "Deaths reported on the day", "deaths"),
+        Measure("total_deaths", Additivity.SEMI_ADDITIVE, "Deaths reported up to the day", "deaths"),
+        Measure("people_vaccinated", Additivity.SEMI_ADDITIVE, "People with at least one dose by the day", "people"),
+        Measure("new_tests", Additivity.ADDITIVE, "Tests carried out on the day", "tests"),
+        Measure("stringency_index", Additivity.NON_ADDITIVE, "Strictness of containment", "index from 0 to 100"),
     ),
     rates=(
-        PerHead("cases_per_million", "total_cases", scale=1_000_000, decimals=2),
-        PerHead("deaths_per_million", "total_deaths", scale=1_000_000, decimals=2),
-        PerHead("tests_per_thousand", "new_tests", scale=1_000, decimals=4),
-        PerHead("vaccination_coverage_pct", "people_vaccinated", scale=100, decimals=2),
-        Percentage("cfr_pct", part="total_deaths", whole="total_cases", min_whole=100, decimals=3),
+        PerHead("cases_per_million", "total_cases", scale=1_000_000, decimals=2, unit="per million inhabitants"),
+        PerHead("deaths_per_million", "total_deaths", scale=1_000_000, decimals=2, unit="per million inhabitants"),
+        PerHead("tests_per_thousand", "new_tests", scale=1_000, decimals=4, unit="per thousand inhabitants"),
+        PerHead("vaccination_coverage_pct", "people_vaccinated", scale=100, decimals=2, unit="percent of population"),
+        Percentage("cfr_pct", "total_deaths", "total_cases", min_whole=100, decimals=3, unit="percent of cases"),
     ),
 )
 

@@ -10,7 +10,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,6 +56,13 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
+def with_totals(df: DataFrame, *values: Column) -> tuple[DataFrame, Callable[[], list[int]]]:
+    """``df``, and a function that gives the sums of ``values`` once ``df`` has been written. It costs no extra pass."""
+    observation = Observation()
+    sums = [F.sum(value).alias(f"total_{index}") for index, value in enumerate(values)]
+    return df.observe(observation, *sums), lambda: [observation.get[f"total_{at}"] or 0 for at in range(len(values))]
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -1,22 +1,29 @@
-"""Loading tables into a relational database over JDBC, and asking the database what arrived."""
+"""Loading tables into a relational database over JDBC, all or nothing, and asking the database what arrived.
+
+The executors write to staging tables. One transaction then moves the rows into the real tables, so
+readers see either all of a load or none of it, and the tables keep their grants, indexes and views.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
 import graphlib
 import logging
 import sys
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from decimal import Decimal
 from functools import partial
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelsmith.functions.numbers import clamp
+from panelsmith.operators.dimensions import LOAD_STAMP
 from panelsmith.operators.star import Keys
 from panelsmith.session import run_together, runs_locally
 from panelsmith.storage import qualified
@@ -24,6 +31,7 @@ from panelsmith.storage import qualified
 log = logging.getLogger(__name__)
 
 SETTING_PREFIX = "spark.panelsmith.jdbc."
+TARGET_SETTING_PREFIX = "spark.panelsmith.{}.jdbc."
 LOAD_ATTEMPTS = 3
 
 COLUMN_TYPES = {
@@ -32,11 +40,15 @@ COLUMN_TYPES = {
     "double": "DOUBLE PRECISION",
     "boolean": "BOOLEAN",
     "date": "DATE",
+    "timestamp": "TIMESTAMP",
+    "string": "CLOB",
+}
+# Where databases depart from those standard types, by the scheme of the JDBC URL.
+OWN_TYPES = {
+    "mysql": {"string": "LONGTEXT CHARACTER SET utf8mb4", "timestamp": "DATETIME(6)"},
+    "postgresql": {"string": "TEXT"},
 }
-# The type for text of any length, by the scheme of the JDBC URL.
-TEXT_TYPES = {"mysql": "LONGTEXT CHARACTER SET utf8mb4", "postgresql": "TEXT"}
-STANDARD_TEXT_TYPE = "CLOB"
-# Those types cannot be indexed, so text in a key is bounded.
+# Text of any length cannot be indexed, so text in a key is bounded.
 KEY_TEXT_TYPE = "VARCHAR(255)"
 
 # Derby gets no log file in the working folder and a larger cache. More writers would only queue for its locks.
@@ -49,117 +61,198 @@ EMBEDDED_CONNECTIONS = 2
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings. ``properties`` holds the user, the password and any other JDBC option."""
+    """Connection settings. ``properties`` holds the user, the password, the ``driver`` and any other JDBC option."""
 
     spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    schema: str | None = None
     batch_size: int = 10_000
     max_connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database | None:
-        """The database named by the session's ``spark.panelsmith.jdbc.*`` settings, if they hold a ``url``."""
+    def from_settings(cls, spark: SparkSession, target: str | None = None) -> Database | None:
+        """The database named by the session's ``spark.panelsmith.jdbc.*`` settings, if they hold a ``url``.
+
+        Settings under ``spark.panelsmith.<target>.jdbc.`` take precedence.
+        """
+        prefixes = [SETTING_PREFIX, TARGET_SETTING_PREFIX.format(target)] if target else [SETTING_PREFIX]
         settings = {
-            key.removeprefix(SETTING_PREFIX): value
+            key.removeprefix(prefix): value
+            for prefix in prefixes
             for key, value in spark.conf.getAll.items()
-            if key.startswith(SETTING_PREFIX)
+            if key.startswith(prefix)
         }
-        return cls(spark, settings.pop("url"), settings) if "url" in settings else None
-
-    def load(self, tables: Mapping[str, DataFrame], keys: Mapping[str, Keys], create: bool = False) -> None:
-        """Make the database's tables hold exactly these rows, loading parents before children.
-
-        Earlier rows are deleted first, children before parents, so a second run doubles nothing.
-        With ``create``, absent tables are created with their primary, unique and foreign keys.
+        url, schema = settings.pop("url", None), settings.pop("schema", None)
+        return cls(spark, url, settings, schema) if url else None
+
+    def load(
+        self, tables: Mapping[str, DataFrame], keys: Mapping[str, Keys], create: bool = False, replace: bool = False
+    ) -> None:
+        """Stage and publish the tables in one go; see :meth:`staged`."""
+        with self.staged(tables, keys, create, replace) as publish:
+            publish()
+
+    @contextmanager
+    def staged(
+        self, tables: Mapping[str, DataFrame], keys: Mapping[str, Keys], create: bool = False, replace: bool = False
+    ) -> Iterator[Callable[[], None]]:
+        """Write staging tables, and give a function that publishes them, parents before children.
+
+        Earlier rows are deleted only with ``replace``. Otherwise rows are appended, but for those that are
+        already there with the same keys, numbers and dates: a second run doubles nothing, and a row that
+        contradicts an earlier one breaks the primary key, which undoes the whole load. With ``create``, an
+        absent schema, absent tables with their ``keys``, and absent columns are created. Few databases have
+        infinity, so the largest finite number stands in for it.
         """
-        generations = list(_parents_first(keys))
-        names = [name for generation in generations for name in generation]
-        absent = [name for name in names if create and not self._has_table(name)]
-        self._execute([self._create_table(name, tables[name], keys[name]) for name in absent])
-        self._execute([self._delete_rows(name) for name in reversed(names) if name not in absent])
-        # Rows that arrive in key order touch few index pages.
-        ordered = {name: tables[name].sortWithinPartitions(*keys[name].primary) for name in names}
-        for generation in generations:
-            run_together(self.spark, *[partial(self._append, name, ordered[name]) for name in generation])
-
-    def totals(self, table: str, summed: Sequence[str] = ()) -> list[int]:
-        """The table's number of rows, followed by the sum of each listed column."""
-        sums = [f"COALESCE(SUM({self._quoted(column)}), 0)" for column in summed]
-        return self._numbers(f"SELECT {', '.join(['COUNT(*)', *sums])} FROM {self._quoted(table)}")
+        parents = {name: set(keys[name].foreign.values()) & set(tables) if name in keys else () for name in tables}
+        names = list(graphlib.TopologicalSorter(parents).static_order())
+        staging = {name: f"staging_{uuid.uuid4().hex}" for name in names}
+
+        def publish() -> None:
+            changes = [sql for name in names if create for sql in self._prepare(name, tables[name], keys.get(name))]
+            changes += [f"DELETE FROM {self._table(name)}" for name in reversed(names) if replace]
+            for name in names:
+                may_hold_rows = not replace and self.columns(name)
+                changes.append(self._copy(staging[name], name, tables[name], keys.get(name) if may_hold_rows else None))
+            self._execute(changes)
+
+        if create and self.schema and not self._has_schema():
+            self._execute([f"CREATE SCHEMA {self._quoted(self.schema)}"])
+        self._execute([self._create_table(staging[name], tables[name], None) for name in names])
+        try:
+            run_together(self.spark, *[partial(self._fill, staging[name], tables[name]) for name in names])
+            yield publish
+        finally:
+            self._execute([f"DROP TABLE {self._table(name)}" for name in staging.values()])
+
+    def columns(self, table: str) -> list[str]:
+        """The columns of a table; none if it is absent."""
+        with self._connection() as connection:
+            about = connection.getMetaData()
+            mark = about.getSearchStringEscape() or ""
+            catalog, schema = connection.getCatalog(), connection.getSchema()
+            if self.schema:
+                catalog, schema = (self.schema, None) if self._scheme == "mysql" else (catalog, self.schema)
+            pattern = table.replace(mark, 2 * mark) if mark else table
+            found = _texts(about.getColumns(catalog, schema, pattern, "%"), "TABLE_SCHEM", "TABLE_NAME", "COLUMN_NAME")
+        # The names were taken as patterns, in which an underscore matches any character.
+        return [column for *place, column in found if place == [schema, table]]
+
+    def totals(self, table: str, summed: Sequence[str] = ()) -> tuple[int, dict[str, Decimal | None]]:
+        """The table's number of rows, and the sum of each listed column; none for a column without values."""
+        sums = [f"SUM({self._quoted(column)})" for column in summed]
+        count, *totals = self._numbers(f"SELECT {', '.join(['COUNT(*)', *sums])} FROM {self._table(table)}")
+        return int(count), dict(zip(summed, totals, strict=True))
+
+    def stamped_rows(self, table: str, loaded_at: dt.datetime) -> int:
+        """How many of the table's rows bear a load stamp."""
+        if LOAD_STAMP not in self.columns(table):
+            return 0
+        stamp = self.spark._jvm.java.sql.Timestamp(int(loaded_at.timestamp()) * 1000)
+        stamp.setNanos(loaded_at.microsecond * 1000)
+        query = f"SELECT COUNT(*) FROM {self._table(table)} WHERE {self._quoted(LOAD_STAMP)} = ?"
+        return int(self._numbers(query, stamp)[0])
 
     def orphan_rows(self, table: str, keys: Keys) -> int:
         """How many of the table's rows lack a parent row for any foreign key. Warns if there are some."""
-        child, joins, unmatched = self._quoted(table), [], []
+        child, joins, unmatched = self._table(table), [], []
         for column, parent in self._quoted_parents(keys):
             joins.append(f"LEFT JOIN {parent} ON {parent}.{column} = {child}.{column}")
             unmatched.append(f"{parent}.{column} IS NULL")
         (orphans,) = self._numbers(f"SELECT COUNT(*) FROM {child} {' '.join(joins)} WHERE {' OR '.join(unmatched)}")
         if orphans:
             log.warning("%d rows of %s have no parent row", orphans, table)
-        return orphans
+        return int(orphans)
 
-    def _append(self, name: str, df: DataFrame) -> None:
+    def _fill(self, staging: str, df: DataFrame) -> None:
         """Append from the executors, one transaction per partition.
 
-        An executor that is lost just after its commit makes the retried task break the primary
-        key. The table is then emptied and loaded again.
+        An executor that is lost just after its commit leaves its rows twice. The table is then filled again.
         """
         options = {**self.properties, "batchsize": str(self.batch_size), "numPartitions": str(self.max_connections)}
-        # Most databases have no infinity, so the largest finite number stands in for it.
         doubles, largest = [column for column, kind in df.dtypes if kind == "double"], sys.float_info.max
         finite = df.withColumns({column: clamp(F.col(column), -largest, largest) for column in doubles})
+        expected = df.count()
         for attempt in range(1, LOAD_ATTEMPTS + 1):
-            try:
-                return finite.write.jdbc(self.url, self._quoted(name), "append", options)
-            except (Py4JJavaError, PySparkException):
-                if attempt == LOAD_ATTEMPTS:
-                    raise
-                log.warning("Attempt %d to load %s failed; starting that table again", attempt, name)
-                self._execute([self._delete_rows(name)])
-
-    def _create_table(self, name: str, df: DataFrame, keys: Keys) -> str:
-        types = {**COLUMN_TYPES, "string": TEXT_TYPES.get(self._scheme, STANDARD_TEXT_TYPE)}
-        key_types = {kind: f"{sql} NOT NULL" for kind, sql in {**COLUMN_TYPES, "string": KEY_TEXT_TYPE}.items()}
-        in_key = {*keys.primary, *keys.grain, *keys.foreign}
-        parts = [
-            f"{self._quoted(column)} {key_types[kind] if column in in_key else types[kind]}"
-            for column, kind in df.dtypes
-        ]
-        parts.append(f"PRIMARY KEY ({self._quoted(*keys.primary)})")
-        if keys.grain:
-            parts.append(f"UNIQUE ({self._quoted(*keys.grain)})")
-        for column, parent in self._quoted_parents(keys):
-            parts.append(f"FOREIGN KEY ({column}) REFERENCES {parent} ({column})")
-        return f"CREATE TABLE {self._quoted(name)} ({', '.join(parts)})"
-
-    def _delete_rows(self, name: str) -> str:
-        return f"DELETE FROM {self._quoted(name)}"
-
-    def _has_table(self, name: str) -> bool:
+            finite.write.jdbc(self.url, self._table(staging), "append", options)
+            if (arrived := self.totals(staging)[0]) == expected:
+                return
+            log.warning("Attempt %d staged %d rows instead of %d", attempt, arrived, expected)
+            self._execute([f"DELETE FROM {self._table(staging)}"])
+        raise RuntimeError(f"The database did not take exactly {expected} rows in {LOAD_ATTEMPTS} attempts.")
+
+    def _copy(self, staging: str, table: str, df: DataFrame, unless_present: Keys | None) -> str:
+        columns = self._quoted(*df.columns)
+        insert = f"INSERT INTO {self._table(table)} ({columns}) SELECT {columns} FROM {self._table(staging)} s"
+        if unless_present is None:
+            return insert
+        key = [*unless_present.primary, *unless_present.grain]
+        figures = [name for name, kind in df.dtypes if kind not in ("string", "timestamp") and name not in key]
+        same = [f"t.{name} = s.{name}" for name in map(self._quoted, key)]
+        same += [f"(t.{at} = s.{at} OR t.{at} IS NULL AND s.{at} IS NULL)" for at in map(self._quoted, figures)]
+        return f"{insert} WHERE NOT EXISTS (SELECT 1 FROM {self._table(table)} t WHERE {' AND '.join(same)})"
+
+    def _prepare(self, table: str, df: DataFrame, keys: Keys | None) -> list[str]:
+        """The statements after which the table exists and has all the columns of ``df``."""
+        present = self.columns(table)
+        if not present:
+            return [self._create_table(table, df, keys)]
+        absent = [f"{self._quoted(name)} {self._types[kind]}" for name, kind in df.dtypes if name not in present]
+        return [f"ALTER TABLE {self._table(table)} ADD COLUMN {column}" for column in absent]
+
+    def _create_table(self, table: str, df: DataFrame, keys: Keys | None) -> str:
+        key_types = {kind: f"{sql} NOT NULL" for kind, sql in {**self._types, "string": KEY_TEXT_TYPE}.items()}
+        in_key = {*keys.primary, *keys.grain, *keys.foreign} if keys else ()
+        types = {name: key_types[kind] if name in in_key else self._types[kind] for name, kind in df.dtypes}
+        parts = [f"{self._quoted(name)} {sql}" for name, sql in types.items()]
+        if keys:
+            parts.append(f"PRIMARY KEY ({self._quoted(*keys.primary)})")
+            if keys.grain:
+                parts.append(f"UNIQUE ({self._quoted(*keys.grain)})")
+            for column, parent in self._quoted_parents(keys):
+                parts.append(f"FOREIGN KEY ({column}) REFERENCES {parent} ({column})")
+        return f"CREATE TABLE {self._table(table)} ({', '.join(parts)})"
+
+    def _has_schema(self) -> bool:
         with self._connection() as connection:
-            found = connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), name, None)
-            return found.next()
+            about = connection.getMetaData()
+            return [self.schema] in _texts(about.getCatalogs() if self._scheme == "mysql" else about.getSchemas(), 1)
 
     def _execute(self, statements: Sequence[str]) -> None:
+        """Run the statements as one transaction."""
         with self._connection() as connection:
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
-
-    def _numbers(self, query: str) -> list[int]:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def _numbers(self, query: str, *parameters: JavaObject) -> list[Decimal | None]:
         with self._connection() as connection:
-            result = connection.createStatement().executeQuery(query)
-            result.next()
-            return [int(result.getString(index + 1)) for index in range(result.getMetaData().getColumnCount())]
-
-    def _connection(self):
+            statement = connection.prepareStatement(query)
+            for place, parameter in enumerate(parameters, 1):
+                statement.setObject(place, parameter)
+            result = statement.executeQuery()
+            (row,) = _texts(result, *range(1, result.getMetaData().getColumnCount() + 1))
+        return [None if text is None else Decimal(text) for text in row]
+
+    def _connection(self) -> closing[JavaObject]:
+        """Connect the way Spark's own writer does, which also finds a driver that came through ``spark.jars``."""
         jvm = self.spark._jvm
-        properties = jvm.java.util.Properties()
-        properties.putAll(dict(self.properties))
-        return closing(jvm.java.sql.DriverManager.getConnection(self.url, properties))
+        settings = jvm.PythonUtils.toScalaMap(dict(self.properties))
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", settings)
+        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return closing(dialect.createConnectionFactory(options).apply(-1))
 
     def _quoted_parents(self, keys: Keys) -> list[tuple[str, str]]:
-        return [(self._quoted(column), self._quoted(parent)) for column, parent in keys.foreign.items()]
+        return [(self._quoted(column), self._table(parent)) for column, parent in keys.foreign.items()]
+
+    def _table(self, name: str) -> str:
+        return f"{self._quoted(self.schema)}.{self._quoted(name)}" if self.schema else self._quoted(name)
 
     def _quoted(self, *names: str) -> str:
         mark = "`" if self._scheme == "mysql" else '"'
@@ -169,6 +262,10 @@ class Database:
     def _scheme(self) -> str:
         return self.url.split(":")[1]
 
+    @property
+    def _types(self) -> dict[str, str]:
+        return COLUMN_TYPES | OWN_TYPES.get(self._scheme, {})
+
 
 @contextmanager
 def embedded_database(spark: SparkSession, folder: str) -> Iterator[Database]:
@@ -193,11 +290,9 @@ def embedded_database(spark: SparkSession, folder: str) -> Iterator[Database]:
             Database(spark, url, {closing_command: "true"})._execute([])
 
 
-def _parents_first(keys: Mapping[str, Keys]) -> Iterator[tuple[str, ...]]:
-    """The tables in generations, each of which depends only on earlier ones."""
-    sorter = graphlib.TopologicalSorter({name: set(table.foreign.values()) for name, table in keys.items()})
-    sorter.prepare()
-    while sorter.is_active():
-        generation = sorter.get_ready()
-        yield generation
-        sorter.done(*generation)
+def _texts(result: JavaObject, *columns: str | int) -> list[list[str | None]]:
+    """Some columns of a short JDBC result, as text."""
+    rows = []
+    while result.next():
+        rows.append([result.getString(column) for column in columns])
+    return rows

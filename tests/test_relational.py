@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelsmith.operators import duplicates, relational
-from panelsmith.operators.joins import count_pairs, lookup, pair_up
+from panelsmith.operators.joins import lookup, pair_up, with_pair_count
 from panelsmith.operators.skew import HotKeys
 from panelsmith.session import small_frame
 from tests.support import assert_same_rows, rows_of
@@ -75,4 +75,4 @@ def test_pairs_are_complete_whichever_side_is_hot(spark, as_if_huge):
         expected += [(row_id, code, partner) for partner in partners or [None]]
     sides = small_frame(spark, left, "l int, code string"), small_frame(spark, right, "r int, code string")
     assert_same_rows(pair_up(*sides, ["code"]), expected)
-    assert count_pairs(*sides, ["code"]) == len(expected)
+    assert sum(row.pairs for row in with_pair_count(*sides, ["code"], "pairs").collect()) == len(expected)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelsmith.operators.facts import OrphanError
 from panelsmith.operators.integrity import IntegrityError, require_integrity
 from panelsmith.operators.star import Star
-from panelsmith.plans import dense, integrity, maintenance, publishing, warehouse
+from panelsmith.plans import databases, dense, integrity, maintenance, publishing, warehouse
 from panelsmith.plans.inputs import loaded_star
 from panelsmith.presets.star import DAYS, LOADED_STAR, PLACES, STAR
 from panelsmith.sources.versions import VersionedTable
@@ -72,7 +72,7 @@ def test_the_dense_star_of_the_worked_example(spark, worked_example, tmp_path):
         (5, 1, 6, 5, 120, 8, 60, 25),
         (6, 2, 3, 9, 9, 0, 0, 0),
     ]
-    assert {path.stem for path in tmp_path.iterdir()} == {*dense.DATABASE_KEYS, "quarantine"}
+    assert {path.stem for path in tmp_path.iterdir()} == {*databases.DATABASE_KEYS, "quarantine"}
 
 
 def test_the_strict_dense_load_writes_nothing_if_there_are_orphans(spark, odd_tables, tmp_path):
@@ -112,10 +112,18 @@ def test_the_load_takes_its_keys_and_measures_from_the_description(spark, odd_ta
     written = {name: read_csv_parts(tmp_path / f"{name}.csv") for name in star.keys()}
     assert all(len(written[name]) == table["row_count"] for name, table in manifest["tables"].items())
     assert len({row["etl_loaded_at"] for rows in written.values() for row in rows}) == 1
-    quarantined = {row["epidemic_row_no"] for row in read_csv_parts(tmp_path / "quarantine.csv")} - {""}
+    quarantined = {row["epidemic_row_no"] for row in read_csv_parts(tmp_path / "quarantine.csv")}
     assert set(map(int, quarantined)) == set(run_sql("orphan_guard", odd_tables)["row_no"].to_pylist())
 
 
+def test_the_quarantine_adds_up_to_the_logged_orphans(spark, tables, tmp_path):
+    warehouse.load_star_audited(spark, tables, tmp_path)
+    (logged,) = [step["orphan_rows"] for step in read_csv_parts(tmp_path / "step_log.csv") if step["orphan_rows"]]
+    assert sum(int(row["pairs"]) for row in read_csv_parts(tmp_path / "quarantine.csv")) == int(logged) > 0
+    keyless = spark.read.parquet(f"{tables}/staged_prevention.parquet").where("iso_code IS NULL OR date IS NULL")
+    assert len(read_csv_parts(tmp_path / "keyless_prevention.csv")) == keyless.count()
+
+
 def test_the_orphan_guard_fails_or_passes_on_the_other_rows(spark, odd_tables, tmp_path):
     orphans = integrity.orphan_guard(spark, odd_tables, tmp_path, policy="drop").collect()
     assert spark.read.parquet(f"{tmp_path}/admitted.parquet").count() == 150 - len(orphans)
