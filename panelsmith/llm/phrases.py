@@ -50,8 +50,8 @@ class Parser:
         data, bounds = joined_bytes(texts)
         stops = np.maximum(bounds[1:] - self.length + 1, bounds[:-1])
         edges = np.concatenate([bounds, stops])
-        for first in range(0, len(data) - self.length + 1, PIECE):
-            sums = self._prefix_sums(np.frombuffer(data[first : first + PIECE + self.length - 1], np.uint8))
+        for first, stop in _pieces(bounds, len(data) - self.length + 1):
+            sums = self._prefix_sums(np.frombuffer(data[first : stop + self.length - 1], np.uint8))
             triggers = self._triggers(sums)
             inner_edges = edges[(edges > first) & (edges < first + len(triggers))] - first
             starts = np.sort(np.concatenate([run_starts(triggers), inner_edges]))
@@ -120,6 +120,19 @@ class Parser:
         return scrambled(np.arange(256)), *(np.full(PIECE + self.length, base, np.uint64).cumprod() for base in bases)
 
 
+def _pieces(bounds: np.ndarray, windows: int) -> Iterator[tuple[int, int]]:
+    """Stretches of at most :data:`PIECE` windows. They end between texts where they can.
+
+    A text is thus cut the same way whichever texts precede it, as a retried task needs.
+    """
+    first = 0
+    while first < windows:
+        boundary = int(bounds[bounds.searchsorted(first + PIECE, "right") - 1])
+        stop = min(boundary if boundary > first else first + PIECE, windows)
+        yield first, stop
+        first = stop
+
+
 def _prefix_ranks(letters: np.ndarray, places: np.ndarray, present: np.ndarray) -> np.ndarray:
     """Sort strings given as rows of places. ``ranks[i, n]`` is the rank of the first ``n`` bytes of string ``i``."""
     strings = letters.take(places, mode="clip") * present
