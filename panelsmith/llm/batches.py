@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -40,6 +40,11 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return slices(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES)
 
 
+def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches, cut by the :func:`text_slices` of their column ``text``."""
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+
+
 def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all texts in a row, and the offsets at which they start and end. Null is empty."""
     array = texts.cast(pa.large_binary()).fill_null(b"")

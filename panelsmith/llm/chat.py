@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from panelsmith.llm.batches import CHUNK_BYTES, text_slices
+from panelsmith.llm.batches import CHUNK_BYTES, text_chunks
 
 EVENT_KINDS = ("message", "delta", "edit", "regenerate", "delete")
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>"
@@ -164,7 +164,7 @@ def _digest(parts: Iterable[dict]) -> dict:
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for rows in text_slices(batch["text"]) for row in batch[rows].to_pylist())
+    return (row for chunk in text_chunks(batches) for row in chunk.to_pylist())
 
 
 def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

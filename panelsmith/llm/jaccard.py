@@ -13,25 +13,25 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 from itertools import batched, groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelsmith.llm.batches import text_slices
+from panelsmith.llm.batches import text_chunks
 from panelsmith.llm.components import connected_components, with_root
 from panelsmith.llm.parity import Similarity
 from panelsmith.llm.tables import document_texts, settle, settle_result, summary, without_documents
 
 # A block holds about this many shingles at most, however long its documents are.
 BLOCK_SHINGLES = 1 << 19
-LINKS_PER_BATCH = 10_000
+PAIRS_PER_BATCH = 10_000
 SKETCH_COLUMNS = {
     "doc_id": "long",
     "n_shingles": "long",
@@ -42,8 +42,13 @@ SKETCH_COLUMNS = {
     "spare": "long",
 }
 
+# Makes pairs of numbers from the rows of a tile and their shingle sets.
+TileWork = Callable[[Sequence[dict], Sequence[np.ndarray]], Iterable[tuple[int, int]]]
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8, block_size: int = 256) -> DataFrame:
+
+def near_duplicate_groups(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, block_size: int = 256, count_links: bool = False
+) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A document's set holds its
@@ -51,12 +56,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     documents link if the Jaccard similarity of their sets is at least ``threshold``. ``block_size``, the
     documents per block, only divides the work.
 
+    ``count_links`` adds ``n_links``, the documents that each one links with. No pairs leave a task for that
+    either, but every link must be verified, which takes time in the square of a group's distinct texts.
+
     A null, empty or blank text has no shingles and links with nothing. Long texts count whole. Rows without
     an id are left out, and rows that share one are one document, with the greatest of their texts. Other
     columns are ignored, and an empty table gives an empty result.
     """
     similarity = Similarity(words, Fraction(threshold).limit_denominator(1_000_000))
-    return settle_result(docs.sparkSession, partial(_groups, document_texts(docs), similarity, block_size))
+    return settle_result(docs.sparkSession, partial(_groups, document_texts(docs), similarity, block_size, count_links))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -65,7 +73,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     return without_documents(docs, copies)
 
 
-def _groups(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+def _groups(docs: DataFrame, similarity: Similarity, block_size: int, count_links: bool) -> DataFrame:
     schema = ", ".join(f"{name} {kind}" for name, kind in SKETCH_COLUMNS.items())
     sketches = settle(docs.mapInArrow(partial(_sketch, similarity), schema))
     alike = [F.first(column).alias(column) for column in ("n_shingles", "own_band", "keys", "spare")]
@@ -80,11 +88,13 @@ def _groups(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFra
 
     firsts = sets.where("own_band").select("fingerprint", F.col("doc_id").alias("component_id"))
     documents = sketches.where("own_band").join(firsts, "fingerprint").select("doc_id", "n_shingles", "component_id")
+    if count_links:
+        documents = _with_link_counts(settle(documents), members, texts, similarity)
     return with_root(documents, "component_id", components)
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+    for chunk in text_chunks(batches):
         sketches = []
         for doc_id, shingles in zip(chunk["doc_id"].to_pylist(), similarity.shingle_sets(chunk["text"]), strict=True):
             # An empty set links with nothing, not even with another empty one.
@@ -144,21 +154,55 @@ def _remaining_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    rows = tiles.join(texts, "doc_id").drop("doc_id").repartition("tile").sortWithinPartitions("tile")
-    return rows.mapInArrow(partial(_link_tiles, similarity), "one long, other long")
+    """Pairs of labels, just enough to connect what links within each tile."""
+
+    def spanning_links(members: Sequence[dict], sets: Sequence[np.ndarray]) -> Iterable[tuple[int, int]]:
+        labels = [member["label"] for member in members]
+        merged = similarity.merged_labels(sets, np.array(labels)).tolist()
+        return {(old, new) for old, new in zip(labels, merged, strict=True) if old != new}
+
+    return _per_tile(tiles, texts, similarity, spanning_links)
+
+
+def _with_link_counts(documents: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``n_links`` to documents whose ``component_id`` still names the first with their set.
+
+    All pairs of blocks meet, and a pair of documents counts in the first neighbourhood that holds both.
+    """
+
+    def partners(members: Sequence[dict], sets: Sequence[np.ndarray]) -> Iterable[tuple[int, int]]:
+        counts, pivots = Counter(), [set(member["pivots"]) for member in members]
+        for one, other in similarity.candidates(sets, np.array([member["label"] for member in members])):
+            if min(pivots[one] & pivots[other]) == members[one]["tile"][0] and similarity.links(sets[one], sets[other]):
+                counts[members[one]["doc_id"]] += members[other]["copies"]
+                counts[members[other]["doc_id"]] += members[one]["copies"]
+        return counts.items()
+
+    copies = documents.groupBy(F.col("component_id").alias("doc_id")).agg(F.count("*").alias("copies"))
+    described = members.groupBy("doc_id").agg(F.collect_list("pivot").alias("pivots")).join(copies, "doc_id")
+    placed = members.join(described, "doc_id").withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
+    tiles = placed.withColumn("partner", F.explode(F.expr("sequence(0, blocks - 1)"))).selectExpr(
+        "array(pivot, least(block, partner), greatest(block, partner)) AS tile",
+        "if(block = partner, doc_id, block) AS label",
+        *described.columns,
+    )
+    counts = _per_tile(tiles, texts, similarity, partners).union(copies.selectExpr("doc_id", "copies - 1"))
+    totals = summary(counts.toDF("component_id", "links"), ["component_id"], n_links=F.sum("links"))
+    return documents.join(totals, "component_id").select(*documents.columns, "n_links")
+
 
+def _per_tile(tiles: DataFrame, texts: DataFrame, similarity: Similarity, work: TileWork) -> DataFrame:
+    """Bring the texts of each ``tile`` to one task, and gather the pairs of numbers that ``work`` makes of it."""
 
-def _link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def members() -> Iterator[tuple[int, int, np.ndarray]]:
-        for chunk in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
-            sets = similarity.shingle_sets(chunk["text"])
-            yield from zip(chunk["tile"].to_pylist(), chunk["label"].to_pylist(), sets, strict=True)
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
+        for chunk in text_chunks(batches):
+            yield from zip(chunk.drop_columns("text").to_pylist(), similarity.shingle_sets(chunk["text"]), strict=True)
 
-    def links() -> Iterator[tuple[int, int]]:
-        for _, tile in groupby(members(), key=itemgetter(0)):
-            _, labels, sets = zip(*tile, strict=True)
-            merged = similarity.merged_labels(sets, np.array(labels)).tolist()
-            yield from {(old, new) for old, new in zip(labels, merged, strict=True) if old != new}
+    def work_on_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_tile = groupby(members(batches), key=lambda member: member[0]["tile"])
+        pairs = (pair for _, tile in by_tile for pair in work(*zip(*tile, strict=True)))
+        for found in batched(pairs, PAIRS_PER_BATCH):
+            yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*found, strict=True)], ["one", "other"])
 
-    for found in batched(links(), LINKS_PER_BATCH):
-        yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*found, strict=True)], ["one", "other"])
+    rows = tiles.join(texts, "doc_id").repartition("tile").sortWithinPartitions("tile")
+    return rows.mapInArrow(work_on_tiles, "one long, other long")

@@ -7,7 +7,7 @@ sketches differ, their Hamming distance, is at most the size of the sets' symmet
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -85,16 +85,20 @@ class Similarity:
 
     def merged_labels(self, sets: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
         """Merge the labels of linked sets into the smallest. Sets that already share a label are not compared."""
-        labels, sizes = labels.copy(), np.array([len(shingles) for shingles in sets])
-        sketches = bit_sketches(sets)
+        labels = labels.copy()
+        for one, other in self.candidates(sets, labels):
+            low, high = sorted((labels[one], labels[other]))
+            if low != high and self.links(sets[one], sets[other]):
+                labels[labels == high] = low
+        return labels
+
+    def candidates(self, sets: Sequence[np.ndarray], labels: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The pairs with different labels that their Hamming distance cannot rule out. Labels may merge meanwhile."""
+        sizes, sketches = np.array([len(shingles) for shingles in sets]), bit_sketches(sets)
         for one in range(len(sets) - 1):
             others = one + 1 + np.flatnonzero(labels[one + 1 :] != labels[one])
             distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
-            for other in others[self.allows(distances, sizes[others] + sizes[one])]:
-                low, high = sorted((labels[one], labels[other]))
-                if low != high and self.links(sets[one], sets[other]):
-                    labels[labels == high] = low
-        return labels
+            yield from ((one, other) for other in others[self.allows(distances, sizes[others] + sizes[one])])
 
 
 def bit_sketches(sets: Sequence[np.ndarray]) -> np.ndarray:

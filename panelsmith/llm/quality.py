@@ -20,7 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelsmith.llm.batches import grouped, joined_bytes, owners_of, ranges, run_starts, split_words, text_slices
+from panelsmith.llm.batches import (
+    grouped,
+    joined_bytes,
+    owners_of,
+    ranges,
+    run_starts,
+    split_words,
+    text_chunks,
+    text_slices,
+)
 
 # Kinds of bytes whose shares describe a text. Any other byte is of one more kind.
 BYTE_KINDS = (
@@ -190,7 +199,7 @@ def _metadata_buckets(metadata: Sequence[str | Column]) -> Column:
 
 
 def _example_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+    for chunk in text_chunks(batches):
         rows, indices, values, count = extract_features(chunk["text"], chunk["metadata"])
         order = np.argsort(rows, kind="stable")
         yield pa.record_batch(
