@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelsmith.llm.batches import CHUNK_BYTES, text_chunks
+from panelsmith.llm.tables import summary
 
 EVENT_KINDS = ("message", "delta", "edit", "regenerate", "delete")
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>"
@@ -37,7 +38,9 @@ ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 TURN = re.compile(f"{TURN_START}(.*?){TEXT_START}(.*?){TURN_END}\n", re.DOTALL)
 
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-TRANSCRIPTS = pa.schema({"conv_id": pa.int64(), "part": pa.int64(), "text": pa.string(), "loss_spans": SPANS})
+TRANSCRIPTS = pa.schema(
+    {"conv_id": pa.int64(), "part": pa.int64(), "whole": pa.bool_(), "text": pa.string(), "loss_spans": SPANS}
+)
 DIGESTS = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -55,11 +58,11 @@ ROW_BYTES = 256
 def format_conversations(
     events: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 1024
 ) -> DataFrame:
-    """Fold a log into final messages and render them: ``conv_id``, ``part``, ``text`` and ``loss_spans``.
+    """Fold a log into final messages and render them: ``conv_id``, ``part``, ``whole``, ``text`` and ``loss_spans``.
 
     ``loss_spans`` lists, in code points with exclusive ends, the escaped text of each turn in ``loss_roles``.
-    A conversation is one row, unless it runs past ``turns_per_part`` turns: then tasks share it, and its rows
-    in the order of ``part``, null last, make up the transcript.
+    A conversation is one ``whole`` row, unless it runs past ``turns_per_part`` turns: then tasks share it, and its
+    rows in the order of ``part``, null last, make up the transcript.
 
     A null role or text is empty, and long texts count whole. Events without a turn come last in their
     conversation, and those without a conversation form one of their own. Of the events of a turn with one
@@ -77,7 +80,8 @@ def format_conversations(
         "coalesce(text, '') AS text",
     )
     order = ["turn", F.asc_nulls_last("seq"), F.array_position(F.lit(list(EVENT_KINDS)), F.col("kind")), "role", "text"]
-    ordered = known.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *order)
+    marked = known.unionByName(_parts_of_long_conversations(known), allowMissingColumns=True)
+    ordered = marked.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *order)
     return ordered.mapInArrow(partial(_transcripts, frozenset(loss_roles)), from_arrow_schema(TRANSCRIPTS))
 
 
@@ -85,10 +89,12 @@ def transcript_digests(transcripts: DataFrame) -> DataFrame:
     """Read rendered conversations back, and digest their turns and the text under their loss masks.
 
     ``turns_sha256`` covers role, line break, text and line break of each turn; ``loss_chars`` and ``loss_sha256``
-    the unescaped text under the mask. A digest cannot be split, so one task streams a conversation's parts.
+    the unescaped text under the mask. Whole conversations are read where they lie. A digest cannot be split,
+    so one task streams the parts of a long one.
     """
-    ordered = transcripts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    return ordered.mapInArrow(_digests, from_arrow_schema(DIGESTS))
+    parts = transcripts.where("NOT whole").repartition("conv_id")
+    ordered = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    return transcripts.where("whole").union(ordered).mapInArrow(_digests, from_arrow_schema(DIGESTS))
 
 
 def escape(text: str) -> str:
@@ -138,10 +144,20 @@ def _render(messages: Iterable[tuple[str, str]], loss_roles: frozenset[str]) ->
     return {"text": "".join(pieces), "loss_spans": spans}
 
 
+def _parts_of_long_conversations(events: DataFrame) -> DataFrame:
+    """``conv_id`` and ``part`` where there are several parts. Among the events, these rows have no kind."""
+    parts = events.select("conv_id", "part").distinct()
+    long = summary(parts, ["conv_id"], parts=F.count("*")).where("parts > 1").selectExpr("conv_id AS long_id")
+    return parts.join(long, F.expr("conv_id <=> long_id"), "semi")
+
+
 def _transcripts(loss_roles: frozenset[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def transcript(conv_id: int | None, part: int | None, rows: list[dict]) -> dict:
+        log = [row for row in rows if row["kind"]]
+        return {"conv_id": conv_id, "part": part, "whole": len(log) == len(rows), **_render(_fold(log), loss_roles)}
+
     logs = groupby(_rows(batches), itemgetter("conv_id", "part"))
-    rows = ({"conv_id": conv_id, "part": part, **_render(_fold(log), loss_roles)} for (conv_id, part), log in logs)
-    return _batches(rows, TRANSCRIPTS)
+    return _batches((transcript(*key, list(rows)) for key, rows in logs), TRANSCRIPTS)
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

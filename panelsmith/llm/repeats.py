@@ -6,7 +6,7 @@
    windows fall into one bucket. A phrase alone in its bucket holds only new windows.
 3. In the other buckets, the suffix orders of dictionary and parse are combined into the order of all
    windows, in which equal ones stand together and the earliest first. A bucket too large for a task
-   is spread over the cluster window by window instead.
+   is first split by longer stretches around the trigger, in the end by whole windows.
 4. Every window that is not the first of its kind is removed from its text.
 
 Suffixes are ordered only as deep as the length from which repeats count; no deeper order changes the result.
@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 
 from panelsmith.llm.batches import run_starts, slices, text_slices
 from panelsmith.llm.phrases import Parser
-from panelsmith.llm.tables import document_texts, settle, settle_result
+from panelsmith.llm.tables import document_texts, settle, settle_result, summary
+from panelsmith.operators.relational import union_all
 
 # Phrases times window length that a task sorts at a time.
 SORT_BYTES = 1 << 18
+SPLIT_WAYS = 8
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -55,18 +57,14 @@ def _new_windows(texts: DataFrame, parser: Parser, bucket_size: int) -> DataFram
     """Per document, the ``runs`` of windows that occur for the first time: start and count, packed in one number."""
     schema = "doc_id long, start int, windows int, head int, lead long, context long"
     parse = texts.mapInArrow(partial(_parse, parser), schema)
-    earliest = F.min(F.struct("doc_id", "start", "windows", "head")).alias("earliest")
-    phrases = settle(parse.groupBy("lead", "context").agg(earliest).select("lead", "earliest.*"))
+    phrases = settle(_first_occurrences(parse).drop("context"))
     shared = settle(phrases.groupBy("lead").agg(F.count("*").alias("rivals")).where("rivals > 1"))
     bucket = F.when(F.col("rivals").isNotNull(), F.col("lead"))
     phrases = settle(phrases.join(shared, "lead", "left").withColumn("lead", bucket))
 
-    contested = settle(_with_bytes(phrases.where("rivals > 1"), texts, parser.length))
-    runs = (
-        phrases.where("rivals IS NULL").select("doc_id", "start", "windows")
-        .union(_first_by_suffix_order(contested.where(F.col("rivals") <= bucket_size), parser))
-        .union(_first_by_window(contested.where(F.col("rivals") > bucket_size), parser.length))
-    )
+    contested = _in_small_buckets(settle(_with_bytes(phrases.where("rivals > 1"), texts, parser)), parser, bucket_size)
+    alone = phrases.where("rivals IS NULL").select("doc_id", "start", "windows")
+    runs = alone.union(_first_by_suffix_order(contested, parser))
     packed = runs.selectExpr("doc_id", "shiftleft(bigint(start), 32) + windows AS run").repartition("doc_id")
     return packed.groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
 
@@ -79,7 +77,7 @@ def _parse(parser: Parser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             yield pa.concat_batches(pieces)
 
 
-def _with_bytes(phrases: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+def _with_bytes(phrases: DataFrame, texts: DataFrame, parser: Parser) -> DataFrame:
     """Add ``context``, the bytes that a phrase's windows cover."""
     wanted = phrases.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("phrases"))
     schema = phrases.withColumn("context", F.lit(None).cast("binary")).schema
@@ -89,12 +87,46 @@ def _with_bytes(phrases: DataFrame, texts: DataFrame, length: int) -> DataFrame:
             found, bodies = pa.RecordBatch.from_struct_array(chunk["phrases"].flatten()), chunk["text"].to_pylist()
             places = [pc.list_parent_indices(chunk["phrases"]), found["start"], found["windows"]]
             cuts = zip(*[column.to_pylist() for column in places], strict=True)
-            contexts = [bodies[row][start : start + windows + length - 1] for row, start, windows in cuts]
+            contexts = [bodies[row][start : start + windows + parser.length - 1] for row, start, windows in cuts]
             yield found.append_column("context", pa.array(contexts, pa.binary()))
 
     return texts.join(wanted, "doc_id").mapInArrow(cut_out, schema)
 
 
+def _in_small_buckets(phrases: DataFrame, parser: Parser, bucket_size: int) -> DataFrame:
+    """Split the buckets of more than ``bucket_size`` ``rivals`` until none is left. Equal windows stay together."""
+    fits, span, small = F.col("rivals") <= bucket_size, parser.length - parser.lead + 1, []
+    while span > 1 and not phrases.where(~fits).isEmpty():
+        span = max(span // SPLIT_WAYS, 1)
+        small.append(phrases.where(fits))
+        phrases = _split(phrases.where(~fits), parser.length, span)
+    return union_all([*small, phrases])
+
+
+def _split(phrases: DataFrame, length: int, span: int) -> DataFrame:
+    """Cut phrases where the distance to the trigger passes a multiple of ``span``.
+
+    All the windows that such a piece could hold have ``length - span + 1`` bytes in common, which become its lead.
+    """
+    pieces = phrases.selectExpr("*", f"explode(sequence((head - windows + 1) div {span}, head div {span})) AS piece")
+    placed = pieces.selectExpr("*", f"int(head - piece * {span}) AS last", f"greatest(last - {span} + 1, 0) AS shift")
+    cut = placed.withColumn("windows", F.expr("least(last + 1, windows) - shift")).selectExpr(
+        f"xxhash64(piece, substring(context, last + 1, {length - span + 1})) AS lead",
+        f"substring(context, shift + 1, windows + {length - 1}) AS context",
+        "doc_id",
+        "start + shift AS start",
+        "windows",
+        "head - shift AS head",
+    )
+    firsts = settle(_first_occurrences(cut))
+    return settle(firsts.join(summary(firsts, ["lead"], rivals=F.count("*")), "lead"))
+
+
+def _first_occurrences(phrases: DataFrame) -> DataFrame:
+    earliest = F.min(F.struct("doc_id", "start", "windows", "head")).alias("earliest")
+    return phrases.groupBy("lead", "context").agg(earliest).select("lead", "context", "earliest.*")
+
+
 def _first_by_suffix_order(phrases: DataFrame, parser: Parser) -> DataFrame:
     def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for buckets in (batch["phrases"] for batch in batches):
@@ -111,13 +143,6 @@ def _first_by_suffix_order(phrases: DataFrame, parser: Parser) -> DataFrame:
     return phrases.groupBy("lead").agg(members).mapInArrow(sort_buckets, "doc_id long, start int, windows int")
 
 
-def _first_by_window(phrases: DataFrame, length: int) -> DataFrame:
-    windows = phrases.withColumn("shift", F.explode(F.expr("sequence(0, windows - 1)")))
-    fingerprint = F.xxhash64(F.substring("context", F.col("shift") + 1, length))
-    earliest = F.min(F.struct("doc_id", F.expr("start + shift AS start"))).alias("earliest")
-    return windows.groupBy("lead", fingerprint).agg(earliest).select("earliest.*", F.lit(1).alias("windows"))
-
-
 def _cut_texts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
         removed, kept = [], []

@@ -36,7 +36,7 @@ def test_deltas_edits_regenerations_and_deletions_fold_into_final_messages(spark
     text = "<turn>user<text>Hello</turn>\n<turn>assistant<text>Hi!!</turn>\n"
     redelivered = [*reversed(events), *events[4:6]]
     transcripts = format_conversations(table(spark, redelivered, EVENTS))
-    assert rows_of(transcripts) == [(1, 0, text, [{"start": 50, "end": 54}])]
+    assert rows_of(transcripts) == [(1, 0, True, text, [{"start": 50, "end": 54}])]
 
 
 def test_nulls_ties_and_unknown_events(spark):
