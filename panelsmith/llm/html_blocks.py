@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # Elements that do not interrupt a block of text, that have no end tag, and whose text no reader sees.
@@ -20,11 +21,14 @@ SIBLING_TAGS = frozenset("dd dt li p td th".split())
 # Elements, and words in a class, id or role, that mark the frame around an article or the article itself.
 FRAME_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FRAME_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice popup promo related "
-    "replies share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs byline comment comments "
+    "complementary consent contentinfo cookie cookies copyright footer gdpr header login masthead menu meta modal "
+    "nav navbar navigation newsletter notice pagination popup promo related replies reply share sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar".split()
 )
-ARTICLE_WORDS = frozenset("article entry main post story".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
+MAIN_WORDS = frozenset("content main".split())
+HEADING_TAGS = {f"h{level}": level for level in range(1, 7)}
 # A name such as "has-sidebar" or "tag-social" describes an element without saying what it is.
 DESCRIBING_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+")
@@ -41,6 +45,15 @@ class Zone(IntEnum):
     ARTICLE = 1
 
 
+class Claim(IntEnum):
+    """How strongly an element claims to hold the article."""
+
+    NONE = 0
+    MAIN_AREA = 1
+    NAME = 2
+    ELEMENT = 3
+
+
 class Block(NamedTuple):
     """A run of text between block-level tags."""
 
@@ -57,10 +70,19 @@ class _Element(NamedTuple):
     tag: str = ""
     unseen: bool = False
     linked: bool = False
-    heading: bool = False
-    framed: bool = False
-    # 2 inside an article element, 1 inside a container that is only named like one, else 0.
-    claim: int = 0
+    heading: int = 0
+    # The number of the innermost element of the frame that holds this one; 0 outside the frame.
+    frame: int = 0
+    claim: Claim = Claim.NONE
+    # Whether an article outside the frame holds this element.
+    in_article: bool = False
+
+
+class _Text(NamedTuple):
+    text: str
+    words: int
+    link_density: float
+    holder: _Element
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -70,23 +92,39 @@ def text_blocks(html: str) -> list[Block]:
     # flushed by a line break rather than closed, which would turn a tag that is cut off at the end into text.
     flattener.feed(OVERLONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! [") + "\n")
     flattener.end_block()
-    strongest = max((element.claim for *_, element in flattener.blocks if not element.framed), default=0)
+    unframed = (0, _page_wrapper(flattener.blocks))
+    prose = [block.holder for block in flattener.blocks if block.holder.frame in unframed and not block.holder.heading]
+    strongest = max((element.claim for element in prose), default=Claim.NONE)
 
     def zone(element: _Element) -> Zone:
-        if element.framed:
+        if element.frame not in unframed:
             return Zone.FRAME
-        if not strongest:
-            return Zone.UNMARKED
-        return Zone.ARTICLE if element.claim == strongest else Zone.BESIDE_ARTICLE
+        if element.claim and (element.claim >= strongest or element.heading == 1):
+            return Zone.ARTICLE
+        return Zone.BESIDE_ARTICLE if strongest else Zone.UNMARKED
+
+    return [Block(*measures, element.heading > 0, int(zone(element))) for *measures, element in flattener.blocks]
+
 
-    return [Block(*measures, element.heading, int(zone(element))) for *measures, element in flattener.blocks]
+def _page_wrapper(blocks: list[_Text]) -> int:
+    """An element that looks like part of the frame but wraps the article, as a form around a whole page does; or 0.
+
+    It holds more plain words than any other, among them a headline or an article, and none lie outside the frame.
+    """
+    plain_words = Counter()
+    for block in blocks:
+        plain_words[block.holder.frame] += block.words * (1 - block.link_density)
+    fullest = max(plain_words, key=plain_words.get, default=0)
+    held = [block.holder for block in blocks if block.holder.frame == fullest]
+    tells_story = any(element.heading == 1 or element.claim == Claim.ELEMENT for element in held)
+    return fullest if tells_story and not plain_words[0] and not all(element.heading for element in held) else 0
 
 
 class _Flattener(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[tuple[str, int, float, _Element]] = []
-        self._open, self._open_tags = [_Element()], Counter()
+        self.blocks: list[_Text] = []
+        self._open, self._open_tags, self._numbers = [_Element()], Counter(), count(1)
         self._pieces: list[str] = []
         self._linked_words, self._holder = 0, _Element()
 
@@ -97,7 +135,7 @@ class _Flattener(HTMLParser):
             if tag in SIBLING_TAGS and self._open[-1].tag == tag:
                 self.handle_endtag(tag)
         if tag not in VOID_TAGS:
-            self._open.append(_opened(self._open[-1], tag, dict(attrs)))
+            self._open.append(_opened(self._open[-1], tag, dict(attrs), next(self._numbers)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -118,21 +156,36 @@ class _Flattener(HTMLParser):
 
     def end_block(self) -> None:
         if words := "".join(self._pieces).split():
-            self.blocks.append((" ".join(words), len(words), min(self._linked_words / len(words), 1.0), self._holder))
+            link_density = min(self._linked_words / len(words), 1.0)
+            self.blocks.append(_Text(" ".join(words), len(words), link_density, self._holder))
         self._pieces, self._linked_words = [], 0
 
 
-def _opened(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+def _opened(parent: _Element, tag: str, attributes: dict[str, str | None], number: int) -> _Element:
     words: set[str] = set()
     if attributes and tag not in INLINE_TAGS and tag not in ("html", "body", "main"):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
         words = {word.lower() for word in NAME_WORD.findall(DESCRIBING_NAME.sub("", names))}
     hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+    frame = number if tag in FRAME_TAGS or not words.isdisjoint(FRAME_WORDS) else parent.frame
+    # An article's headline belongs to it even where a header holds it.
+    if tag == "main" or tag == "h1" and parent.in_article:
+        frame = 0
+    claim = max(parent.claim, _claim(tag, words))
     return _Element(
         tag,
         unseen=parent.unseen or hidden or tag in UNSEEN_TAGS,
         linked=parent.linked or tag == "a" and "href" in attributes,
-        heading=tag in ("h1", "h2", "h3", "h4", "h5", "h6") or parent.heading and tag in INLINE_TAGS,
-        framed=tag != "main" and (parent.framed or tag in FRAME_TAGS or not words.isdisjoint(FRAME_WORDS)),
-        claim=max(parent.claim, 2 * (tag == "article"), tag == "main" or not words.isdisjoint(ARTICLE_WORDS)),
+        heading=parent.heading if tag in INLINE_TAGS else HEADING_TAGS.get(tag, 0),
+        frame=frame,
+        claim=claim,
+        in_article=parent.in_article or claim >= Claim.NAME and not frame,
     )
+
+
+def _claim(tag: str, words: set[str]) -> Claim:
+    if tag == "article":
+        return Claim.ELEMENT
+    if not words.isdisjoint(ARTICLE_WORDS):
+        return Claim.NAME
+    return Claim.MAIN_AREA if tag == "main" or not words.isdisjoint(MAIN_WORDS) else Claim.NONE

@@ -30,6 +30,12 @@ PAGES = {
     f"<article><p>{STORY}</p>{MENU}<p>caf&eacute;\n\t&#8364;5&nbsp;<!-- x --><p hidden>no": f"{STORY} café €5",
     f"<article>{'<div>' * 5000}{STORY * 5000}</span></b><p": STORY * 5000,
     f"<article>a<![odd]>b &#{'9' * 5000}; &#{'0' * 5000}65; &amp{'<a ' * 50_000}": "ab \ufffd A &",
+    f"<form><nav>{MENU}</nav><article><h1>Flood</h1><p>{STORY}</article><footer>© Site</footer>": f"Flood {STORY}",
+    f"<article><header><h1>Flood</h1><p>By a reporter</header><p>{STORY}<footer>Share</footer>": f"Flood {STORY}",
+    f"<h2 class=post-title>Flood</h2><div class=post-meta>Monday</div><div><p>{STORY}</div>": f"Flood {STORY}",
+    f"<div id=content><h1>Flood</h1><div class=story><p>Short.</div><div>{STORY}</div></div>": "Flood Short.",
+    f"<header><h1>Site</h1></header><div class=comments><h3>Comments</h3><p>{STORY}</div>": "",
+    f"<header><h1>Site</h1></header><nav>{MENU}</nav>": "",
     f"<nav>{MENU}</nav>": "",
     "": "",
     None: "",
