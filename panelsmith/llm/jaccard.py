@@ -2,8 +2,8 @@
 
 1. Every document becomes a set of word shingles and, for each of its size bands, a parity sketch
    (see :mod:`panelsmith.llm.parity`). Documents with equal sets go on as one.
-2. The sketches are joined on equal cells. By the pigeonhole principle a set needs only its rarest
-   cells, so cells filled by boilerplate bring no candidates.
+2. The sketches are joined on equal cells, in one shuffle that a hot cell enters as counts. By the pigeonhole
+   principle a set needs only its rarest cells, so cells filled by boilerplate bring no candidates.
 3. Cells that have the same first holder form one *neighbourhood*. Within it, the Hamming distance
    of bit sketches rules out most pairs, and the others are verified on their shingles.
 4. Only links that join two groups leave a task, never all pairs. A large neighbourhood is cut into
@@ -20,27 +20,36 @@ from functools import partial
 from itertools import batched, groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from panelsmith.llm.batches import text_chunks
+from panelsmith.llm.batches import grouped, text_chunks
 from panelsmith.llm.components import connected_components, with_root
 from panelsmith.llm.parity import Similarity
-from panelsmith.llm.tables import document_texts, settle, settle_result, summary, without_documents
+from panelsmith.llm.tables import document_texts, join_ids, settle, settle_result, summary, without_documents
 
 # A block holds about this many shingles at most, however long its documents are.
 BLOCK_SHINGLES = 1 << 19
 PAIRS_PER_BATCH = 10_000
-SKETCH_COLUMNS = {
-    "doc_id": "long",
-    "n_shingles": "long",
-    "fingerprint": "binary",
-    "band": "long",
-    "own_band": "boolean",
-    "keys": "array<long>",
-    "spare": "long",
-}
+# A task looks for repeats among so many cells at a time. A sketch takes the memory of some cells more.
+CELLS_PER_RUN = 1 << 21
+CELLS_PER_SKETCH = 50
+SKETCHES = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "n_shingles": pa.int64(),
+        "fingerprint": pa.binary(),
+        "band": pa.int64(),
+        "own_band": pa.bool_(),
+        "spare": pa.int64(),
+        "keys": pa.list_(pa.int64()),
+        "repeated_keys": pa.list_(pa.int64()),
+    }
+)
 
 # Makes pairs of numbers from the rows of a tile and their shingle sets.
 TileWork = Callable[[Sequence[dict], Sequence[np.ndarray]], Iterable[tuple[int, int]]]
@@ -74,13 +83,12 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
 
 
 def _groups(docs: DataFrame, similarity: Similarity, block_size: int, count_links: bool) -> DataFrame:
-    schema = ", ".join(f"{name} {kind}" for name, kind in SKETCH_COLUMNS.items())
-    sketches = settle(docs.mapInArrow(partial(_sketch, similarity), schema))
-    alike = [F.first(column).alias(column) for column in ("n_shingles", "own_band", "keys", "spare")]
+    sketches = settle(docs.mapInArrow(partial(_sketch, similarity), from_arrow_schema(SKETCHES)))
+    alike = [F.max(column).alias(column) for column in ("n_shingles", "own_band", "spare")]
     sets = settle(sketches.groupBy("fingerprint", "band").agg(F.min("doc_id").alias("doc_id"), *alike))
 
-    members = _neighbourhoods(sets, block_size)
-    texts = settle(docs.join(members.select("doc_id"), "doc_id", "semi"))
+    members = _neighbourhoods(sets, _shared_cells(sketches), block_size)
+    texts = settle(join_ids(docs, members, "semi"))
     components = connected_components(_links(_overlapping_blocks(members), texts, similarity))
     if not (crowded := members.where("blocks > 1")).isEmpty():
         remaining = _links(_remaining_tiles(crowded, components), texts, similarity)
@@ -94,25 +102,59 @@ def _groups(docs: DataFrame, similarity: Similarity, block_size: int, count_link
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The :data:`SKETCHES` in runs. A document gets no keys if its run has shown its set under a smaller id."""
+    run, first_ids, cells = [], {}, 0
     for chunk in text_chunks(batches):
-        sketches = []
         for doc_id, shingles in zip(chunk["doc_id"].to_pylist(), similarity.shingle_sets(chunk["text"]), strict=True):
             # An empty set links with nothing, not even with another empty one.
             identity = shingles if len(shingles) else f"empty {doc_id}".encode()
             fingerprint, bands = hashlib.sha256(identity).digest()[:16], similarity.bands(len(shingles))
+            first_id = first_ids[fingerprint] = min(first_ids.get(fingerprint, doc_id), doc_id)
             for band in bands:
-                keys, spare = similarity.sketch_keys(shingles, band)
-                sketches.append((doc_id, len(shingles), fingerprint, band, band == bands[-1], keys, spare))
-        yield pa.record_batch([pa.array(column) for column in zip(*sketches, strict=True)], list(SKETCH_COLUMNS))
+                keys, spare = similarity.sketch_keys(shingles if doc_id == first_id else shingles[:0], band)
+                run.append((doc_id, len(shingles), fingerprint, band, band == bands[-1], spare, keys))
+                cells += CELLS_PER_SKETCH + len(keys)
+            if cells >= CELLS_PER_RUN:
+                yield _with_repeats_apart(run)
+                run, first_ids, cells = [], {}, 0
+    if run:
+        yield _with_repeats_apart(run)
 
 
-def _neighbourhoods(sets: DataFrame, block_size: int) -> DataFrame:
+def _with_repeats_apart(run: Sequence[tuple]) -> pa.RecordBatch:
+    """A batch in which each key stands once among the ``keys``, and every further time among the ``repeated_keys``."""
+    *columns, lists = (pa.array(column) for column in zip(*run, strict=True))
+    keys, owners = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    repeated = pd.Series(keys).duplicated().to_numpy()
+    apart = [grouped(keys[chosen], owners[chosen], len(run)) for chosen in (~repeated, repeated)]
+    return pa.record_batch([*columns, *apart], schema=SKETCHES)
+
+
+def _shared_cells(sketches: DataFrame) -> DataFrame:
+    """``doc_id`` and ``band`` of each cell that has several ``holders``, with the first of those as its ``pivot``.
+
+    A key's window gets one row per run and one tally of all its repeats, however many documents hold it.
+    """
+    once, repeats = (sketches.select("doc_id", "band", F.explode(at).alias("key")) for at in ("keys", "repeated_keys"))
+    tallies = repeats.groupBy("key").agg(F.count("*").alias("tally"), F.min("doc_id").alias("doc_id"))
+    by_key = Window.partitionBy("key")
+    counted = once.unionByName(tallies, allowMissingColumns=True).select(
+        "doc_id",
+        "band",
+        F.when(F.isnotnull("tally"), F.col("key")).alias("tallied"),
+        F.sum(F.coalesce("tally", F.lit(1))).over(by_key).alias("holders"),
+        F.min("doc_id").over(by_key).alias("pivot"),
+    )
+    shared = settle(counted.where("holders > 1"))
+    again = repeats.join(shared.selectExpr("tallied AS key", "holders", "pivot"), "key").drop("key")
+    return shared.where("tallied IS NULL").drop("tallied").unionByName(again)
+
+
+def _neighbourhoods(sets: DataFrame, shared: DataFrame, block_size: int) -> DataFrame:
     """``pivot``, ``doc_id``, its ``load`` as a share of a block, and the number of ``blocks`` of the pivot."""
-    cells = sets.select("doc_id", "band", F.explode("keys").alias("key"))
-    holders = cells.groupBy("key").agg(F.count("*").alias("holders"), F.min("doc_id").alias("pivot"))
-    shared = cells.join(settle(holders.where("holders > 1")), "key")
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "pivot")))["pivot"].alias("pivots")
-    ranked = shared.groupBy("doc_id", "band").agg(by_rarity).join(sets.drop("keys"), ["doc_id", "band"])
+    sketch = ["doc_id", "band"]
+    ranked = shared.repartition(*sketch).groupBy(*sketch).agg(by_rarity).join(sets, sketch)
     needed = F.array_distinct(F.slice("pivots", 1, (F.size("pivots") - F.col("spare")).cast("int")))
     load = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / block_size))
     candidates = ranked.where("size(pivots) > spare")

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelsmith.functions.sql import identifier
+from panelsmith.session import size_setting
 from panelsmith.storage import materialize, scratch_folder, scratch_scope
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# So many ids take some 50 MB as a hash table, which is far less than the texts that need not be shuffled then.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 @contextmanager
@@ -78,8 +82,19 @@ def document_texts(docs: DataFrame) -> DataFrame:
 
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """One row, with all its columns, for each document whose ``doc_id`` is not in ``dropped``."""
-    kept, ids = one_row_per_document(docs).alias("_kept"), dropped.select("doc_id").alias("_dropped")
-    return kept.join(ids, F.expr("_kept.doc_id = _dropped.doc_id"), "anti")
+    return join_ids(one_row_per_document(docs), dropped, "anti")
+
+
+def join_ids(docs: DataFrame, listed: DataFrame, how: Literal["semi", "anti"]) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is, or is not, in ``listed``, a table that is cheap to read twice.
+
+    Up to :data:`MAX_BROADCAST_IDS` ids are broadcast, unless the session forbids that. Else both sides are shuffled.
+    """
+    ids = listed.select("doc_id").alias("_listed")
+    allowed = size_setting(docs.sparkSession, "spark.sql.autoBroadcastJoinThreshold") > 0
+    if allowed and ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return docs.alias("_docs").join(ids, F.expr("_docs.doc_id = _listed.doc_id"), how)
 
 
 def with_sum_before(df: DataFrame, value: str, order: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:

@@ -65,6 +65,15 @@ def test_odd_rows_and_similarities_right_at_the_threshold(spark):
     assert_same_rows(near_duplicate_groups(table(spark, rows), 3, 0.9), expected)
 
 
+def test_large_groups_of_copies_and_a_footer_on_every_document(spark):
+    chance = random.Random(5)
+    footer, exact, near = prose(chance, 25), prose(chance, 90), prose(chance, 150)
+    bodies = [*[exact] * 150, *[edited(chance, near, 1) for _ in range(150)], edited(chance, exact, 1)]
+    bodies += [prose(chance, chance.randint(0, 60)) for _ in range(150)]
+    docs = dict(zip(chance.sample(range(1000), len(bodies)), [f"{body} {footer}" for body in bodies], strict=True))
+    assert_same_rows(near_duplicate_groups(table(spark, docs.items())), groups_by_all_pairs(docs, 5, 80))
+
+
 def test_links_are_counted_once_each_with_all_copies(spark):
     docs = clouds(7) | {-1: "", -2: ""}
     pairs = linked_pairs({doc_id: shingles(text, 3) for doc_id, text in docs.items()}, 80)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from panelsmith.llm import tables
 from panelsmith.llm.batches import split_words
 from panelsmith.llm.components import connected_components
 from panelsmith.llm.tables import SHUFFLE_CLEANUP_SETTING, settle, settle_result, summary, with_sum_before
@@ -41,6 +43,16 @@ def test_a_hot_key_is_split_when_a_summary_is_joined_back(spark, as_if_huge):
     assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize(("bound", "broadcast"), [(3, True), (2, False)])
+def test_ids_are_broadcast_only_up_to_their_bound(spark, monkeypatch, bound, broadcast):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_IDS", bound)
+    docs, listed = spark.range(5).toDF("doc_id"), spark.range(3).toDF("doc_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        others = tables.join_ids(docs, listed, "anti")
+        assert ("Broadcast" in physical_plan(others)) == broadcast
+        assert_same_rows(others, [(3,), (4,)])
+
+
 def test_only_the_result_outlives_the_tables_that_led_to_it(spark):
     files = []
 
