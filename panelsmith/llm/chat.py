@@ -51,6 +51,7 @@ DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+DIGESTS_OR_PARTS = pa.unify_schemas([TRANSCRIPTS, DIGESTS])
 # What a row weighs beside its text when output is cut into batches.
 ROW_BYTES = 256
 
@@ -89,12 +90,12 @@ def transcript_digests(transcripts: DataFrame) -> DataFrame:
     """Read rendered conversations back, and digest their turns and the text under their loss masks.
 
     ``turns_sha256`` covers role, line break, text and line break of each turn; ``loss_chars`` and ``loss_sha256``
-    the unescaped text under the mask. Whole conversations are read where they lie. A digest cannot be split,
-    so one task streams the parts of a long one.
+    the unescaped text under the mask. Whole conversations are read where they lie, in one pass. A digest cannot
+    be split, so one task streams the parts of a long one.
     """
-    parts = transcripts.where("NOT whole").repartition("conv_id")
-    ordered = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    return transcripts.where("whole").union(ordered).mapInArrow(_digests, from_arrow_schema(DIGESTS))
+    read = transcripts.mapInArrow(_digest_whole_conversations, from_arrow_schema(DIGESTS_OR_PARTS))
+    ordered = read.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    return ordered.mapInArrow(_digest_long_conversations, from_arrow_schema(DIGESTS))
 
 
 def escape(text: str) -> str:
@@ -160,9 +161,19 @@ def _transcripts(loss_roles: frozenset[str], batches: Iterator[pa.RecordBatch])
     return _batches((transcript(*key, list(rows)) for key, rows in logs), TRANSCRIPTS)
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    conversations = groupby(_rows(batches), itemgetter("conv_id"))
-    return _batches(({"conv_id": conv_id, **_digest(parts)} for conv_id, parts in conversations), DIGESTS)
+def _digest_whole_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digested(row: dict) -> dict:
+        return {"conv_id": row["conv_id"], "whole": True, **_digest([row])} if row["whole"] else row
+
+    return _batches(map(digested, _rows(batches)), DIGESTS_OR_PARTS)
+
+
+def _digest_long_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests() -> Iterator[dict]:
+        for (conv_id, whole), rows in groupby(_rows(batches), itemgetter("conv_id", "whole")):
+            yield from rows if whole else [{"conv_id": conv_id, **_digest(rows)}]
+
+    return _batches(digests(), DIGESTS)
 
 
 def _digest(parts: Iterable[dict]) -> dict:
@@ -187,7 +198,7 @@ def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
     held, size = [], 0
     for row in rows:
         held.append(row)
-        size += ROW_BYTES + len(row.get("text", ""))
+        size += ROW_BYTES + len(row.get("text") or "")
         if size >= CHUNK_BYTES:
             yield pa.RecordBatch.from_pylist(held, schema)
             held, size = [], 0
