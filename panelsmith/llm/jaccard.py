@@ -234,7 +234,10 @@ def _with_link_counts(documents: DataFrame, members: DataFrame, texts: DataFrame
 
 
 def _per_tile(tiles: DataFrame, texts: DataFrame, similarity: Similarity, work: TileWork) -> DataFrame:
-    """Bring the texts of each ``tile`` to one task, and gather the pairs of numbers that ``work`` makes of it."""
+    """Bring the texts of each ``tile`` to one task, and gather the pairs of numbers that ``work`` makes of it.
+
+    Tiles differ a hundredfold in size, so they are dealt out in ranges of about equal rows rather than by hash.
+    """
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
         for chunk in text_chunks(batches):
@@ -246,5 +249,5 @@ def _per_tile(tiles: DataFrame, texts: DataFrame, similarity: Similarity, work:
         for found in batched(pairs, PAIRS_PER_BATCH):
             yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*found, strict=True)], ["one", "other"])
 
-    rows = tiles.join(texts, "doc_id").repartition("tile").sortWithinPartitions("tile")
+    rows = tiles.join(texts, "doc_id").repartitionByRange("tile").sortWithinPartitions("tile")
     return rows.mapInArrow(work_on_tiles, "one long, other long")
