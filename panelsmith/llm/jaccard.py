@@ -20,14 +20,12 @@ from functools import partial
 from itertools import batched, groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from panelsmith.llm.batches import grouped, text_chunks
+from panelsmith.llm.batches import offsets_of, text_chunks
 from panelsmith.llm.components import connected_components, with_root
 from panelsmith.llm.parity import Similarity
 from panelsmith.llm.tables import document_texts, join_ids, settle, settle_result, summary, without_documents
@@ -123,11 +121,20 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _with_repeats_apart(run: Sequence[tuple]) -> pa.RecordBatch:
     """A batch in which each key stands once among the ``keys``, and every further time among the ``repeated_keys``."""
-    *columns, lists = (pa.array(column) for column in zip(*run, strict=True))
-    keys, owners = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
-    repeated = pd.Series(keys).duplicated().to_numpy()
-    apart = [grouped(keys[chosen], owners[chosen], len(run)) for chosen in (~repeated, repeated)]
-    return pa.record_batch([*columns, *apart], schema=SKETCHES)
+    *columns, lists = zip(*run, strict=True)
+    keys, bounds = np.concatenate(lists), offsets_of(np.array([len(found) for found in lists]))
+    repeats = _places_of_repeats(keys)
+    repeat_bounds = repeats.searchsorted(bounds)
+    once = pa.ListArray.from_arrays((bounds - repeat_bounds).astype(np.int32), np.delete(keys, repeats))
+    again = pa.ListArray.from_arrays(repeat_bounds.astype(np.int32), keys[repeats])
+    return pa.record_batch([*map(pa.array, columns), once, again], schema=SKETCHES)
+
+
+def _places_of_repeats(keys: np.ndarray) -> np.ndarray:
+    """All places but one of each key, in order. A sort needs far less memory for this than a hash table."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    return np.sort(order[1:][ordered[1:] == ordered[:-1]])
 
 
 def _shared_cells(sketches: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelsmith.functions.sql import identifier
-from panelsmith.llm.tables import row_hash, settle, short_lived_shuffles, with_sum_before
+from panelsmith.llm.tables import lean_writes, row_hash, settle, with_sum_before
 
 MIN_BUCKETS = 1024
 BUCKETS_PER_TASK = 32
@@ -61,7 +61,7 @@ def write_shards(records: DataFrame, folder: str, shards: int, seed: int = 0, ke
     ``folder`` must not exist yet. Each file holds consecutive slots in order.
     """
     spark, placed = records.sparkSession, shuffle_into_shards(records, shards, seed, key)
-    with short_lived_shuffles(spark):
+    with lean_writes(spark):
         placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
     return spark.read.schema(placed.schema).parquet(folder).select(*map(identifier, placed.columns))
 

@@ -10,35 +10,43 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelsmith.functions.sql import identifier
+from panelsmith.llm.batches import CHUNK_BYTES
 from panelsmith.session import size_setting
 from panelsmith.storage import materialize, scratch_folder, scratch_scope
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch on its way to Python is held several times over, all outside the executor's heap.
+MAX_BATCH_BYTES = 4 * CHUNK_BYTES
 # So many ids take some 50 MB as a hash table, which is far less than the texts that need not be shuffled then.
 MAX_BROADCAST_IDS = 1_000_000
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of a write as soon as it ends, instead of at some garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+def lean_writes(spark: SparkSession) -> Iterator[None]:
+    """Have writes send small batches to Python, and free their shuffle files at once instead of at some later time."""
+    batch_bytes = min(size_setting(spark, BATCH_BYTES_SETTING), MAX_BATCH_BYTES)
+    wanted = {SHUFFLE_CLEANUP_SETTING: "true", BATCH_BYTES_SETTING: str(batch_bytes)}
+    before = {key: spark.conf.get(key) for key in wanted}
     try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def settle(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, which no lost executor can take with it."""
-    with short_lived_shuffles(df.sparkSession):
+    with lean_writes(df.sparkSession):
         return materialize(df)
 
 
 def settle_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Settle what ``build`` returns, and free the tables that it settled on the way."""
     folder = scratch_folder(spark)
-    with scratch_scope(spark), short_lived_shuffles(spark):
+    with scratch_scope(spark), lean_writes(spark):
         result = build()
         result.write.parquet(folder, mode="append")
     return spark.read.schema(result.schema).parquet(folder)

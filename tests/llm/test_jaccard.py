@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelsmith.llm import queries
+from panelsmith.llm import jaccard, queries
 from panelsmith.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from panelsmith.llm.parity import Similarity, bit_sketches
 from tests.llm.corpora import as_documents, edited, odd_rows, prose, stored, table
@@ -57,6 +57,12 @@ def test_no_link_is_lost_however_the_neighbourhoods_are_cut(spark, as_if_huge, w
     assert_same_rows(found, groups_by_all_pairs(docs, words, percent))
 
 
+def test_no_link_is_lost_between_the_runs_of_a_task(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "CELLS_PER_RUN", 1000)
+    docs = clouds(3)
+    assert_same_rows(near_duplicate_groups(table(spark, docs.items())), groups_by_all_pairs(docs, 5, 80))
+
+
 def test_odd_rows_and_similarities_right_at_the_threshold(spark):
     words = [f"t{number}" for number in range(40)]
     rows = [*odd_rows(), *[(100 + size, " ".join(words[:size])) for size in (22, 20, 17, 32, 29)]]

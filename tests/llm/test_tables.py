@@ -66,6 +66,18 @@ def test_only_the_result_outlives_the_tables_that_led_to_it(spark):
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
 
 
+def test_long_texts_reach_python_in_small_batches_and_the_session_keeps_its_setting(spark):
+    def sizes(batches):
+        return (pa.record_batch({"rows": [len(batch)], "bytes": [batch.nbytes]}) for batch in batches)
+
+    before = spark.conf.get(tables.BATCH_BYTES_SETTING)
+    texts = spark.range(0, 200, numPartitions=1).selectExpr("repeat(string(id % 10), 100000) AS text")
+    seen = settle(texts.mapInArrow(sizes, "rows long, bytes long"))
+    rows, largest = seen.agg(F.sum("rows"), F.max("bytes")).first()
+    assert rows == 200 and largest < 1.1 * tables.MAX_BATCH_BYTES
+    assert spark.conf.get(tables.BATCH_BYTES_SETTING) == before
+
+
 def test_words_end_with_their_text_and_only_a_to_z_change_case():
     words = split_words(pa.array(["skipped", "Ab É", "Cd", None, "", " \t", "x\u00a0y\x0bZ"])[1:])
     assert [word.decode() for word in words.values.to_pylist()] == ["ab", "É", "cd", "x\u00a0y", "z"]
