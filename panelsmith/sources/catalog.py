@@ -12,7 +12,7 @@ from panelsmith.functions.sql import identifier, literal
 from panelsmith.operators.relational import aggregate_columns, union_labelled
 from panelsmith.operators.star import Star
 from panelsmith.session import run_together, small_frame
-from panelsmith.storage import qualified
+from panelsmith.storage import qualified, set_aside
 
 LOAD_STAMP = "load_timestamp"
 
@@ -23,8 +23,12 @@ def publish_star(
     """Create or replace the star's tables in ``database``, dimensions first, with their files in ``folder``.
 
     Every column gets a comment: a measure its aggregation rule, any other the one in ``comments`` or its role.
+    Earlier files are kept. A managed table of the same name is refused, since replacing it would delete its files.
     """
     spark = tables[star.fact].sparkSession
+    for table in (_full_name(database, name) for name in star.keys()):
+        if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+            raise ValueError(f"{table} is a managed table. Drop it, or publish to another database.")
     folder = qualified(spark, folder)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {literal(folder)}")
     rules = {measure.name: measure.rule for measure in star.measures}
@@ -39,6 +43,7 @@ def publish_star(
             for column in stamped.columns
         ]
         writer = stamped.select(*columns).write.option("path", f"{folder}/{name}")
+        set_aside(spark, f"{folder}/{name}")
         writer.saveAsTable(_full_name(database, name), "parquet", "overwrite")
 
     run_together(spark, *[partial(publish, dimension.name) for dimension in star.dimensions])

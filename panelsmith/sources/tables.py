@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructType
 
 from panelsmith.operators.relational import nan_to_null, select_existing
 from panelsmith.session import run_together
+from panelsmith.storage import replacing
 
 log = logging.getLogger(__name__)
 
@@ -56,13 +57,12 @@ class TableFolder:
         return f"{self.folder}/{name}.{self.file_format}"
 
     def write(self, name: str, df: DataFrame) -> None:
-        """Write one table, replacing an earlier one of that name."""
-        if self.file_format == "parquet":
-            df.write.parquet(self.path(name), mode="overwrite")
-            return
-        # Formatted here, a constant time stamp is formatted once and not by the writer for every row.
-        stamps = {column: F.date_format(column, TIMESTAMP_FORMAT) for column, kind in df.dtypes if kind == "timestamp"}
-        df.withColumns(stamps).write.options(**CSV_OPTIONS).csv(self.path(name), mode="overwrite")
+        """Write one table. Once complete, it replaces an earlier one of that name, which is kept in ``_replaced``."""
+        with replacing(self.spark, self.path(name)) as location:
+            if self.file_format == "parquet":
+                df.write.parquet(location)
+            else:
+                _with_stamps_as_text(df).write.options(**CSV_OPTIONS).csv(location)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several tables side by side."""
@@ -96,3 +96,9 @@ class TableFolder:
         _, *counts = run_together(self.spark, partial(self.write_all, chosen), *[df.count for df in chosen.values()])
         log.info("Exported %d rows in %d tables to %s", sum(counts), len(chosen), self.folder)
         return sum(counts)
+
+
+def _with_stamps_as_text(df: DataFrame) -> DataFrame:
+    """Formatted here, a constant time stamp is formatted once and not by the writer for every row."""
+    stamps = [column for column, kind in df.dtypes if kind == "timestamp"]
+    return df.withColumns({column: F.date_format(column, TIMESTAMP_FORMAT) for column in stamps})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import tempfile
 import uuid
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from panelsmith.session import runs_locally
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Spark's readers skip folders whose names start with an underscore.
+REPLACED_FOLDER = "_replaced"
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders made in the current scope")
 
@@ -96,6 +99,38 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+@contextmanager
+def replacing(spark: SparkSession, location: str) -> Iterator[str]:
+    """Give an unused path to write to. What was written there lies at ``location`` once the block has ended.
+
+    What lay at ``location`` stays readable until then, also if the block fails, and is then :func:`set_aside`.
+    """
+    file_system, path = locate(spark, location)
+    if not file_system.exists(path):
+        yield location
+        return
+    draft = f"{path.getParent().toString()}/_draft-{uuid.uuid4().hex}"
+    _, draft_path = locate(spark, draft)
+    try:
+        yield draft
+    except BaseException:
+        file_system.delete(draft_path, True)
+        raise
+    set_aside(spark, location)
+    move_into_place(spark, file_system, draft_path, path)
+    spark.catalog.refreshByPath(location)
+
+
+def set_aside(spark: SparkSession, location: str) -> None:
+    """Free ``location`` and keep what lay there, if anything, in a dated folder in ``_replaced`` beside it."""
+    file_system, path = locate(spark, location)
+    if file_system.exists(path):
+        version = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        _, kept = locate(spark, f"{path.getParent().toString()}/{REPLACED_FOLDER}/{version}/{path.getName()}")
+        file_system.mkdirs(kept.getParent())
+        move_into_place(spark, file_system, path, kept)
+
+
 def read_json(spark: SparkSession, location: str) -> dict[str, Any]:
     """Read a small JSON document; an absent one reads as empty."""
     file_system, path = _locate_document(spark, location)

@@ -221,6 +221,24 @@ def test_an_export_skips_unknown_names_and_counts_its_rows(spark, tmp_path):
     assert {path.name for path in tmp_path.iterdir()} == {"a.csv", "b.csv"}
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_a_table_is_replaced_only_by_a_complete_one_and_is_kept(spark, tmp_path, file_format):
+    folder = TableFolder(spark, str(tmp_path / "with space"), file_format)
+    first = folder.store("table", spark.range(2))
+    with pytest.raises(Exception, match="stopped midway"):
+        folder.write("table", spark.range(1).selectExpr("bigint(raise_error('stopped midway')) AS id"))
+    assert [path.name for path in tmp_path.glob("*/*")] == [f"table.{file_format}"]
+    assert_same_rows(folder.store("table", first.selectExpr("id + 10 AS id")), [(10,), (11,)])
+    (kept,) = tmp_path.glob("*/_replaced/*")
+    assert_same_rows(TableFolder(spark, str(kept), file_format).read("table", first.schema), [(0,), (1,)])
+
+
+def test_a_file_that_lies_where_a_table_goes_is_kept(spark, tmp_path):
+    (tmp_path / "table.csv").write_text("id\n7\n")
+    assert_same_rows(TableFolder(spark, str(tmp_path), "csv").store("table", spark.range(1)), [(0,)])
+    assert [path.read_text() for path in tmp_path.glob("_replaced/*/table.csv")] == ["id\n7\n"]
+
+
 def test_sorted_files_follow_their_positions(spark, odd_tables, tmp_path, as_if_huge):
     count = sorted_panel_export(spark, odd_tables, tmp_path).count()
     assert len(list(tmp_path.glob("sorted_panel.csv/part-*"))) > 1

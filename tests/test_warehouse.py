@@ -155,6 +155,15 @@ def test_publishing_twice_gives_the_same_commented_tables(spark, odd_tables, tmp
     assert_same_rows(publishing.publish_star_tables(spark, odd_tables, tmp_path, database="published_twice"), first)
     for table in LOADED_STAR.keys():
         assert all(column.description for column in spark.catalog.listColumns(f"published_twice.{table}"))
+    assert {path.name for path in tmp_path.glob("_replaced/*/*")} == set(LOADED_STAR.keys())
+
+
+def test_publishing_leaves_a_managed_table_of_the_same_name_alone(spark, odd_tables, tmp_path):
+    spark.sql("CREATE DATABASE taken")
+    spark.range(3).write.saveAsTable("taken.dw_fact")
+    with pytest.raises(ValueError, match="managed table"):
+        publishing.publish_star_tables(spark, odd_tables, tmp_path, database="taken")
+    assert spark.table("taken.dw_fact").count() == 3
 
 
 @pytest.mark.parametrize(
