@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from operator import attrgetter
 from typing import NamedTuple
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters that look like Latin ones, dashes, and the ideographic full stop.
 LOOKALIKES = {
@@ -19,7 +21,14 @@ LOOKALIKES = {
     **dict.fromkeys("‐‑‒–−", "-"),
     "。": ".",
 }
-DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# Latin letters that pass for digits inside a number.
+DIGIT_LOOKALIKES = str.maketrans("OoIl", "0011")
+# The words in which numbers are dictated.
+DIGIT_NAMES = "zero one two three four five six seven eight nine".split()
+TEEN_NAMES = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS_NAMES = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+NUMBERS = dict(zip(["oh", *DIGIT_NAMES, *TEEN_NAMES, *TENS_NAMES], [0, *range(20), *range(20, 100, 10)], strict=True))
+REPEATS = {"double": 2, "triple": 3}
 SIGN_NAMES = {"at": "@", "dot": ".", "plus": "+", "dash": "-"}
 # The usual endings of a domain. A bare "at" before anything else is taken for prose.
 DOMAIN_ENDINGS = "com org net edu gov mil int info biz io co ai dev app eu uk us ca au de fr es it nl ch ru cn jp br in"
@@ -70,9 +79,9 @@ class Normalised:
 
 
 def plain_character(character: str) -> str:
-    """What a character beyond ASCII passes for: nothing if it is invisible, else ASCII if it looks like that."""
+    """What a character beyond ASCII passes for: nothing if invisible or a mark, else ASCII if it looks like that."""
     category = unicodedata.category(character)
-    if category == "Cf":
+    if category in ("Cf", "Mn", "Me"):
         return ""
     if category == "Nd":
         return str(unicodedata.decimal(character))
@@ -80,8 +89,11 @@ def plain_character(character: str) -> str:
     return compatible if compatible.isascii() else character
 
 
-def _digits(spelled: str) -> str:
-    return "".join(str(DIGIT_NAMES.index(name)) for name in spelled.lower().replace("-", " ").split())
+def _digits(dictated: str) -> str:
+    def of_group(first: str, second: str = "zero") -> str:
+        return str(NUMBERS[second]) * REPEATS[first] if first in REPEATS else str(NUMBERS[first] + NUMBERS[second])
+
+    return "".join(of_group(*re.split("[ -]", group)) for group in re.findall(DIGIT_GROUP, dictated.lower()))
 
 
 def _sign(disguised: str) -> str:
@@ -93,14 +105,32 @@ def _words(pattern: str) -> re.Pattern[str]:
     return re.compile(pattern, re.IGNORECASE | re.ASCII)
 
 
-DIGIT_NAME = rf"(?ai:{'|'.join(DIGIT_NAMES)})\b"
+def _any_of(words: Iterable[str]) -> str:
+    return rf"(?ai:{'|'.join(words)})\b"
+
+
+# "double five", "forty-two", or a single word.
+DIGIT_GROUP = (
+    rf"(?:{_any_of(REPEATS)}[ -]{_any_of(['oh', *DIGIT_NAMES])}"
+    rf"|{_any_of(TENS_NAMES)}[ -]{_any_of(DIGIT_NAMES[1:])}|{_any_of(NUMBERS)})"
+)
+# Looking at three letters first spares most words the long lists.
+NUMBER_START = rf"\b(?=(?ai:{'|'.join(sorted({word[:3] for word in [*NUMBERS, *REPEATS]} - {'oh'}))}))"
+ESCAPE = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus|nbsp);|%(?:40|2[BbEe])"
+LETTERED_NUMBER = r"\b(?:[0-9]++[OoIl]|[OoIl]++[0-9]|(?<=[0-9]\.)[Ol](?=\.[0-9]))[0-9OoIl]*+\b"
+DOMAIN_ENDING = _any_of(DOMAIN_ENDINGS.split())
 DISGUISED_DOT = r"(?: dot | ?[(\[{<] ?(?:dot|\.) ?[)\]}>] ?)"
-DISGUISED_DOMAIN = rf"(?:[a-z0-9.-]++{DISGUISED_DOT}(?!at ))+(?:{DOMAIN_ENDINGS.replace(' ', '|')})\b"
-# In this order: lookalikes; runs of spelled digits; a bare "at" before a domain with a disguised dot (before a
-# plain one it is ordinary prose); signs in brackets; and bare "dot", with "dash" and "plus" beside digits.
+DISGUISED_DOMAIN = rf"(?:[a-z0-9.-]++{DISGUISED_DOT}(?!at ))+{DOMAIN_ENDING}"
 TRANSDUCERS = (
+    # Characters: escaped as in HTML or URLs, lookalikes beyond ASCII, and letters among digits.
+    Transducer(re.compile(ESCAPE), lambda escaped: html.unescape(unquote(escaped))),
     Transducer(re.compile(r"[^\x00-\x7F\u00C0-\u00FF]"), plain_character),
-    Transducer(re.compile(rf"\b{DIGIT_NAME}(?:[ -]{DIGIT_NAME})*+"), _digits),
+    Transducer(re.compile(LETTERED_NUMBER), lambda number: number.translate(DIGIT_LOOKALIKES)),
+    # Dictated numbers, in which "oh" is a zero anywhere but at the start.
+    Transducer(re.compile(rf"{NUMBER_START}{DIGIT_GROUP}(?:[ -]{DIGIT_GROUP})*+"), _digits),
+    # Signs. A bare "at" is prose unless a disguised domain follows, or it stands in capitals amid small letters.
+    Transducer(_words(rf" @ (?:[a-z0-9-]++ \. )+(?={DOMAIN_ENDING})"), lambda spaced: spaced.replace(" ", "")),
+    Transducer(re.compile(rf" AT (?<=[a-z0-9] AT )(?=(?:[a-z0-9-]++\.)+{DOMAIN_ENDING})"), _sign),
     Transducer(_words(rf" (?:at (?={DISGUISED_DOMAIN})|@ (?=[a-z0-9]))"), _sign),
     Transducer(_words(r" ?[(\[{<] ?(?:at|dot|@|\.) ?[)\]}>] ?|_(?:at|dot)_"), _sign),
     Transducer(_words(r" (?:dot (?=[a-z0-9])|(?<=[0-9] )dash (?=[0-9]))|\bplus (?=[0-9])"), _sign),

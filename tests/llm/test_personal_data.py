@@ -58,9 +58,20 @@ def test_plain_spans_equal_the_plain_patterns_on_random_scraps():
         ("email", "jо＠exаmple．cοm"),
         ("email", "jo\u200b@exam\u00adple.com"),
         ("email", "ﬁ_at_example_dot_ﬁ"),
+        ("email", "&#106;o&#x40;example&period;co&#109;"),
+        ("email", "jo%40example%2Ecom"),
+        ("email", "jo @ mail . example . com"),
+        ("email", "jo AT example.com"),
+        ("email", "j\u0336o\u0336@e\u0336xample.com"),
+        ("ip", "l92.O.2.I7"),
+        ("ip", "one ninety-two dot zero dot two dot seventeen"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot One Seven"),
         ("card", "four one one one 1111 １１１１ one-one-one-one"),
+        ("card", "4l11 1111 11I1 111l"),
+        ("card", "forty-one eleven double one eleven 1111 one triple one"),
+        ("phone", "plus one triple five five fifty five oh one double nine"),
+        ("phone", "+1 555 555 O199"),
         ("phone", "plus one (555) five five five dash ٠١٩٩"),
     ],
 )
@@ -72,13 +83,27 @@ def test_a_disguised_identifier_maps_back_to_its_own_characters(kind, disguised)
 
 def test_prose_is_left_alone_and_plain_spans_stay():
     assert not find_spans("Look at example.com at nine. One or two met at the dot on the map, at five plus six.")
+    assert not find_spans("Oh, LOOK AT example.com: 40% off, double or nothing, twenty-one lots @ ten . Go &#0; &#x1;")
     assert find_spans("two: jo dot doe@example.com") == [("email", 5, 27, True), ("email", 12, 27, False)]
     assert find_spans("two: doe@example.com") == [("email", 5, 20, False)]
 
 
+def test_spans_of_random_disguises_lie_inside_their_text():
+    chance, kinds = random.Random(1), set()
+    scraps = [*"aOl4 .+\u200b\u0336ﬁ", *" at | dot |com| AT | @ | . |&#64;|&#1;|%2e|oh |double |forty-|one ".split("|")]
+    scraps += ["two dot ", "2O.", "4l11", "OO42 "]
+    for _ in range(20_000):
+        text = "".join(chance.choices(scraps, [chance.random() ** 4 for _ in scraps], k=chance.randint(0, 30)))
+        spans = find_spans(text)
+        assert all(0 <= start < end <= len(text) for _, start, end, _ in spans)
+        assert [span[:3] for span in spans if not span[3]] == by_plain_patterns(text)
+        kinds.update(kind for kind, *_, disguised in spans if disguised)
+    assert kinds == set(PATTERNS)
+
+
 def test_long_runs_take_linear_time():
     began = time.process_time()
-    for piece in ("a", "1", "1.", "a@", "+1(", " ", "one ", "\u200b", " at a"):
+    for piece in ("a", "1", "1.", "a@", "+1(", " ", "one ", "\u200b", " at a", "l", "1l", "&#1", " @ a . ", "a AT a."):
         find_spans(piece * 100_000)
     assert time.process_time() - began < 20
 
