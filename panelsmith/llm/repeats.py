@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.llm.batches import run_starts, slices, text_slices
 from panelsmith.llm.phrases import Parser
-from panelsmith.llm.tables import document_texts, settle, settle_result, summary
+from panelsmith.llm.tables import document_texts, one_row_per_document, settle, settle_result, summary
 from panelsmith.operators.relational import union_all
 
 # Phrases times window length that a task sorts at a time.
@@ -53,6 +53,29 @@ def remove_repeats(docs: DataFrame, length: int = 100, modulus: int = 64, bucket
     return texts.join(new_windows, "doc_id", "left").mapInArrow(partial(_cut_texts, length), schema)
 
 
+def drop_repeats(docs: DataFrame, length: int = 100, modulus: int = 64, bucket_size: int = 1000) -> DataFrame:
+    """Each document with all its columns, and as its ``text`` what :func:`remove_repeats` keeps.
+
+    A character that loses any of its bytes goes whole, so the text stays valid UTF-8. A null text stays null, and
+    a text that repeats entirely becomes empty. Ids and empty tables fare as they do there.
+    """
+
+    def cut(text: bytes | None, runs: pa.ListScalar) -> str | None:
+        if text is None:
+            return None
+        return "".join(piece.decode(errors="ignore") for piece in _between(_repeated_spans(runs, text, length), text))
+
+    @F.arrow_udf("string")
+    def cut_repeats(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        return pa.array(map(cut, texts.to_pylist(), runs), pa.string())
+
+    rows = one_row_per_document(docs).selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text", "struct(*) AS row")
+    texts = rows.where("text IS NOT NULL").drop("row")
+    new_windows = settle_result(docs.sparkSession, partial(_new_windows, texts, Parser(length, modulus), bucket_size))
+    shortened = F.col("row").withField("text", cut_repeats("text", "runs"))
+    return rows.join(new_windows, "doc_id", "left").select(shortened.alias("row")).select("row.*")
+
+
 def _new_windows(texts: DataFrame, parser: Parser, bucket_size: int) -> DataFrame:
     """Per document, the ``runs`` of windows that occur for the first time: start and count, packed in one number."""
     schema = "doc_id long, start int, windows int, head int, lead long, context long"
@@ -147,10 +170,8 @@ def _cut_texts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     for chunk in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
         removed, kept = [], []
         for text, runs in zip(chunk["text"].to_pylist(), chunk["runs"], strict=True):
-            spans = _repeated_spans(runs.values.to_numpy() if runs.is_valid else np.empty(0, np.int64), text, length)
-            edges = [0, *[edge for span in spans for edge in span], len(text)]
-            removed.append(spans)
-            kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)))
+            removed.append(_repeated_spans(runs, text, length))
+            kept.append(b"".join(_between(removed[-1], text)))
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
@@ -161,9 +182,15 @@ def _cut_texts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         )
 
 
-def _repeated_spans(new_runs: np.ndarray, text: bytes, length: int) -> list[tuple[int, int]]:
+def _between(spans: list[tuple[int, int]], text: bytes) -> list[bytes]:
+    edges = [0, *[edge for span in spans for edge in span], len(text)]
+    return [text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)]
+
+
+def _repeated_spans(new_runs: pa.ListScalar, text: bytes, length: int) -> list[tuple[int, int]]:
     """The maximal runs of bytes that lie under the windows between the runs of new ones."""
-    starts, windows = np.divmod(np.sort(new_runs), 1 << 32)
+    packed = new_runs.values.to_numpy() if new_runs.is_valid else np.empty(0, np.int64)
+    starts, windows = np.divmod(np.sort(packed), 1 << 32)
     firsts, stops = np.append(0, starts + windows), np.append(starts, len(text) - length + 1)
     gaps = firsts < stops
     spans: list[tuple[int, int]] = []

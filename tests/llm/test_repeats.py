@@ -12,7 +12,7 @@ import pytest
 
 from panelsmith.llm import queries
 from panelsmith.llm.phrases import Parser
-from panelsmith.llm.repeats import remove_repeats
+from panelsmith.llm.repeats import drop_repeats, remove_repeats
 from tests.llm.corpora import as_documents, edited, odd_rows, prose, stored, table
 from tests.support import assert_same_rows
 
@@ -74,3 +74,13 @@ def test_a_text_is_parsed_alike_whatever_precedes_it():
 
     long = prose(random.Random(0), 20_000)
     assert contexts(long) == contexts("short", "x" * 12_345, long)
+
+
+def test_dropping_repeats_leaves_whole_characters_and_all_columns(spark):
+    # In UTF-8, "é" and "ũ" end alike and "é" and "è" start alike: the bytes left of the second text would spell "Ũ".
+    texts = {1: "é once upon a time é", 2: "aũ once upon a time èb", 3: "once upon a time", 4: None, 5: "", 6: "time"}
+    docs = table(spark, [*texts.items(), (6, "time"), (None, "no document"), (7, "z" * 50_000)])
+    shortened = drop_repeats(docs, length=16)
+    assert shortened.dtypes == docs.dtypes
+    assert_same_rows(shortened.select("doc_id", "text"), (texts | {2: "ab", 3: "", 7: "z"}).items())
+    assert drop_repeats(docs.limit(0)).isEmpty()
