@@ -6,7 +6,9 @@ import argparse
 import inspect
 import itertools
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from panelsmith.plans import jobs
 from panelsmith.plans.ingestion import READERS, import_deliveries
@@ -16,43 +18,50 @@ from panelsmith.sources.tables import TableFolder
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, or else those of the process, name."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("panelsmith").setLevel(logging.INFO)
-    options.command(options, parser)
+    parser = argparse.ArgumentParser(prog="panelsmith", description="From messy daily reports to a checked warehouse.")
+    add_command = parser.add_subparsers(required=True).add_parser
+    add_job_commands(add_command, jobs())
 
+    take_in = add_command("import", help="write daily_panel.parquet from CSV files or workbooks")
+    take_in.add_argument("data_dir", help="folder to write to")
+    for extension in READERS:
+        take_in.add_argument(f"--{extension}", help=f"a .{extension} file, or a folder of them")
+    take_in.set_defaults(command=_import_files)
+    execute(parser, arguments)
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="panelsmith", description="From messy daily reports to a checked warehouse.")
-    commands = parser.add_subparsers(required=True)
 
-    commands.add_parser("list", help="say what each job does").set_defaults(command=_list_jobs)
+def add_job_commands(
+    add_command: Callable[..., argparse.ArgumentParser], offered: Mapping[str, Callable[..., DataFrame]]
+) -> None:
+    """Add the commands ``list`` and ``run`` for the ``offered`` jobs."""
+    add_command("list", help="say what each job does").set_defaults(command=_list_jobs, jobs=offered)
 
-    run = commands.add_parser("run", help="run one job and show the start of its result")
-    run.add_argument("job", choices=jobs(), metavar="JOB")
+    run = add_command("run", help="run one job and show the start of its result")
+    run.add_argument("job", choices=offered, metavar="JOB")
     run.add_argument("data_dir", help="folder of <table>.parquet inputs")
     run.add_argument("--output-dir", help="folder for the job's files, and for its result as <job>.parquet")
-    run.add_argument("--policy", choices=["fail", "drop"], help="what a load does about rows that lack a key")
-    run.set_defaults(command=_run_job)
+    if any("policy" in inspect.signature(job).parameters for job in offered.values()):
+        run.add_argument("--policy", choices=["fail", "drop"], help="what a load does about rows that lack a key")
+    run.set_defaults(command=_run_job, jobs=offered, policy=None)
 
-    take_in = commands.add_parser("import", help="write daily_panel.parquet from CSV files or workbooks")
-    take_in.add_argument("data_dir", help="folder to write to")
-    for extension in READERS:
-        take_in.add_argument(f"--{extension}", help=f"a .{extension} file, or a folder of them")
-    take_in.set_defaults(command=_import_files)
-    return parser
+
+def execute(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
+    """Parse the arguments and carry out their command, with the library's progress in the log."""
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("panelsmith").setLevel(logging.INFO)
+    options.command(options, parser)
 
 
 def _list_jobs(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
     lines = []
-    for module, members in itertools.groupby(jobs().values(), key=lambda job: job.__module__):
+    for module, members in itertools.groupby(options.jobs.values(), key=lambda job: job.__module__):
         lines += [module, *[f"  {job.__name__:<28}{inspect.getdoc(job).splitlines()[0]}" for job in members]]
     print("\n".join(lines))
 
 
 def _run_job(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
-    job = jobs()[options.job]
+    job = options.jobs[options.job]
     accepted = inspect.signature(job).parameters
     if options.policy and "policy" not in accepted:
         parser.error(f"{options.job} has no orphan policy")

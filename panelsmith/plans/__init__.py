@@ -16,14 +16,19 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name: the public functions of this package that start with ``(spark, data_dir)``."""
+    """All jobs of this package by name."""
     names = [found.name for found in pkgutil.iter_modules(__path__) if found.name != "inputs"]
-    modules = [importlib.import_module(f"{__name__}.{name}") for name in names]
+    return jobs_in(*[importlib.import_module(f"{__name__}.{name}") for name in names])
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the modules that start with ``(spark, data_dir)`` and return a DataFrame, by name."""
     return {
         name: function
         for module in modules
@@ -32,4 +37,5 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(function, eval_str=True).return_annotation is DataFrame
     }
