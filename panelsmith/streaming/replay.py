@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,6 +18,7 @@ from panelsmith.storage import exists, materialize
 ANY_FILE_AGE = {"maxFileAge": "3650000d"}
 MAX_FILES_PER_BATCH = 1000
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _starting = threading.Lock()
 
 
@@ -46,11 +49,29 @@ def drain(spark: SparkSession, writer: DataStreamWriter, partitions: int | None
     ``partitions`` overrides the session's shuffle partitions for this query. Spark does not
     coalesce those of a state store, and each costs a file per batch, however empty it is.
     """
-    query = _start(spark, writer.trigger(availableNow=True), partitions)
+    with _listing_per_core(spark):
+        query = _start(spark, writer.trigger(availableNow=True), partitions)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+@contextmanager
+def _listing_per_core(spark: SparkSession) -> Iterator[None]:
+    """Look files up in one task per core, unless the session has chosen a number of tasks.
+
+    By default Spark starts a task for every file of a batch, and each sends back far more about itself than
+    about its file. A file stream reads this setting from the session at every batch, not from the query's copy.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     try:
-        query.awaitTermination()
+        yield
     finally:
-        query.stop()
+        spark.conf.unset(_LISTING_TASKS)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:

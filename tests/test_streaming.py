@@ -20,7 +20,7 @@ from panelsmith.streaming.deliveries import DeliveryWatcher
 from panelsmith.streaming.replay import drain
 from panelsmith.streaming.tables import AppendTable, KeyedTable
 from tests import made_up
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, settings
 
 FEED_JOBS = {
     streams.stream_clean_epidemic: reports.FirstReports,
@@ -29,6 +29,7 @@ FEED_JOBS = {
     streams.stream_continent_rollup: reports.MonthlyRollup,
     streams.stream_outlier_alerts: reports.OutlierAlerts,
 }
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @pytest.fixture
@@ -70,6 +71,43 @@ def test_a_month_old_file_that_arrives_late_is_loaded_exactly_once(spark, tmp_pa
     assert_same_rows(watcher.tables["raw"].read().select("file"), [("fresh.csv",), ("old [copy] {1}.csv",)])
 
 
+def test_a_batch_of_many_files_does_not_start_a_task_for_each(spark, tmp_path):
+    context, job_groups = spark.sparkContext, []
+
+    class RecordingWatcher(DeliveryWatcher):
+        def process(self, arrivals, batch_id):
+            job_groups.append(context.getLocalProperty("spark.jobGroup.id"))
+            super().process(arrivals, batch_id)
+
+    (inbox := tmp_path / "inbox").mkdir()
+    names, day = [f"{number}.csv" for number in range(100 + 4 * context.defaultParallelism)], dt.date(2021, 1, 1)
+    for name in names:
+        (inbox / name).write_text(f"iso_code,date\nAAA,{day}\n")
+    watcher = RecordingWatcher(spark, str(inbox), str(tmp_path), NEEDED_LAYOUT, "date", len(names))
+    drain(spark, watcher.writer())
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(*job_groups) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < len(names) / 4
+    assert_same_rows(watcher.read(), [(name, "loaded", 1, 0, day, day) for name in names])
+
+
+@pytest.mark.parametrize("chosen", [None, "3"])
+def test_a_failed_stream_leaves_the_number_of_listing_tasks_as_it_was(spark, tmp_path, chosen):
+    seen = []
+
+    def stop(batch, batch_id):
+        seen.append(spark.conf.get(LISTING_TASKS))
+        raise InterruptedError
+
+    spark.range(1).write.parquet(f"{tmp_path}/inbox")
+    writer = spark.readStream.schema("id bigint").parquet(f"{tmp_path}/inbox").writeStream.foreachBatch(stop)
+    with settings(spark, {LISTING_TASKS: chosen} if chosen else {}):
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            drain(spark, writer.option("checkpointLocation", f"{tmp_path}/progress"))
+        assert spark.conf.get(LISTING_TASKS, None) == chosen
+    assert seen == [chosen or str(spark.sparkContext.defaultParallelism)]
+
+
 @pytest.mark.parametrize(("job", "kind"), FEED_JOBS.items())
 def test_a_stop_between_writing_and_saving_progress_doubles_nothing(
     spark, odd_tables, tmp_path, monkeypatch, job, kind
