@@ -31,6 +31,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# A CSV file that may hold quoted line breaks is read whole by one task, so files must not grow with their table.
+CSV_ROWS_PER_FILE = 250_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: Iterable[str] | None = None) -> DataFrame:
@@ -62,7 +64,8 @@ class TableFolder:
             if self.file_format == "parquet":
                 df.write.parquet(location)
             else:
-                _with_stamps_as_text(df).write.options(**CSV_OPTIONS).csv(location)
+                rows = int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile")) or CSV_ROWS_PER_FILE
+                _with_stamps_as_text(df).write.options(**CSV_OPTIONS, maxRecordsPerFile=rows).csv(location)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several tables side by side."""

@@ -215,6 +215,23 @@ def test_csv_round_trip_is_exact_for_all_short_awkward_texts(spark, tmp_path):
     assert rows_of(TableFolder(spark, str(tmp_path), "csv").store("table", table)) == rows
 
 
+def test_a_long_csv_table_from_one_task_is_read_back_by_several(spark, tmp_path):
+    rows = 600_000
+    table = spark.range(rows, numPartitions=1).withColumn("remark", F.lit("two\nlines"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        stored = TableFolder(spark, str(tmp_path), "csv").store("table", table)
+        per_task = stored.groupBy(F.spark_partition_id(), "remark").count().collect()
+    assert max(task["count"] for task in per_task) < rows / 2
+    assert sum(task["count"] for task in per_task if task.remark == "two\nlines") == rows
+    assert [int(row["id"]) for row in read_csv_parts(tmp_path / "table.csv")] == list(range(rows))
+
+
+def test_the_session_may_choose_the_length_of_csv_files(spark, tmp_path):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        TableFolder(spark, str(tmp_path), "csv").write("table", spark.range(5, numPartitions=1))
+    assert len(list(tmp_path.glob("table.csv/part-*"))) == 3
+
+
 def test_an_export_skips_unknown_names_and_counts_its_rows(spark, tmp_path):
     tables = {"a": spark.range(3), "b": spark.range(4), "unwanted": spark.range(5)}
     assert TableFolder(spark, str(tmp_path), "csv").export(tables, ["a", "absent", "b"]) == 7
